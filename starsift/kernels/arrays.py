@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
@@ -23,3 +27,8 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The stable sort order of numbers from 0. Narrow integers get NumPy's much faster radix sort."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max())), kind="stable")

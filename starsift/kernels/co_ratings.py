@@ -9,9 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from starsift.kernels.arrays import to_lists
+from starsift.kernels.arrays import Batches, flat_values, list_lengths, stable_order, to_lists
 
-Batches = Iterator[pa.RecordBatch]
 ArrayFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -29,20 +28,19 @@ def multiply(term: ArrayFunction, n_stripes: int, tile: Batches) -> Iterator[Pro
     batches = list(tile)
     if not batches:
         return
-    cells = pa.Table.from_batches(batches).sort_by("user_id")
-    values = cells["rating"].to_numpy()
-    movie_ids, movie_no = np.unique(cells["movie_id"].to_numpy(), return_inverse=True)
-    _, sizes = np.unique(cells["user_id"].to_numpy(), return_counts=True)
-    history_end, history_size = np.repeat(np.cumsum(sizes), sizes), np.repeat(sizes, sizes)
-    raters = np.split(np.argsort(movie_no, kind="stable"), np.cumsum(np.bincount(movie_no)))
-    for movie in range(cells["tile"][0].as_py() % n_stripes, len(movie_ids), n_stripes):
-        own = raters[movie]
-        lengths = history_size[own]
-        theirs = np.repeat(history_end[own] - np.cumsum(lengths), lengths)
-        theirs += np.arange(len(theirs))
-        others = movie_no.take(theirs)
+    users = pa.Table.from_batches(batches).sort_by("user_id")
+    sizes, values = list_lengths(users["ratings"]), flat_values(users["ratings"])
+    encoded = pa.array(flat_values(users["movie_ids"])).dictionary_encode()
+    movie_ids, movie_no = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    movies_of, values_of = (np.split(array, np.cumsum(sizes)) for array in (movie_no, values))
+    user_no = np.repeat(np.arange(len(users)), sizes)
+    cells_of = np.split(stable_order(movie_no), np.cumsum(np.bincount(movie_no)))
+    for movie in np.argsort(movie_ids)[users["tile"][0].as_py() % n_stripes :: n_stripes]:
+        raters = user_no[cells_of[movie]].tolist()
+        others = np.concatenate([movies_of[user] for user in raters])
+        theirs = np.concatenate([values_of[user] for user in raters])
         n_shared = np.bincount(others)
-        totals = np.bincount(others, term(np.repeat(values[own], lengths), values.take(theirs)))
+        totals = np.bincount(others, term(values[cells_of[movie]].repeat(sizes[raters]), theirs))
         n_shared[movie] = 0
         met = np.flatnonzero(n_shared)
         yield ProductRow(movie_ids[movie], movie_ids[met], n_shared[met], totals[met])

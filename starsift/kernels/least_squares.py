@@ -3,53 +3,36 @@
 The normal equations of one id are a row of `sums`: the upper triangle of its Gram matrix, its
 right-hand side, and its number of ratings. Rows from different tasks simply add up.
 
-A batch of histories has one row per user, with parallel lists `movie_no`, `n_ratings` and
-`rating` that describe the user's cells.
+A block holds the cells of some users twice, grouped by user and by movie. Ids with about equally
+many cells are padded to one rectangular stack, whose equations are a single matrix product. A fit
+is a pair of an L2 penalty and the part of the ratings to leave out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from starsift.kernels.arrays import flat_values, list_lengths, to_lists, to_matrix
+from starsift.kernels.arrays import Batches, stable_order, to_lists, to_matrix
 
-Batches = Iterator[pa.RecordBatch]
+Fits = Sequence[tuple[float, int]]
+Stacks = list[dict[str, np.ndarray]]
 
-
-def normal_equations(
-    factors: np.ndarray, others: np.ndarray, counts: np.ndarray, means: np.ndarray, sizes: np.ndarray
-) -> np.ndarray:
-    """Sum consecutive groups of cells, of the given `sizes`, against `factors[others]`."""
-    rank = factors.shape[1]
-    upper = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
-    sums = np.zeros((len(sizes), len(upper) + rank + 1))
-    starts = np.cumsum(sizes) - sizes
-    # Groups of about equal size are padded with weightless cells and multiplied as one stack.
-    size_class = np.ceil(4 * np.log2(sizes + 1))
-    for level in np.unique(size_class[sizes > 0]):
-        groups = np.flatnonzero(size_class == level)
-        steps = np.arange(sizes[groups].max())
-        real = steps < sizes[groups, None]
-        cells = (starts[groups, None] + steps) * real
-        vectors, weights = factors.take(others[cells], axis=0), counts[cells] * real
-        weighted = (vectors * weights[:, :, None]).transpose(0, 2, 1)
-        gram = (weighted @ vectors).reshape(len(groups), -1)
-        right = (weighted @ means[cells][:, :, None])[:, :, 0]
-        sums[groups] = np.column_stack([gram[:, upper], right, weights.sum(axis=1)])
-    return sums
+_CELLS_PER_BLOCK = 1_000_000
 
 
 def solve(sums: np.ndarray, rank: int, l2_penalty: float) -> np.ndarray:
-    """Solve each row's equations, with `l2_penalty` per rating, to single-precision factors."""
+    """Solve each row's equations, with `l2_penalty` per rating. No ratings give zeros."""
     rows, columns = np.triu_indices(rank)
     position = np.empty((rank, rank), dtype=np.intp)
     position[rows, columns] = position[columns, rows] = np.arange(len(rows))
     gram = sums.take(position, axis=1)
-    gram[:, np.arange(rank), np.arange(rank)] += l2_penalty * sums[:, -1:]
+    gram[:, np.arange(rank), np.arange(rank)] += l2_penalty * sums[:, -1:].clip(min=1)
     return np.linalg.solve(gram, sums[:, len(rows) : -1, None])[:, :, 0].astype(np.float32)
 
 
@@ -60,84 +43,119 @@ def solve_rows(rank: int, l2_penalty: float, batches: Batches) -> Batches:
         yield batch.drop_columns("sums").append_column("factors", to_lists(factors))
 
 
-def user_factors(movie_factors: Broadcast, l2_penalty: float, histories: Batches) -> Batches:
-    """Give every user's `n_ratings` and best `factors` for the given movie factors."""
-    movies = movie_factors.value.astype(np.float64)
-    for batch in histories:
-        sums = normal_equations(movies, *_cells(batch))
-        yield pa.record_batch(
-            {
-                "user_id": batch["user_id"],
-                "n_ratings": sums[:, -1].astype(np.int64),
-                "factors": to_lists(solve(sums, movies.shape[1], l2_penalty)),
-            }
-        )
-
-
-def movie_sums(
-    movie_factors: Broadcast, l2_penalty: float, n_blocks: int, histories: Batches
-) -> Batches:
-    """Solve this task's users, then give their part of the movies' equations in `n_blocks`."""
-    movies = movie_factors.value.astype(np.float64)
-    sums = None
-    for batch in histories:
-        movie_no, counts, means, sizes = cells = _cells(batch)
-        users = solve(normal_equations(movies, *cells), movies.shape[1], l2_penalty)
-        # NumPy sorts narrow integers by radix, several times faster than wide ones.
-        order = np.argsort(movie_no.astype(np.min_scalar_type(len(movies))), kind="stable")
-        part = normal_equations(
-            users.astype(np.float64),
-            np.repeat(np.arange(len(sizes)), sizes)[order],
-            counts[order],
-            means[order],
-            np.bincount(movie_no, minlength=len(movies)),
-        )
-        sums = part if sums is None else sums + part
-    if sums is not None:
-        blocks = [block.tobytes() for block in np.array_split(sums, n_blocks)]
-        yield pa.record_batch({"block": np.arange(n_blocks, dtype=np.int32), "sums": blocks})
-
-
-def solve_block(rank: int, l2_penalty: float, parts: Batches) -> Batches:
-    """Add up all tasks' parts of one block of movies, one at a time, and solve it."""
-    block, sums = None, 0
-    for batch in parts:
-        block = batch["block"][:1]
-        for part in batch["sums"]:
-            sums += np.frombuffer(part.as_buffer())
-    if block is not None:
-        factors = solve(sums.reshape(-1, (rank + 1) * (rank + 2) // 2), rank, l2_penalty)
-        yield pa.record_batch({"block": block, "factors": [factors.tobytes()]})
-
-
-def squared_errors(snapshots: Broadcast, l2_penalty: float, histories: Batches) -> Batches:
-    """Sum the squared errors of training and of held-out ratings, per snapshot of movie factors.
-
-    The histories also list which cells are `held_out`, and the `variance` within each cell.
-    """
-    for batch in histories:
-        movie_no, counts, means, sizes = _cells(batch)
-        held_out, variance = flat_values(batch["held_out"]), flat_values(batch["variance"])
-        weights = np.stack([counts * ~held_out, counts * held_out])
-        for iteration, snapshot in enumerate(snapshots.value, start=1):
-            movies = snapshot.astype(np.float64)
-            sums = normal_equations(movies, movie_no, weights[0], means, sizes)
-            users = np.repeat(solve(sums, movies.shape[1], l2_penalty), sizes, axis=0)
-            errors = np.einsum("ij,ij->i", users, movies.take(movie_no, axis=0)) - means
+def pack_blocks(movie_ids: Broadcast, partition: Batches) -> Batches:
+    """Arrange a partition of cells as blocks of whole users, once for all iterations."""
+    batches = list(partition)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches).sort_by("user_id")
+    owners = table["user_id"].to_numpy()
+    starts = np.unique(np.searchsorted(owners, owners[::_CELLS_PER_BLOCK]))
+    for start, end in pairwise([*starts, len(table)]):
+        cells = {name: table[name][start:end].to_numpy() for name in table.column_names}
+        user_ids, user_no = np.unique(cells.pop("user_id"), return_inverse=True)
+        movie_no = np.searchsorted(movie_ids.value, cells.pop("movie_id"))
+        block = user_ids, _stack(user_no, movie_no, cells), _stack(movie_no, user_no, cells)
+        yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def user_factors(movie_factors: Broadcast, fits: Fits, blocks: Batches) -> Batches:
+    """Give every user's `n_ratings` and best `factors` for each fit's movie factors."""
+    for user_ids, by_user, _ in _unpack(blocks):
+        for fit_no, (l2_penalty, left_out) in enumerate(fits):
+            movies = movie_factors.value[fit_no]
+            sums = _equations(by_user, len(user_ids), movies, left_out)
             yield pa.record_batch(
                 {
-                    "iteration": np.full(2, iteration, dtype=np.int32),
-                    "held_out": [False, True],
-                    "n_ratings": weights.sum(axis=1).astype(np.int64),
-                    "squared_error": weights @ (errors * errors + variance),
+                    "fit_no": np.full(len(user_ids), fit_no, dtype=np.int32),
+                    "user_id": user_ids,
+                    "n_ratings": sums[:, -1].astype(np.int64),
+                    "factors": to_lists(solve(sums, movies.shape[1], l2_penalty)),
                 }
             )
 
 
-def _cells(histories: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    return (
-        flat_values(histories["movie_no"]),
-        flat_values(histories["n_ratings"]).astype(np.float64),
-        flat_values(histories["rating"]),
-        list_lengths(histories["movie_no"]),
-    )
+def movie_sums(movie_factors: Broadcast, fits: Fits, n_slices: int, blocks: Batches) -> Batches:
+    """Solve this task's users, then give their share of the movies' equations in `n_slices`."""
+    _, n_movies, rank = movie_factors.value.shape
+    sums = np.zeros((len(fits), n_movies, row_width(rank)), np.float32)
+    for user_ids, by_user, by_movie in _unpack(blocks):
+        for total, movies, (l2_penalty, left_out) in zip(sums, movie_factors.value, fits):
+            users = solve(_equations(by_user, len(user_ids), movies, left_out), rank, l2_penalty)
+            total += _equations(by_movie, n_movies, users, left_out)
+    for number, share in enumerate(np.array_split(sums, n_slices, axis=1)):
+        yield pa.record_batch({"slice_no": np.int32([number]), "sums": [share.tobytes()]})
+
+
+def solve_slice(rank: int, fits: Fits, shares: Batches) -> Batches:
+    """Add up all tasks' shares of one slice of the movies, one at a time, and solve it."""
+    slice_no, sums = None, np.float64(0)
+    for batch in shares:
+        slice_no = batch["slice_no"][:1]
+        for share in batch["sums"]:
+            sums += np.frombuffer(share.as_buffer(), np.float32)
+    if slice_no is not None:
+        by_fit = sums.reshape(len(fits), -1, row_width(rank))
+        factors = [solve(rows, rank, l2_penalty) for rows, (l2_penalty, _) in zip(by_fit, fits)]
+        yield pa.record_batch({"slice_no": slice_no, "factors": [np.stack(factors).tobytes()]})
+
+
+def squared_errors(snapshots: Broadcast, fit: tuple[float, int], blocks: Batches) -> Batches:
+    """Sum the squared errors of the training and the warm left-out ratings, per iteration.
+
+    `snapshots` holds each iteration's movie factors, and which movies were fitted. The cells must
+    carry the `variance` of their ratings.
+    """
+    (l2_penalty, left_out), (iterations, is_fitted) = fit, snapshots.value
+    for user_ids, by_user, _ in _unpack(blocks):
+        for iteration, movies in enumerate(iterations, start=1):
+            sums = _equations(by_user, len(user_ids), movies, left_out)
+            users = solve(sums, movies.shape[1], l2_penalty).astype(np.float64)
+            counts, squares = np.zeros(2), np.zeros(2)
+            for stack in by_user:
+                ids, others = stack["ids"], stack["others"]
+                errors = (movies.take(others, 0) @ users[ids, :, None])[:, :, 0] - stack["rating"]
+                weights = stack["n_ratings"] * (is_fitted[others] & (sums[ids, -1:] > 0))
+                held_out = (stack["part"] == left_out).ravel()
+                counts += np.bincount(held_out, weights.ravel(), 2)
+                squares += np.bincount(held_out, (weights * (errors**2 + stack["variance"])).ravel(), 2)
+            columns = [np.int32([iteration] * 2), [False, True], counts.astype(np.int64), squares]
+            yield pa.record_batch(columns, ["iteration", "held_out", "n_ratings", "squares"])
+
+
+def row_width(rank: int) -> int:
+    return (rank + 1) * (rank + 2) // 2
+
+
+def _stack(own: np.ndarray, others: np.ndarray, cells: dict[str, np.ndarray]) -> Stacks:
+    order, sizes = stable_order(own), np.bincount(own)
+    starts, size_class = np.cumsum(sizes) - sizes, np.ceil(4 * np.log2(sizes + 1))
+    stacks = []
+    for level in np.unique(size_class[sizes > 0]):
+        ids = np.flatnonzero(size_class == level)
+        steps = np.arange(sizes[ids].max())
+        is_real = steps < sizes[ids, None]
+        places = order[(starts[ids, None] + steps) * is_real]
+        stack = {name: values[places] for name, values in cells.items()}
+        counts = stack["n_ratings"] * is_real
+        stack["n_ratings"] = counts.astype(np.min_scalar_type(counts.max()))
+        stacks.append({**stack, "ids": ids, "others": others[places].astype(np.int32)})
+    return stacks
+
+
+def _unpack(blocks: Batches) -> Iterator[tuple[np.ndarray, Stacks, Stacks]]:
+    return (pickle.loads(block.as_buffer()) for batch in blocks for block in batch["block"])
+
+
+def _equations(stacks: Stacks, n_ids: int, fixed: np.ndarray, left_out: int) -> np.ndarray:
+    fixed, rank = fixed.astype(np.float64), fixed.shape[1]
+    upper = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
+    sums = np.zeros((n_ids, row_width(rank)))
+    for stack in stacks:
+        vectors = fixed.take(stack["others"], axis=0)
+        weights = np.where(stack["part"] == left_out, 0.0, stack["n_ratings"])
+        weighted = np.einsum("ijk,ij->ijk", vectors, weights).transpose(0, 2, 1)
+        gram = (weighted @ vectors).reshape(len(vectors), -1).take(upper, axis=1)
+        right = (weighted @ stack["rating"][:, :, None])[:, :, 0]
+        sums[stack["ids"]] = np.column_stack([gram, right, weights.sum(axis=1)])
+    return sums

@@ -8,9 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starsift.kernels.arrays import flat_values, list_lengths, to_lists, to_matrix
-
-Batches = Iterator[pa.RecordBatch]
+from starsift.kernels.arrays import Batches, flat_values, list_lengths, to_lists, to_matrix
 
 _SCORES_AT_ONCE = 1_000_000
 
@@ -63,7 +61,9 @@ def sort_keys(planes: np.ndarray, batches: Batches) -> Batches:
 def window_neighbours(k: int, window_size: int, ordered: Batches) -> Batches:
     """List each user's `k` nearest among a window of users that are consecutive in the order."""
     for window in _windows(ordered, window_size):
-        ids, vectors = window["user_id"].to_numpy(), to_matrix(window["vector"])
+        # A window that straddles two orders can hold a user twice.
+        ids, first = np.unique(window["user_id"].to_numpy(), return_index=True)
+        vectors = to_matrix(window["vector"])[first]
         wanted = min(k, len(ids) - 1)
         if wanted:
             remoteness = vectors @ (-2 * vectors.T)

@@ -8,73 +8,69 @@ equations are sums that any number of tasks can contribute to.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial, reduce
-from itertools import combinations_with_replacement, islice
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.kernels import least_squares
-from starsift.kernels.arrays import to_lists, to_matrix
-from starsift.models.factors import FactorModel, FactorSettings
+from starsift.functions.literals import double
+from starsift.models.als_broadcast import BroadcastSolver, max_equations
+from starsift.models.als_join import JoinSolver, solve_side
+from starsift.models.factors import FactorModel, FactorModels, FactorSettings, Fit
 from starsift.operators.entities import rating_cells
-from starsift.operators.splits import warm_rows
-from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
-from starsift.plans.scratch import cached, materialize
-from starsift.plans.sizing import core_count, task_count
 from starsift.sources.tables import small_table
 
 DEFAULT_SETTINGS = FactorSettings()
 
-# The most that a task may hold in normal equations of movies: about 250,000 movies at rank 10.
-MAX_EQUATION_BYTES = 128 * 2**20
-
-_RATINGS_PER_TASK = (100_000, 4_000_000)
-_MIN_MOVIES_PER_BLOCK = 64
 _START_NOISE = 0.3
 
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-    with open_solver(ratings, settings) as solver:
-        return solver.fit(settings)
+    """Learn a vector for every user and movie of `ratings`."""
+    return fit_many(in_parts(ratings), settings, [Fit(settings.l2_penalty)])[0]
+
+
+def fit_many(parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit]) -> FactorModels:
+    """Train one model per `Fit` on ratings with a numbered `part`, sharing the passes over them."""
+    return _choose_solver(parted, settings, fits).fit()
+
+
+def in_parts(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Combine tables of ratings into one, with their position from 0 as `part`."""
+    columns = ("user_id", "movie_id", "rating")
+    parted = first.selectExpr(*columns, "0 AS part")
+    for part, ratings in enumerate(others, start=1):
+        parted = parted.unionByName(ratings.selectExpr(*columns, f"{part} AS part"))
+    return parted
 
 
 def fit_with_curve(
     ratings: DataFrame, held_out: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
 ) -> tuple[FactorModel, DataFrame]:
     """Fit once, and also return the training and warm held-out errors after each `iteration`."""
-    columns = ("user_id", "movie_id", "rating")
-    scored = ratings.selectExpr(*columns, "false AS held_out").unionByName(
-        warm_rows(held_out, ratings).selectExpr(*columns, "true AS held_out")
-    )
+    fit = Fit(settings.l2_penalty, left_out=1)
+    model, errors = _choose_solver(in_parts(ratings, held_out), settings, [fit]).fit_with_errors()
     every_iteration = small_table(
         ratings.sparkSession, zip(range(1, settings.iterations + 1)), "iteration int"
     )
-    with open_solver(ratings, settings) as solver:
-        model, errors = solver.fit_with_errors(settings, scored)
-        curve = (
-            errors.unionByName(every_iteration, allowMissingColumns=True)
-            .groupBy("iteration")
-            .agg(
-                F.expr("sum(if(NOT held_out, n_ratings, 0)) AS n_train"),
-                F.expr("sum(if(held_out, n_ratings, 0)) AS n_scored"),
-                F.expr("sum(if(NOT held_out, squared_error, 0)) AS train_squares"),
-                F.expr("sum(if(held_out, squared_error, 0)) AS probe_squares"),
-            )
-            .selectExpr(
-                "iteration",
-                "n_train",
-                "n_scored",
-                "sqrt(try_divide(train_squares, n_train)) AS train_rmse",
-                "sqrt(try_divide(probe_squares, n_scored)) AS probe_rmse",
-            )
+    return model, (
+        errors.unionByName(every_iteration, allowMissingColumns=True)
+        .groupBy("iteration")
+        .agg(
+            F.expr("sum(if(NOT held_out, n_ratings, 0)) AS n_train"),
+            F.expr("sum(if(held_out, n_ratings, 0)) AS n_scored"),
+            F.expr("sum(if(NOT held_out, squares, 0)) AS train_squares"),
+            F.expr("sum(if(held_out, squares, 0)) AS probe_squares"),
+        )
+        .selectExpr(
+            "iteration",
+            "n_train",
+            "n_scored",
+            "sqrt(try_divide(train_squares, n_train)) AS train_rmse",
+            "sqrt(try_divide(probe_squares, n_scored)) AS probe_rmse",
         )
-        return model, materialize(curve)
+    )
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -83,179 +79,32 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return solve_side(cells, "user_id", model.movies, "movie_id", model.settings)
 
 
-def solve_side(
-    cells: DataFrame, key: str, fixed: DataFrame, fixed_key: str, settings: FactorSettings
-) -> DataFrame:
-    """The best `factors` of every `key`, given those of the other side in `fixed`.
-
-    The normal equations are ordinary sums, so Spark combines a hot id's ahead of the shuffle.
-    """
-    entries = range(settings.rank)
-    products = [f"factors[{i}] * factors[{j}]" for i, j in combinations_with_replacement(entries, 2)]
-    products += [f"rating * factors[{i}]" for i in entries] + ["1"]
-    sums = ", ".join(f"sum(double(n_ratings) * {product})" for product in products)
-    return (
-        lookup(cells, fixed.select(fixed_key, "factors"), fixed_key, how="inner")
-        .groupBy(key)
-        .agg(F.expr("sum(n_ratings) AS n_ratings"), F.expr(f"array({sums}) AS sums"))
-        .mapInArrow(
-            partial(least_squares.solve_rows, settings.rank, settings.l2_penalty),
-            f"{key} bigint, n_ratings bigint, factors array<float>",
-        )
-    )
-
-
-@contextmanager
-def open_solver(
-    ratings: DataFrame, settings: FactorSettings, cores: int | None = None
-) -> Iterator[BroadcastSolver | JoinSolver]:
-    """Prepare `ratings` for any number of fits with the rank and seed of `settings`.
-
-    `cores` is the share of the cluster to plan for, where several fits run at once.
-    """
-    start = _starting_movies(ratings, settings)
-    max_movies = MAX_EQUATION_BYTES // (4 * (settings.rank + 1) * (settings.rank + 2))
-    movies = start.limit(max_movies + 1).toArrow()
-    if 0 < len(movies) <= max_movies:
-        solver = BroadcastSolver(ratings, movies, cores or core_count(ratings.sparkSession))
-        with cached(solver.histories):
-            solver.histories.count()
-            yield solver
-    else:
-        yield JoinSolver(materialize(rating_cells(ratings)), materialize(start))
+def _choose_solver(
+    parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit]
+) -> BroadcastSolver | JoinSolver:
+    start = _starting_movies(parted, settings, fits)
+    limit = max_equations(settings.rank)
+    movies = start.limit(limit + 1).toArrow()
+    if 0 < len(movies) <= limit:
+        return BroadcastSolver(parted, settings, fits, movies)
+    return JoinSolver(parted, settings, fits, start)
 
 
-class BroadcastSolver:
-    """For catalogues that pass the size check. Users stay put, and no iteration moves a rating.
-
-    Each task solves its users against the broadcast movie factors and sums their part of every
-    movie's equations. Only those sums are shuffled, to tasks that solve a block of movies each.
-    A user has at most one cell per movie, so the same check bounds every history.
-    """
-
-    def __init__(self, ratings: DataFrame, movies: pa.Table, cores: int) -> None:
-        self.spark = ratings.sparkSession
-        self.movies = movies.sort_by("movie_id")
-        n_ratings = int(movies["n_ratings"].to_numpy().sum())
-        self.n_tasks = task_count(n_ratings, cores, *_RATINGS_PER_TASK)
-        self.histories = self._by_user(rating_cells(ratings))
-
-    def fit(self, settings: FactorSettings) -> FactorModel:
-        return self._model(settings, _after(self._iterate(settings), settings.iterations))
-
-    def fit_with_errors(
-        self, settings: FactorSettings, scored: DataFrame
-    ) -> tuple[FactorModel, DataFrame]:
-        snapshots = list(islice(self._iterate(settings), settings.iterations))
-        cells = scored.groupBy("user_id", "movie_id", "held_out").agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr("avg(rating) AS rating"),
-            F.expr("var_pop(rating) AS variance"),
-        )
-        shared = self.spark.sparkContext.broadcast(snapshots)
-        errors = self._by_user(cells).mapInArrow(
-            partial(least_squares.squared_errors, shared, settings.l2_penalty),
-            "iteration int, held_out boolean, n_ratings bigint, squared_error double",
-        )
-        return self._model(settings, snapshots[-1]), errors
-
-    def _by_user(self, cells: DataFrame) -> DataFrame:
-        numbers = self.movies.select(["movie_id"]).append_column(
-            "movie_no", [np.arange(len(self.movies), dtype=np.int32)]
-        )
-        numbered = cells.join(F.broadcast(self.spark.createDataFrame(numbers)), "movie_id")
-        fields = numbered.drop("user_id", "movie_id").columns
-        return (
-            numbered.repartition(self.n_tasks, "user_id")
-            .groupBy("user_id")
-            .agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS cells"))
-            .selectExpr("user_id", *(f"cells.{field} AS {field}" for field in fields))
-        )
-
-    def _iterate(self, settings: FactorSettings) -> Iterator[np.ndarray]:
-        factors = to_matrix(self.movies["factors"])
-        n_blocks = max(1, min(self.n_tasks, len(factors) // _MIN_MOVIES_PER_BLOCK))
-        while True:
-            shared = self.spark.sparkContext.broadcast(factors)
-            sums = self.histories.mapInArrow(
-                partial(least_squares.movie_sums, shared, settings.l2_penalty, n_blocks),
-                "block int, sums binary",
-            )
-            blocks = sums.repartitionById(n_blocks, "block").mapInArrow(
-                partial(least_squares.solve_block, settings.rank, settings.l2_penalty),
-                "block int, factors binary",
-            )
-            solved = b"".join(block.factors for block in sorted(blocks.collect()))
-            shared.destroy()
-            factors = np.frombuffer(solved, np.float32).reshape(factors.shape)
-            yield factors
-
-    def _model(self, settings: FactorSettings, movie_factors: np.ndarray) -> FactorModel:
-        shared = self.spark.sparkContext.broadcast(movie_factors)
-        users = self.histories.mapInArrow(
-            partial(least_squares.user_factors, shared, settings.l2_penalty),
-            "user_id bigint, n_ratings bigint, factors array<float>",
-        )
-        movies = self.spark.createDataFrame(
-            self.movies.drop_columns("factors").append_column("factors", to_lists(movie_factors))
-        )
-        stored = concurrently(
-            self.spark, lambda: materialize(users), lambda: materialize(movies.coalesce(1))
-        )
-        shared.destroy()
-        return FactorModel(settings, *stored)
-
-
-class JoinSolver:
-    """For catalogues of any size: every half-step joins the cells to a stored table of factors."""
-
-    def __init__(self, cells: DataFrame, start: DataFrame) -> None:
-        self.cells = cells
-        self.start = start
-
-    def fit(self, settings: FactorSettings) -> FactorModel:
-        return _after(self._iterate(settings), settings.iterations)
-
-    def fit_with_errors(
-        self, settings: FactorSettings, scored: DataFrame
-    ) -> tuple[FactorModel, DataFrame]:
-        models = list(islice(self._iterate(settings), settings.iterations))
-        errors = (
-            model.predict(scored).selectExpr(
-                f"{iteration} AS iteration",
-                "held_out",
-                "1L AS n_ratings",
-                "pow(rating - prediction, 2) AS squared_error",
-            )
-            for iteration, model in enumerate(models, start=1)
-        )
-        return models[-1], reduce(DataFrame.unionByName, errors)
-
-    def _iterate(self, settings: FactorSettings) -> Iterator[FactorModel]:
-        movies, has_cells = self.start, not self.cells.isEmpty()
-        users = materialize(solve_side(self.cells, "user_id", movies, "movie_id", settings))
-        while True:
-            if has_cells:
-                movies = materialize(solve_side(self.cells, "movie_id", users, "user_id", settings))
-                users = materialize(solve_side(self.cells, "user_id", movies, "movie_id", settings))
-            yield FactorModel(settings, users, movies)
-
-
-def _after(states: Iterator, iterations: int):
-    return next(islice(states, iterations - 1, None))
-
-
-def _starting_movies(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
-    """Seeded noise, with the root of the movie's mean added to the first factor.
+def _starting_movies(parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit]) -> DataFrame:
+    """Every movie's seeded `noise`, and per fit its number of ratings in `counts` and its `levels`.
 
+    A movie starts from the noise, with its level, the root of its mean, added to the first factor.
     The users' first factors then come out about as large, which is where the penalty wants them.
     """
-    entries = [
-        f"xxhash64({settings.seed}L, movie_id, {place}) * {_START_NOISE / 2**63!r}D"
+    noise = (
+        f"xxhash64({settings.seed}L, movie_id, {place}) * {double(_START_NOISE / 2**63)}"
         for place in range(settings.rank)
-    ]
-    entries[0] += " + signum(avg(rating)) * sqrt(abs(avg(rating)))"
-    return ratings.groupBy("movie_id").agg(
-        F.expr("count(*) AS n_ratings"),
-        F.expr(f"CAST(array({', '.join(entries)}) AS array<float>) AS factors"),
+    )
+    trained = [f"if(part = {fit.left_out}, NULL, rating)" for fit in fits]
+    counts = (f"count({rating})" for rating in trained)
+    levels = (f"coalesce(signum(avg({rating})) * sqrt(abs(avg({rating}))), 0)" for rating in trained)
+    return parted.groupBy("movie_id").agg(
+        F.expr(f"array({', '.join(counts)}) AS counts"),
+        F.expr(f"CAST(array({', '.join(levels)}) AS array<float>) AS levels"),
+        F.expr(f"CAST(array({', '.join(noise)}) AS array<float>) AS noise"),
     )

@@ -1,0 +1,148 @@
+"""Alternating least squares for catalogues that pass a size check: no iteration moves a rating.
+
+Cells are partitioned by user once. Each task then solves its users against the broadcast movie
+factors and sums their share of every movie's equations. Only those sums are shuffled, to tasks
+that solve one slice of the movies each. A user has one cell per movie and part at most, so the
+check that bounds the broadcast also bounds every user.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.kernels import least_squares
+from starsift.kernels.arrays import to_lists, to_matrix
+from starsift.models.factors import FactorModel, FactorModels, FactorSettings, Fit
+from starsift.plans.concurrency import concurrently
+from starsift.plans.scratch import cached, materialize
+from starsift.plans.sizing import core_count, task_count
+
+# The most that a task may hold in equations of movies: about 500,000 of them at rank 10.
+MAX_EQUATION_BYTES = 256 * 2**20
+MIN_RATINGS_PER_TASK = 80_000
+MAX_RATINGS_PER_TASK = 4_000_000
+
+MIN_EQUATIONS_PER_SLICE = 25_000
+
+
+def max_equations(rank: int) -> int:
+    """How many movies, over all fits that run together, a task has room for."""
+    return MAX_EQUATION_BYTES // (8 * least_squares.row_width(rank))
+
+
+class BroadcastSolver:
+    def __init__(
+        self, parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit], start: pa.Table
+    ) -> None:
+        self.spark = parted.sparkSession
+        self.parted = parted
+        self.settings = settings
+        self.fits = fits
+        self.start = start.sort_by("movie_id")
+        self.movie_ids = self.start["movie_id"].to_numpy()
+        self.counts = to_matrix(self.start["counts"]).T.astype(np.int64)
+        n_ratings, cores = int(self.counts.sum(axis=1).max()), core_count(self.spark)
+        self.n_tasks = task_count(n_ratings, cores, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
+
+    def fit(self) -> FactorModels:
+        together = max_equations(self.settings.rank) // len(self.movie_ids)
+        tables = []
+        with cached(self._blocks()) as blocks:
+            for first in range(0, len(self.fits), together):
+                group = range(first, min(first + together, len(self.fits)))
+                (factors,) = deque(self._iterate(blocks, group), maxlen=1)
+                tables.append(self._store(blocks, group, factors))
+        return FactorModels.combine(self.settings, self.fits, tables)
+
+    def fit_with_errors(self) -> tuple[FactorModel, DataFrame]:
+        """Train the first fit, then score all of its iterations in one more pass."""
+        first = range(1)
+        with cached(self._blocks("float(var_pop(rating)) AS variance")) as blocks:
+            snapshots = list(self._iterate(blocks, first))
+            shared = self._broadcast((np.concatenate(snapshots), self.counts[0] > 0))
+            errors = blocks.mapInArrow(
+                partial(least_squares.squared_errors, shared, tuple(self.fits[0])),
+                "iteration int, held_out boolean, n_ratings bigint, squares double",
+            )
+            tables, stored_errors = concurrently(
+                self.spark,
+                lambda: self._store(blocks, first, snapshots[-1]),
+                lambda: materialize(errors),
+            )
+        shared.destroy()
+        return FactorModels(self.settings, self.fits, *tables)[0], stored_errors
+
+    def _blocks(self, *more_aggregates: str) -> DataFrame:
+        aggregates = ("count(*) AS n_ratings", "float(avg(rating)) AS rating", *more_aggregates)
+        pack = partial(least_squares.pack_blocks, self._broadcast(self.movie_ids))
+        return (
+            self.parted.groupBy("user_id", "movie_id", F.expr("smallint(part) AS part"))
+            .agg(*map(F.expr, aggregates))
+            .repartition(self.n_tasks, "user_id")
+            .mapInArrow(pack, "block binary")
+        )
+
+    def _iterate(self, blocks: DataFrame, group: range) -> Iterator[np.ndarray]:
+        """Yield the movie factors of a group of fits, by fit and movie, after each iteration."""
+        fits, rank = [tuple(self.fits[fit_no]) for fit_no in group], self.settings.rank
+        factors = np.stack([to_matrix(self.start["noise"]).astype(np.float32)] * len(fits))
+        factors[:, :, 0] += to_matrix(self.start["levels"]).T[group]
+        n_shuffled = self.n_tasks * len(fits) * len(self.movie_ids)
+        n_slices = min(self.n_tasks, len(self.movie_ids), 1 + n_shuffled // MIN_EQUATIONS_PER_SLICE)
+        solve = partial(least_squares.solve_slice, rank, fits)
+        for _ in range(self.settings.iterations):
+            shared = self._broadcast(factors)
+            add_up = partial(least_squares.movie_sums, shared, fits, n_slices)
+            solved = self._map_reduce(blocks, add_up, n_slices, solve)
+            slices = [np.frombuffer(row.factors, np.float32) for row in sorted(solved.collect())]
+            shared.destroy()
+            factors = np.hstack([values.reshape(len(fits), -1, rank) for values in slices])
+            yield factors
+
+    def _map_reduce(
+        self, blocks: DataFrame, add_up: partial, n_slices: int, solve: partial
+    ) -> DataFrame:
+        schema = "slice_no int, factors binary"
+        if self.n_tasks == 1:
+            return blocks.mapInArrow(lambda batches: solve(add_up(batches)), schema)
+        shares = blocks.mapInArrow(add_up, "slice_no int, sums binary")
+        return shares.repartitionById(n_slices, "slice_no").mapInArrow(solve, schema)
+
+    def _store(self, blocks: DataFrame, group: range, factors: np.ndarray) -> list[DataFrame]:
+        """Store the user table and the movie table of a group of fits."""
+        shared = self._broadcast(factors)
+        users = blocks.mapInArrow(
+            partial(least_squares.user_factors, shared, [tuple(self.fits[no]) for no in group]),
+            "fit_no int, user_id bigint, n_ratings bigint, factors array<float>",
+        )
+        movies = pa.table(
+            {
+                "fit_no": np.arange(len(group), dtype=np.int32).repeat(len(self.movie_ids)),
+                "movie_id": np.tile(self.movie_ids, len(group)),
+                "n_ratings": self.counts[group].ravel(),
+                "factors": to_lists(np.concatenate(factors)),
+            }
+        )
+
+        def store(rows: DataFrame) -> DataFrame:
+            numbered = rows.withColumn("fit_no", F.expr(f"fit_no + {group.start}"))
+            return materialize(numbered.where("n_ratings > 0"))
+
+        tables = concurrently(
+            self.spark,
+            lambda: store(users),
+            lambda: store(self.spark.createDataFrame(movies).coalesce(self.n_tasks)),
+        )
+        shared.destroy()
+        return tables
+
+    def _broadcast(self, value: object) -> Broadcast:
+        return self.spark.sparkContext.broadcast(value)

@@ -1,0 +1,93 @@
+"""Alternating least squares for catalogues of any size: each half-step is a join and a sum."""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import combinations_with_replacement
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.kernels.least_squares import solve_rows
+from starsift.models.factors import FactorModel, FactorModels, FactorSettings, Fit
+from starsift.operators.entities import rating_cells
+from starsift.plans.concurrency import concurrently
+from starsift.plans.joins import lookup
+from starsift.plans.scratch import materialize
+
+
+def solve_side(
+    cells: DataFrame, key: str, fixed: DataFrame, fixed_key: str, settings: FactorSettings
+) -> DataFrame:
+    """The best `factors` of every `key`, given those of the other side in `fixed`.
+
+    The normal equations are ordinary sums, so Spark combines a hot id's ahead of the shuffle.
+    """
+    entries = range(settings.rank)
+    terms = [f"factors[{i}] * factors[{j}]" for i, j in combinations_with_replacement(entries, 2)]
+    terms += [f"rating * factors[{i}]" for i in entries] + ["1"]
+    sums = ", ".join(f"sum(double(n_ratings) * {term})" for term in terms)
+    return (
+        lookup(cells, fixed.select(fixed_key, "factors"), fixed_key, how="inner")
+        .groupBy(key)
+        .agg(F.expr("sum(n_ratings) AS n_ratings"), F.expr(f"array({sums}) AS sums"))
+        .mapInArrow(
+            partial(solve_rows, settings.rank, settings.l2_penalty),
+            f"{key} bigint, n_ratings bigint, factors array<float>",
+        )
+    )
+
+
+class JoinSolver:
+    def __init__(
+        self, parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit], start: DataFrame
+    ) -> None:
+        self.parted = parted
+        self.settings = settings
+        self.fits = fits
+        self.start = materialize(start)
+
+    def fit(self) -> FactorModels:
+        def train(fit_no: int) -> list[DataFrame]:
+            (model,) = deque(self._iterate(fit_no), maxlen=1)
+            return [side.withColumn("fit_no", F.lit(fit_no)) for side in (model.users, model.movies)]
+
+        runs = (partial(train, fit_no) for fit_no in range(len(self.fits)))
+        tables = concurrently(self.parted.sparkSession, *runs)
+        return FactorModels.combine(self.settings, self.fits, tables)
+
+    def fit_with_errors(self) -> tuple[FactorModel, DataFrame]:
+        """Train the first fit, then score the stored factors of each of its iterations."""
+        models = list(self._iterate(0))
+        errors = (
+            model.predict(self.parted)
+            .where("prediction IS NOT NULL")
+            .selectExpr(
+                f"{iteration} AS iteration",
+                f"part = {self.fits[0].left_out} AS held_out",
+                "1L AS n_ratings",
+                "pow(rating - prediction, 2) AS squares",
+            )
+            for iteration, model in enumerate(models, start=1)
+        )
+        return models[-1], reduce(DataFrame.unionByName, errors)
+
+    def _iterate(self, fit_no: int) -> Iterator[FactorModel]:
+        l2_penalty, left_out = self.fits[fit_no]
+        settings = replace(self.settings, l2_penalty=l2_penalty)
+        cells = materialize(rating_cells(self.parted.where(f"part != {left_out}")))
+        has_cells = not cells.isEmpty()
+        movies = self.start.where(f"counts[{fit_no}] > 0").selectExpr(
+            "movie_id",
+            f"counts[{fit_no}] AS n_ratings",
+            f"transform(noise, (value, i) -> if(i = 0, value + levels[{fit_no}], value)) AS factors",
+        )
+        users = materialize(solve_side(cells, "user_id", movies, "movie_id", settings))
+        for _ in range(settings.iterations):
+            if has_cells:
+                movies = materialize(solve_side(cells, "movie_id", users, "user_id", settings))
+                users = materialize(solve_side(cells, "user_id", movies, "movie_id", settings))
+            yield FactorModel(settings, users, movies)

@@ -13,12 +13,15 @@ from starsift.functions.literals import double
 from starsift.models.bias import overall_mean
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
+from starsift.plans.skew import gather
+from starsift.sources.tables import small_table
 
 # The default grids: 0 to 10 in quarters for one shared penalty, and in ones for separate ones.
 PENALTY_GRID = tuple(quarters / 4 for quarters in range(41))
 COARSE_PENALTY_GRID = tuple(float(whole) for whole in range(11))
 
 _ERROR_DECIMALS = 12
+_FEW_PENALTIES = 4
 
 
 @dataclass(frozen=True)
@@ -39,16 +42,18 @@ class BiasFamily:
         rows = lookup(rows, self.users, *self.by, "user_id", how="inner")
         return lookup(rows, self.movies, *self.by, "movie_id", how="inner")
 
-    def prediction(self, movie_penalty: float, user_penalty: float) -> str:
+    def prediction(self, movie_penalty: float, user_penalty: str | None = None) -> str:
+        """SQL for attached rows. `user_penalty` names a column, where the two penalties differ."""
         explained = f"movie_effects_{self.penalties.index(movie_penalty)}"
-        user_effect = f"(user_offset - {explained}) / (n_user + {double(user_penalty)})"
+        shrunk_count = f"n_user + {user_penalty or double(movie_penalty)}"
+        user_effect = f"(user_offset - {explained}) / ({shrunk_count})"
         return f"(mu + {_movie_effect(movie_penalty)} + {user_effect})"
 
-    def errors(self, penalty_pairs: Sequence[tuple[float, float]]) -> Column:
-        """Aggregate attached rows to the array `errors`, per movie and user penalty."""
-        sums = (f"sum(pow(rating - {self.prediction(*pair)}, 2))" for pair in penalty_pairs)
-        errors = (f"sqrt(try_divide({squares}, count(*)))" for squares in sums)
-        return F.expr(f"array({', '.join(errors)}) AS errors")
+    def errors(self, user_penalty: str | None = None) -> Column:
+        """Aggregate attached rows to the array `errors`, with one entry per penalty."""
+        residuals = (f"(rating - {self.prediction(p, user_penalty)})" for p in self.penalties)
+        sums = ", ".join(f"sum({residual} * {residual})" for residual in residuals)
+        return F.expr(f"transform(array({sums}), total -> sqrt(total / count(*))) AS errors")
 
 
 def fit_family(train: DataFrame, penalties: Sequence[float], by: Sequence[str] = ()) -> BiasFamily:
@@ -70,8 +75,11 @@ def fit_family(train: DataFrame, penalties: Sequence[float], by: Sequence[str] =
         F.expr(f"sum({_movie_effect(penalty)}) AS movie_effects_{place}")
         for place, penalty in enumerate(penalties)
     )
+    rows = train.select(*by, "user_id", "movie_id", "rating")
+    if len(penalties) > _FEW_PENALTIES:
+        rows = gather(rows, "user_id")
     users = (
-        lookup(train, movies, *by, "movie_id", how="inner")
+        lookup(rows, movies, *by, "movie_id", how="inner")
         .groupBy(*by, "user_id")
         .agg(F.expr("count(*) AS n_user"), F.expr("sum(rating - mu) AS user_offset"), *explained)
     )
@@ -99,8 +107,16 @@ def sweep_penalty(
     With `by`, each held-out row is scored by the fit on the training rows with its values.
     """
     grid = sorted(set(penalties))
-    swept = _sweep(fit_family(train, grid, by), held_out, [(penalty, penalty) for penalty in grid])
-    return swept.selectExpr("movie_penalty AS penalty", "n_scored", "rmse", "is_best")
+    family = fit_family(train, grid, by)
+    return (
+        family.attach(held_out)
+        .agg(F.expr("count(*) AS n_scored"), family.errors())
+        .withColumn("best", best_place())
+        .selectExpr("n_scored", "best", "posexplode(errors) AS (place, rmse)")
+        .selectExpr(
+            f"{value_at(grid, 'place')} AS penalty", "n_scored", "rmse", "place = best AS is_best"
+        )
+    )
 
 
 def sweep_penalty_pairs(
@@ -108,7 +124,25 @@ def sweep_penalty_pairs(
 ) -> DataFrame:
     """Like `sweep_penalty`, for every combination of a `movie_penalty` and a `user_penalty`."""
     grid = sorted(set(penalties))
-    return _sweep(fit_family(train, grid), held_out, list(product(grid, grid))).drop("n_scored")
+    family = fit_family(train, grid)
+    # One group per user penalty keeps the aggregate narrow enough for generated code.
+    by_user_penalty = dict(
+        family.attach(held_out)
+        .selectExpr("*", f"explode(array({', '.join(map(double, grid))})) AS user_penalty")
+        .groupBy("user_penalty")
+        .agg(family.errors("user_penalty"))
+        .collect()
+    )
+    errors = {
+        (for_movies, for_users): by_user_penalty[for_users][place] if by_user_penalty else None
+        for (place, for_movies), for_users in product(enumerate(grid), grid)
+    }
+    best = min(errors, key=lambda pair: round(errors[pair] or 0, _ERROR_DECIMALS))
+    return small_table(
+        train.sparkSession,
+        [(*pair, error, pair == best) for pair, error in errors.items()],
+        "movie_penalty double, user_penalty double, rmse double, is_best boolean",
+    )
 
 
 def cross_validate_penalty(
@@ -126,20 +160,3 @@ def best_penalty(sweep: DataFrame) -> float:
 
 def _movie_effect(penalty: float) -> str:
     return f"movie_offset / (n_movie + {double(penalty)})"
-
-
-def _sweep(family: BiasFamily, held_out: DataFrame, pairs: list[tuple[float, float]]) -> DataFrame:
-    movie_penalties, user_penalties = zip(*pairs, strict=True)
-    return (
-        family.attach(held_out)
-        .agg(F.expr("count(*) AS n_scored"), family.errors(pairs))
-        .withColumn("best", best_place())
-        .selectExpr("n_scored", "best", "posexplode(errors) AS (place, rmse)")
-        .selectExpr(
-            f"{value_at(movie_penalties, 'place')} AS movie_penalty",
-            f"{value_at(user_penalties, 'place')} AS user_penalty",
-            "n_scored",
-            "rmse",
-            "place = best AS is_best",
-        )
-    )

@@ -85,7 +85,7 @@ def bias_scoreboard(
         rmse("mu").alias("baseline"),
         rmse(with_movie).alias("with_movie"),
         rmse(f"{with_movie} + user_offset / n_user").alias("with_both"),
-        family.errors([(penalty, penalty) for penalty in grid]),
+        family.errors(),
     )
     rows = [
         f"'{GOAL}', NULL, n_scored, {double(goal)}",
@@ -111,8 +111,8 @@ def error_by_activity(train: DataFrame, held_out: DataFrame, penalty: float = PE
         .groupBy(*bands)
         .agg(
             F.expr("count(*) AS n_scored"),
-            rmse(family.prediction(0.0, 0.0)).alias("rmse_unshrunk"),
-            rmse(family.prediction(penalty, penalty)).alias("rmse_shrunk"),
+            rmse(family.prediction(0.0)).alias("rmse_unshrunk"),
+            rmse(family.prediction(penalty)).alias("rmse_shrunk"),
         )
     )
 
@@ -137,7 +137,7 @@ def yearly_backtest(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
         .groupBy("rating_year")
         .agg(
             F.expr("count(*) AS n_scored"),
-            rmse(family.prediction(penalty, penalty)).alias("rmse"),
+            rmse(family.prediction(penalty)).alias("rmse"),
             rmse("mu").alias("baseline_rmse"),
         )
     )

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +35,13 @@ class FactorSettings:
             raise ValueError(f"rank, iterations and penalty must be positive: {self}")
 
 
+class Fit(NamedTuple):
+    """One of several models trained together: its penalty, and a part of the ratings it never sees."""
+
+    l2_penalty: float
+    left_out: int = -1
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """Tables with the `n_ratings` and `factors` of each user and movie, under their own ids."""
@@ -42,11 +52,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped `prediction`, which is null for unseen ids."""
-        users = self.users.selectExpr("user_id", "factors AS user_factors")
-        movies = self.movies.selectExpr("movie_id", "factors AS movie_factors")
-        rows = lookup(lookup(pairs, users, "user_id"), movies, "movie_id")
-        prediction = dot("user_factors", "movie_factors", self.settings.rank)
-        return rows.withColumn("prediction", prediction).drop("user_factors", "movie_factors")
+        return _predict(pairs, self.users, self.movies, self.settings.rank)
 
     def factors(self) -> DataFrame:
         """Both tables as one, by `entity` and `entity_id`."""
@@ -69,3 +75,37 @@ class FactorModel:
         settings = FactorSettings(**json.loads(files.read_text(spark, f"{path}/settings.json")))
         added = (f"{ADDED_USERS}/{name}" for name in (folder / ADDED_USERS).names())
         return cls(settings, folder.read("users", *added), folder.read("movies"))
+
+
+@dataclass(frozen=True)
+class FactorModels:
+    """Models that were trained together, in tables whose `fit_no` is a position in `fits`."""
+
+    settings: FactorSettings
+    fits: Sequence[Fit]
+    users: DataFrame
+    movies: DataFrame
+
+    @classmethod
+    def combine(
+        cls, settings: FactorSettings, fits: Sequence[Fit], tables: Sequence[Sequence[DataFrame]]
+    ) -> FactorModels:
+        """Unite pairs of a user table and a movie table that each cover some of `fits`."""
+        users, movies = (reduce(DataFrame.unionByName, side) for side in zip(*tables, strict=True))
+        return cls(settings, fits, users, movies)
+
+    def __getitem__(self, fit_no: int) -> FactorModel:
+        settings = replace(self.settings, l2_penalty=self.fits[fit_no].l2_penalty)
+        tables = (table.where(f"fit_no = {fit_no}") for table in (self.users, self.movies))
+        return FactorModel(settings, *(table.drop("fit_no") for table in tables))
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add the `prediction` of the model that each row's `fit_no` names."""
+        return _predict(pairs, self.users, self.movies, self.settings.rank, "fit_no")
+
+
+def _predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int, *by: str) -> DataFrame:
+    rows = pairs
+    for table, key, name in ((users, "user_id", "_user"), (movies, "movie_id", "_movie")):
+        rows = lookup(rows, table.selectExpr(*by, key, f"factors AS {name}"), *by, key)
+    return rows.withColumn("prediction", dot("_user", "_movie", rank)).drop("_user", "_movie")

@@ -15,14 +15,21 @@ from starsift.functions.literals import double
 from starsift.models.bias import PENALTY, BiasModel, movie_totals, shrink_movies
 from starsift.operators.entities import rating_cells
 from starsift.plans.joins import lookup
-from starsift.plans.scratch import materialize
+from starsift.plans.scratch import cached, materialize
+from starsift.plans.sizing import shuffle_partitions
 
 
 def fit_joint(
     ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-3, max_steps: int = 200
 ) -> BiasModel:
     """Fit until refitting either side on the other would move no effect by over `tolerance`."""
-    cells = materialize(rating_cells(ratings))
+    # Partitioned by user once, the cells meet their users' effects without another shuffle.
+    tasks = shuffle_partitions(ratings.sparkSession)
+    with cached(rating_cells(ratings).repartition(tasks, "user_id")) as cells:
+        return _minimize(cells, penalty, tolerance, max_steps)
+
+
+def _minimize(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -> BiasModel:
     mu, start = shrink_movies(movie_totals(cells), penalty)
     shrunk_count = f"(n_ratings + {double(penalty)})"
     unexplained = f"rating - {double(mu)} - value"
@@ -38,7 +45,7 @@ def fit_joint(
             "max(abs(gap))", f"sum({shrunk_count} * gap * gap)"
         ).first()
         if not widest_gap or widest_gap <= tolerance:
-            users = _fit_users(cells, movies, "effect", unexplained, penalty)
+            users = materialize(_fit_users(cells, movies, "effect", unexplained, penalty))
             return BiasModel(mu, penalty, users, movies.select("movie_id", "n_ratings", "effect"))
         momentum = energy / previous_energy if previous_energy else 0
         movies = movies.withColumn("direction", F.expr(f"gap + {double(momentum)} * direction"))
@@ -60,8 +67,8 @@ def fit_joint(
 def _fit_users(
     cells: DataFrame, movies: DataFrame, column: str, target: str, penalty: float
 ) -> DataFrame:
-    """Store each user's shrunk mean of `target`, in which `value` is the movie's `column`."""
-    users = (
+    """Each user's shrunk mean of `target`, in which `value` is the movie's `column`."""
+    return (
         lookup(cells, movies.selectExpr("movie_id", f"{column} AS value"), "movie_id")
         .groupBy("user_id")
         .agg(
@@ -69,7 +76,6 @@ def _fit_users(
             F.expr(f"sum(n_ratings * ({target})) / (sum(n_ratings) + {double(penalty)}) AS effect"),
         )
     )
-    return materialize(users)
 
 
 def _pull(
@@ -78,7 +84,7 @@ def _pull(
     """Store `movies` with `pull`: the sum, over each one's ratings, of `_fit_users`' effects."""
     users = _fit_users(cells, movies, column, target, penalty).select("user_id", "effect")
     pulls = (
-        lookup(cells, users, "user_id")
+        cells.join(users.hint("shuffle_hash"), "user_id")
         .groupBy("movie_id")
         .agg(F.expr("sum(n_ratings * effect) AS pull"))
     )

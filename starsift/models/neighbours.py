@@ -9,8 +9,9 @@ from starsift.functions.literals import double
 from starsift.models.bias import BiasModel
 from starsift.operators.co_ratings import best_co_rated
 from starsift.operators.entities import rating_cells
-from starsift.plans.joins import lookup
+from starsift.plans.joins import hashed_if_it_fits, lookup
 from starsift.plans.scratch import materialize
+from starsift.plans.sizing import shuffle_partitions
 
 
 def residual_cells(model: BiasModel, ratings: DataFrame) -> DataFrame:
@@ -48,23 +49,20 @@ def predict_with_neighbours(
     The correction is the weighted mean of the user's residuals on those neighbours. `damping` is
     the weight of an imaginary residual of 0, which keeps thin evidence from counting in full.
     """
-    pairs = probes.select("user_id", "movie_id").dropna().distinct()
-    lists = materialize(
-        neighbours.groupBy("movie_id").agg(
-            F.expr("collect_list(struct(neighbour_id, weight)) AS neighbours")
-        )
-    )
+    key = ["user_id", "movie_id"]
+    # Sized by their own bytes, the pairs would get too few tasks for the rows that they become.
+    pairs = probes.select(key).distinct().repartition(shuffle_partitions(probes.sparkSession), *key)
+    rated = hashed_if_it_fits(residuals.withColumnRenamed("movie_id", "neighbour_id"))
     corrections = (
-        lookup(pairs, lists, "movie_id", how="inner")
-        .selectExpr("user_id", "movie_id", "inline(neighbours)")
-        .join(residuals.withColumnRenamed("movie_id", "neighbour_id"), ["user_id", "neighbour_id"])
-        .groupBy("user_id", "movie_id")
+        lookup(pairs, neighbours.select("movie_id", "neighbour_id", "weight"), "movie_id")
+        .join(rated, ["user_id", "neighbour_id"])
+        .groupBy(key)
         .agg(
             F.expr("int(count(*)) AS n_neighbours"),
             F.expr(f"sum(weight * rating) / (sum(weight) + {double(damping)}) AS correction"),
         )
     )
-    corrected = lookup(model.predict(probes), materialize(corrections), "user_id", "movie_id")
+    corrected = lookup(model.predict(probes), materialize(corrections), *key)
     return corrected.selectExpr(
         *probes.columns,
         "prediction AS base_prediction",

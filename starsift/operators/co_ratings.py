@@ -61,9 +61,11 @@ def best_co_rated(
     n_stripes = math.ceil(min(core_count(spark), n_cells / _MIN_CELLS_PER_TILE) / n_shards)
     tiles = (
         lookup(cells, eligible.select("movie_id"), "movie_id", how="left_semi")
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(struct(movie_id, rating)) AS cells"))
         .selectExpr("*", f"int(pmod(xxhash64(user_id), {n_shards})) * {n_stripes} AS first")
         .selectExpr("*", f"explode(sequence(first, first + {n_stripes - 1})) AS tile")
-        .select("tile", "user_id", "movie_id", "rating")
+        .selectExpr("tile", "user_id", "cells.movie_id AS movie_ids", "cells.rating AS ratings")
         .repartitionById(n_shards * n_stripes, "tile")
     )
     product_rows = partial(multiply, term, n_stripes)

@@ -146,7 +146,7 @@ def nearest_top_user(ratings: DataFrame, k: int = TOP_SIZE) -> DataFrame:
     candidates = "filter(distances, c -> c.n_shared > 0 AND c.id != user_id)"
     preference = f"struct(round(c.distance, {TIE_DECIMALS}), -c.n_shared, c AS match)"
     return (
-        lookup(rating_cells(ratings), top_cells, "movie_id")
+        lookup(rating_cells(ratings).repartition("user_id"), top_cells, "movie_id")
         .groupBy("user_id")
         .agg(_distances_to(users, n_movies))
         .selectExpr("user_id", f"array_min(transform({candidates}, c -> {preference})).match AS best")

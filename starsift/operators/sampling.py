@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starsift.functions.literals import double, long_list
 from starsift.functions.ratings import RATING_COLUMNS
 from starsift.operators.quantiles import exact_quantiles
+from starsift.plans.concurrency import concurrently
 from starsift.plans.ordering import count_out
 from starsift.plans.scratch import materialize
 
@@ -80,32 +81,38 @@ def number_copies(ratings: DataFrame) -> DataFrame:
     return numbered.drop("n_copies")
 
 
-def ticket(seed: int, purpose: str) -> Column:
-    """A uniform 64-bit number for a row of `number_copies`, independent per seed and purpose."""
-    return F.expr(f"xxhash64('{purpose}', {int(seed)}L, copy_no, {', '.join(RATING_COLUMNS)})")
+def ticket(seed: int, purpose: str) -> str:
+    """SQL for a uniform 64-bit number per row of `number_copies`, independent per seed and purpose."""
+    return f"xxhash64(xxhash64('{purpose}', {int(seed)}L), copy_no, {', '.join(RATING_COLUMNS)})"
 
 
-def draw(pool: DataFrame, fraction: float, seed: int, purpose: str = "sample") -> DataFrame:
-    """Add `stratum` and `drawn` to rows from `number_copies`, filling every quota exactly."""
-    strata = plan_strata(pool, fraction)
-    rows = pool.withColumns(
-        {
-            "stratum": F.expr(_stratum_no([stratum.upper_edge for stratum in strata[:-1]])),
-            "_ticket": ticket(seed, purpose),
-            "_tie_break": ticket(seed, f"{purpose} tie"),
-        }
+def prepare_draw(ratings: DataFrame, fraction: float) -> tuple[DataFrame, list[Stratum]]:
+    """`number_copies` and `plan_strata`, side by side."""
+    return concurrently(
+        ratings.sparkSession, lambda: number_copies(ratings), lambda: plan_strata(ratings, fraction)
+    )
+
+
+def is_drawn(
+    pool: DataFrame, strata: Sequence[Stratum], seed: int, purpose: str = "sample"
+) -> Column:
+    """A condition that holds for exactly the quota of each stratum of a `number_copies` pool."""
+    own, tie_break = ticket(seed, purpose), ticket(seed, f"{purpose} tie")
+    tickets = pool.selectExpr(
+        f"{_stratum_of(strata)} AS stratum", f"{own} AS _ticket", f"{tie_break} AS _tie_break"
     )
     drawn = "false"
-    for stratum, last, tie_break in _cut_offs(rows, strata):
-        below = f"_ticket < {last}L OR (_ticket = {last}L AND _tie_break <= {tie_break}L)"
-        drawn = f"if(stratum = {stratum}, {below}, {drawn})"
-    return rows.withColumn("drawn", F.expr(drawn)).drop("_ticket", "_tie_break")
+    for stratum, last, last_tie_break in reversed(_cut_offs(tickets, strata)):
+        within = f"{own} <= {last}L AND ({own} < {last}L OR {tie_break} <= {last_tie_break}L)"
+        drawn = f"if(rating <= {double(strata[stratum].upper_edge)}, {within}, {drawn})"
+    return F.expr(drawn)
 
 
 def stratified_sample(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Return every rating with its `stratum` and whether it is `sampled`."""
-    drawn = draw(number_copies(ratings), fraction, seed)
-    return drawn.selectExpr(*RATING_COLUMNS, "stratum", "drawn AS sampled")
+    pool, strata = prepare_draw(ratings, fraction)
+    stratum, sampled = F.expr(_stratum_of(strata)), is_drawn(pool, strata, seed)
+    return pool.select(*RATING_COLUMNS, stratum.alias("stratum"), sampled.alias("sampled"))
 
 
 def _quartiles_of_levels(levels: Sequence[tuple[float, int]]) -> list[float]:
@@ -119,6 +126,10 @@ def _quartiles_of_levels(levels: Sequence[tuple[float, int]]) -> list[float]:
     return quartiles
 
 
+def _stratum_of(strata: Sequence[Stratum]) -> str:
+    return _stratum_no([stratum.upper_edge for stratum in strata[:-1]])
+
+
 def _stratum_no(inner_edges: Sequence[float]) -> str:
     return " + ".join(["0", *(f"if(rating > {double(edge)}, 1, 0)" for edge in inner_edges)])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starsift.functions.literals import double
 from starsift.operators.profiles import activity_levels
 from starsift.plans.scratch import materialize
+from starsift.plans.sizing import core_count
 
 # Default settings: the share of ids in each local fit, and the points along the curve.
 SPAN = 0.75
@@ -145,6 +146,7 @@ def _local_bases(rows: DataFrame, span: float) -> DataFrame:
         [f"sum(w * p2 * p2) {_POINT} AS norm2"],
         ["n_weighted >= 3 AND norm2 > 0 AS solvable"],
     ]
+    rows = rows.repartition(core_count(rows.sparkSession), "entity", "point_no")
     for columns in steps:
         rows = rows.selectExpr("*", *columns)
     return rows

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ratings import RATING_COLUMNS
 from starsift.operators.entities import per_entity, split_entities
-from starsift.operators.sampling import draw, number_copies, ticket
+from starsift.operators.sampling import is_drawn, number_copies, plan_strata, prepare_draw, ticket
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
+from starsift.plans.sizing import is_small
 
 # Default settings: the share held out, the seeds of the three draws and the number of folds.
 HOLDOUT_FRACTION = 0.1
@@ -33,8 +34,10 @@ def warm_holdout(
     A stratified `fraction` is drawn, and drawn rows that are cold go back to the first split.
     """
     kept, held_out = names
-    rows = _hold_out(number_copies(ratings), fraction, seed, "sample")
-    split = F.when(F.col("held_out"), held_out).otherwise(kept)
+    pool, strata = prepare_draw(ratings, fraction)
+    rows = pool.withColumn("drawn", is_drawn(pool, strata, seed))
+    rows = _mark_warm(rows, *_cold_ids(rows, "bool_and(drawn)"))
+    split = F.when(F.expr("drawn AND warm"), held_out).otherwise(kept)
     return rows.select(*RATING_COLUMNS, "drawn", split.alias("split"))
 
 
@@ -49,29 +52,31 @@ def nested_split(
     Models are tuned on `test`, so that `validation` stays unseen until the end. `drawn_first` and
     `drawn_second` mark the two independent draws.
     """
-    first = _hold_out(number_copies(ratings), validation_fraction, seeds[0], "sample")
-    first = materialize(first.withColumnRenamed("drawn", "drawn_first"))
-    rest = first.where("NOT held_out").drop("held_out")
-    second = _hold_out(rest, test_fraction, seeds[1], "inner sample")
-    shared = (*RATING_COLUMNS, "drawn_first")
-    return second.selectExpr(
-        *shared, "drawn AS drawn_second", "if(held_out, 'test', 'train') AS split"
-    ).unionByName(
-        first.where("held_out").selectExpr(
-            *shared, "false AS drawn_second", "'validation' AS split"
-        )
-    )
+    pool, strata = prepare_draw(ratings, validation_fraction)
+    rows = pool.withColumn("drawn_first", is_drawn(pool, strata, seeds[0]))
+    cold = _cold_ids(rows, "bool_and(drawn_first)")
+    rows = _mark_warm(rows, *cold).selectExpr(*rows.columns, "drawn_first AND warm AS validation")
+    if not all(map(is_small, cold)):
+        # Four passes follow, which must not each repeat a shuffled join.
+        rows = materialize(rows)
+
+    rest = rows.where("NOT validation")
+    drawn = is_drawn(rest, plan_strata(rest, test_fraction), seeds[1], "inner sample")
+    rows = rows.withColumn("drawn_second", ~F.col("validation") & drawn)
+    rows = _mark_warm(rows, *_cold_ids(rows, "bool_and(validation OR drawn_second)"))
+    split = "if(validation, 'validation', if(drawn_second AND warm, 'test', 'train'))"
+    return rows.selectExpr(*RATING_COLUMNS, "drawn_first", "drawn_second", f"{split} AS split")
 
 
 def assign_folds(ratings: DataFrame, n_folds: int = N_FOLDS, seed: int = FOLD_SEED) -> DataFrame:
     """Return every rating with a random `fold` from 0 to `n_folds` - 1."""
-    fold = F.pmod(ticket(seed, "fold"), F.lit(n_folds)).cast("int")
-    return number_copies(ratings).select(*RATING_COLUMNS, fold.alias("fold"))
+    fold = f"int(pmod({ticket(seed, 'fold')}, {n_folds})) AS fold"
+    return number_copies(ratings).selectExpr(*RATING_COLUMNS, fold)
 
 
 def mark_warm_in_folds(folded: DataFrame) -> DataFrame:
     """Add `warm`: whether the row's user and movie both occur outside its fold."""
-    return _mark_warm(folded, cold_if="min(fold) = max(fold)")
+    return _mark_warm(folded, *_cold_ids(folded, "min(fold) = max(fold)"))
 
 
 def mark_unseen(held_out: DataFrame, train: DataFrame) -> DataFrame:
@@ -111,18 +116,15 @@ def holdout_balance(train: DataFrame, held_out: DataFrame) -> DataFrame:
     )
 
 
-def _hold_out(pool: DataFrame, fraction: float, seed: int, purpose: str) -> DataFrame:
-    drawn = draw(pool, fraction, seed, purpose).drop("stratum")
-    rows = _mark_warm(drawn, cold_if="bool_and(drawn)")
-    return rows.selectExpr("*", "drawn AND warm AS held_out").drop("warm")
+def _cold_ids(rows: DataFrame, cold_if: str) -> tuple[DataFrame, DataFrame]:
+    """Store the users and the movies whose rows aggregate to `cold_if`.
 
+    These are far fewer than the warm ones, so they can usually be broadcast.
+    """
+    return split_entities(per_entity(rows, F.expr(f"{cold_if} AS cold")).where("cold"))
 
-def _mark_warm(rows: DataFrame, cold_if: str) -> DataFrame:
-    """Add `warm`, false where the rows of the user or of the movie aggregate to `cold_if`.
 
-    Only the cold ids are joined back. They are few, so `rows` can usually stay where it is.
-    """
-    users, movies = split_entities(per_entity(rows, F.expr(f"{cold_if} AS cold")).where("cold"))
-    marked = lookup(rows, users.withColumnRenamed("cold", "cold_user"), "user_id")
-    marked = lookup(marked, movies.withColumnRenamed("cold", "cold_movie"), "movie_id")
+def _mark_warm(rows: DataFrame, cold_users: DataFrame, cold_movies: DataFrame) -> DataFrame:
+    marked = lookup(rows, cold_users.withColumnRenamed("cold", "cold_user"), "user_id")
+    marked = lookup(marked, cold_movies.withColumnRenamed("cold", "cold_movie"), "movie_id")
     return marked.selectExpr(*rows.columns, "cold_user IS NULL AND cold_movie IS NULL AS warm")

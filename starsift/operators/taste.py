@@ -81,7 +81,7 @@ def segment(
 
 
 def approx_neighbours(
-    vectors: DataFrame, k: int = 10, window_size: int = 1024, seed: int = SEED
+    vectors: DataFrame, k: int = 10, window_size: int = 512, seed: int = SEED
 ) -> DataFrame:
     """Find `k` users with a nearby `vector` for every user, with their true `distance`.
 
@@ -90,13 +90,13 @@ def approx_neighbours(
     and crowds of identical vectors are split like any others. Larger audiences get more orders.
     """
     spark = vectors.sparkSession
-    if window_size <= k:
-        raise ValueError(f"a window of {window_size} users cannot hold {k} neighbours")
+    if window_size <= 2 * k:
+        raise ValueError(f"a window of {window_size} users is too small for {k} neighbours")
     n_users, first = concurrently(spark, vectors.count, vectors.first)
     halvings = math.log2(max(n_users / window_size, 1))
-    n_orders = 1 if halvings < 1 else math.ceil(2 + halvings + (halvings / 4) ** 2)
-    shape = (n_orders, _PLANES_PER_ORDER, len(first.vector) if first else 0)
-    planes = np.random.default_rng(seed).normal(size=shape)
+    # In trials with up to a million users, this kept the distances within about 5% of the best.
+    n_orders = 1 if halvings < 1 else math.ceil(2 + (halvings / 5.3) ** 2)
+    planes = _random_planes(n_orders, len(first.vector) if first else 1, seed)
     tasks = task_count(
         n_users * n_orders, core_count(spark), 2 * window_size, _MAX_VECTORS_PER_TASK
     )
@@ -114,10 +114,23 @@ def approx_neighbours(
             "user_id bigint, distance array<double>, neighbour_id array<bigint>",
         )
     )
-    found = "flatten(collect_list(arrays_zip(distance, neighbour_id)))"
+    found = "sort_array(flatten(collect_list(arrays_zip(distance, neighbour_id)))) AS found"
     return (
         candidates.groupBy("user_id")
-        .agg(F.expr(f"slice(sort_array(array_distinct({found})), 1, {k}) AS nearest"))
-        .selectExpr("user_id", "posexplode(nearest) AS (place, match)")
-        .selectExpr("user_id", "place + 1 AS rank_no", "match.neighbour_id", "match.distance")
+        .agg(F.expr(found))
+        .selectExpr("user_id", "found.neighbour_id AS ids", "found.distance AS distances")
+        .selectExpr("*", f"posexplode(slice(array_distinct(ids), 1, {k})) AS (place, neighbour_id)")
+        .selectExpr(
+            "user_id",
+            "place + 1 AS rank_no",
+            "neighbour_id",
+            "distances[array_position(ids, neighbour_id) - 1] AS distance",
+        )
     )
+
+
+def _random_planes(n_orders: int, dimensions: int, seed: int) -> np.ndarray:
+    """Normals by order and plane. They come in orthogonal sets, so that few cuts are redundant."""
+    shape = (n_orders, math.ceil(_PLANES_PER_ORDER / dimensions), dimensions, dimensions)
+    rotations = np.linalg.qr(np.random.default_rng(seed).normal(size=shape)).Q
+    return rotations.reshape(n_orders, -1, dimensions)[:, :_PLANES_PER_ORDER]

@@ -5,45 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.literals import long_list
-from starsift.plans.sizing import is_small, shuffle_partitions
+from starsift.plans.sizing import is_small, shuffle_partitions, size_in_bytes
+from starsift.plans.skew import salt, salt_count
 
-# At most 1 / HOT_SHARE keys can be hot, which bounds the list that is collected.
-HOT_SHARE = 0.005
-_DETECTION_FRACTION = 0.02
+_MAX_HASHED_BYTES_PER_TASK = 16 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join `rows` to `table`, which has at most one row per key, however skewed `rows` is.
+    """Join `rows` to `table`, which has one or a few rows per key, however skewed `rows` is.
 
-    A table that passes the size check is broadcast. Otherwise both sides are shuffled, and the
-    keys that hold a large share of `rows`, null included, are salted over all tasks. The columns
-    of `rows` keep their order and come first.
+    A table that passes the size check is broadcast. Otherwise both sides are shuffled, with the
+    hot keys of `rows` salted over all tasks. The columns of `rows` come first, in their order.
     """
     if is_small(table):
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
-        joined = _salted_join(rows, table, list(keys), how)
-    added = [name for name in joined.columns if name not in rows.columns]
+        salts = salt_count(rows, keys)
+        salted = rows.selectExpr("*", f"{salt(salts)} AS _salt")
+        copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+        joined = salted.join(hashed_if_it_fits(copied), [*keys, "_salt"], how)
+    added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
     return joined.selectExpr(*(f"`{name}`" for name in rows.columns + added))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _hot_values(rows, key_hash)
-    if not hot:
-        return rows.join(table, keys, how)
-    salts = f"if({key_hash} IN ({long_list(hot)}), {shuffle_partitions(rows.sparkSession)}, 1)"
-    # The source partition separates even identical rows, and a retried task gets the same salt.
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_values(rows: DataFrame, expression: str) -> list[int]:
-    """Find the hot values in a sample. A miss costs balance, never a row of the result."""
-    sample = rows.selectExpr(f"{expression} AS value").sample(_DETECTION_FRACTION, seed=0)
-    counts = sample.rollup("value").count().orderBy(F.desc("count"))
-    commonest = dict(counts.take(int(1 / HOT_SHARE) + 1))
-    total = commonest.pop(None, 0)
-    return [value for value, count in commonest.items() if count > max(1, HOT_SHARE * total)]
+def hashed_if_it_fits(table: DataFrame) -> DataFrame:
+    """Spare the other side of a shuffled join its sort, if each task can hold its part of `table`."""
+    per_task = size_in_bytes(table) // shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if per_task <= _MAX_HASHED_BYTES_PER_TASK else table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_parts(rows: DataFrame, column: str, values: Sequence[str]) -> list[DataFrame]:
+def materialize_parts(rows: DataFrame, column: str, values: Iterable) -> list[DataFrame]:
     """Compute `rows` once into a separate table, with its own size, per value of `column`."""
     spark = rows.sparkSession
     path = scratch_path(spark)

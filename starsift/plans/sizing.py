@@ -7,13 +7,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 
-def is_small(table: DataFrame) -> bool:
-    """Tell whether Spark's size for `table` is within `spark.sql.autoBroadcastJoinThreshold`.
+def size_in_bytes(table: DataFrame) -> int:
+    """Spark's size for `table`: that of its files if it is stored, else a generous estimate."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
-    The size of a stored table is that of its files, so materialize a computed table first.
-    """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(table: DataFrame) -> bool:
+    """Tell whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return size_in_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def core_count(spark: SparkSession) -> int:
