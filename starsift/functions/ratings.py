@@ -24,7 +24,7 @@ def is_usable() -> Column:
 
 
 def genre_names(genres: str = "genres") -> Column:
-    """Split a `|`-joined list into its distinct non-empty names, trimmed and in ASCII lower case."""
+    """Split a `|`-joined list into distinct non-empty names, trimmed and in ASCII lower case."""
     lowered = f"translate({genres}, '{ascii_uppercase}', '{ascii_lowercase}')"
     names = f"transform(split({lowered}, '[|]'), name -> trim(name))"
     return F.expr(f"array_distinct(array_remove({names}, ''))")

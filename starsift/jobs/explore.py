@@ -18,6 +18,7 @@ def explore_ratings(ratings: DataFrame, movies: DataFrame, output: OutputFolder)
     The shape and the preview show all rows; everything else describes the usable ones. Users and
     movies are aggregated once, and the tables about them are all derived from that.
     """
+    output.claim("explore", ratings=ratings, movies=movies)
     usable = ratings.where(is_usable())
     stats = output.table("entity_stats", profiles.entity_stats(usable))
     tables = {

@@ -11,6 +11,7 @@ from starsift.sources.output import OutputFolder
 
 def export_triples(ratings: DataFrame, output: OutputFolder) -> DataFrame:
     """Write `triples` and the lookups `users` and `movies`; return the triples with their ids."""
+    output.claim("export", ratings=ratings)
     users, movies = concurrently(
         output.spark,
         lambda: output.table("users", lambda: dense_index(ratings, "user_id", "user_index")),

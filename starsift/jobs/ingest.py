@@ -19,9 +19,9 @@ def ingest_archive(input_dir: str, output: OutputFolder) -> DataFrame:
     the problem of all unreadable lines of both inputs.
     """
     spark = output.spark
-    output.claim("ingest", input_dir=input_dir)
     rating_lines = read_lines(spark, f"{input_dir}/ratings*")
     movie_lines = parse_movie_lines(read_lines(spark, f"{input_dir}/movies*"))
+    output.claim("ingest", rating_lines=rating_lines, movie_lines=movie_lines)
 
     def enriched() -> DataFrame:
         catalogue = output.table("catalogue", build_catalogue(movie_lines))

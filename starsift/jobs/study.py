@@ -96,7 +96,7 @@ def compare_models(
 
     def scoreboard(stage: str, fitted: DataFrame) -> DataFrame:
         folder = output / "scoreboards"
-        return folder.table(stage, lambda: _scoreboard(output, stage, fitted.count(), settings.goal))
+        return folder.table(stage, lambda: _scoreboard(output, stage, fitted, settings.goal))
 
     tested, validated = concurrently(
         output.spark,
@@ -115,7 +115,8 @@ def _bias_predictions(stages: Stages, sweep: DataFrame) -> DataFrame:
     return fit_regularized(stages.train, best_penalty(sweep)).predict(simple)
 
 
-def _scoreboard(output: OutputFolder, stage: str, n_fit: int, goal: float) -> DataFrame:
+def _scoreboard(output: OutputFolder, stage: str, fitted: DataFrame, goal: float) -> DataFrame:
+    n_fit = fitted.count()
     errors = {evaluation.GOAL: goal} if stage == "test" else {}
     for table, columns in _PREDICTIONS[stage].items():
         aggregates = (rmse(column) for column in columns.values())

@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""Small helpers on Arrow columns and NumPy arrays."""
 
 from __future__ import annotations
 
@@ -30,5 +30,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def stable_order(numbers: np.ndarray) -> np.ndarray:
-    """The stable sort order of numbers from 0. Narrow integers get NumPy's much faster radix sort."""
+    """The stable sort order of numbers from 0. Narrow integers get NumPy's fast radix sort."""
     return np.argsort(numbers.astype(np.min_scalar_type(numbers.max())), kind="stable")
+
+
+def first_per_key(key: str, batches: Batches) -> Batches:
+    """Keep one row per value of `key` within each batch."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])

@@ -11,7 +11,7 @@ import pyarrow as pa
 def summarize(
     keys: Mapping[str, str], capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce a task's n rows to at most `capacity` counts per entity, each short by n / capacity at most.
+    """Reduce a task's n rows to `capacity` counts per entity, each short by under n / `capacity`.
 
     One more row, with a null entity, carries n.
     """

@@ -23,7 +23,7 @@ from starsift.kernels.arrays import Batches, stable_order, to_lists, to_matrix
 Fits = Sequence[tuple[float, int]]
 Stacks = list[dict[str, np.ndarray]]
 
-_CELLS_PER_BLOCK = 1_000_000
+CELLS_PER_BLOCK = 1_000_000
 
 
 def solve(sums: np.ndarray, rank: int, l2_penalty: float) -> np.ndarray:
@@ -50,7 +50,7 @@ def pack_blocks(movie_ids: Broadcast, partition: Batches) -> Batches:
         return
     table = pa.Table.from_batches(batches).sort_by("user_id")
     owners = table["user_id"].to_numpy()
-    starts = np.unique(np.searchsorted(owners, owners[::_CELLS_PER_BLOCK]))
+    starts = np.unique(np.searchsorted(owners, owners[::CELLS_PER_BLOCK]))
     for start, end in pairwise([*starts, len(table)]):
         cells = {name: table[name][start:end].to_numpy() for name in table.column_names}
         user_ids, user_no = np.unique(cells.pop("user_id"), return_inverse=True)
@@ -118,7 +118,8 @@ def squared_errors(snapshots: Broadcast, fit: tuple[float, int], blocks: Batches
                 weights = stack["n_ratings"] * (is_fitted[others] & (sums[ids, -1:] > 0))
                 held_out = (stack["part"] == left_out).ravel()
                 counts += np.bincount(held_out, weights.ravel(), 2)
-                squares += np.bincount(held_out, (weights * (errors**2 + stack["variance"])).ravel(), 2)
+                cell_squares = weights * (errors**2 + stack["variance"])
+                squares += np.bincount(held_out, cell_squares.ravel(), 2)
             columns = [np.int32([iteration] * 2), [False, True], counts.astype(np.int64), squares]
             yield pa.record_batch(columns, ["iteration", "held_out", "n_ratings", "squares"])
 

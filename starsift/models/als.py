@@ -74,7 +74,7 @@ def fit_with_curve(
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """The best `factors` of users that the model lacks, from their ratings of movies that it has."""
+    """The best `factors` of the users that the model lacks, from their ratings of its movies."""
     cells = lookup(rating_cells(ratings), model.users.select("user_id"), "user_id", how="left_anti")
     return solve_side(cells, "user_id", model.movies, "movie_id", model.settings)
 
@@ -102,7 +102,7 @@ def _starting_movies(parted: DataFrame, settings: FactorSettings, fits: Sequence
     )
     trained = [f"if(part = {fit.left_out}, NULL, rating)" for fit in fits]
     counts = (f"count({rating})" for rating in trained)
-    levels = (f"coalesce(signum(avg({rating})) * sqrt(abs(avg({rating}))), 0)" for rating in trained)
+    levels = (f"coalesce(sign(avg({rating})) * sqrt(abs(avg({rating}))), 0)" for rating in trained)
     return parted.groupBy("movie_id").agg(
         F.expr(f"array({', '.join(counts)}) AS counts"),
         F.expr(f"CAST(array({', '.join(levels)}) AS array<float>) AS levels"),

@@ -8,6 +8,7 @@ check that bounds the broadcast also bounds every user.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -29,8 +30,11 @@ from starsift.plans.sizing import core_count, task_count
 MAX_EQUATION_BYTES = 256 * 2**20
 MIN_RATINGS_PER_TASK = 80_000
 MAX_RATINGS_PER_TASK = 4_000_000
+# Smaller slices would mean more, and tinier, shuffle blocks.
+MIN_EQUATIONS_PER_SLICE = 40_000
+MIN_MOVIES_PER_SLICE = 128
 
-MIN_EQUATIONS_PER_SLICE = 25_000
+_TASKS_PER_CORE = 4
 
 
 def max_equations(rank: int) -> int:
@@ -49,8 +53,9 @@ class BroadcastSolver:
         self.start = start.sort_by("movie_id")
         self.movie_ids = self.start["movie_id"].to_numpy()
         self.counts = to_matrix(self.start["counts"]).T.astype(np.int64)
-        n_ratings, cores = int(self.counts.sum(axis=1).max()), core_count(self.spark)
-        self.n_tasks = task_count(n_ratings, cores, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
+        self.cores = core_count(self.spark)
+        n_ratings = int(self.counts.sum(axis=1).max())
+        self.n_tasks = task_count(n_ratings, self.cores, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
 
     def fit(self) -> FactorModels:
         together = max_equations(self.settings.rank) // len(self.movie_ids)
@@ -95,25 +100,30 @@ class BroadcastSolver:
         fits, rank = [tuple(self.fits[fit_no]) for fit_no in group], self.settings.rank
         factors = np.stack([to_matrix(self.start["noise"]).astype(np.float32)] * len(fits))
         factors[:, :, 0] += to_matrix(self.start["levels"]).T[group]
-        n_shuffled = self.n_tasks * len(fits) * len(self.movie_ids)
-        n_slices = min(self.n_tasks, len(self.movie_ids), 1 + n_shuffled // MIN_EQUATIONS_PER_SLICE)
-        solve = partial(least_squares.solve_slice, rank, fits)
         for _ in range(self.settings.iterations):
             shared = self._broadcast(factors)
-            add_up = partial(least_squares.movie_sums, shared, fits, n_slices)
-            solved = self._map_reduce(blocks, add_up, n_slices, solve)
-            slices = [np.frombuffer(row.factors, np.float32) for row in sorted(solved.collect())]
+            solved = sorted(self._solve_movies(blocks, shared, fits).collect())
             shared.destroy()
+            slices = (np.frombuffer(row.factors, np.float32) for row in solved)
             factors = np.hstack([values.reshape(len(fits), -1, rank) for values in slices])
             yield factors
 
-    def _map_reduce(
-        self, blocks: DataFrame, add_up: partial, n_slices: int, solve: partial
-    ) -> DataFrame:
+    def _solve_movies(self, blocks: DataFrame, factors: Broadcast, fits: list[tuple]) -> DataFrame:
+        """One iteration. A task sends one share for all its blocks, so tasks are kept few."""
+        n_senders = min(self.n_tasks, _TASKS_PER_CORE * self.cores)
+        n_equations = len(fits) * len(self.movie_ids)
+        n_slices = min(
+            n_senders,
+            math.ceil(n_senders * n_equations / MIN_EQUATIONS_PER_SLICE),
+            math.ceil(len(self.movie_ids) / MIN_MOVIES_PER_SLICE),
+        )
+        add_up = partial(least_squares.movie_sums, factors, fits, n_slices)
+        solve = partial(least_squares.solve_slice, self.settings.rank, fits)
         schema = "slice_no int, factors binary"
-        if self.n_tasks == 1:
+        if n_senders == 1:
             return blocks.mapInArrow(lambda batches: solve(add_up(batches)), schema)
-        shares = blocks.mapInArrow(add_up, "slice_no int, sums binary")
+        senders = blocks.coalesce(n_senders) if n_senders < self.n_tasks else blocks
+        shares = senders.mapInArrow(add_up, "slice_no int, sums binary")
         return shares.repartitionById(n_slices, "slice_no").mapInArrow(solve, schema)
 
     def _store(self, blocks: DataFrame, group: range, factors: np.ndarray) -> list[DataFrame]:

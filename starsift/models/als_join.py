@@ -53,7 +53,8 @@ class JoinSolver:
     def fit(self) -> FactorModels:
         def train(fit_no: int) -> list[DataFrame]:
             (model,) = deque(self._iterate(fit_no), maxlen=1)
-            return [side.withColumn("fit_no", F.lit(fit_no)) for side in (model.users, model.movies)]
+            sides = (model.users, model.movies)
+            return [side.withColumn("fit_no", F.lit(fit_no)) for side in sides]
 
         runs = (partial(train, fit_no) for fit_no in range(len(self.fits)))
         tables = concurrently(self.parted.sparkSession, *runs)
@@ -83,7 +84,7 @@ class JoinSolver:
         movies = self.start.where(f"counts[{fit_no}] > 0").selectExpr(
             "movie_id",
             f"counts[{fit_no}] AS n_ratings",
-            f"transform(noise, (value, i) -> if(i = 0, value + levels[{fit_no}], value)) AS factors",
+            f"transform(noise, (x, i) -> if(i = 0, x + levels[{fit_no}], x)) AS factors",
         )
         users = materialize(solve_side(cells, "user_id", movies, "movie_id", settings))
         for _ in range(settings.iterations):

@@ -76,7 +76,7 @@ def bias_scoreboard(
     penalties: Sequence[float] = PENALTY_GRID,
     goal: float = RMSE_GOAL,
 ) -> DataFrame:
-    """The goal, the baseline and three bias models by `method`, all from one fit and one scoring."""
+    """The goal, the baseline and three bias models by `method`, from one fit and one scoring."""
     grid = sorted(set(penalties))
     family = fit_family(train, grid)
     with_movie = "mu + movie_offset / n_movie"

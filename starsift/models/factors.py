@@ -36,7 +36,7 @@ class FactorSettings:
 
 
 class Fit(NamedTuple):
-    """One of several models trained together: its penalty, and a part of the ratings it never sees."""
+    """One of several models trained together: its penalty, and a `part` that it never sees."""
 
     l2_penalty: float
     left_out: int = -1
@@ -104,7 +104,9 @@ class FactorModels:
         return _predict(pairs, self.users, self.movies, self.settings.rank, "fit_no")
 
 
-def _predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int, *by: str) -> DataFrame:
+def _predict(
+    pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int, *by: str
+) -> DataFrame:
     rows = pairs
     for table, key, name in ((users, "user_id", "_user"), (movies, "movie_id", "_movie")):
         rows = lookup(rows, table.selectExpr(*by, key, f"factors AS {name}"), *by, key)

@@ -34,7 +34,7 @@ def fit_genre_likings(
 def predict_with_genres(
     model: BiasModel, likings: DataFrame, movies: DataFrame, probes: DataFrame
 ) -> DataFrame:
-    """Per `probe_id`, the model's `base_prediction`, and `prediction` with the mean liking added."""
+    """Per `probe_id`, the model's `base_prediction`, and `prediction` with the mean liking."""
     by_genre = lookup(per_genre(model.predict(probes), movies), likings, "user_id", "genre")
     return by_genre.groupBy("probe_id").agg(
         F.expr("max(prediction) AS base_prediction"),

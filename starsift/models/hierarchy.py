@@ -54,7 +54,7 @@ def user_hierarchy(model: FactorModel, n_leaves: int = 64) -> tuple[DataFrame, D
     merges = []
     for step_no, a, b, height, _ in complete_linkage(list(means), distances):
         sides = {"0": paths[a], "1": paths.pop(b)}
-        paths[a] = {leaf: fork + path for fork, side in sides.items() for leaf, path in side.items()}
+        paths[a] = {leaf: fork + path for fork in sides for leaf, path in sides[fork].items()}
         sizes[a] += sizes[b]
         merges.append((step_no, a, b, height, sizes[a]))
 

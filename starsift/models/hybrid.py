@@ -41,7 +41,8 @@ class HybridModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> HybridModel:
-        return cls(BiasModel.load(spark, f"{path}/bias"), FactorModel.load(spark, f"{path}/factors"))
+        bias = BiasModel.load(spark, f"{path}/bias")
+        return cls(bias, FactorModel.load(spark, f"{path}/factors"))
 
 
 def fit_hybrid(

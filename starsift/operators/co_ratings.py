@@ -32,7 +32,7 @@ _BEST_SCHEMA = "movie_id bigint, rank_no int, neighbour_id bigint, n_shared bigi
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 20) -> DataFrame:
-    """Each movie's `k` nearest movies by rating distance over at least `min_shared` shared users."""
+    """Each movie's `k` nearest by rating distance, among those with `min_shared` shared raters."""
     cells = materialize(rating_cells(ratings).drop("n_ratings"))
     n_users = cells.select("user_id").distinct().count()
     best = best_co_rated(

@@ -149,7 +149,7 @@ def nearest_top_user(ratings: DataFrame, k: int = TOP_SIZE) -> DataFrame:
         lookup(rating_cells(ratings).repartition("user_id"), top_cells, "movie_id")
         .groupBy("user_id")
         .agg(_distances_to(users, n_movies))
-        .selectExpr("user_id", f"array_min(transform({candidates}, c -> {preference})).match AS best")
+        .withColumn("best", F.expr(f"array_min(transform({candidates}, c -> {preference})).match"))
         .selectExpr(
             "user_id",
             "best.id AS nearest_user_id",

@@ -73,7 +73,7 @@ def rating_profiles(stats: DataFrame) -> DataFrame:
 
 
 def rating_spread(stats: DataFrame) -> DataFrame:
-    """Each id's standard deviation, and its `activity_group`: `high` above its entity's mean count."""
+    """Each id's standard deviation and `activity_group`, which is `high` above the mean count."""
     one_per_entity = stats.groupBy("entity").agg(F.expr("avg(n_ratings) AS mean_n"))
     return stats.join(F.broadcast(one_per_entity), "entity").selectExpr(
         "* EXCEPT (mean_rating)", "if(n_ratings <= mean_n, 'low', 'high') AS activity_group"

@@ -46,7 +46,7 @@ class Stratum(NamedTuple):
 
 
 def plan_strata(ratings: DataFrame, fraction: float = 0.1) -> list[Stratum]:
-    """Cut the ratings at their distinct quartiles, with `fraction` of each, rounded up, as quota."""
+    """Cut the ratings at their distinct quartiles. A quota is `fraction` of n, rounded up."""
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     levels = sorted(ratings.groupBy("rating").count().take(MAX_COLLECTED_VALUES + 1))
@@ -82,7 +82,7 @@ def number_copies(ratings: DataFrame) -> DataFrame:
 
 
 def ticket(seed: int, purpose: str) -> str:
-    """SQL for a uniform 64-bit number per row of `number_copies`, independent per seed and purpose."""
+    """SQL for a uniform 64-bit number per numbered row, independent per seed and purpose."""
     return f"xxhash64(xxhash64('{purpose}', {int(seed)}L), copy_no, {', '.join(RATING_COLUMNS)})"
 
 

@@ -29,6 +29,6 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 
 def hashed_if_it_fits(table: DataFrame) -> DataFrame:
-    """Spare the other side of a shuffled join its sort, if each task can hold its part of `table`."""
+    """Spare a shuffled join its sorts, if each task can hold its part of `table`."""
     per_task = size_in_bytes(table) // shuffle_partitions(table.sparkSession)
     return table.hint("shuffle_hash") if per_task <= _MAX_HASHED_BYTES_PER_TASK else table

@@ -1,8 +1,9 @@
-"""Queries that fit, tune, apply and judge the bias models. Probes are only ever scored."""
+"""Queries that fit, tune, apply and evaluate the bias models. Probes are only ever scored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.models import bias_tuning, evaluation, genre_taste, neighbours, rankings
 from starsift.models.bias import fit_raw, fit_regularized
@@ -128,6 +129,14 @@ def top_movies_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_movies_with_raw_rank(read_usable(spark, data_dir), movies)
 
 
+def top_movies_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten best movies at the penalty that predicts the probes best."""
+    ratings, probes = _ratings_and_probes(spark, data_dir)
+    penalty = bias_tuning.best_penalty(bias_tuning.sweep_penalty(ratings, probes))
+    top = rankings.top_movies(ratings, read_table(spark, data_dir, "movies"), penalty)
+    return top.withColumn("penalty", F.lit(penalty))
+
+
 def recommend_by_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user the ten unrated movies that the regularized model predicts highest."""
     ratings = read_usable(spark, data_dir)

@@ -155,6 +155,13 @@ FROM fit_movies JOIN raw_places USING (movie_id) LEFT JOIN movies USING (movie_i
 QUALIFY rank_no <= 10
 """
 
+TOP_MOVIES_TUNED = f"""
+WITH {USED}, {bias_fit(penalties=f"SELECT penalty, penalty FROM ({LAMBDA_SWEEP}) WHERE is_best")}
+SELECT (row_number() OVER (ORDER BY round(movie_effect, 9) DESC, movie_id))::INTEGER AS rank_no,
+       movie_id, title, n_movie AS n_ratings, movie_effect AS effect, movie_penalty AS penalty
+FROM fit_movies LEFT JOIN movies USING (movie_id) QUALIFY rank_no <= 10
+"""
+
 RECOMMEND_BY_BIAS = f"""
 WITH {USED}, {bias_fit()}
 SELECT user_id, (row_number() OVER best_first)::INTEGER AS rank_no, movie_id,

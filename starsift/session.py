@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Batch jobs want throughput rather than short pauses, and generate many classes.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
@@ -35,6 +38,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
+            "spark.driver.defaultJavaOptions": _LOCAL_JVM_OPTIONS,
             **(settings or {}),
         }
     )

@@ -7,6 +7,7 @@ Like Spark's streaming checkpoints, this needs one writer and a file system with
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from typing import Protocol, Self, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.plans.sizing import size_in_bytes
 from starsift.sources import files
 
 _SCHEMA_FILE = "_schema.json"
@@ -97,8 +99,8 @@ class OutputFolder:
         return kind.load(self.spark, self.publish(name, lambda path: fit().save(path)))
 
     def claim(self, job: str, **settings) -> None:
-        """Record a job's settings, and refuse to resume its results under other settings."""
-        wanted = json.dumps(settings, sort_keys=True, default=repr)
+        """Record a job's settings and input tables, and refuse to resume it with other ones."""
+        wanted = json.dumps(settings, sort_keys=True, default=_describe_input)
         folder = self.publish(
             f"_settings-{job}",
             lambda path: files.write_text(self.spark, f"{path}/settings.json", wanted),
@@ -109,3 +111,10 @@ class OutputFolder:
                 f"{self.path} was started with {job} settings {recorded}, not {wanted}; "
                 "use a new output folder"
             )
+
+
+def _describe_input(table: DataFrame) -> str:
+    """Tell inputs apart by their files' names and their size, without reading them."""
+    names = sorted(table.inputFiles())
+    digest = hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]
+    return f"{len(names)} files ({digest}), {size_in_bytes(table)} bytes"

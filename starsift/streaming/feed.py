@@ -41,7 +41,12 @@ class LatestRatings:
 
     def read(self) -> DataFrame:
         return self._table.read().select(
-            "user_id", "movie_id", "version.event_id", "version.rating", "version.rated_at", "n_events"
+            "user_id",
+            "movie_id",
+            "version.event_id",
+            "version.rating",
+            "version.rated_at",
+            "n_events",
         )
 
 
@@ -114,12 +119,14 @@ class DailyError:
     def read(self, goal: float = RMSE_GOAL) -> DataFrame:
         error = "sqrt(try_divide(squared_error, n_scored))"
         return self._table.read().selectExpr(
-            "* EXCEPT (squared_error)", f"{error} AS rmse", f"{error} < {double(goal)} AS meets_goal"
+            "* EXCEPT (squared_error)",
+            f"{error} AS rmse",
+            f"{error} < {double(goal)} AS meets_goal",
         )
 
 
 class WeeklyMostRated:
-    """Each week's most rated movies. All movies' counts are kept, so late events revise any week."""
+    """Each week's most rated movies. All counts are kept, so late events can revise any week."""
 
     def __init__(self, output: OutputFolder) -> None:
         self.output = output

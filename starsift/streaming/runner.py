@@ -1,13 +1,15 @@
-"""What the streaming jobs share: the deduplicated feed, and micro-batches that are safe to replay."""
+"""What the streaming jobs share: the deduplicated feed, and replayable micro-batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.ratings import is_usable
+from starsift.kernels.arrays import first_per_key
 from starsift.plans.scratch import cached
 from starsift.sources.output import OutputFolder
 from starsift.sources.tables import SCHEMAS
@@ -32,13 +34,15 @@ def stream_events(
     There is no watermark, because events count however late they are and a redelivery can come at
     any time. The state is therefore one id per event; all other totals live in stored tables.
     """
-    return (
+    feed = (
         spark.readStream.schema(SCHEMAS["rating_feed"])
         .option("maxBytesPerTrigger", max_batch_bytes)
         .parquet(feed_path)
-        .where(is_usable())
-        .dropDuplicates(["event_id"])
     )
+    # Streams don't drop duplicates ahead of the shuffle, so a storm of redeliveries would
+    # otherwise all go to one task.
+    thinned = feed.where(is_usable()).mapInArrow(partial(first_per_key, "event_id"), feed.schema)
+    return thinned.dropDuplicates(["event_id"])
 
 
 def start_batches(

@@ -68,9 +68,11 @@ def odd_tables() -> dict[str, list[tuple]]:
     probes = [rating(rng.choice(users), rng.choice(movies)) for _ in range(150)]
     probes += probes[:5] + unusable() + [rating(900, 200), rating(100, 901), rating(900, 901)]
 
-    events = [rating(rng.choice([GUEST, *users[:8], 800, 801]), rng.choice(movies)) for _ in range(200)]
+    online = [GUEST, *users[:8], 800, 801]
+    events = [rating(rng.choice(online), rng.choice(movies)) for _ in range(200)]
     events += unusable() + [rating(802, 902), (GUEST, 200, 1.0, NOON), (GUEST, 200, 2.0, NOON)]
-    events += [(51, 400, 1.0, None), (52, 401, 1.0, None), (53, 200, 0.5, datetime(2025, 1, 5, 23, 59))]
+    sunday_night = datetime(2025, 1, 5, 23, 59)
+    events += [(51, 400, 1.0, None), (52, 401, 1.0, None), (53, 200, 0.5, sunday_night)]
     feed = [
         (event_id, *event, NOON + timedelta(minutes=rng.randrange(5_000)))
         for event_id, event in zip(rng.sample(range(-500, 500), len(events)), events, strict=True)

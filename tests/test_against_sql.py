@@ -62,6 +62,7 @@ SQL = {
     bias.yearly_backtest: bias_sql.YEARLY_BACKTEST,
     bias.top_movies_raw: bias_sql.TOP_MOVIES_RAW,
     bias.top_movies_regularized: bias_sql.TOP_MOVIES_REGULARIZED,
+    bias.top_movies_tuned: bias_sql.TOP_MOVIES_TUNED,
     bias.recommend_by_bias: bias_sql.RECOMMEND_BY_BIAS,
     updates.return_cold_rows: updates_sql.TRAINING_WITH_COLD_ROWS,
     updates.merge_new_ratings: updates_sql.CURRENT_RATINGS,

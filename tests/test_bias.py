@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from starsift.functions.metrics import rmse
-from starsift.models import bias_tuning, evaluation, rankings
+from starsift.models import evaluation, rankings
 from starsift.models.bias import BiasModel, fit_raw, fit_regularized
 from starsift.models.joint_bias import fit_joint
 from starsift.plans import skew
@@ -77,12 +77,15 @@ def test_a_saved_model_loads_unchanged(train, output):
 def test_joint_effects_are_a_fixed_point(spark, data_dir):
     ratings = usable(data_dir)
     fitted = frame(bias.converged_effects(spark, data_dir), "entity_id")
-    tables = {f"{e}_id": fitted[fitted.entity == e].set_index("entity_id") for e in ("user", "movie")}
+    by_id = fitted.set_index("entity_id")
+    tables = {f"{entity}_id": by_id[by_id.entity == entity] for entity in ("user", "movie")}
     for key, other in (("user_id", "movie_id"), ("movie_id", "user_id")):
-        residuals = ratings.rating - ratings.rating.mean() - ratings[other].map(tables[other].effect)
+        explained = ratings.rating.mean() + ratings[other].map(tables[other].effect)
+        residuals = ratings.rating - explained
         grouped = residuals.groupby(ratings[key])
         assert tables[key].n_ratings.to_dict() == grouped.size().to_dict()
-        np.testing.assert_allclose(tables[key].effect, grouped.sum() / (grouped.size() + 5), 0, 1e-3)
+        refitted = grouped.sum() / (grouped.size() + 5)
+        np.testing.assert_allclose(tables[key].effect, refitted, rtol=0, atol=1e-3)
 
 
 def test_joint_fit_says_when_it_has_not_settled(spark, odd_dir):
@@ -139,7 +142,8 @@ def test_neighbour_predictions_follow_from_the_written_lists(spark, odd_dir, out
 def test_neighbours_lower_the_held_out_error(spark, sample_dir, output):
     result = frame(bias.neighbour_predictions(spark, sample_dir, output.path))
     rows = result.dropna().merge(usable(sample_dir, "probe_ratings"))
-    before, after = (root_mean_square(rows.rating - rows[c]) for c in ("base_prediction", "prediction"))
+    before = root_mean_square(rows.rating - rows.base_prediction)
+    after = root_mean_square(rows.rating - rows.prediction)
     assert after < 0.95 * before
     assert frame(output.read("neighbours")).groupby("movie_id").size().max() == 50
 

@@ -5,7 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import Broadcast
 
+from starsift.kernels import least_squares
 from starsift.models import als, als_broadcast, hierarchy, retrieval
 from starsift.models.factors import FactorModel, FactorSettings, Fit
 from starsift.models.hybrid import HybridModel
@@ -20,7 +22,8 @@ BRIEF = FactorSettings(rank=3, iterations=2)
 @pytest.fixture(scope="module")
 def model_dirs(tmp_path_factory, sample_dir, odd_dir, empty_dir):
     """One output folder per data folder, so that each default model is trained once."""
-    return {data: str(tmp_path_factory.mktemp("model")) for data in (sample_dir, odd_dir, empty_dir)}
+    folders = (sample_dir, odd_dir, empty_dir)
+    return {data_dir: str(tmp_path_factory.mktemp("model")) for data_dir in folders}
 
 
 @pytest.fixture(scope="module")
@@ -82,9 +85,23 @@ def test_an_iteration_solves_the_movies_and_then_the_users(spark, odd_dir, brief
 def test_many_tasks_give_the_same_model_as_one(spark, odd_dir, brief_model, monkeypatch):
     monkeypatch.setattr(als_broadcast, "MAX_RATINGS_PER_TASK", 100)
     monkeypatch.setattr(als_broadcast, "MIN_EQUATIONS_PER_SLICE", 500)
+    monkeypatch.setattr(als_broadcast, "MIN_MOVIES_PER_SLICE", 10)
+    monkeypatch.setattr(least_squares, "CELLS_PER_BLOCK", 30)
     assert_same_model(als.fit_factors(read_usable(spark, odd_dir), BRIEF), brief_model)
 
 
+def test_training_survives_the_loss_of_its_cached_blocks(spark, odd_dir, brief_model, monkeypatch):
+    destroy, lost = Broadcast.destroy, []
+
+    def lose_the_cache_too(broadcast):
+        destroy(broadcast)
+        lost.extend(rdd.unpersist(True) for rdd in spark._jsc.getPersistentRDDs().values())
+
+    monkeypatch.setattr(Broadcast, "destroy", lose_the_cache_too)
+    assert_same_model(als.fit_factors(read_usable(spark, odd_dir), BRIEF), brief_model)
+    assert lost
+
+
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_model_and_curve(
     spark, odd_dir, brief_model, monkeypatch
 ):
@@ -224,7 +241,8 @@ def test_the_hybrid_scores_every_probe_and_beats_its_effects(spark, data_dir, ou
     )
     np.testing.assert_allclose(rows.base_prediction, base)
     np.testing.assert_allclose(rows.prediction, base + predict(model.factors, rows).fillna(0))
-    assert root_mean_square(rows.rating - rows.prediction) < 0.9 * root_mean_square(rows.rating - base)
+    before = root_mean_square(rows.rating - base)
+    assert root_mean_square(rows.rating - rows.prediction) < 0.9 * before
 
 
 def test_rating_space_keeps_the_distances_of_predicted_ratings(brief_model):

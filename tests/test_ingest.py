@@ -4,6 +4,8 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import unquote, unquote_plus
 
+import pytest
+
 from starsift.jobs.ingest import ingest_archive
 from starsift.operators.parsing import parse_movie_lines, parse_rating_lines
 from starsift.queries import ingest
@@ -60,6 +62,9 @@ def test_archive_of_plain_files_loads_once(tmp_path, output):
         ("movies.dat", "x::y::z", "movie_id"),
         ("ratings.dat", "oops", "field_count"),
     ]
+    (tmp_path / "ratings-2.dat").write_text("3::10::1::0\n")
+    with pytest.raises(ValueError, match="new output folder"):
+        ingest_archive(str(tmp_path), output)
 
 
 def test_every_line_is_accepted_or_quarantined(spark, odd_dir, output):

@@ -23,7 +23,8 @@ def expected_merges(ids, matrix):
 
 def top_user_distances(data_dir):
     ratings = usable(data_dir)
-    users, movies = sorted(brute_force.top(ratings, "user_id")), brute_force.top(ratings, "movie_id")
+    users = sorted(brute_force.top(ratings, "user_id"))
+    movies = brute_force.top(ratings, "movie_id")
     cells = brute_force.cell_matrix(ratings).loc[users, movies]
     return users, brute_force.row_distances(cells.to_numpy())
 

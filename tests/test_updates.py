@@ -92,7 +92,8 @@ def test_feed_jobs_count_each_event_once_across_crashes(
 
     deliver_and_run(2)
     for deliveries, after_it in (((0,), False), ((), True)):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        crash = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patched, crash:
             stop_at_the_next_write(patched, after_it)
             deliver_and_run(*deliveries)
     deliver_and_run(3, 1)
