@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starsift.kernels.arrays import Batches, flat_values, list_lengths, stable_order, to_lists
 
@@ -15,58 +17,67 @@ ArrayFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class ProductRow(NamedTuple):
-    """For one movie and each other: how many users rated both, and the total of their terms."""
+    """For a movie and the others of a block: how many users rated both, and their terms' total."""
 
     movie_id: int
+    other_block: int
     others: np.ndarray
     n_shared: np.ndarray
     totals: np.ndarray
 
 
 def multiply(term: ArrayFunction, n_stripes: int, tile: Batches) -> Iterator[ProductRow]:
-    """Compute one stripe of rows over one shard of users, in memory linear in the shard."""
+    """Compute a tile's stripe of rows, each by adding up the histories of that movie's raters."""
     batches = list(tile)
     if not batches:
         return
-    users = pa.Table.from_batches(batches).sort_by("user_id")
-    sizes, values = list_lengths(users["ratings"]), flat_values(users["ratings"])
-    encoded = pa.array(flat_values(users["movie_ids"])).dictionary_encode()
-    movie_ids, movie_no = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-    movies_of, values_of = (np.split(array, np.cumsum(sizes)) for array in (movie_no, values))
-    user_no = np.repeat(np.arange(len(users)), sizes)
-    cells_of = np.split(stable_order(movie_no), np.cumsum(np.bincount(movie_no)))
-    for movie in np.argsort(movie_ids)[users["tile"][0].as_py() % n_stripes :: n_stripes]:
+    histories = pa.Table.from_batches(batches).sort_by("user_id")
+    other = histories.filter(pc.field("block") == pc.field("other_block"))
+    own = histories.filter(
+        (pc.field("block") == pc.field("own_block")) & pc.field("user_id").isin(other["user_id"])
+    )
+    if not len(own):
+        return
+    stripe, other_block = own["stripe"][0].as_py(), own["other_block"][0].as_py()
+
+    other_ids, other_no = _number_movies(other)
+    sizes = list_lengths(other["ratings"])
+    movies_of = np.split(other_no, np.cumsum(sizes))
+    ratings_of = np.split(flat_values(other["ratings"]), np.cumsum(sizes))
+
+    own_ids, own_no = _number_movies(own)
+    own_ratings = flat_values(own["ratings"])
+    user_no = np.searchsorted(other["user_id"], own["user_id"]).repeat(list_lengths(own["ratings"]))
+    cells_of = np.split(stable_order(own_no), np.cumsum(np.bincount(own_no)))
+
+    for movie in np.argsort(own_ids)[stripe::n_stripes]:
         raters = user_no[cells_of[movie]].tolist()
         others = np.concatenate([movies_of[user] for user in raters])
-        theirs = np.concatenate([values_of[user] for user in raters])
-        n_shared = np.bincount(others)
-        totals = np.bincount(others, term(values[cells_of[movie]].repeat(sizes[raters]), theirs))
-        n_shared[movie] = 0
+        terms = term(
+            own_ratings[cells_of[movie]].repeat(sizes[raters]),
+            np.concatenate([ratings_of[user] for user in raters]),
+        )
+        n_shared, totals = np.bincount(others), np.bincount(others, terms)
         met = np.flatnonzero(n_shared)
-        yield ProductRow(movie_ids[movie], movie_ids[met], n_shared[met], totals[met])
+        met = met[other_ids[met] != own_ids[movie]]
+        yield ProductRow(own_ids[movie], other_block, other_ids[met], n_shared[met], totals[met])
 
 
 def pack(rows: Iterator[ProductRow]) -> Batches:
-    for movie_id, *arrays in rows:
-        columns = [[movie_id], *(to_lists(array[None]) for array in arrays)]
+    for movie_id, other_block, *arrays in rows:
+        columns = [[movie_id], [other_block], *(to_lists(array[None]) for array in arrays)]
         yield pa.record_batch(columns, names=ProductRow._fields)
 
 
 def add_shards(packed: Batches) -> Iterator[ProductRow]:
-    """Add up each movie's rows from all shards, one at a time. They arrive sorted by movie."""
+    """Add up the shards' rows, one at a time. They arrive sorted by movie and block."""
     rows = (
-        ProductRow(movie_id.as_py(), *(cell.values.to_numpy() for cell in lists))
+        ProductRow(movie_id.as_py(), block.as_py(), *(cell.values.to_numpy() for cell in lists))
         for batch in packed
-        for movie_id, *lists in zip(*batch.columns, strict=True)
+        for movie_id, block, *lists in zip(*batch.columns, strict=True)
     )
-    for movie_id, parts in groupby(rows, key=lambda row: row.movie_id):
-        row = next(parts)
-        for part in parts:
-            ids, n_shared, totals = map(np.concatenate, zip(row[1:], part[1:], strict=True))
-            ids, place = np.unique(ids, return_inverse=True)
-            n_shared = np.bincount(place, n_shared).astype(np.int64)
-            row = ProductRow(movie_id, ids, n_shared, np.bincount(place, totals))
-        yield row
+    for _, parts in groupby(rows, key=lambda row: (row.movie_id, row.other_block)):
+        yield reduce(_add, parts)
 
 
 def lowest_costs(
@@ -75,8 +86,9 @@ def lowest_costs(
     """Keep each row's `k` lowest costs; ties go to more shared users, then to the smaller id."""
     kept = []
     for row in rows:
-        others, n_shared, totals = (array[row.n_shared >= min_shared] for array in row[1:])
-        costs = cost(totals, n_shared)
+        enough = row.n_shared >= min_shared
+        others, n_shared = row.others[enough], row.n_shared[enough]
+        costs = cost(row.totals[enough], n_shared)
         rounded = costs.round(decimals)
         limit = np.partition(rounded, k)[k] if len(rounded) > k else np.inf
         near = np.flatnonzero(rounded <= limit)
@@ -87,3 +99,16 @@ def lowest_costs(
     if kept:
         columns = [np.concatenate(column) for column in zip(*kept, strict=True)]
         yield pa.record_batch(columns, ["movie_id", "rank_no", "neighbour_id", "n_shared", "cost"])
+
+
+def _number_movies(histories: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct movie ids, and each cell's position among them."""
+    encoded = pa.array(flat_values(histories["movie_ids"])).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+
+
+def _add(a: ProductRow, b: ProductRow) -> ProductRow:
+    others, place = np.unique(np.append(a.others, b.others), return_inverse=True)
+    n_shared = np.bincount(place, np.append(a.n_shared, b.n_shared)).astype(np.int64)
+    totals = np.bincount(place, np.append(a.totals, b.totals))
+    return a._replace(others=others, n_shared=n_shared, totals=totals)

@@ -17,6 +17,7 @@ from starsift.operators.entities import rating_cells
 from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
+from starsift.plans.skew import gather
 
 
 def solve_side(
@@ -30,8 +31,9 @@ def solve_side(
     terms = [f"factors[{i}] * factors[{j}]" for i, j in combinations_with_replacement(entries, 2)]
     terms += [f"rating * factors[{i}]" for i in entries] + ["1"]
     sums = ", ".join(f"sum(double(n_ratings) * {term})" for term in terms)
+    rows = lookup(cells, fixed.select(fixed_key, "factors"), fixed_key, how="inner")
     return (
-        lookup(cells, fixed.select(fixed_key, "factors"), fixed_key, how="inner")
+        gather(rows, key, source=cells)
         .groupBy(key)
         .agg(F.expr("sum(n_ratings) AS n_ratings"), F.expr(f"array({sums}) AS sums"))
         .mapInArrow(

@@ -16,7 +16,7 @@ from starsift.models.bias import PENALTY, BiasModel, movie_totals, shrink_movies
 from starsift.operators.entities import rating_cells
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import cached, materialize
-from starsift.plans.sizing import shuffle_partitions
+from starsift.plans.sizing import partitions_for
 
 
 def fit_joint(
@@ -24,8 +24,7 @@ def fit_joint(
 ) -> BiasModel:
     """Fit until refitting either side on the other would move no effect by over `tolerance`."""
     # Partitioned by user once, the cells meet their users' effects without another shuffle.
-    tasks = shuffle_partitions(ratings.sparkSession)
-    with cached(rating_cells(ratings).repartition(tasks, "user_id")) as cells:
+    with cached(rating_cells(ratings).repartition(partitions_for(ratings), "user_id")) as cells:
         return _minimize(cells, penalty, tolerance, max_steps)
 
 

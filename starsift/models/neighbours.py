@@ -11,7 +11,9 @@ from starsift.operators.co_ratings import best_co_rated
 from starsift.operators.entities import rating_cells
 from starsift.plans.joins import hashed_if_it_fits, lookup
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import shuffle_partitions
+from starsift.plans.sizing import partitions_for
+
+N_NEIGHBOURS = 50
 
 
 def residual_cells(model: BiasModel, ratings: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def residual_cells(model: BiasModel, ratings: DataFrame) -> DataFrame:
 
 
 def fit_neighbours(
-    residuals: DataFrame, k: int = 50, min_shared: int = 3, shrinkage: float = 100.0
+    residuals: DataFrame, k: int = N_NEIGHBOURS, min_shared: int = 3, shrinkage: float = 100.0
 ) -> DataFrame:
     """Up to `k` neighbours per movie, from `residual_cells`, each with a positive `weight`.
 
@@ -51,7 +53,7 @@ def predict_with_neighbours(
     """
     key = ["user_id", "movie_id"]
     # Sized by their own bytes, the pairs would get too few tasks for the rows that they become.
-    pairs = probes.select(key).distinct().repartition(shuffle_partitions(probes.sparkSession), *key)
+    pairs = probes.select(key).distinct().repartition(partitions_for(probes, N_NEIGHBOURS), *key)
     rated = hashed_if_it_fits(residuals.withColumnRenamed("movie_id", "neighbour_id"))
     corrections = (
         lookup(pairs, neighbours.select("movie_id", "neighbour_id", "weight"), "movie_id")

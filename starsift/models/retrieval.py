@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import bucket
 from starsift.kernels.nearest import top_products
 from starsift.models.factors import FactorModel
 from starsift.plans.concurrency import concurrently
@@ -51,20 +52,20 @@ def _best_matches(
     item_blocks = max(1, math.ceil(n_items / MAX_ITEMS_PER_BLOCK))
 
     # A query's exclusions are gathered per item block, which bounds them however active it is.
-    skips = excluded.groupBy("id", F.expr(f"{_block('item_id', item_blocks)} AS item_block")).agg(
+    skips = excluded.groupBy("id", F.expr(f"{bucket('item_id', item_blocks)} AS item_block")).agg(
         F.expr("collect_set(item_id) AS skip")
     )
     query_rows = queries.selectExpr(
         "*",
         "false AS is_item",
-        f"{_block('id', query_blocks)} AS query_block",
+        f"{bucket('id', query_blocks)} AS query_block",
         f"explode(sequence(0, {item_blocks - 1})) AS item_block",
     ).join(skips, ["id", "item_block"], "left")
     item_rows = items.repartition(min(query_blocks, core_count(spark))).selectExpr(
         "*",
         "true AS is_item",
         f"explode(sequence(0, {query_blocks - 1})) AS query_block",
-        f"{_block('id', item_blocks)} AS item_block",
+        f"{bucket('id', item_blocks)} AS item_block",
     )
     tile = F.expr(f"query_block * {item_blocks} + item_block")
     best = (
@@ -78,7 +79,3 @@ def _best_matches(
     if item_blocks == 1:
         return best
     return first_rows_per_group(best, "query_id", [F.desc("score"), "item_id"], k)
-
-
-def _block(key: str, n_blocks: int) -> str:
-    return f"int(pmod(xxhash64({key}), {n_blocks}))"

@@ -1,36 +1,54 @@
 """Exact comparison of every movie with every other that shares raters with it.
 
 A self-join on the user would emit the square of each user's history. Instead the rating matrix is
-multiplied with itself tile by tile: a tile is one shard of users and one stripe of the product's
-rows, so it has bounded size, and even the busiest user's work is split over the stripes. Sums are
-kept in arrays, and only each movie's best neighbours become rows.
+multiplied with itself tile by tile. A tile is one shard of the users and two blocks of the movies,
+so its size is bounded however active a user or popular a movie is. Sums are kept in arrays, and
+only each movie's best neighbours become rows.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import bucket
 from starsift.functions.metrics import TIE_DECIMALS
 from starsift.kernels.co_ratings import ArrayFunction, add_shards, lowest_costs, multiply, pack
 from starsift.operators.entities import rating_cells
 from starsift.plans.joins import lookup
+from starsift.plans.ordering import first_rows_per_group
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import core_count, shuffle_partitions
+from starsift.plans.sizing import core_count
 
-MAX_CELLS_PER_SHARD = 6_000_000
-_MIN_CELLS_PER_TILE = 10_000
+MAX_CELLS_PER_TILE = 6_000_000
+MAX_MOVIES_PER_BLOCK = 50_000
+
+_MIN_CELLS_PER_CORE = 10_000
 
 _PRODUCT_SCHEMA = (
-    "movie_id bigint, others array<bigint>, n_shared array<bigint>, totals array<double>"
+    "movie_id bigint, other_block bigint,"
+    " others array<bigint>, n_shared array<bigint>, totals array<double>"
 )
 _BEST_SCHEMA = "movie_id bigint, rank_no int, neighbour_id bigint, n_shared bigint, cost double"
 
 
+class _Tiling(NamedTuple):
+    """Where shards and blocks are too few for the cores, stripes share out a product's rows."""
+
+    n_shards: int
+    n_blocks: int
+    n_stripes: int
+
+    @property
+    def n_tiles(self) -> int:
+        return self.n_shards * self.n_blocks**2 * self.n_stripes
+
+
 def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 20) -> DataFrame:
     """Each movie's `k` nearest by rating distance, among those with `min_shared` shared raters."""
     cells = materialize(rating_cells(ratings).drop("n_ratings"))
@@ -51,30 +69,53 @@ def best_co_rated(
     """Each movie's `k` neighbours with the lowest cost, from a stored table of cells.
 
     `term(own, other)` is summed over the users who have a `rating` for both movies, and
-    `cost(total, n_shared)` scores the sum. Both work elementwise on NumPy arrays.
+    `cost(total, n_shared)` scores the sum. Both work elementwise on NumPy arrays. Ties go to more
+    shared users, then to the smaller id.
     """
-    spark = cells.sparkSession
     # A movie with fewer raters cannot share enough of them, so leaving it out changes nothing.
     eligible = materialize(cells.groupBy("movie_id").count().where(f"count >= {min_shared}"))
-    n_cells = eligible.agg(F.sum("count")).first()[0] or 1
-    n_shards = math.ceil(n_cells / MAX_CELLS_PER_SHARD)
-    n_stripes = math.ceil(min(core_count(spark), n_cells / _MIN_CELLS_PER_TILE) / n_shards)
-    tiles = (
-        lookup(cells, eligible.select("movie_id"), "movie_id", how="left_semi")
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(struct(movie_id, rating)) AS cells"))
-        .selectExpr("*", f"int(pmod(xxhash64(user_id), {n_shards})) * {n_stripes} AS first")
-        .selectExpr("*", f"explode(sequence(first, first + {n_stripes - 1})) AS tile")
-        .selectExpr("tile", "user_id", "cells.movie_id AS movie_ids", "cells.rating AS ratings")
-        .repartitionById(n_shards * n_stripes, "tile")
-    )
-    product_rows = partial(multiply, term, n_stripes)
+    tiling = _plan_tiles(eligible)
+    tiles = _tiles(lookup(cells, eligible.select("movie_id"), "movie_id", how="left_semi"), tiling)
+
+    product_rows = partial(multiply, term, tiling.n_stripes)
     keep_best = partial(lowest_costs, cost, k, min_shared, TIE_DECIMALS)
-    if n_shards == 1:
-        return tiles.mapInArrow(lambda tile: keep_best(product_rows(tile)), _BEST_SCHEMA)
+    if tiling.n_shards == 1:
+        best = tiles.mapInArrow(lambda tile: keep_best(product_rows(tile)), _BEST_SCHEMA)
+    else:
+        best = (
+            tiles.mapInArrow(lambda tile: pack(product_rows(tile)), _PRODUCT_SCHEMA)
+            .repartition("movie_id", "other_block")
+            .sortWithinPartitions("movie_id", "other_block")
+            .mapInArrow(lambda packed: keep_best(add_shards(packed)), _BEST_SCHEMA)
+        )
+    if tiling.n_blocks == 1:
+        return best
+    order = [F.round("cost", TIE_DECIMALS), F.desc("n_shared"), "neighbour_id"]
+    return first_rows_per_group(best, "movie_id", order, k)
+
+
+def _plan_tiles(eligible: DataFrame) -> _Tiling:
+    n_movies, n_cells = (n or 1 for n in eligible.selectExpr("count(*)", "sum(count)").first())
+    n_blocks = math.ceil(n_movies / MAX_MOVIES_PER_BLOCK)
+    n_shards = math.ceil(n_cells * min(1, 2 / n_blocks) / MAX_CELLS_PER_TILE)
+    cores = min(core_count(eligible.sparkSession), n_cells / _MIN_CELLS_PER_CORE)
+    return _Tiling(n_shards, n_blocks, math.ceil(cores / (n_shards * n_blocks**2)))
+
+
+def _tiles(cells: DataFrame, tiling: _Tiling) -> DataFrame:
+    """Send each user's cells in a block to the tiles that have it as their own or other block."""
+    n_shards, n_blocks, n_stripes = tiling
+    roles = (
+        "struct(block AS own_block, partner AS other_block),"
+        " struct(partner AS own_block, block AS other_block)"
+    )
+    product = f"({bucket('user_id', n_shards)} * {n_blocks} + own_block) * {n_blocks} + other_block"
     return (
-        tiles.mapInArrow(lambda tile: pack(product_rows(tile)), _PRODUCT_SCHEMA)
-        .repartition(shuffle_partitions(spark), "movie_id")
-        .sortWithinPartitions("movie_id")
-        .mapInArrow(lambda packed: keep_best(add_shards(packed)), _BEST_SCHEMA)
+        cells.groupBy("user_id", F.expr(f"{bucket('movie_id', n_blocks)} AS block"))
+        .agg(F.expr("collect_list(struct(movie_id, rating)) AS cells"))
+        .selectExpr("user_id", "block", "cells.movie_id AS movie_ids", "cells.rating AS ratings")
+        .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS partner")
+        .selectExpr("* EXCEPT (partner)", f"inline(array_distinct(array({roles})))")
+        .selectExpr("*", f"explode(sequence(0, {n_stripes - 1})) AS stripe")
+        .repartitionById(tiling.n_tiles, F.expr(f"({product}) * {n_stripes} + stripe"))
     )

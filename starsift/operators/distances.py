@@ -23,6 +23,7 @@ from starsift.operators.profiles import TOP_SIZE, entity_stats, most_active
 from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
+from starsift.plans.skew import gather
 from starsift.sources.tables import small_table
 
 # Each listed id becomes a few aggregate columns, and the list itself is collected.
@@ -146,7 +147,7 @@ def nearest_top_user(ratings: DataFrame, k: int = TOP_SIZE) -> DataFrame:
     candidates = "filter(distances, c -> c.n_shared > 0 AND c.id != user_id)"
     preference = f"struct(round(c.distance, {TIE_DECIMALS}), -c.n_shared, c AS match)"
     return (
-        lookup(rating_cells(ratings).repartition("user_id"), top_cells, "movie_id")
+        lookup(gather(rating_cells(ratings), "user_id", source=ratings), top_cells, "movie_id")
         .groupBy("user_id")
         .agg(_distances_to(users, n_movies))
         .withColumn("best", F.expr(f"array_min(transform({candidates}, c -> {preference})).match"))

@@ -1,4 +1,7 @@
-"""Exact quantiles. Spark's `percentile` would gather each group's distinct values in one task."""
+"""Exact quantiles of any number of values.
+
+Spark's `percentile` gathers each group's distinct values in one task; it suits only small tables.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +13,28 @@ from pyspark.sql import functions as F
 from starsift.functions.literals import double
 from starsift.plans.ordering import with_running_total
 from starsift.plans.scratch import materialize
+from starsift.plans.sizing import is_small
 
 
 def exact_quantiles(
     rows: DataFrame, column: str, probabilities: Sequence[float], by: Sequence[str] = ()
 ) -> dict[tuple, list[float]]:
-    """Return the linearly interpolated quantiles of `column` for each of a few groups.
+    """Return the linearly interpolated quantiles of `column` for each of a few groups."""
+    values = rows.select(*by, column).dropna()
+    if not is_small(values):
+        return _by_distributed_sort(values, column, probabilities, by)
+    found = values.groupBy(*by).agg(F.percentile(column, list(probabilities)).alias("quantiles"))
+    return {group[:-1]: group.quantiles for group in found.dropna().collect()}
+
+
+def _by_distributed_sort(
+    rows: DataFrame, column: str, probabilities: Sequence[float], by: Sequence[str]
+) -> dict[tuple, list[float]]:
+    """Sort the distinct values across the cluster, group after group, with a running count.
 
-    The distinct values are sorted across the cluster, group after group, with a running count.
     A quantile then lies between the values at two known places of that order.
     """
-    counts = materialize(rows.dropna(subset=[*by, column]).groupBy(*by, column).count())
+    counts = materialize(rows.groupBy(*by, column).count())
     sizes = sorted(counts.groupBy(*by).agg(F.expr("sum(count) AS size")).dropna().collect())
     if not sizes:
         return {}

@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+_STORED_BYTES_PER_PARTITION = 32 * 2**20
+
 
 def size_in_bytes(table: DataFrame) -> int:
     """Spark's size for `table`: that of its files if it is stored, else a generous estimate."""
@@ -30,6 +32,12 @@ def task_count(n_rows: int, cores: int, smallest: int, largest: int) -> int:
     return max(1, min(cores, n_rows // smallest), math.ceil(n_rows / largest))
 
 
+def partitions_for(table: DataFrame, growth: float = 1) -> int:
+    """Enough partitions for all cores, and for `growth` times the size of a stored `table`."""
+    needed = math.ceil(size_in_bytes(table) * growth / _STORED_BYTES_PER_PARTITION)
+    return max(core_count(table.sparkSession), min(needed, shuffle_partitions(table.sparkSession)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores, ahead of a step that does much work per row."""
     return rows.repartition(core_count(rows.sparkSession)) if is_small(rows) else rows

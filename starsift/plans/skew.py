@@ -38,13 +38,15 @@ def salt(count: str) -> str:
     return f"pmod(spark_partition_id(), {count})"
 
 
-def gather(rows: DataFrame, key: str) -> DataFrame:
+def gather(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows together ahead of an aggregate with many columns, except a hot key's.
 
     Where a key is scattered over many partitions, shuffling its narrow rows is far cheaper than
-    shuffling a wide partial aggregate from each.
+    shuffling a wide partial aggregate from each. Size and hot keys are taken from `source`, where
+    `rows` itself is costly to compute.
     """
-    if size_in_bytes(rows) < MIN_GATHER_BYTES:
+    source = rows if source is None else source
+    if size_in_bytes(source) < MIN_GATHER_BYTES:
         return rows
-    salted = rows.selectExpr("*", f"{salt(salt_count(rows, [key]))} AS _salt")
+    salted = rows.selectExpr("*", f"{salt(salt_count(source, [key]))} AS _salt")
     return salted.repartition(key, "_salt").drop("_salt")

@@ -31,6 +31,13 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture(params=["small", "large"])
+def small_or_large(request):
+    """Run a test once on each side of the size check."""
+    if request.param == "large":
+        request.getfixturevalue("without_broadcasts")
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))

@@ -6,11 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import Broadcast
+from pyspark.ml.recommendation import ALS
 
+from starsift.functions.metrics import rmse
+from starsift.jobs.export import export_triples
 from starsift.kernels import least_squares
 from starsift.models import als, als_broadcast, hierarchy, retrieval
 from starsift.models.factors import FactorModel, FactorSettings, Fit
 from starsift.models.hybrid import HybridModel
+from starsift.operators.indexing import to_triples
 from starsift.queries import factors
 from starsift.sources.tables import read_usable
 from tests.brute_force import bias_predictions, is_warm, ridge
@@ -153,6 +157,16 @@ def test_factors_beat_the_bias_model_on_held_out_ratings(spark, sample_dir, mode
     assert root_mean_square(predicted.rating - predicted.prediction) < 0.9 * bias_error
 
 
+def test_factors_predict_as_well_as_those_of_spark_ml(spark, sample_dir, model_dirs, output):
+    predicted = factors.predict_factors(spark, sample_dir, model_dirs[sample_dir]).dropna()
+    triples = export_triples(read_usable(spark, sample_dir), output)
+    indexes = {"userCol": "user_index", "itemCol": "movie_index"}
+    rival = ALS(rank=10, maxIter=10, regParam=0.1, seed=1, **indexes).setNumBlocks(2).fit(triples)
+    probes = to_triples(predicted, output.read("users"), output.read("movies"))
+    expected = rival.transform(probes).agg(rmse()).first()[0]
+    assert predicted.agg(rmse()).first()[0] == pytest.approx(expected, rel=0.01)
+
+
 @on("sample", "odd")
 def test_recommendations_are_the_best_unrated_movies(spark, data_dir, model_dirs):
     result = factors.recommend_by_factors(spark, data_dir, model_dirs[data_dir])

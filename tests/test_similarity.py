@@ -84,8 +84,11 @@ def test_heatmap_puts_the_lighter_side_of_every_merge_first(spark, data_dir):
 
 
 @on("sample", "odd")
-def test_similar_movies_add_up_over_many_shards(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(co_ratings, "MAX_CELLS_PER_SHARD", len(usable(data_dir)) // 3)
+@pytest.mark.parametrize(("cells", "movies"), [(1 / 3, 1), (1, 1 / 8), (1 / 6, 1 / 8)])
+def test_similar_movies_add_up_over_shards_and_blocks(spark, data_dir, monkeypatch, cells, movies):
+    ratings = usable(data_dir)
+    monkeypatch.setattr(co_ratings, "MAX_CELLS_PER_TILE", len(ratings) * cells)
+    monkeypatch.setattr(co_ratings, "MAX_MOVIES_PER_BLOCK", ratings.movie_id.nunique() * movies)
     expected = run_sql(data_dir, similarity_sql.SIMILAR_MOVIES)
     assert len(expected) > 0
     assert_same_rows(similarity.similar_movies(spark, data_dir), expected)

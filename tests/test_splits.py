@@ -83,6 +83,7 @@ def test_interpolated_edges_can_leave_a_stratum_empty(spark):
     assert frame(sampling.stratified_sample(ratings)).sampled.all()
 
 
+@pytest.mark.usefixtures("small_or_large")
 def test_strata_of_a_continuous_scale(spark):
     ratings = numbered_ratings(spark, 3_002, "if(id % 3 = 0, 2.5D, sqrt(id) / 11)")
     values = frame(ratings).rating
@@ -92,6 +93,7 @@ def test_strata_of_a_continuous_scale(spark):
     assert [stratum.n_ratings for stratum in strata] == np.bincount(strata_of(values)).tolist()
 
 
+@pytest.mark.usefixtures("small_or_large")
 def test_exact_quantiles_per_group(spark):
     rows = spark.range(1_001).selectExpr("if(id = 0, 9, id % 3) AS side", "sin(id DIV 5) AS value")
     probabilities = (0, 0.1, 0.5, 0.75, 1)
