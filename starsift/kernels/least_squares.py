@@ -65,11 +65,14 @@ def user_factors(movie_factors: Broadcast, fits: Fits, blocks: Batches) -> Batch
         for fit_no, (l2_penalty, left_out) in enumerate(fits):
             movies = movie_factors.value[fit_no]
             sums = _equations(by_user, len(user_ids), movies, left_out)
+            n_ratings = np.zeros(len(user_ids), np.int64)
+            for stack in by_user:
+                n_ratings[stack["ids"]] = _training_counts(stack, left_out).sum(axis=1)
             yield pa.record_batch(
                 {
                     "fit_no": np.full(len(user_ids), fit_no, dtype=np.int32),
                     "user_id": user_ids,
-                    "n_ratings": sums[:, -1].astype(np.int64),
+                    "n_ratings": n_ratings,
                     "factors": to_lists(solve(sums, movies.shape[1], l2_penalty)),
                 }
             )
@@ -148,13 +151,18 @@ def _unpack(blocks: Batches) -> Iterator[tuple[np.ndarray, Stacks, Stacks]]:
     return (pickle.loads(block.as_buffer()) for batch in blocks for block in batch["block"])
 
 
+def _training_counts(stack: dict[str, np.ndarray], left_out: int) -> np.ndarray:
+    return stack["n_ratings"] * (stack["part"] != left_out)
+
+
 def _equations(stacks: Stacks, n_ids: int, fixed: np.ndarray, left_out: int) -> np.ndarray:
-    fixed, rank = fixed.astype(np.float64), fixed.shape[1]
+    """One block's sums. The penalty keeps them well conditioned, so single precision is enough."""
+    rank = fixed.shape[1]
     upper = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
-    sums = np.zeros((n_ids, row_width(rank)))
+    sums = np.zeros((n_ids, row_width(rank)), np.float32)
     for stack in stacks:
         vectors = fixed.take(stack["others"], axis=0)
-        weights = np.where(stack["part"] == left_out, 0.0, stack["n_ratings"])
+        weights = _training_counts(stack, left_out).astype(np.float32)
         weighted = np.einsum("ijk,ij->ijk", vectors, weights).transpose(0, 2, 1)
         gram = (weighted @ vectors).reshape(len(vectors), -1).take(upper, axis=1)
         right = (weighted @ stack["rating"][:, :, None])[:, :, 0]

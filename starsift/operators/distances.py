@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starsift.functions.literals import long_list
 from starsift.functions.metrics import TIE_DECIMALS
-from starsift.operators.catalogue import with_title
 from starsift.operators.entities import rating_cells
 from starsift.operators.profiles import TOP_SIZE, entity_stats, most_active
 from starsift.plans.concurrency import concurrently
@@ -57,8 +56,12 @@ def dense_core(ratings: DataFrame, movies: DataFrame, top: TopIds) -> DataFrame:
     core = _core(ratings, top)
     users = small_table(ratings.sparkSession, zip(top.users), "user_id bigint")
     absent = users.join(F.broadcast(core.select("user_id").distinct()), "user_id", "left_anti")
-    titled = with_title(core, movies).select("user_id", "movie_id", "title", "rating")
-    return titled.unionByName(absent, allowMissingColumns=True)
+    top_titles = movies.where(f"movie_id IN ({long_list(top.movies)})").select("movie_id", "title")
+    return (
+        core.join(F.broadcast(top_titles), "movie_id", "left")
+        .select("user_id", "movie_id", "title", "rating")
+        .unionByName(absent, allowMissingColumns=True)
+    )
 
 
 def rating_matrix(ratings: DataFrame, top: TopIds, n_columns: int = TOP_SIZE) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.plans.sizing import is_small, shuffle_partitions, size_in_bytes
-from starsift.plans.skew import salt, salt_count
+from starsift.plans.skew import salt_count, with_salt
 
 _MAX_HASHED_BYTES_PER_TASK = 16 * 2**20
 
@@ -21,9 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
         salts = salt_count(rows, keys)
-        salted = rows.selectExpr("*", f"{salt(salts)} AS _salt")
         copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-        joined = salted.join(hashed_if_it_fits(copied), [*keys, "_salt"], how)
+        joined = with_salt(rows, salts).join(hashed_if_it_fits(copied), [*keys, "_salt"], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
     return joined.selectExpr(*(f"`{name}`" for name in rows.columns + added))
 

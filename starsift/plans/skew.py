@@ -17,10 +17,12 @@ MIN_GATHER_BYTES = 2**30
 
 _DETECTION_FRACTION = 0.02
 _MIN_SIGHTINGS = 3
+# Salts are hashed to tasks, so few tasks need many more salts than that to get even shares.
+_MIN_SALTS = 256
 
 
 def salt_count(rows: DataFrame, keys: Sequence[str]) -> str:
-    """SQL for the number of tasks that a key needs: all for the hot keys of `rows`, else one.
+    """SQL for the number of salts that a key needs: many for the hot keys of `rows`, else one.
 
     Hot keys, null included, are spotted in a sample. A miss costs balance, never a row.
     """
@@ -30,12 +32,19 @@ def salt_count(rows: DataFrame, keys: Sequence[str]) -> str:
     commonest = dict(counts.take(int(1 / HOT_SHARE) + 1))
     threshold = max(_MIN_SIGHTINGS, HOT_SHARE * commonest.pop(None, 0))
     hot = long_list(value for value, count in commonest.items() if count >= threshold)
-    return f"if({key_hash} IN ({hot}), {shuffle_partitions(rows.sparkSession)}, 1)"
+    n_salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    return f"if({key_hash} IN ({hot}), {n_salts}, 1)"
 
 
-def salt(count: str) -> str:
-    """A row's salt. Its source partition separates even identical rows, and is stable on retry."""
-    return f"pmod(spark_partition_id(), {count})"
+def with_salt(rows: DataFrame, count: str) -> DataFrame:
+    """Add `_salt`, from 0 to `count` - 1.
+
+    It is a hash of the row's ids plus its source partition, which separates even identical rows.
+    Unlike a random number, it comes out the same when a lost task is retried.
+    """
+    ids = [name for name in rows.columns if name.endswith(("_id", "_index"))]
+    offset = f"bigint(hash({', '.join(ids)}))" if ids else "0"
+    return rows.selectExpr("*", f"int(pmod({offset} + spark_partition_id(), {count})) AS _salt")
 
 
 def gather(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
@@ -48,5 +57,4 @@ def gather(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFr
     source = rows if source is None else source
     if size_in_bytes(source) < MIN_GATHER_BYTES:
         return rows
-    salted = rows.selectExpr("*", f"{salt(salt_count(source, [key]))} AS _salt")
-    return salted.repartition(key, "_salt").drop("_salt")
+    return with_salt(rows, salt_count(source, [key])).repartition(key, "_salt").drop("_salt")

@@ -55,6 +55,12 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert "Broadcast" not in final_plan(joined)
 
 
+@pytest.mark.usefixtures("without_broadcasts", "many_partitions")
+def test_lookup_spreads_a_hot_user_who_comes_from_one_partition(spark):
+    rows = spark.range(9_000, numPartitions=1).selectExpr("0L AS user_id", "id AS movie_id")
+    assert largest_share(lookup(rows, spark.range(5).toDF("user_id"), "user_id")) < 0.16
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_gather_unites_ordinary_keys_and_spreads_hot_ones(skewed, monkeypatch):
     monkeypatch.setattr(skew, "MIN_GATHER_BYTES", 0)
