@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from starsift.functions.ratings import RATING_COLUMNS, is_usable
 from starsift.operators import catalogue, distributions, profiles, smoothing
-from starsift.plans.concurrency import concurrently
 from starsift.sources.output import OutputFolder
 
 
@@ -21,19 +18,18 @@ def explore_ratings(ratings: DataFrame, movies: DataFrame, output: OutputFolder)
     output.claim("explore", ratings=ratings, movies=movies)
     usable = ratings.where(is_usable())
     stats = output.table("entity_stats", profiles.entity_stats(usable))
-    tables = {
-        "headline_figures": lambda: profiles.headline_figures(usable, stats),
-        "table_shape": lambda: profiles.table_shape(
+    figures, *_ = output.tables(
+        headline_figures=lambda: profiles.headline_figures(usable, stats),
+        table_shape=lambda: profiles.table_shape(
             catalogue.enrich(ratings.select(*RATING_COLUMNS), movies)
         ),
-        "preview_ratings": lambda: catalogue.preview(ratings, movies),
-        "rating_distribution": lambda: profiles.rating_distribution(usable),
-        "rating_profiles": lambda: profiles.rating_profiles(stats),
-        "rating_spread": lambda: profiles.rating_spread(stats),
-        "most_active": lambda: profiles.most_active(stats),
-        "activity_histogram": lambda: distributions.activity_histogram(stats),
-        "spread_density": lambda: distributions.spread_density(stats),
-        "rating_trend": lambda: smoothing.rating_trend(stats),
-    }
-    concurrently(output.spark, *(partial(output.table, *table) for table in tables.items()))
-    return output.read("headline_figures")
+        preview_ratings=lambda: catalogue.preview(ratings, movies),
+        rating_distribution=lambda: profiles.rating_distribution(usable),
+        rating_profiles=lambda: profiles.rating_profiles(stats),
+        rating_spread=lambda: profiles.rating_spread(stats),
+        most_active=lambda: profiles.most_active(stats),
+        activity_histogram=lambda: distributions.activity_histogram(stats),
+        spread_density=lambda: distributions.spread_density(stats),
+        rating_trend=lambda: smoothing.rating_trend(stats),
+    )
+    return figures

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from starsift.functions.ratings import RATING_COLUMNS
 from starsift.operators.catalogue import build_catalogue, enrich
 from starsift.operators.parsing import accepted_ratings, parse_movie_lines, rejected_rating_lines
-from starsift.plans.concurrency import concurrently
 from starsift.sources.archive import read_lines
 from starsift.sources.output import OutputFolder
 
@@ -19,8 +18,8 @@ def ingest_archive(input_dir: str, output: OutputFolder) -> DataFrame:
     the problem of all unreadable lines of both inputs.
     """
     spark = output.spark
-    rating_lines = read_lines(spark, f"{input_dir}/ratings*")
-    movie_lines = parse_movie_lines(read_lines(spark, f"{input_dir}/movies*"))
+    rating_lines = read_lines(spark, input_dir, "ratings")
+    movie_lines = parse_movie_lines(read_lines(spark, input_dir, "movies"))
     output.claim("ingest", rating_lines=rating_lines, movie_lines=movie_lines)
 
     def enriched() -> DataFrame:
@@ -36,9 +35,5 @@ def ingest_archive(input_dir: str, output: OutputFolder) -> DataFrame:
         "line",
         "if(trim(line) = '', 'blank', 'movie_id') AS problem",
     )
-    ratings, _ = concurrently(
-        spark,
-        lambda: output.table("ratings", enriched),
-        lambda: output.table("quarantine", bad_ratings.unionByName(bad_movies)),
-    )
+    ratings, _ = output.tables(ratings=enriched, quarantine=bad_ratings.unionByName(bad_movies))
     return ratings

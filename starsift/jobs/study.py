@@ -21,9 +21,11 @@ from starsift.jobs.model_studies import (
 from starsift.models import evaluation
 from starsift.models.bias import fit_raw, fit_regularized
 from starsift.models.bias_tuning import best_penalty
+from starsift.models.rankings import top_movies
 from starsift.operators.catalogue import enrich
-from starsift.operators.clustering import merge_tree
-from starsift.operators.distances import top_ids, top_user_table
+from starsift.operators.clustering import heatmap_order, merge_tree
+from starsift.operators.distances import distance_heatmap, top_ids, top_user_table
+from starsift.operators.distributions import effect_histogram
 from starsift.operators.splits import nested_split
 from starsift.plans.concurrency import concurrently
 from starsift.sources.output import OutputFolder
@@ -68,11 +70,17 @@ def run_study(
 
     splits = output.table("splits", titled_splits, partition_by=["split"])
     stages = Stages(*(rows_of_split(splits, name) for name in Stages._fields))
+
+    def models() -> DataFrame:
+        boards = compare_models(stages, output, settings)
+        _write_effect_tables(stages.train, catalogue, output / "bias")
+        return boards
+
     scoreboards, *_ = concurrently(
         spark,
-        lambda: compare_models(stages, output, settings),
+        models,
         lambda: explore_ratings(stages.development, catalogue, output / "profile"),
-        lambda: (output / "profile").table("user_clusters", lambda: _clusters(stages.development)),
+        lambda: _write_top_user_tables(stages.development, output / "profile"),
     )
     return scoreboards.selectExpr(
         "stage", "method", f"{ratings.count()}L AS n_accepted", "n_fit", "n_scored", "rmse", "goal"
@@ -93,21 +101,30 @@ def compare_models(
         bias_models,
         lambda: tune_and_validate_factors(stages, output / "factors", settings),
     )
+    tested, validated = (output / "scoreboards").tables(
+        test=lambda: _scoreboard(output, "test", stages.train, settings.goal),
+        validation=lambda: _scoreboard(output, "validation", stages.development, settings.goal),
+    )
+    return tested.unionByName(validated).orderBy("stage", F.desc("rmse"))
 
-    def scoreboard(stage: str, fitted: DataFrame) -> DataFrame:
-        folder = output / "scoreboards"
-        return folder.table(stage, lambda: _scoreboard(output, stage, fitted, settings.goal))
 
-    tested, validated = concurrently(
-        output.spark,
-        lambda: scoreboard("test", stages.train),
-        lambda: scoreboard("validation", stages.development),
+def _write_top_user_tables(ratings: DataFrame, output: OutputFolder) -> None:
+    distances = output.table("user_distances", lambda: top_user_table(ratings, top_ids(ratings)))
+    output.tables(
+        user_clusters=lambda: merge_tree(distances, "n_users"),
+        distance_heatmap=lambda: distance_heatmap(distances),
+        heatmap_order=lambda: heatmap_order(distances),
     )
-    return tested.unionByName(validated)
 
 
-def _clusters(ratings: DataFrame) -> DataFrame:
-    return merge_tree(top_user_table(ratings, top_ids(ratings)), "n_users")
+def _write_effect_tables(train: DataFrame, catalogue: DataFrame, output: OutputFolder) -> None:
+    """Show what shrinkage is for: the raw effects, and the best movies without and with it."""
+    sweep = output.read("sweep")
+    output.tables(
+        effect_histogram=lambda: effect_histogram(fit_raw(train).effects()),
+        top_movies_raw=lambda: top_movies(train, catalogue, penalty=0.0),
+        top_movies_tuned=lambda: top_movies(train, catalogue, best_penalty(sweep)),
+    )
 
 
 def _bias_predictions(stages: Stages, sweep: DataFrame) -> DataFrame:

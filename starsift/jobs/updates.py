@@ -51,7 +51,7 @@ class CurrentRatings:
 
     def merge(self, events: DataFrame) -> None:
         """Merge in usable events, writing only the pairs that they touch."""
-        self._apply(self._table.batch_count(), events)
+        self._apply(max(1, self._table.batch_count()), events)
 
     def read(self) -> DataFrame:
         """Every pair's current rating, and its `outcome`: kept, updated or inserted by events."""

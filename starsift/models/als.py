@@ -70,6 +70,7 @@ def fit_with_curve(
             "sqrt(try_divide(train_squares, n_train)) AS train_rmse",
             "sqrt(try_divide(probe_squares, n_scored)) AS probe_rmse",
         )
+        .orderBy("iteration")
     )
 
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.literals import double
 from starsift.operators.entities import per_entity, split_entities, stack_entities
-from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
 from starsift.sources.output import OutputFolder
@@ -52,9 +50,7 @@ class BiasModel:
     def save(self, path: str) -> None:
         spark = self.users.sparkSession
         overall = small_table(spark, [(self.mu, self.penalty)], "mu double, penalty double")
-        tables = {"overall": overall, "users": self.users, "movies": self.movies}
-        folder = OutputFolder(spark, path)
-        concurrently(spark, *(partial(folder.table, *table) for table in tables.items()))
+        OutputFolder(spark, path).tables(overall=overall, users=self.users, movies=self.movies)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BiasModel:

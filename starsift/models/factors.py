@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.metrics import dot
 from starsift.operators.entities import stack_entities
-from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
 from starsift.sources import files
 from starsift.sources.output import OutputFolder
@@ -60,13 +59,8 @@ class FactorModel:
 
     def save(self, path: str) -> None:
         spark = self.users.sparkSession
-        folder = OutputFolder(spark, path)
         files.write_text(spark, f"{path}/settings.json", json.dumps(asdict(self.settings)))
-        concurrently(
-            spark,
-            lambda: folder.table("users", self.users),
-            lambda: folder.table("movies", self.movies),
-        )
+        OutputFolder(spark, path).tables(users=self.users, movies=self.movies)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:

@@ -62,10 +62,9 @@ def segment(
         return vectors.selectExpr("*", "0 AS segment", "0D AS distance"), {}
     dimensions = range(len(first.vector))
     points = vectors.withColumn("features", array_to_vector("vector"))
-    runs = (
-        KMeans(k=check_list_size(k), seed=seed + run, maxIter=40, tol=0.01, predictionCol="segment")
-        for run in range(restarts)
-    )
+    # The block solver fails where there are fewer distinct vectors than segments.
+    k_means = partial(KMeans, maxIter=40, tol=0.01, solver="row", predictionCol="segment")
+    runs = (k_means(k=check_list_size(k), seed=seed + run) for run in range(restarts))
     models = concurrently(spark, *(partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(points).drop("features")

@@ -14,7 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Recording the Python call site of every column expression dominates short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The studies generate more distinct stages than the default cache of 100 classes holds.

@@ -12,11 +12,13 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol, Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.plans.concurrency import concurrently
 from starsift.plans.sizing import size_in_bytes
 from starsift.sources import files
 
@@ -71,12 +73,18 @@ class OutputFolder:
 
         def write(path: str) -> None:
             built = rows if isinstance(rows, DataFrame) else rows()
+            if built.isLocal():
+                built = built.coalesce(1)
             built.write.parquet(path, partitionBy=list(partition_by))
             files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", built.schema.json())
 
         self.publish(name, write)
         return self.read(name)
 
+    def tables(self, **named: DataFrame | Callable[[], DataFrame]) -> list[DataFrame]:
+        """`table` for several independent tables at once."""
+        return concurrently(self.spark, *(partial(self.table, *each) for each in named.items()))
+
     def read(self, *names: str) -> DataFrame:
         """Read one table, or the union of several with the same columns."""
         if not names:
@@ -100,16 +108,20 @@ class OutputFolder:
 
     def claim(self, job: str, **settings) -> None:
         """Record a job's settings and input tables, and refuse to resume it with other ones."""
-        wanted = json.dumps(settings, sort_keys=True, default=_describe_input)
+        text = json.dumps(settings, default=_describe_input)
         folder = self.publish(
             f"_settings-{job}",
-            lambda path: files.write_text(self.spark, f"{path}/settings.json", wanted),
+            lambda path: files.write_text(self.spark, f"{path}/settings.json", text),
         )
-        recorded = files.read_text(self.spark, f"{folder}/settings.json")
-        if recorded != wanted:
+        recorded = json.loads(files.read_text(self.spark, f"{folder}/settings.json"))
+        changes = [
+            f"{name} = {recorded.get(name)}, not {value}"
+            for name, value in json.loads(text).items()
+            if recorded.get(name) != value
+        ]
+        if changes:
             raise ValueError(
-                f"{self.path} was started with {job} settings {recorded}, not {wanted}; "
-                "use a new output folder"
+                f"'{self.path}' was started with {' and '.join(changes)}; use a new output folder"
             )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starsift.functions.ratings import is_usable
@@ -33,6 +34,12 @@ def read_usable(spark: SparkSession, data_dir: str, name: str = "ratings") -> Da
     return read_table(spark, data_dir, name).where(is_usable())
 
 
+def file_stream(spark: SparkSession, schema: str, max_batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip those written over a week earlier."""
+    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Build a table from a few rows. Going through Arrow needs no job and no Python worker."""
     fields = StructType.fromDDL(schema)

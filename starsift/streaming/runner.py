@@ -12,7 +12,7 @@ from starsift.functions.ratings import is_usable
 from starsift.kernels.arrays import first_per_key
 from starsift.plans.scratch import cached
 from starsift.sources.output import OutputFolder
-from starsift.sources.tables import SCHEMAS
+from starsift.sources.tables import SCHEMAS, file_stream
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 8 * 2**30
@@ -34,11 +34,7 @@ def stream_events(
     There is no watermark, because events count however late they are and a redelivery can come at
     any time. The state is therefore one id per event; all other totals live in stored tables.
     """
-    feed = (
-        spark.readStream.schema(SCHEMAS["rating_feed"])
-        .option("maxBytesPerTrigger", max_batch_bytes)
-        .parquet(feed_path)
-    )
+    feed = file_stream(spark, SCHEMAS["rating_feed"], max_batch_bytes).parquet(feed_path)
     # Streams don't drop duplicates ahead of the shuffle, so a storm of redeliveries would
     # otherwise all go to one task.
     thinned = feed.where(is_usable()).mapInArrow(partial(first_per_key, "event_id"), feed.schema)

@@ -80,11 +80,12 @@ def odd_tables() -> dict[str, list[tuple]]:
     feed += rng.sample(feed, 30) + [feed[0]] * 80
     rng.shuffle(feed)
 
-    titles = [None, "", " Padded ", "Twin", "Twin", "twin", "Amélie", "Amélie", "Ａ", "😀"]
+    titles = [None, "", " Padded ", "Twin", "Twin", "twin", "Ame\u0301lie", "Amélie", "Ａ", "😀"]
     genres = [None, "", "|", "Drama", " drama |DRAMA|", "Comedy|Drama", "Épic|épic", "\tNoir"]
     catalogue = [(m, titles[n % 10], genres[n % 8]) for n, m in enumerate([*movies[2:], 5_000])]
 
-    lines = [f"{u}::{m}::{r:g}::{rng.randrange(3) * 10**9}" for u, m, r, _ in ratings[:600] if r]
+    lines = ["\ufeff55::200::1::0"]
+    lines += [f"{u}::{m}::{r:g}::{rng.randrange(3) * 10**9}" for u, m, r, _ in ratings[:600] if r]
     lines += [
         "",
         "   ",
@@ -99,7 +100,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "1::2::100::4",
         "1::2::４::4",
         "1::2::3::1500000000000",
-        "1::2::3::4 ",
+        "1::2::3::4\u2028",
         "\t1::2::3::4",
         '1::"2::3::4',
         "1234567890123456789::2::3::4",
@@ -113,6 +114,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     rating_lines.append((10**6, "only-junk.dat", "junk"))
 
     movie_lines = [
+        "\ufeff200::A byte order mark::",
         "200::Zebra (1999)::Drama",
         "200::Apple (1999)::Noir",
         " 0200 ::Apple (1999)::Comedy",

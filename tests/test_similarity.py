@@ -119,6 +119,13 @@ def test_segments_need_no_eight_distinct_tastes(spark, data_dir):
     assert members.distance.tolist() == [0] * usable(data_dir).user_id.nunique()
 
 
+def test_fewer_tastes_than_segments_get_one_segment_each(spark):
+    vectors = spark.range(30).selectExpr("array_repeat(1D + id % 3, 10) AS vector")
+    members, means = taste.segment(vectors, k=64, restarts=1)
+    assert sorted(mean[0] for mean in means.values()) == [1, 2, 3]
+    assert frame(members).distance.max() == 0
+
+
 @on("large", "odd", "uniform", "empty")
 def test_taste_neighbours_are_nearly_the_nearest(spark, data_dir):
     vectors = brute_force.taste_matrix(usable(data_dir))

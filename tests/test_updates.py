@@ -1,5 +1,6 @@
 """Stored tables and models end up the same however their updates are cut, stopped or replayed."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -102,12 +103,14 @@ def test_feed_jobs_count_each_event_once_across_crashes(
 
 
 def test_rating_files_are_taken_once_across_a_crash(spark, odd_dir, output, tmp_path, monkeypatch):
+    """Each file starts with a byte order mark, and is dated months before the previous one."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     lines = run_sql(odd_dir, "FROM rating_lines")["line"].to_pylist()
 
     def deliver_and_run(n):
-        (inbox / f"{n}.dat").write_text("".join(f"{line}\n" for line in lines[n::3]), "utf-8")
+        (inbox / f"{n}.dat").write_text("".join(f"{line}\n" for line in lines[n::3]), "utf-8-sig")
+        os.utime(inbox / f"{n}.dat", (0, 10**9 - n * 10**7))
         RatingFileStream(output).start(str(inbox)).awaitTermination()
 
     deliver_and_run(0)
