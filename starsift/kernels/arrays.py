@@ -29,9 +29,14 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def narrow(numbers: np.ndarray) -> np.ndarray:
+    """Store whole numbers from 0 in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
 def stable_order(numbers: np.ndarray) -> np.ndarray:
     """The stable sort order of numbers from 0. Narrow integers get NumPy's fast radix sort."""
-    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max())), kind="stable")
+    return np.argsort(narrow(numbers), kind="stable")
 
 
 def first_per_key(key: str, batches: Batches) -> Batches:

@@ -18,12 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from starsift.kernels.arrays import Batches, stable_order, to_lists, to_matrix
+from starsift.kernels.arrays import Batches, narrow, stable_order, to_lists, to_matrix
 
 Fits = Sequence[tuple[float, int]]
 Stacks = list[dict[str, np.ndarray]]
 
-CELLS_PER_BLOCK = 1_000_000
+# About 7 MB, so that the copies in flight between the cache and Python stay small.
+CELLS_PER_BLOCK = 350_000
 
 
 def solve(sums: np.ndarray, rank: int, l2_penalty: float) -> np.ndarray:
@@ -141,9 +142,8 @@ def _stack(own: np.ndarray, others: np.ndarray, cells: dict[str, np.ndarray]) ->
         is_real = steps < sizes[ids, None]
         places = order[(starts[ids, None] + steps) * is_real]
         stack = {name: values[places] for name, values in cells.items()}
-        counts = stack["n_ratings"] * is_real
-        stack["n_ratings"] = counts.astype(np.min_scalar_type(counts.max()))
-        stacks.append({**stack, "ids": ids, "others": others[places].astype(np.int32)})
+        stack["n_ratings"] = narrow(stack["n_ratings"] * is_real)
+        stacks.append({**stack, "ids": ids, "others": narrow(others[places])})
     return stacks
 
 

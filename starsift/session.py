@@ -32,10 +32,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session sized for one machine with `cores` cores."""
+    """Return a session for one machine with `cores` cores, and a gigabyte of heap for each."""
     return build_session(
         {
             "spark.master": f"local[{cores}]",
+            "spark.driver.memory": f"{1 + cores}g",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
             "spark.driver.defaultJavaOptions": _LOCAL_JVM_OPTIONS,
