@@ -11,10 +11,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starsift.kernels.arrays import Batches, flat_values, list_lengths, stable_order, to_lists
+from starsift.kernels.arrays import (
+    Batches,
+    flat_values,
+    list_lengths,
+    narrow,
+    stable_order,
+    to_lists,
+)
 
 ArrayFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Few enough for their histories to stay in the processor's cache.
+RATERS_AT_ONCE = 128
+
 
 class ProductRow(NamedTuple):
     """For a movie and the others of a block: how many users rated both, and their terms' total."""
@@ -51,13 +61,15 @@ def multiply(term: ArrayFunction, n_stripes: int, tile: Batches) -> Iterator[Pro
     cells_of = np.split(stable_order(own_no), np.cumsum(np.bincount(own_no)))
 
     for movie in np.argsort(own_ids)[stripe::n_stripes]:
-        raters = user_no[cells_of[movie]].tolist()
-        others = np.concatenate([movies_of[user] for user in raters])
-        terms = term(
-            own_ratings[cells_of[movie]].repeat(sizes[raters]),
-            np.concatenate([ratings_of[user] for user in raters]),
-        )
-        n_shared, totals = np.bincount(others), np.bincount(others, terms)
+        n_shared, totals = np.zeros(len(other_ids), np.int64), np.zeros(len(other_ids))
+        for first in range(0, len(cells_of[movie]), RATERS_AT_ONCE):
+            cells = cells_of[movie][first : first + RATERS_AT_ONCE]
+            raters = user_no[cells].tolist()
+            others = np.concatenate([movies_of[user] for user in raters], dtype=np.intp)
+            theirs = np.concatenate([ratings_of[user] for user in raters])
+            terms = term(own_ratings[cells].repeat(sizes[raters]), theirs)
+            n_shared += np.bincount(others, minlength=len(other_ids))
+            totals += np.bincount(others, terms, minlength=len(other_ids))
         met = np.flatnonzero(n_shared)
         met = met[other_ids[met] != own_ids[movie]]
         yield ProductRow(own_ids[movie], other_block, other_ids[met], n_shared[met], totals[met])
@@ -104,7 +116,7 @@ def lowest_costs(
 def _number_movies(histories: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct movie ids, and each cell's position among them."""
     encoded = pa.array(flat_values(histories["movie_ids"])).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    return encoded.dictionary.to_numpy(), narrow(encoded.indices.to_numpy())
 
 
 def _add(a: ProductRow, b: ProductRow) -> ProductRow:
