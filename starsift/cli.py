@@ -54,7 +54,7 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, out_dir: str | Non
 
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--cores", type=int, help="run on this machine, with so many cores")
+    session.add_argument("--cores", type=int, help="run here, on so many cores with 1 GB each")
     session.add_argument("--show", type=int, default=20, help="rows of the result to print")
 
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)

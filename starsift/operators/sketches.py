@@ -1,4 +1,4 @@
-"""Cheap approximate profiles, built from mergeable summaries instead of a shuffle of the ids."""
+"""Cheap approximate profiles, built from small summaries that Spark merges across tasks."""
 
 from __future__ import annotations
 
