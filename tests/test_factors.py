@@ -15,6 +15,7 @@ from starsift.models import als, als_broadcast, hierarchy, retrieval
 from starsift.models.factors import FactorModel, FactorSettings, Fit
 from starsift.models.hybrid import HybridModel
 from starsift.operators.indexing import to_triples
+from starsift.plans import skew
 from starsift.queries import factors
 from starsift.sources.tables import read_usable
 from tests.brute_force import bias_predictions, is_warm, ridge
@@ -117,6 +118,14 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_model_and_curve(
     pd.testing.assert_frame_equal(frame(curve, "iteration"), expected, rtol=1e-4)
 
 
+def test_the_model_is_the_same_when_nothing_passes_a_size_check(
+    spark, odd_dir, brief_model, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(als_broadcast, "MAX_EQUATION_BYTES", 800)
+    monkeypatch.setattr(skew, "MIN_GATHER_BYTES", 0)
+    assert_same_model(als.fit_factors(read_usable(spark, odd_dir), BRIEF), brief_model)
+
+
 @pytest.mark.parametrize("room", [10**6, 8_000, 800], ids=["together", "in turn", "by joins"])
 def test_fits_that_share_passes_equal_separate_fits(spark, odd_dir, brief_model, room, monkeypatch):
     ratings, probes = (read_usable(spark, odd_dir, name) for name in ("ratings", "probe_ratings"))
