@@ -8,10 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.plans.joins import lookup
+from starsift.functions.literals import long_list
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import shuffle_partitions
-from starsift.sources.tables import small_table
 
 _RUN_LENGTH = 1024
 
@@ -27,18 +26,11 @@ def with_running_total(
     ranged = materialize(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(weight)).collect()))
-    offsets = small_table(
-        rows.sparkSession,
-        zip(totals, accumulate(totals.values(), initial=0)),
-        "_range int, _offset bigint",
-    )
+    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    offsets = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
+    offset = F.expr(f"array({long_list(offsets)})[_range]")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lookup(ranged, offsets, "_range")
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far))
-        .drop("_range", "_offset")
-    )
+    return ranged.withColumn(name, offset + F.sum(weight).over(so_far)).drop("_range")
 
 
 def with_place(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources import files
 
+_stand_ins: WeakKeyDictionary[SparkContext, files.TemporaryFolder] = WeakKeyDictionary()
+_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset. It then gets a stand-in that lasts as long as the
+    application, and its own settings stay as they are.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,26 +28,45 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
-    return context.getCheckpointDir()
+    if context not in _stand_ins:
+        _stand_ins[context] = files.TemporaryFolder(spark, tempfile.gettempdir())
+    return _stand_ins[context].path
+
+
+def _scratch_folder(spark: SparkSession) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, f"{shared_folder(spark)}/starsift-scratch")
 
 
 def scratch_path(spark: SparkSession) -> str:
     """Return an unused shared path, inside a new folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/starsift-scratch/{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return f"{folder}/data"
+    return f"{_scratch_folder(spark).path}/data"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and return the stored table.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
     has a known size, which lets joins choose a strategy, and its readers can skip columns.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder.path}/data", compression=compression)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/data")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store `rows`, and release `old`, so that a loop holds two versions of its state at most."""
+    stored = materialize(rows)
+    release(old)
+    return stored
 
 
 def materialize_parts(rows: DataFrame, column: str, values: Iterable) -> list[DataFrame]:
