@@ -107,9 +107,12 @@ def _sift(found: np.ndarray) -> np.ndarray:
     site = rivals["text_hash"] + rivals["first"]
     by_site = np.lexsort((rivals["doc_id"], site, rivals["anchor"]))
     is_original = is_new(site[by_site]) | is_new(rivals["anchor"][by_site])
-    found = found.take(np.delete(order, rows[by_site[~is_original]]))
-    found["shared"] |= has_equal_neighbour(found["anchor"])
-    return found
+    # A copy may speak for stretches that went elsewhere, so its original inherits what it knows.
+    rows, shared = rows[by_site], found["shared"][order]
+    shared[rows[is_original]] = np.logical_or.reduceat(shared[rows], np.flatnonzero(is_original))
+    sifted = found.take(np.delete(order, rows[~is_original]))
+    sifted["shared"] = np.delete(shared, rows[~is_original]) | has_equal_neighbour(sifted["anchor"])
+    return sifted
 
 
 def shared_stretches(bucket: pa.Table) -> pa.Table:
