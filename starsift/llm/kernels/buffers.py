@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from starsift.kernels.arrays import Batches
+from starsift.kernels.arrays import Batches, list_lengths
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -60,6 +60,12 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, content])
 
 
+def unnest(lists: pa.Array, *fields: str) -> list[np.ndarray]:
+    """For the structs in a column of lists, their rows and then their whole-number `fields`."""
+    values = (lists.flatten().field(name).to_numpy().astype(np.int64) for name in fields)
+    return [owners(list_lengths(lists)), *values]
+
+
 def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Copy byte ranges, which may overlap, into a binary column."""
     content = data.tobytes()

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from starsift.kernels.arrays import Batches, list_lengths
-from starsift.llm.kernels.buffers import excerpts, owners, slices
+from starsift.kernels.arrays import Batches
+from starsift.llm.kernels.buffers import excerpts, owners, slices, unnest
 from starsift.llm.kernels.text import hash_sequences, lines_of
 
 CHUNKS = "doc_id bigint, start bigint, end bigint, fingerprint bigint"
@@ -43,8 +43,8 @@ def chunk_lines(window: int, radius: int, batches: Batches) -> Batches:
 def chunk_contents(batches: Batches) -> Batches:
     """Cut out the bytes of each document's `chunks`, without the line break at their end."""
     for batch in slices(batches, "text"):
-        lines, row = lines_of(batch["text"]), owners(list_lengths(batch["chunks"]))
-        start, end = (field.to_numpy() for field in batch["chunks"].flatten().flatten())
+        lines = lines_of(batch["text"])
+        row, start, end = unnest(batch["chunks"], "start", "end")
         # Only where different texts share an id can a chunk lie beyond its text.
         inside = end <= np.diff(lines.bounds)[row]
         row, start, end = row[inside], start[inside], end[inside]

@@ -7,8 +7,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from starsift.kernels.arrays import Batches, list_lengths
-from starsift.llm.kernels.buffers import bounds_of, byte_view, owners, slices, to_binary
+from starsift.kernels.arrays import Batches
+from starsift.llm.kernels.buffers import bounds_of, byte_view, slices, to_binary, unnest
 from starsift.llm.kernels.text import Units
 
 TRIMMED = (
@@ -26,8 +26,7 @@ def remove_spans(units_of: Callable[[pa.Array], Units], shortest: int, batches:
     for batch in slices(batches, "text"):
         units, text_bounds = units_of(batch["text"]), byte_view(batch["text"])[1]
         n_units = np.diff(units.bounds)
-        row = owners(list_lengths(batch["spans"]))
-        start, end = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+        row, start, end = unnest(batch["spans"], "start", "end")
         end = np.minimum(end, n_units[row])
         counts = end - start >= shortest
         row, start, end = _merge(row[counts], start[counts], end[counts], n_units.max() + 1)

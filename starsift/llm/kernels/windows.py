@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from starsift.kernels.arrays import Batches, list_lengths
+from starsift.kernels.arrays import Batches
 from starsift.llm.kernels.buffers import (
     byte_view,
     excerpts,
@@ -18,6 +18,7 @@ from starsift.llm.kernels.buffers import (
     ranges,
     slices,
     to_binary,
+    unnest,
 )
 from starsift.llm.kernels.text import Units, mix
 
@@ -128,9 +129,8 @@ def cut_segments(method: Method, batches: Batches) -> Batches:
     A segment that repeats an earlier one in the batch is settled, and travels on without text.
     """
     for batch in slices(batches, "text", 2**22):
-        row = owners(list_lengths(batch["stretches"]))
-        anchor, first, n_windows, n_routes = (
-            field.to_numpy().astype(np.int64) for field in batch["stretches"].flatten().flatten()
+        row, anchor, first, n_windows, n_routes = unnest(
+            batch["stretches"], "anchor", "first", "n_windows", "n_routes"
         )
         units = method.units(batch["text"])
         # Only where different texts share an id can a stretch lie beyond its text.
