@@ -92,11 +92,11 @@ def _sample_ranks(heads: np.ndarray, n_bytes: int, bucket_size: int) -> np.ndarr
 
 def _break_ties(bucket: np.ndarray, ties: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Quicksort all groups of tied suffixes at once. A comparison is two lookups of a rank."""
-    rows = np.arange(len(bucket))
+    rows, chance = np.arange(len(bucket)), np.random.default_rng(0)
     while (is_open := has_equal_neighbour(ties)).any():
         rows, new = rows[is_open], is_new(ties[is_open])
         suffixes, group, firsts = bucket[rows], np.cumsum(new) - 1, np.flatnonzero(new)
-        pivots = suffixes[(firsts + np.append(firsts[1:], len(rows))) // 2][group]
+        pivots = suffixes[firsts + chance.integers(2**31) % np.diff(firsts, append=len(rows))][group]
         shift = _SHIFT[suffixes & PERIOD - 1, pivots & PERIOD - 1]
         gap = ranks[_sample_slots(suffixes + shift)] - ranks[_sample_slots(pivots + shift)]
         ties = 3 * group + np.sign(gap)

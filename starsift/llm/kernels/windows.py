@@ -27,6 +27,7 @@ STRETCHES = "anchor bigint, doc_id bigint, first int, n_windows smallint"
 SEGMENTS = "route bigint, doc_id bigint, first bigint, n_windows bigint, segment binary"
 SPANS = "doc_id bigint, start bigint, end bigint"
 
+_COLUMNS = ["route", "doc_id", "first", "n_windows", "segment"]
 _STRETCH = np.dtype(
     [
         ("anchor", "<i8"),
@@ -143,13 +144,11 @@ def cut_segments(method: Method, batches: Batches) -> Batches:
 
         numbers = segments["segment"].dictionary_encode().indices.to_numpy()
         settled = _comes_later(numbers, doc_id, first)
-        anywhere = pa.array(mix(mix(doc_id).view(np.int64) + first).view(np.int64))
-        bare = segments.set_column(0, "route", anywhere)
-        yield bare.set_column(4, "segment", pa.repeat(b"", len(bare))).filter(settled)
+        yield _settled(doc_id[settled], first[settled], n_windows[settled])
         yield segments.filter(~settled & (n_routes == 1))
         hot = segments.append_column("n_routes", pa.array(n_routes))
         for part in slices([hot.filter(~settled & (n_routes > 1))], "segment", 2**17):
-            yield _split_by_window(method, part)
+            yield from _split_by_window(method, part)
 
 
 def _segments(
@@ -162,26 +161,54 @@ def _segments(
     n_windows: np.ndarray,
 ) -> pa.RecordBatch:
     text = excerpts(units.data, *units.byte_ranges(begin, begin + n_windows + method.length - 1))
-    return pa.record_batch(
-        {"route": route, "doc_id": doc_id, "first": first, "n_windows": n_windows, "segment": text}
-    )
+    return pa.record_batch([route, doc_id, first, n_windows, text], _COLUMNS)
 
 
-def _split_by_window(method: Method, hot: pa.RecordBatch) -> pa.RecordBatch:
-    """Give each window of a hot anchor a route by its hash, and send a segment down each one."""
-    route, doc_id, first, n_windows, n_routes = (
-        hot[name].to_numpy() for name in ("route", "doc_id", "first", "n_windows", "n_routes")
-    )
-    units, row = method.units(hot["segment"]), owners(n_windows)
-    starts = ranges(units.bounds[:-1], n_windows)
-    salt = units.hash_ranges(starts, starts + method.length).view(np.int64) % n_routes[row]
-    order = np.lexsort((salt, row))
-    new = is_new(row[order]) | is_new(salt[order])
+def _settled(doc_id: np.ndarray, first: np.ndarray, n_windows: np.ndarray) -> pa.RecordBatch:
+    """Rows for windows that are known to repeat. They need no text, and can take any route."""
+    route = mix(mix(doc_id).view(np.int64) + first).view(np.int64)
+    return pa.record_batch([route, doc_id, first, n_windows, pa.repeat(b"", len(route))], _COLUMNS)
+
+
+def _split_by_window(method: Method, hot: pa.RecordBatch) -> Batches:
+    """Settle what repeats among some segments of hot anchors, and route the rest by window hash."""
+    windows = _Windows(method, hot)
+    yield _settled(*windows.repeats())
+    left = np.flatnonzero(~windows.later)
+    row, starts, run = windows.row[left], windows.starts[left], np.cumsum(windows.new)[left]
+    salt = windows.units.hash_ranges(starts, starts + method.length).view(np.int64)
+    salt %= hot["n_routes"].to_numpy()[row]
+    order = np.lexsort((salt, run))
+    new = is_new(run[order]) | is_new(salt[order])
     heads, tails = order[new], order[np.roll(new, -1)]
-    row, begin = row[heads], starts[heads]
-    first = first[row] + begin - units.bounds[row]
-    n_windows = starts[tails] - begin + 1
-    return _segments(method, units, begin, route[row] + salt[heads], doc_id[row], first, n_windows)
+    yield _segments(
+        method,
+        windows.units,
+        starts[heads],
+        hot["route"].to_numpy()[row[heads]] + salt[heads],
+        windows.doc_id[left[heads]],
+        windows.position[left[heads]],
+        starts[tails] - starts[heads] + 1,
+    )
+
+
+class _Windows:
+    """All windows of some segments, and which come `later` than an equal one among them."""
+
+    def __init__(self, method: Method, segments: pa.RecordBatch):
+        doc_id, first, n_windows = _sites(segments)
+        self.units, self.row = method.units(segments["segment"]), owners(n_windows)
+        self.starts = ranges(self.units.bounds[:-1], n_windows)
+        self.doc_id, self.position = doc_id[self.row], ranges(first, n_windows)
+        numbers = method.number_windows(self.units, self.starts, method.length)
+        self.later = _comes_later(numbers, self.doc_id, self.position)
+        self.new = is_new(self.row) | is_new(self.later)
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The document, first position and length of each run of later windows."""
+        heads = np.flatnonzero(self.new & self.later)
+        tails = np.flatnonzero(np.roll(self.new, -1) & self.later)
+        return self.doc_id[heads], self.position[heads], tails - heads + 1
 
 
 def repeated_spans(method: Method, batches: Batches) -> Batches:
@@ -193,22 +220,13 @@ def repeated_spans(method: Method, batches: Batches) -> Batches:
     carried = []
     for batch in slices(batches, "segment"):
         settled = np.diff(byte_view(batch["segment"])[1]) == 0
-        doc_id, first, n_windows = _sites(batch.filter(settled))
-        yield _spans(doc_id, first, first + n_windows + method.length - 1)
+        yield _spans(method, *_sites(batch.filter(settled)))
         if settled.all():
             continue
         batch = pa.concat_batches([*carried, batch.filter(~settled)])
-        doc_id, first, n_windows = _sites(batch)
-        units, row = method.units(batch["segment"]), owners(n_windows)
-        numbers = method.number_windows(units, ranges(units.bounds[:-1], n_windows), method.length)
-        position = ranges(first, n_windows)
-        later = _comes_later(numbers, doc_id[row], position)
-
-        new = is_new(row) | is_new(later)
-        heads, tails = np.flatnonzero(new & later), np.flatnonzero(np.roll(new, -1) & later)
-        yield _spans(doc_id[row[heads]], position[heads], position[tails] + method.length)
-        route = batch["route"].to_numpy()
-        has_first = np.bincount(row[new & ~later], minlength=len(batch)) > 0
+        windows, route = _Windows(method, batch), batch["route"].to_numpy()
+        yield _spans(method, *windows.repeats())
+        has_first = np.bincount(windows.row[windows.new & ~windows.later], minlength=len(batch)) > 0
         carried = [batch.filter(has_first & (route == route[-1]))]
 
 
@@ -216,8 +234,11 @@ def _sites(segments: pa.RecordBatch) -> list[np.ndarray]:
     return [segments[name].to_numpy() for name in ("doc_id", "first", "n_windows")]
 
 
-def _spans(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": doc_id, "start": start, "end": end})
+def _spans(
+    method: Method, doc_id: np.ndarray, first: np.ndarray, n_windows: np.ndarray
+) -> pa.RecordBatch:
+    end = first + n_windows + method.length - 1
+    return pa.record_batch({"doc_id": doc_id, "start": first, "end": end})
 
 
 def _comes_later(numbers: np.ndarray, doc_id: np.ndarray, position: np.ndarray) -> np.ndarray:
