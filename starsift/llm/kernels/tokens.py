@@ -2,19 +2,48 @@
 
 from __future__ import annotations
 
-from array import array
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
-from starsift.llm.kernels.buffers import byte_view, slices, to_binary
-from starsift.llm.kernels.text import is_space
+from starsift.llm.kernels.buffers import bounds_of, byte_view, to_binary
+from starsift.llm.kernels.text import hash_bytes, is_space
 
-_MAX_REMEMBERED_PIECES = 690_000
+# A remembered piece takes about 40 bytes.
+_MAX_REMEMBERED_PIECES = 2**21
 _MAX_REMEMBERED_LENGTH = 32
-_BYTES_PER_CALL = 2**16
+# A call has a high fixed cost, so new words are encoded in chains, with this word after each.
+_LINK = " ~"
+_WORDS_PER_CHAIN = 64
+
+
+class _Memory:
+    """Pieces of text and their ids, oldest first, with their hashes in sorted order as an index."""
+
+    def __init__(self) -> None:
+        self.pieces = self.ids = pa.array([b""], pa.binary())
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def find(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The row of each piece, or -1. Hashes only propose a row; its bytes must agree."""
+        rows = self._rows.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(pc.equal(self.pieces.take(rows), pieces), rows, -1)
+
+    def add(self, pieces: pa.Array, sorted_hashes: np.ndarray, ids: pa.Array) -> None:
+        if len(self.pieces) + len(pieces) > _MAX_REMEMBERED_PIECES:
+            # Common words turn up early, so the later arrivals are the ones to make room.
+            n_kept = _MAX_REMEMBERED_PIECES // 2
+            self.pieces, self.ids, kept = self.pieces[:n_kept], self.ids[:n_kept], self._rows < n_kept
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+        places = np.searchsorted(self._hashes, sorted_hashes)
+        self._hashes = np.insert(self._hashes, places, sorted_hashes)
+        self._rows = np.insert(self._rows, places, len(self.pieces) + np.arange(len(pieces)))
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
+        self.ids = pa.concat_arrays([self.ids, ids])
 
 
 class Encoder:
@@ -25,8 +54,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._end_id = by_word, end_id
-        self._dtype = np.dtype(f"u{id_bytes}")
-        self._remembered: dict[bytes, bytes] = {}
+        self._dtype = np.dtype(f"<u{id_bytes}")
+        self._memory = _Memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the little-endian ids of all texts in a row, and the texts' bounds among them."""
@@ -38,25 +67,44 @@ class Encoder:
         encoded, piece_bounds = byte_view(self._ids_of(pieces.dictionary).take(pieces.indices))
         bounds = piece_bounds[np.searchsorted(cuts, bounds)] // self._dtype.itemsize
         ids = np.insert(encoded.view(self._dtype), bounds[1:], self._end_id)
-        return ids.astype(self._dtype.newbyteorder("<")), bounds + np.arange(len(bounds))
-
-    def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        # Common words turn up early, so the latest arrivals are the ones to make room.
-        while self._remembered and len(self._remembered) + len(pieces) > _MAX_REMEMBERED_PIECES:
-            self._remembered.popitem()
-        keys = pieces.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._remembered.get, keys))
-        missing = pa.array([i for i, ids in enumerate(found) if ids is None], pa.int64())
-        asked = pa.record_batch({"at": missing, "piece": pieces.take(missing)})
-        for part in slices([asked], "piece", _BYTES_PER_CALL, max_rows=256):
-            places = part["at"].to_numpy().tolist()
-            strings = [keys[i].decode(errors="replace") for i in places]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for i, encoding in zip(places, encodings):
-                found[i] = array(self._dtype.char, encoding.ids).tobytes()
-                if len(keys[i]) <= _MAX_REMEMBERED_LENGTH:
-                    self._remembered[keys[i]] = found[i]
-        return pa.array(found, pa.binary())
+        return ids, bounds + np.arange(len(bounds))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        data, bounds = byte_view(distinct)
+        hashes = hash_bytes(data, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        rows = self._memory.find(distinct.take(order), hashes[order])
+        known, new = order[rows >= 0], order[rows < 0]
+        recalled, learnt = self._memory.ids.take(rows[rows >= 0]), self._ask(distinct.take(new))
+        short = np.diff(bounds)[new] <= _MAX_REMEMBERED_LENGTH
+        self._memory.add(distinct.take(new[short]), hashes[new[short]], learnt.filter(short))
+        return pa.concat_arrays([recalled, learnt]).take(np.argsort(np.append(known, new)))
+
+    def _ask(self, pieces: pa.Array) -> pa.Array:
+        """Have the library encode each piece."""
+        strings = [each.decode(errors="replace") for each in pieces.to_numpy(zero_copy_only=False)]
+        link = self._library_ids(_LINK)
+        words = (
+            row
+            for row, string in enumerate(strings if self._by_word and len(link) == 1 else ())
+            if string[0] == " " and not string[-1].isspace()
+        )
+        chained, chains = [], []
+        for rows in batched(words, _WORDS_PER_CHAIN):
+            chain = self._library_ids("".join([strings[row] + _LINK for row in rows]))
+            if chain.count(link[0]) == len(rows):
+                chained += rows
+                chains += chain
+        chains = np.array(chains, self._dtype)
+        links = np.flatnonzero(np.isin(chains, link))
+        apart = np.delete(np.arange(len(strings)), chained)
+        others = [np.array(self._library_ids(strings[row]), self._dtype) for row in apart]
+        lengths = [*(np.diff(links, prepend=-1) - 1).tolist(), *map(len, others)]
+        ids = to_binary(np.concatenate([np.delete(chains, links), *others]), bounds_of(lengths))
+        return ids.take(np.argsort([*chained, *apart]))
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def worker_encoder(settings: Broadcast) -> Encoder:
