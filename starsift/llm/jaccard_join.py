@@ -58,11 +58,11 @@ def find_near_copies(
     Returns per row `doc_id`, `n_links`, the number of other rows that it is linked to, and
     `class_id`, the smallest id that a chain of links leads to. Shingles are compared by 64-bit
     hashes. Documents with the same shingles are searched once. Candidates are compared in blocks
-    of `block_size`, all of them, so a large group of near copies takes many tasks but loses no link.
+    of `block_size`, all of them, so a crowd of near copies takes many tasks but loses no link.
 
     A text of fewer than `width` words is one shingle. A null or empty one has none, and no links.
     Texts of any length are shingled whole, and a tie with the threshold is a link. Repeated rows
-    are linked to each other. Rows without an id and other columns are ignored. No rows give no rows.
+    are linked together. Rows without an id and other columns are ignored. No rows give no rows.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be in (0, 1], and width positive")

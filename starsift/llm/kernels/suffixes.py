@@ -96,7 +96,8 @@ def _break_ties(bucket: np.ndarray, ties: np.ndarray, ranks: np.ndarray) -> np.n
     while (is_open := has_equal_neighbour(ties)).any():
         rows, new = rows[is_open], is_new(ties[is_open])
         suffixes, group, firsts = bucket[rows], np.cumsum(new) - 1, np.flatnonzero(new)
-        pivots = suffixes[firsts + chance.integers(2**31) % np.diff(firsts, append=len(rows))][group]
+        picks = firsts + chance.integers(2**31) % np.diff(firsts, append=len(rows))
+        pivots = suffixes[picks][group]
         shift = _SHIFT[suffixes & PERIOD - 1, pivots & PERIOD - 1]
         gap = ranks[_sample_slots(suffixes + shift)] - ranks[_sample_slots(pivots + shift)]
         ties = 3 * group + np.sign(gap)
@@ -117,7 +118,7 @@ def equal_byte_windows(text: Bytes, starts: np.ndarray, length: int) -> np.ndarr
 
 
 def minimizer_anchors(text: Bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor each window at the third of it whose first bytes hash lowest (Roberts et al., 2004)."""
+    """Anchor each window at its third whose first bytes hash lowest (Roberts et al., 2004)."""
     size = max(1, length // 3)
     n_places, n_choices = len(text.data) - size + 1, length - size + 1
     lowest = eight_bytes(text.data)[:n_places] << 8 * max(0, 8 - size)

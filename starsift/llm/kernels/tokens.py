@@ -37,7 +37,8 @@ class _Memory:
         if len(self.pieces) + len(pieces) > _MAX_REMEMBERED_PIECES:
             # Common words turn up early, so the later arrivals are the ones to make room.
             n_kept = _MAX_REMEMBERED_PIECES // 2
-            self.pieces, self.ids, kept = self.pieces[:n_kept], self.ids[:n_kept], self._rows < n_kept
+            kept = self._rows < n_kept
+            self.pieces, self.ids = self.pieces[:n_kept], self.ids[:n_kept]
             self._hashes, self._rows = self._hashes[kept], self._rows[kept]
         places = np.searchsorted(self._hashes, sorted_hashes)
         self._hashes = np.insert(self._hashes, places, sorted_hashes)

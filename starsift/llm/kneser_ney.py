@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import bucket
-from starsift.functions.literals import long_list
+from starsift.functions.literals import double, long_list
 from starsift.llm.corpus import store, texts_of
 from starsift.llm.kernels import ngrams
 from starsift.plans.scratch import release
@@ -44,7 +44,7 @@ class KneserNey:
     counts: DataFrame
 
     def perplexities(self, docs: DataFrame, words_per_task: int = 2**24) -> DataFrame:
-        """Return `doc_id`, `lang`, `n_words`, `n_unknown` and the `perplexity` per word of each row.
+        """Return each row's `doc_id`, `lang`, `n_words`, `n_unknown` and `perplexity` per word.
 
         The end of the text counts as a word. A text without words has a null perplexity. A shard
         is copied to as many tasks as its load needs, so a word may precede a third of all words.
@@ -58,7 +58,7 @@ class KneserNey:
         starts = f"CAST(array({long_list(first_tiles)}) AS array<int>)"
         tiles = f"explode(sequence({starts}[shard], {starts}[shard + 1] - 1)) AS tile"
         spelling = math.log(POSSIBLE_WORDS / ngrams.N_UNKNOWN_CLASSES)
-        surprise = (F.col("n_unknown") * spelling - F.col("log_probability")) / F.expr("n_words + 1")
+        surprise = F.expr(f"(n_unknown * {double(spelling)} - log_probability) / (n_words + 1)")
         return (
             self.counts.selectExpr(tiles, "bigint(NULL) AS block", "keys", "counts")
             .union(parcels)
@@ -138,7 +138,8 @@ def _commonest_words(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
 def _smoothing(layout: ngrams.Layout, shards: DataFrame) -> ngrams.Smoothing:
     summed = shards.selectExpr("posexplode(tallies)").where("col > 0").groupBy("pos").sum("col")
     place, total = summed.toArrow().columns
-    tallies = np.zeros((ngrams.N_FOLDS, (layout.order - 1) * ngrams.N_TALLIED_COUNTS + layout.n_ids))
+    per_fold = (layout.order - 1) * ngrams.N_TALLIED_COUNTS + layout.n_ids
+    tallies = np.zeros((ngrams.N_FOLDS, per_fold))
     tallies.flat[place.to_numpy()] = total.to_numpy()
     of_counts, continuations = np.split(tallies, [-layout.n_ids], axis=1)
     of_counts = of_counts.reshape(ngrams.N_FOLDS, layout.order - 1, -1)

@@ -58,7 +58,9 @@ def fill_to_caps(sources: DataFrame, share: float, max_epochs: float) -> DataFra
     while True:
         clamped = f"{double(level)} * weight > {cap}"
         count, held, free_weight = weighted.selectExpr(
-            f"count_if({clamped})", f"sum(if({clamped}, {cap}, 0))", f"sum(if({clamped}, 0, weight))"
+            f"count_if({clamped})",
+            f"sum(if({clamped}, {cap}, 0))",
+            f"sum(if({clamped}, 0, weight))",
         ).first()
         if count == n_clamped:
             target = f"if(weight > 0, least({double(level)} * weight, {cap}), 0D)"

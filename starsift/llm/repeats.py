@@ -44,7 +44,9 @@ def remove_repeats(docs: DataFrame, method: windows.Method, route_size: int) ->
     hot = store(shared.groupBy("anchor").agg(n_routes.alias("n_routes")).where("n_routes > 1"))
     stretch = F.expr("struct(anchor, first, n_windows, ifnull(n_routes, 1) AS n_routes)")
     suspects = (
-        lookup(shared, hot, "anchor").groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches"))
+        lookup(shared, hot, "anchor")
+        .groupBy("doc_id")
+        .agg(F.collect_list(stretch).alias("stretches"))
     )
 
     # Both joins below read the same shuffle of the texts. The sort makes batches, and so what is

@@ -23,7 +23,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, route_size: int =
     Earlier means in a document with a smaller id, or further up in the same one, overlaps
     included. Strings are judged on the input and never cross documents. Returns `doc_id`,
     `n_bytes`, `n_removed`, the maximal removed `spans` from `start` up to `end`, and the `kept`
-    bytes, which are binary because a cut may split a character. `route_size` only balances the work.
+    bytes, which are binary as a cut may split a character. `route_size` only balances the work.
 
     A null text counts as empty, and one shorter than `length` stays whole. Texts of any length are
     searched whole. Rows that share an id are one document, so repeated rows get the same answer.

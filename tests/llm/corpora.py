@@ -38,8 +38,8 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "nul\x00bytes\x00\x00 and\x1cseparators",
-    "no break    wide　 spaces\u0085  \n",
-    "Amélie, AMÉLIE. ΟΔΟΣ İ 漢字 😀😀 it's  we'll , .́",
+    "no\u00a0break \u00a0 \u2003wide\u3000 spaces\u0085 \u2028\n",
+    "Ame\u0301lie, AMÉLIE. ΟΔΟΣ İ 漢字 😀😀 it's  we'll , .\u0301",
     "a <|endoftext|> inside,<|endoftext|>. 3.14 1,000",
     "x" * 700,
     "ha " * 300,

@@ -31,12 +31,13 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark, order):
         doc_id: ngrams.word_ids(model.layout.vocabulary, pa.array([text or ""]))[0].tolist()
         for doc_id, text in rows
     }
+    n_ids = model.layout.n_ids
     by_fold = [
-        brute_force.KneserNey([ids[i] for i, _ in trained if fold[i] == n], order, model.layout.n_ids)
+        brute_force.KneserNey([ids[i] for i, _ in trained if fold[i] == n], order, n_ids)
         for n in range(2)
     ]
     history = by_fold[0].ngrams(ids[rows[30][0]])[4][:-1]
-    total = sum(by_fold[0].probability((*history, word)) for word in range(model.layout.n_ids))
+    total = sum(by_fold[0].probability((*history, word)) for word in range(n_ids))
     assert total == pytest.approx(1)
 
     found = model.perplexities(table, words_per_task=2_000).collect()

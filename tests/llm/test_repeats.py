@@ -84,7 +84,8 @@ def exchanged(method, batches, n_routes):
     for bucket in buckets.values():
         for stretch in windows.shared_stretches(pa.Table.from_pylist(bucket)).to_pylist():
             stretches[stretch.pop("doc_id")].append(stretch | {"n_routes": n_routes})
-    suspects = [r | {"stretches": stretches[r["doc_id"]]} for r in chain(*rows) if stretches[r["doc_id"]]]
+    texts = dict(chain(*batches))
+    suspects = [{"doc_id": i, "text": texts[i], "stretches": stretches[i]} for i in stretches]
     if not suspects:
         return []
     segments = windows.cut_segments(method, [pa.RecordBatch.from_pylist(suspects)])
@@ -158,7 +159,7 @@ def test_repeated_passages_of_the_sample(spark, sample_dir):
     assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
 
 
-def test_repeated_bytes_of_the_sample_take_one_shuffle_of_texts(spark, tiny_dir, without_broadcasts):
+def test_repeated_bytes_of_the_sample_shuffle_texts_once(spark, tiny_dir, without_broadcasts):
     rows = texts_in(tiny_dir)
     expected = []
     for (doc_id, text), flags in zip(rows, removed_units(rows, utf8, 100).values(), strict=True):
