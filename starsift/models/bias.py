@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.literals import double
 from starsift.operators.entities import per_entity, split_entities, stack_entities
-from starsift.plans.joins import lookup
+from starsift.plans.joins import lookup, lookup_both
 from starsift.plans.scratch import materialize
 from starsift.sources.output import OutputFolder
 from starsift.sources.tables import small_table
@@ -34,7 +34,7 @@ class BiasModel:
         """Add `user_effect`, `movie_effect` and the unclipped `prediction`, null for unseen ids."""
         users = self.users.selectExpr("user_id", "effect AS user_effect")
         movies = self.movies.selectExpr("movie_id", "effect AS movie_effect")
-        rows = lookup(lookup(pairs, users, "user_id"), movies, "movie_id")
+        rows = lookup_both(pairs, users, movies)
         return rows.selectExpr("*", f"{double(self.mu)} + movie_effect + user_effect AS prediction")
 
     def residuals(self, ratings: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.literals import double
 from starsift.models.bias import overall_mean
-from starsift.plans.joins import lookup
+from starsift.plans.joins import lookup, lookup_both
 from starsift.plans.scratch import materialize
 from starsift.plans.skew import gather
 from starsift.sources.tables import small_table
@@ -39,8 +40,7 @@ class BiasFamily:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose user and movie were fitted, adding what `prediction` refers to."""
-        rows = lookup(rows, self.users, *self.by, "user_id", how="inner")
-        return lookup(rows, self.movies, *self.by, "movie_id", how="inner")
+        return lookup_both(rows, self.users, self.movies, *self.by, how="inner")
 
     def prediction(self, movie_penalty: float, user_penalty: str | None = None) -> str:
         """SQL for attached rows. `user_penalty` names a column, where the two penalties differ."""
@@ -56,32 +56,61 @@ class BiasFamily:
         return F.expr(f"transform(array({sums}), total -> sqrt(total / count(*))) AS errors")
 
 
-def fit_family(train: DataFrame, penalties: Sequence[float], by: Sequence[str] = ()) -> BiasFamily:
-    """Fit at all `penalties`, separately for each of the few values of the `by` columns."""
-    totals = materialize(
-        train.groupBy(*by, "movie_id").agg(
-            F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total")
-        )
-    )
-    if by:
+class Rotation(NamedTuple):
+    """Several fits, one per value of a `column`, such as a fold or a year.
+
+    `trains` is SQL for the array of the fits that a row with its value of that column is used in.
+    """
+
+    column: str
+    trains: str
+
+
+def fit_family(
+    train: DataFrame, penalties: Sequence[float], rotation: Rotation | None = None
+) -> BiasFamily:
+    """Fit at all `penalties`, once or for each fit of a `rotation`.
+
+    No rating is repeated ahead of a shuffle. A movie's totals are added up from those of the
+    rotation's parts, and a rating meets all of its movie's fits in one row.
+    """
+    by = [rotation.column] if rotation else []
+    sums = F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(total) AS total")
+    rated = train.selectExpr(*by, "movie_id", "1L AS n_ratings", "rating AS total")
+    totals = rated.groupBy(*by, "movie_id").agg(*sums)
+    if rotation:
+        totals = totals.withColumn(rotation.column, F.explode(F.expr(rotation.trains)))
+        totals = materialize(totals.groupBy(*by, "movie_id").agg(*sums))
         one_per_fit = totals.groupBy(*by).agg(F.expr("sum(total) / sum(n_ratings) AS mu"))
-        totals = materialize(totals.join(F.broadcast(one_per_fit), list(by)))
+        totals = materialize(totals.join(F.broadcast(one_per_fit), by))
     else:
+        totals = materialize(totals)
         totals = totals.selectExpr("*", f"{double(overall_mean(totals))} AS mu")
     movies = totals.selectExpr(
         *by, "movie_id", "mu", "n_ratings AS n_movie", "total - n_ratings * mu AS movie_offset"
     )
+
+    rows = source = train.select(*by, "user_id", "movie_id", "rating")
+    if rotation or len(penalties) > _FEW_PENALTIES:
+        rows = gather(rows, "user_id")
+    if rotation:
+        fit = F.struct(F.col(rotation.column).alias("fit"), "mu", "n_movie", "movie_offset")
+        fits = materialize(movies.groupBy("movie_id").agg(F.collect_list(fit).alias("fits")))
+        rows = (
+            lookup(rows, fits, "movie_id", how="inner", source=source)
+            .selectExpr("user_id", "rating", f"{rotation.trains} AS used_in", "fits")
+            .selectExpr("* EXCEPT (fits)", "inline(fits)")
+            .where("array_contains(used_in, fit)")
+            .withColumnRenamed("fit", rotation.column)
+        )
+    else:
+        rows = lookup(rows, movies, "movie_id", how="inner", source=source)
     explained = (
         F.expr(f"sum({_movie_effect(penalty)}) AS movie_effects_{place}")
         for place, penalty in enumerate(penalties)
     )
-    rows = train.select(*by, "user_id", "movie_id", "rating")
-    if len(penalties) > _FEW_PENALTIES:
-        rows = gather(rows, "user_id")
-    users = (
-        lookup(rows, movies, *by, "movie_id", how="inner")
-        .groupBy(*by, "user_id")
-        .agg(F.expr("count(*) AS n_user"), F.expr("sum(rating - mu) AS user_offset"), *explained)
+    users = rows.groupBy(*by, "user_id").agg(
+        F.expr("count(*) AS n_user"), F.expr("sum(rating - mu) AS user_offset"), *explained
     )
     return BiasFamily(tuple(penalties), tuple(by), materialize(users), movies)
 
@@ -100,14 +129,14 @@ def sweep_penalty(
     train: DataFrame,
     held_out: DataFrame,
     penalties: Sequence[float] = PENALTY_GRID,
-    by: Sequence[str] = (),
+    rotation: Rotation | None = None,
 ) -> DataFrame:
     """The `rmse` over the `n_scored` warm held-out rows at each shared `penalty`, and `is_best`.
 
-    With `by`, each held-out row is scored by the fit on the training rows with its values.
+    With a `rotation`, each held-out row is scored by the fit that its own value names.
     """
     grid = sorted(set(penalties))
-    family = fit_family(train, grid, by)
+    family = fit_family(train, grid, rotation)
     return (
         family.attach(held_out)
         .agg(F.expr("count(*) AS n_scored"), family.errors())
@@ -149,9 +178,8 @@ def cross_validate_penalty(
     folded: DataFrame, n_folds: int, penalties: Sequence[float] = PENALTY_GRID
 ) -> DataFrame:
     """The pooled `cv_rmse` of scoring each `fold` by a fit on the others, at each `penalty`."""
-    other_folds = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
-    swept = sweep_penalty(folded.withColumn("fold", other_folds), folded, penalties, by=["fold"])
-    return swept.withColumnRenamed("rmse", "cv_rmse")
+    rotation = Rotation("fold", f"array_remove(sequence(0, {n_folds - 1}), fold)")
+    return sweep_penalty(folded, folded, penalties, rotation).withColumnRenamed("rmse", "cv_rmse")
 
 
 def best_penalty(sweep: DataFrame) -> float:

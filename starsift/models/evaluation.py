@@ -13,7 +13,7 @@ from starsift.functions.literals import double
 from starsift.functions.metrics import RMSE_GOAL, rmse
 from starsift.functions.ratings import has_finite_rating
 from starsift.models.bias import PENALTY, BiasModel
-from starsift.models.bias_tuning import PENALTY_GRID, best_place, fit_family, value_at
+from starsift.models.bias_tuning import PENALTY_GRID, Rotation, best_place, fit_family, value_at
 from starsift.plans.sizing import spread
 from starsift.sources.tables import small_table
 
@@ -130,8 +130,7 @@ def yearly_backtest(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     )
     listed = f"CAST(array({', '.join(map(str, sizes))}) AS array<int>)"
     later = f"slice({listed}, int(array_position({listed}, rating_year)) + 1, {len(sizes)})"
-    train = dated.withColumn("rating_year", F.expr(f"explode({later})"))
-    family = fit_family(train, [penalty], by=["rating_year"])
+    family = fit_family(dated, [penalty], Rotation("rating_year", later))
     one_per_year = (
         family.attach(dated)
         .groupBy("rating_year")

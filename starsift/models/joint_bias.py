@@ -14,27 +14,33 @@ from pyspark.sql import functions as F
 from starsift.functions.literals import double
 from starsift.models.bias import PENALTY, BiasModel, movie_totals, shrink_movies
 from starsift.operators.entities import rating_cells
-from starsift.plans.joins import lookup
-from starsift.plans.scratch import cached, materialize
+from starsift.plans.joins import hashed_if_it_fits, lookup
+from starsift.plans.scratch import cached, materialize, supersede
 from starsift.plans.sizing import partitions_for
 
+_BYTES_PER_USER = 16
+
 
 def fit_joint(
     ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-3, max_steps: int = 200
 ) -> BiasModel:
     """Fit until refitting either side on the other would move no effect by over `tolerance`."""
     # Partitioned by user once, the cells meet their users' effects without another shuffle.
-    with cached(rating_cells(ratings).repartition(partitions_for(ratings), "user_id")) as cells:
-        return _minimize(cells, penalty, tolerance, max_steps)
+    n_tasks = partitions_for(ratings)
+    with cached(rating_cells(ratings).repartition(n_tasks, "user_id")) as cells:
+        user_bytes = _BYTES_PER_USER * cells.select("user_id").distinct().count() // n_tasks
+        return _minimize(cells, user_bytes, penalty, tolerance, max_steps)
 
 
-def _minimize(cells: DataFrame, penalty: float, tolerance: float, max_steps: int) -> BiasModel:
+def _minimize(
+    cells: DataFrame, user_bytes: int, penalty: float, tolerance: float, max_steps: int
+) -> BiasModel:
     mu, start = shrink_movies(movie_totals(cells), penalty)
     shrunk_count = f"(n_ratings + {double(penalty)})"
     unexplained = f"rating - {double(mu)} - value"
 
     # Per movie, `gap` is how far a refit on the current user effects would move its effect.
-    pulled = _pull(cells, start, "effect", unexplained, penalty)
+    pulled = materialize(_pull(cells, user_bytes, start, "effect", unexplained, penalty))
     movies = pulled.selectExpr(
         "movie_id", "n_ratings", "effect", f"-pull / {shrunk_count} AS gap", "0D AS direction"
     )
@@ -48,7 +54,7 @@ def _minimize(cells: DataFrame, penalty: float, tolerance: float, max_steps: int
             return BiasModel(mu, penalty, users, movies.select("movie_id", "n_ratings", "effect"))
         momentum = energy / previous_energy if previous_energy else 0
         movies = movies.withColumn("direction", F.expr(f"gap + {double(momentum)} * direction"))
-        pulled = _pull(cells, movies, "direction", "value", penalty)
+        pulled = supersede(pulled, _pull(cells, user_bytes, movies, "direction", "value", penalty))
         gap_closed = f"(direction - pull / {shrunk_count})"
         curvature = pulled.selectExpr(f"sum({shrunk_count} * direction * {gap_closed})").first()[0]
         step = double(energy / curvature)
@@ -78,13 +84,13 @@ def _fit_users(
 
 
 def _pull(
-    cells: DataFrame, movies: DataFrame, column: str, target: str, penalty: float
+    cells: DataFrame, user_bytes: int, movies: DataFrame, column: str, target: str, penalty: float
 ) -> DataFrame:
-    """Store `movies` with `pull`: the sum, over each one's ratings, of `_fit_users`' effects."""
+    """Give `movies` their `pull`: the sum, over each one's ratings, of `_fit_users`' effects."""
     users = _fit_users(cells, movies, column, target, penalty).select("user_id", "effect")
     pulls = (
-        cells.join(users.hint("shuffle_hash"), "user_id")
+        cells.join(hashed_if_it_fits(users, user_bytes), "user_id")
         .groupBy("movie_id")
         .agg(F.expr("sum(n_ratings * effect) AS pull"))
     )
-    return materialize(pulls.join(movies, "movie_id"))
+    return pulls.join(movies, "movie_id")

@@ -23,6 +23,7 @@ from starsift.operators.quantiles import exact_quantiles
 from starsift.plans.concurrency import concurrently
 from starsift.plans.ordering import count_out
 from starsift.plans.scratch import materialize
+from starsift.plans.sizing import is_small
 
 QUARTILES = (0, 0.25, 0.5, 0.75, 1)
 STRATUM_SCHEMA = "stratum int, lower_edge double, upper_edge double, n_ratings bigint, quota bigint"
@@ -71,7 +72,23 @@ def plan_strata(ratings: DataFrame, fraction: float = 0.1) -> list[Stratum]:
 
 
 def number_copies(ratings: DataFrame) -> DataFrame:
-    """Return the four rating columns and a `copy_no` that tells identical rows apart."""
+    """Return the four rating columns and a `copy_no` that tells identical rows apart.
+
+    Repeats are found by shuffling one hash per row. If their hashes pass the size check, all other
+    rows pass through unmoved. Otherwise every later pass would repeat a shuffled join, so all rows
+    are grouped and stored once.
+    """
+    hashed = ratings.select(*RATING_COLUMNS, F.xxhash64(*RATING_COLUMNS).alias("row_hash"))
+    repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
+    if not is_small(repeated):
+        return _number_in_groups(ratings)
+    single, suspect = (
+        hashed.join(F.broadcast(repeated), "row_hash", how) for how in ("left_anti", "left_semi")
+    )
+    return single.selectExpr(*RATING_COLUMNS, "1L AS copy_no").union(_number_in_groups(suspect))
+
+
+def _number_in_groups(ratings: DataFrame) -> DataFrame:
     groups = materialize(ratings.groupBy(*RATING_COLUMNS).agg(F.expr("count(*) AS n_copies")))
     is_hot = F.col("n_copies") > MAX_COPIES_PER_TASK
     numbered = groups.where(~is_hot).selectExpr("*", "explode(sequence(1L, n_copies)) AS copy_no")

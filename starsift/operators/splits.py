@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.ratings import RATING_COLUMNS
 from starsift.operators.entities import per_entity, split_entities
 from starsift.operators.sampling import is_drawn, number_copies, plan_strata, prepare_draw, ticket
-from starsift.plans.joins import lookup
+from starsift.plans.joins import lookup_both
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import is_small
 
@@ -82,8 +82,8 @@ def mark_warm_in_folds(folded: DataFrame) -> DataFrame:
 def mark_unseen(held_out: DataFrame, train: DataFrame) -> DataFrame:
     """Add `new_user` and `new_movie`: whether `train` lacks the row's user, and its movie."""
     users, movies = split_entities(per_entity(train, F.expr("false AS is_new")))
-    rows = lookup(held_out, users.withColumnRenamed("is_new", "new_user"), "user_id")
-    rows = lookup(rows, movies.withColumnRenamed("is_new", "new_movie"), "movie_id")
+    users = users.withColumnRenamed("is_new", "new_user")
+    rows = lookup_both(held_out, users, movies.withColumnRenamed("is_new", "new_movie"))
     return rows.fillna(True, ["new_user", "new_movie"])
 
 
@@ -125,6 +125,6 @@ def _cold_ids(rows: DataFrame, cold_if: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _mark_warm(rows: DataFrame, cold_users: DataFrame, cold_movies: DataFrame) -> DataFrame:
-    marked = lookup(rows, cold_users.withColumnRenamed("cold", "cold_user"), "user_id")
-    marked = lookup(marked, cold_movies.withColumnRenamed("cold", "cold_movie"), "movie_id")
+    cold_users = cold_users.withColumnRenamed("cold", "cold_user")
+    marked = lookup_both(rows, cold_users, cold_movies.withColumnRenamed("cold", "cold_movie"))
     return marked.selectExpr(*rows.columns, "cold_user IS NULL AND cold_movie IS NULL AS warm")

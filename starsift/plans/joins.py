@@ -11,23 +11,39 @@ from starsift.plans.skew import salt_count, with_salt
 _MAX_HASHED_BYTES_PER_TASK = 16 * 2**20
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows` to `table`, which has one or a few rows per key, however skewed `rows` is.
 
     A table that passes the size check is broadcast. Otherwise both sides are shuffled, with the
-    hot keys of `rows` salted over all tasks. The columns of `rows` come first, in their order.
+    hot keys of `rows` salted over all tasks. These are sampled from `source`, where `rows` itself
+    is costly to compute. The columns of `rows` come first, in their order.
     """
     if is_small(table):
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
-        salts = salt_count(rows, keys)
+        salts = salt_count(rows if source is None else source, keys)
         copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         joined = with_salt(rows, salts).join(hashed_if_it_fits(copied), [*keys, "_salt"], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
     return joined.selectExpr(*(f"`{name}`" for name in rows.columns + added))
 
 
-def hashed_if_it_fits(table: DataFrame) -> DataFrame:
-    """Spare a shuffled join its sorts, if each task can hold its part of `table`."""
-    per_task = size_in_bytes(table) // shuffle_partitions(table.sparkSession)
+def lookup_both(
+    rows: DataFrame, users: DataFrame, movies: DataFrame, *by: str, how: str = "left"
+) -> DataFrame:
+    """`lookup` by `user_id` and by `movie_id`, without running one join to plan the other."""
+    with_users = lookup(rows, users, *by, "user_id", how=how)
+    return lookup(with_users, movies, *by, "movie_id", how=how, source=rows)
+
+
+def hashed_if_it_fits(table: DataFrame, per_task: int | None = None) -> DataFrame:
+    """Spare a shuffled join its sorts, if each task can hold its `per_task` bytes of `table`."""
+    if per_task is None:
+        per_task = size_in_bytes(table) // shuffle_partitions(table.sparkSession)
     return table.hint("shuffle_hash") if per_task <= _MAX_HASHED_BYTES_PER_TASK else table

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.plans import skew
+from starsift.models import bias_tuning
+from starsift.plans import joins, skew
 from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import count_out, with_place, with_running_total
-from starsift.plans.scratch import materialize, shared_folder
+from starsift.plans.scratch import materialize, release, shared_folder
 from starsift.queries import bias, ingest, profiles
+from starsift.sources import files
 from tests.support import bag, final_plan, frame, session_settings
 
 
@@ -94,6 +96,49 @@ def test_intermediates_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own, scratch = spark.read.parquet(f"{tmp_path}/own"), materialize(spark.range(3))
+    (path, *_) = scratch.inputFiles()
+    release(own, scratch)
+    assert own.count() == 3
+    assert not files.exists(spark, path)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_no_join_is_run_to_find_hot_keys(spark, odd_dir, monkeypatch):
+    sampled = []
+
+    def record(rows, keys):
+        sampled.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return skew.salt_count(rows, keys)
+
+    monkeypatch.setattr(joins, "salt_count", record)
+    for query in (bias.predict_regularized, bias.cross_validate_lambda):
+        query(spark, odd_dir)
+    assert sampled
+    assert not any("Join" in plan for plan in sampled)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("query", [bias.cross_validate_lambda, bias.yearly_backtest])
+def test_ratings_are_repeated_per_fit_only_after_their_last_shuffle(
+    spark, odd_dir, query, monkeypatch
+):
+    stored = []
+    monkeypatch.setattr(skew, "MIN_GATHER_BYTES", 0)
+    monkeypatch.setattr(bias_tuning, "materialize", lambda t: stored.append(t) or materialize(t))
+    query(spark, odd_dir)
+    above_the_repeat = final_plan(stored[-1]).split("Generate inline(fits")[0]
+    assert "partial_count" in above_the_repeat.rsplit("Exchange", 1)[1]
+
+
+def test_only_a_side_that_fits_its_tasks_is_hashed(spark):
+    for per_task, is_hinted in ((2**10, True), (2**30, False)):
+        plan = joins.hashed_if_it_fits(spark.range(3), per_task)._jdf.queryExecution().analyzed()
+        assert ("shuffle_hash" in plan.toString()) == is_hinted
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
