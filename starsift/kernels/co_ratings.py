@@ -1,126 +1,106 @@
-"""Rows of the movie-by-movie product of a sparse rating matrix (Gustavson, 1978)."""
+"""The product of two blocks of columns of a sparse rating matrix, in a dense accumulator.
+
+A movie's `place` is its slot in its block times the number of blocks, plus that block's number.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import groupby
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from starsift.kernels.arrays import (
-    Batches,
-    flat_values,
-    list_lengths,
-    narrow,
-    stable_order,
-    to_lists,
-)
+from starsift.kernels.arrays import Batches, flat_values, list_lengths
 
 ArrayFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# Few enough for their histories to stay in the processor's cache.
-RATERS_AT_ONCE = 128
-
-
-class ProductRow(NamedTuple):
-    """For a movie and the others of a block: how many users rated both, and their terms' total."""
-
-    movie_id: int
-    other_block: int
-    others: np.ndarray
-    n_shared: np.ndarray
-    totals: np.ndarray
-
-
-def multiply(term: ArrayFunction, n_stripes: int, tile: Batches) -> Iterator[ProductRow]:
-    """Compute a tile's stripe of rows, each by adding up the histories of that movie's raters."""
-    batches = list(tile)
-    if not batches:
-        return
-    histories = pa.Table.from_batches(batches).sort_by("user_id")
-    other = histories.filter(pc.field("block") == pc.field("other_block"))
-    own = histories.filter(
-        (pc.field("block") == pc.field("own_block")) & pc.field("user_id").isin(other["user_id"])
-    )
-    if not len(own):
-        return
-    stripe, other_block = own["stripe"][0].as_py(), own["other_block"][0].as_py()
-
-    other_ids, other_no = _number_movies(other)
-    sizes = list_lengths(other["ratings"])
-    movies_of = np.split(other_no, np.cumsum(sizes))
-    ratings_of = np.split(flat_values(other["ratings"]), np.cumsum(sizes))
-
-    own_ids, own_no = _number_movies(own)
-    own_ratings = flat_values(own["ratings"])
-    user_no = np.searchsorted(other["user_id"], own["user_id"]).repeat(list_lengths(own["ratings"]))
-    cells_of = np.split(stable_order(own_no), np.cumsum(np.bincount(own_no)))
-
-    for movie in np.argsort(own_ids)[stripe::n_stripes]:
-        n_shared, totals = np.zeros(len(other_ids), np.int64), np.zeros(len(other_ids))
-        for first in range(0, len(cells_of[movie]), RATERS_AT_ONCE):
-            cells = cells_of[movie][first : first + RATERS_AT_ONCE]
-            raters = user_no[cells].tolist()
-            others = np.concatenate([movies_of[user] for user in raters], dtype=np.intp)
-            theirs = np.concatenate([ratings_of[user] for user in raters])
-            terms = term(own_ratings[cells].repeat(sizes[raters]), theirs)
-            n_shared += np.bincount(others, minlength=len(other_ids))
-            totals += np.bincount(others, terms, minlength=len(other_ids))
-        met = np.flatnonzero(n_shared)
-        met = met[other_ids[met] != own_ids[movie]]
-        yield ProductRow(own_ids[movie], other_block, other_ids[met], n_shared[met], totals[met])
-
-
-def pack(rows: Iterator[ProductRow]) -> Batches:
-    for movie_id, other_block, *arrays in rows:
-        columns = [[movie_id], [other_block], *(to_lists(array[None]) for array in arrays)]
-        yield pa.record_batch(columns, names=ProductRow._fields)
-
-
-def add_shards(packed: Batches) -> Iterator[ProductRow]:
-    """Add up the shards' rows, one at a time. They arrive sorted by movie and block."""
-    rows = (
-        ProductRow(movie_id.as_py(), block.as_py(), *(cell.values.to_numpy() for cell in lists))
-        for batch in packed
-        for movie_id, block, *lists in zip(*batch.columns, strict=True)
-    )
-    for _, parts in groupby(rows, key=lambda row: (row.movie_id, row.other_block)):
-        yield reduce(_add, parts)
+SUMS = "low int, high int, pairs binary, n_shared binary, totals binary"
+BEST = "place bigint, neighbour_place bigint, n_shared bigint, cost double"
+
+_PAIRS_AT_ONCE = 2**18
+
+
+class Blocks(NamedTuple):
+    count: int
+    size: int
+
+
+def accumulate(term: ArrayFunction, blocks: Blocks, histories: Batches) -> Batches:
+    """Stream a tile's histories, sorted by user and block, into the sums of its movie pairs.
+
+    Within one block, only the upper triangle is filled.
+    """
+    n_shared, totals = np.zeros(blocks.size**2, np.int64), np.zeros(blocks.size**2)
+    last = []
+    for batch in histories:
+        low, high = batch["low"][0].as_py(), batch["high"][0].as_py()
+        rows = batch if low == high else pa.concat_batches([*last, batch])
+        last = [batch[-1:]]
+        slots, ratings = flat_values(rows["slots"]).astype(np.intp), flat_values(rows["ratings"])
+        first, n_partners = _partners(rows, low == high)
+        upto = np.cumsum(n_partners)
+        cuts = np.searchsorted(upto, np.arange(_PAIRS_AT_ONCE, upto[-1], _PAIRS_AT_ONCE))
+        for cells in np.split(np.arange(len(slots)), cuts):
+            counts = n_partners[cells]
+            other = np.repeat(first[cells] - np.cumsum(counts) + counts, counts)
+            other += np.arange(len(other))
+            pair = np.repeat(slots[cells] * blocks.size, counts) + slots[other]
+            np.add.at(n_shared, pair, 1)
+            np.add.at(totals, pair, term(np.repeat(ratings[cells], counts), ratings[other]))
+    if last:
+        met = n_shared > 0
+        packed = ([each.tobytes()] for each in (np.packbits(met), n_shared[met], totals[met]))
+        names = ["low", "high", "pairs", "n_shared", "totals"]
+        yield pa.record_batch([last[0]["low"], last[0]["high"], *packed], names)
+
+
+def _partners(rows: pa.RecordBatch, one_block: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell, where the cells begin that it pairs with, and how many they are."""
+    lengths, users = list_lengths(rows["slots"]), rows["user_id"].to_numpy()
+    ends = np.repeat(np.cumsum(lengths), lengths)
+    if one_block:
+        following = np.arange(1, len(ends) + 1)
+        return following, ends - following
+    in_next_row = np.append(lengths[1:] * (users[1:] == users[:-1]), 0)
+    return ends, np.repeat(in_next_row, lengths)
 
 
 def lowest_costs(
-    cost: ArrayFunction, k: int, min_shared: int, decimals: int, rows: Iterator[ProductRow]
+    cost: ArrayFunction, k: int, min_shared: int, decimals: int, blocks: Blocks, shards: Batches
 ) -> Batches:
-    """Keep each row's `k` lowest costs; ties go to more shared users, then to the smaller id."""
-    kept = []
-    for row in rows:
-        enough = row.n_shared >= min_shared
-        others, n_shared = row.others[enough], row.n_shared[enough]
-        costs = cost(row.totals[enough], n_shared)
-        rounded = costs.round(decimals)
-        limit = np.partition(rounded, k)[k] if len(rounded) > k else np.inf
-        near = np.flatnonzero(rounded <= limit)
-        best = near[np.lexsort((others[near], -n_shared[near], rounded[near]))[:k]]
-        places = np.arange(1, len(best) + 1, dtype=np.int32)
-        own = np.full(len(best), row.movie_id, dtype=np.int64)
-        kept.append((own, places, others[best], n_shared[best], costs[best]))
-    if kept:
-        columns = [np.concatenate(column) for column in zip(*kept, strict=True)]
-        yield pa.record_batch(columns, ["movie_id", "rank_no", "neighbour_id", "n_shared", "cost"])
-
-
-def _number_movies(histories: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct movie ids, and each cell's position among them."""
-    encoded = pa.array(flat_values(histories["movie_ids"])).dictionary_encode()
-    return encoded.dictionary.to_numpy(), narrow(encoded.indices.to_numpy())
-
-
-def _add(a: ProductRow, b: ProductRow) -> ProductRow:
-    others, place = np.unique(np.append(a.others, b.others), return_inverse=True)
-    n_shared = np.bincount(place, np.append(a.n_shared, b.n_shared)).astype(np.int64)
-    totals = np.bincount(place, np.append(a.totals, b.totals))
-    return a._replace(others=others, n_shared=n_shared, totals=totals)
+    """Add up the shards of a pair of blocks, and keep each movie's `k` best neighbours in it.
+
+    Ties go to more shared users, then to the smaller slot.
+    """
+    n_shared, totals = np.zeros(blocks.size**2, np.int64), np.zeros(blocks.size**2)
+    low = high = 0
+    for batch in shards:
+        for shard in batch.to_pylist():
+            low, high = shard["low"], shard["high"]
+            met = np.flatnonzero(np.unpackbits(np.frombuffer(shard["pairs"], np.uint8)))
+            n_shared[met] += np.frombuffer(shard["n_shared"], np.int64)
+            totals[met] += np.frombuffer(shard["totals"])
+    pairs = np.flatnonzero(n_shared >= max(1, min_shared))
+    costs = np.full(len(totals), np.inf)
+    costs[pairs] = cost(totals[pairs], n_shared[pairs])
+    costs, n_shared = (each.reshape(blocks.size, -1) for each in (costs, n_shared))
+    views = [(low, high, costs, n_shared), (high, low, costs.T, n_shared.T)]
+    if low == high:
+        views = [(low, low, np.minimum(costs, costs.T), n_shared + n_shared.T)]
+
+    for own_block, other_block, costs, n_shared in views:
+        rounded, kth = np.ascontiguousarray(costs).round(decimals), min(k, blocks.size) - 1
+        limit = np.partition(rounded, kth, axis=1)[:, kth, None]
+        own, other = np.nonzero((rounded <= limit) & (rounded < np.inf))
+        order = np.lexsort((other, -n_shared[own, other], rounded[own, other], own))
+        best = order[np.arange(len(own)) - np.searchsorted(own, own) < k]
+        own, other = own[best], other[best]
+        yield pa.record_batch(
+            {
+                "place": own * blocks.count + own_block,
+                "neighbour_place": other * blocks.count + other_block,
+                "n_shared": n_shared[own, other],
+                "cost": costs[own, other],
+            }
+        )

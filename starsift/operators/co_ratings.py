@@ -1,52 +1,33 @@
 """Exact comparison of every movie with every other that shares raters with it.
 
-A self-join on the user would emit the square of each user's history. Instead the rating matrix is
-multiplied with itself tile by tile. A tile is one shard of the users and two blocks of the movies,
-so its size is bounded however active a user or popular a movie is. Sums are kept in arrays, and
-only each movie's best neighbours become rows.
+A self-join on the user would emit the square of each user's history. Instead the movies are cut
+into blocks, and the histories stream through one fixed, dense accumulator per pair of blocks. Where
+the pairs are fewer than the cores, users are dealt to several shards, whose accumulators are added
+up. So the sums that are shuffled follow the catalogue and the cluster, but not the audience.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import bucket
 from starsift.functions.metrics import TIE_DECIMALS
-from starsift.kernels.co_ratings import ArrayFunction, add_shards, lowest_costs, multiply, pack
+from starsift.kernels.co_ratings import BEST, SUMS, ArrayFunction, Blocks, accumulate, lowest_costs
 from starsift.operators.entities import rating_cells
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import first_rows_per_group
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import core_count
 
-MAX_CELLS_PER_TILE = 6_000_000
-MAX_MOVIES_PER_BLOCK = 50_000
+MOVIES_PER_BLOCK = 1500
 
-_MIN_CELLS_PER_CORE = 10_000
-
-_PRODUCT_SCHEMA = (
-    "movie_id bigint, other_block bigint,"
-    " others array<bigint>, n_shared array<bigint>, totals array<double>"
-)
-_BEST_SCHEMA = "movie_id bigint, rank_no int, neighbour_id bigint, n_shared bigint, cost double"
-
-
-class _Tiling(NamedTuple):
-    """Where shards and blocks are too few for the cores, stripes share out a product's rows."""
-
-    n_shards: int
-    n_blocks: int
-    n_stripes: int
-
-    @property
-    def n_tiles(self) -> int:
-        return self.n_shards * self.n_blocks**2 * self.n_stripes
+# Ten pairs of blocks keep a small cluster busy without any shards to add up.
+_MIN_BLOCKS = 4
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 20) -> DataFrame:
@@ -68,54 +49,42 @@ def best_co_rated(
 ) -> DataFrame:
     """Each movie's `k` neighbours with the lowest cost, from a stored table of cells.
 
-    `term(own, other)` is summed over the users who have a `rating` for both movies, and
-    `cost(total, n_shared)` scores the sum. Both work elementwise on NumPy arrays. Ties go to more
-    shared users, then to the smaller id.
+    The symmetric `term(own, other)` is summed over the users who have a `rating` for both movies,
+    and `cost(total, n_shared)` scores the sum. Both work elementwise on NumPy arrays. Ties go to
+    more shared users, then to the smaller id.
     """
-    # A movie with fewer raters cannot share enough of them, so leaving it out changes nothing.
-    eligible = materialize(cells.groupBy("movie_id").count().where(f"count >= {min_shared}"))
-    tiling = _plan_tiles(eligible)
-    tiles = _tiles(lookup(cells, eligible.select("movie_id"), "movie_id", how="left_semi"), tiling)
-
-    product_rows = partial(multiply, term, tiling.n_stripes)
-    keep_best = partial(lowest_costs, cost, k, min_shared, TIE_DECIMALS)
-    if tiling.n_shards == 1:
-        best = tiles.mapInArrow(lambda tile: keep_best(product_rows(tile)), _BEST_SCHEMA)
-    else:
-        best = (
-            tiles.mapInArrow(lambda tile: pack(product_rows(tile)), _PRODUCT_SCHEMA)
-            .repartition("movie_id", "other_block")
-            .sortWithinPartitions("movie_id", "other_block")
-            .mapInArrow(lambda packed: keep_best(add_shards(packed)), _BEST_SCHEMA)
-        )
-    if tiling.n_blocks == 1:
-        return best
+    places, blocks = _place_movies(cells, min_shared)
+    n_pairs = blocks.count * (blocks.count + 1) // 2
+    n_shards = math.ceil(core_count(cells.sparkSession) / n_pairs)
+    pair = "high * (high + 1) div 2 + low"
+    tile = f"({pair}) * {n_shards} + {bucket('user_id', n_shards)}"
+    best = materialize(
+        lookup(cells, places, "movie_id", how="inner")
+        .selectExpr("*", f"smallint(place div {blocks.count}) AS slot")
+        .groupBy("user_id", F.expr(f"int(place % {blocks.count}) AS block"))
+        .agg(F.expr("sort_array(collect_list(struct(slot, rating))) AS cells"))
+        .selectExpr("user_id", "block", "cells.slot AS slots", "cells.rating AS ratings")
+        .selectExpr("*", f"explode(sequence(0, {blocks.count - 1})) AS partner")
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .repartitionById(n_pairs * n_shards, F.expr(f"int({tile})"))
+        .sortWithinPartitions("user_id", "block")
+        .mapInArrow(partial(accumulate, term, blocks), SUMS)
+        .repartitionById(n_pairs, F.expr(f"int({pair})"))
+        .mapInArrow(partial(lowest_costs, cost, k, min_shared, TIE_DECIMALS, blocks), BEST)
+    )
+    neighbours = places.selectExpr("place AS neighbour_place", "movie_id AS neighbour_id")
+    named = lookup(lookup(best, places, "place"), neighbours, "neighbour_place", source=best)
     order = [F.round("cost", TIE_DECIMALS), F.desc("n_shared"), "neighbour_id"]
-    return first_rows_per_group(best, "movie_id", order, k)
-
+    ranked = first_rows_per_group(named, "movie_id", order, k)
+    return ranked.select("movie_id", "rank_no", "neighbour_id", "n_shared", "cost")
 
-def _plan_tiles(eligible: DataFrame) -> _Tiling:
-    n_movies, n_cells = (n or 1 for n in eligible.selectExpr("count(*)", "sum(count)").first())
-    n_blocks = math.ceil(n_movies / MAX_MOVIES_PER_BLOCK)
-    n_shards = math.ceil(n_cells * min(1, 2 / n_blocks) / MAX_CELLS_PER_TILE)
-    cores = min(core_count(eligible.sparkSession), n_cells / _MIN_CELLS_PER_CORE)
-    return _Tiling(n_shards, n_blocks, math.ceil(cores / (n_shards * n_blocks**2)))
 
-
-def _tiles(cells: DataFrame, tiling: _Tiling) -> DataFrame:
-    """Send each user's cells in a block to the tiles that have it as their own or other block."""
-    n_shards, n_blocks, n_stripes = tiling
-    roles = (
-        "struct(block AS own_block, partner AS other_block),"
-        " struct(partner AS own_block, block AS other_block)"
-    )
-    product = f"({bucket('user_id', n_shards)} * {n_blocks} + own_block) * {n_blocks} + other_block"
-    return (
-        cells.groupBy("user_id", F.expr(f"{bucket('movie_id', n_blocks)} AS block"))
-        .agg(F.expr("collect_list(struct(movie_id, rating)) AS cells"))
-        .selectExpr("user_id", "block", "cells.movie_id AS movie_ids", "cells.rating AS ratings")
-        .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS partner")
-        .selectExpr("* EXCEPT (partner)", f"inline(array_distinct(array({roles})))")
-        .selectExpr("*", f"explode(sequence(0, {n_stripes - 1})) AS stripe")
-        .repartitionById(tiling.n_tiles, F.expr(f"({product}) * {n_stripes} + stripe"))
-    )
+def _place_movies(cells: DataFrame, min_shared: int) -> tuple[DataFrame, Blocks]:
+    """Hash movies to blocks, and give them slots there in the order of their ids."""
+    # A movie with fewer raters cannot share enough of them, so leaving it out changes nothing.
+    eligible = materialize(cells.groupBy("movie_id").count().where(f"count >= {min_shared}"))
+    n_blocks = max(_MIN_BLOCKS, math.ceil(eligible.count() / MOVIES_PER_BLOCK))
+    block = F.expr(bucket("movie_id", n_blocks))
+    slot = F.row_number().over(Window.partitionBy(block).orderBy("movie_id")).cast("bigint") - 1
+    places = materialize(eligible.select("movie_id", (slot * n_blocks + block).alias("place")))
+    return places, Blocks(n_blocks, (places.agg(F.max("place")).first()[0] or 0) // n_blocks + 1)
