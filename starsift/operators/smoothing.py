@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.literals import double
 from starsift.operators.profiles import activity_levels
+from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import core_count
 
@@ -20,9 +21,7 @@ SPAN = 0.75
 N_POINTS = 80
 
 _NORMAL_QUANTILE_95 = 1.96
-# Residuals use one fit per run of levels: at least this many runs, none wider than this ratio.
-_MIN_RUNS = 256
-_MAX_RUN_RATIO = 1.05
+_LEVELS_PER_TASK = 2_000_000
 
 _POINT = "OVER (PARTITION BY entity, point_no)"
 
@@ -51,6 +50,11 @@ def rating_trend_band(stats: DataFrame, span: float = SPAN, n_points: int = N_PO
     )
 
 
+def movie_trend_band(stats: DataFrame) -> DataFrame:
+    """`rating_trend_band` for the movies alone."""
+    return rating_trend_band(stats.where("entity = 'movie'")).drop("entity", "radius")
+
+
 def _levels(stats: DataFrame) -> DataFrame:
     return activity_levels(stats).selectExpr(
         "entity", "n_ratings", "n_ids", "variance", "sqrt(n_ratings) AS x", "mean_rating AS y"
@@ -66,6 +70,7 @@ def _curve(levels: DataFrame, span: float, n_points: int) -> DataFrame:
         )
         .selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS point_no")
         .selectExpr("*", f"lowest + (highest - lowest) * point_no / {n_points - 1} AS x0")
+        .repartition(core_count(levels.sparkSession), "entity", "point_no")
     )
     linear, quadratic = _basis_at("x0")
     influence = f"w * (1 / sum_w + p1 * {linear} / norm1 + p2 * {quadratic} / norm2)"
@@ -83,30 +88,18 @@ def _curve(levels: DataFrame, span: float, n_points: int) -> DataFrame:
 
 
 def _residual_sd(levels: DataFrame, span: float) -> DataFrame:
-    """The root mean square of each id's mean minus the local fit at its own x.
-
-    Close levels share the quadratic fitted at the first of their run, which bounds the number of
-    fits. With up to `_MIN_RUNS` levels every level has its own.
-    """
-    anchored = (
-        levels.selectExpr(
-            "*",
-            f"ntile({_MIN_RUNS}) OVER (PARTITION BY entity ORDER BY n_ratings)"
-            f" + floor(log({_MAX_RUN_RATIO}, n_ratings)) AS run",
-        )
-        .selectExpr("*", "min(n_ratings) OVER (PARTITION BY entity, run) AS anchor")
-        .selectExpr("*", "collect_set(anchor) OVER (PARTITION BY entity) AS anchors")
-        .selectExpr("* EXCEPT (anchors)", "explode(anchors) AS point_no")
-        .selectExpr("*", "sqrt(point_no) AS x0")
-    )
+    """The root mean square of each id's mean minus the local fit at its own x."""
+    n_tasks = levels.count() ** 2 // _LEVELS_PER_TASK + core_count(levels.sparkSession)
+    points = levels.selectExpr("entity", "n_ratings AS point_no", "x AS x0")
+    around = lookup(points.repartition(n_tasks, "entity", "point_no"), levels, "entity")
     return (
-        _local_bases(anchored, span)
+        _local_bases(around, span)
         .selectExpr(
             "*",
             f"sum(w * p1 * (y - mean_y)) {_POINT} AS along1",
             f"sum(w * p2 * (y - mean_y)) {_POINT} AS along2",
         )
-        .where("solvable AND anchor = point_no")
+        .where("solvable AND n_ratings = point_no")
         .selectExpr("*", "y - mean_y - p1 * along1 / norm1 - p2 * along2 / norm2 AS residual")
         .groupBy("entity")
         .agg(
@@ -146,7 +139,6 @@ def _local_bases(rows: DataFrame, span: float) -> DataFrame:
         [f"sum(w * p2 * p2) {_POINT} AS norm2"],
         ["n_weighted >= 3 AND norm2 > 0 AS solvable"],
     ]
-    rows = rows.repartition(core_count(rows.sparkSession), "entity", "point_no")
     for columns in steps:
         rows = rows.selectExpr("*", *columns)
     return rows

@@ -80,21 +80,18 @@ def segment(
 
 
 def approx_neighbours(
-    vectors: DataFrame, k: int = 10, window_size: int = 512, seed: int = SEED
+    vectors: DataFrame, k: int = 10, window_size: int = 256, n_orders: int = 12, seed: int = SEED
 ) -> DataFrame:
     """Find `k` users with a nearby `vector` for every user, with their true `distance`.
 
-    Users are sorted several times by the sides of random planes on which they lie, and compared
-    within windows of each order (Charikar, 2002). Windows have a fixed size, so the work is linear
-    and crowds of identical vectors are split like any others. Larger audiences get more orders.
+    Users are sorted `n_orders` times by the sides of random planes on which they lie, and compared
+    within windows of each order (Charikar, 2002). Every user gets the same number of comparisons
+    in an audience of any size, and crowds of identical vectors are split like any others.
     """
     spark = vectors.sparkSession
     if window_size <= 2 * k:
         raise ValueError(f"a window of {window_size} users is too small for {k} neighbours")
     n_users, first = concurrently(spark, vectors.count, vectors.first)
-    halvings = math.log2(max(n_users / window_size, 1))
-    # In trials with up to a million users, this kept the distances within about 5% of the best.
-    n_orders = 1 if halvings < 1 else math.ceil(2 + (halvings / 5.3) ** 2)
     planes = _random_planes(n_orders, len(first.vector) if first else 1, seed)
     tasks = task_count(
         n_users * n_orders, core_count(spark), 2 * window_size, _MAX_VECTORS_PER_TASK

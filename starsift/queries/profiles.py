@@ -60,8 +60,7 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% confidence band around the movies' trend."""
-    movies = _stats(spark, data_dir).where("entity = 'movie'")
-    return smoothing.rating_trend_band(movies).drop("entity", "radius")
+    return smoothing.movie_trend_band(_stats(spark, data_dir))
 
 
 def genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
