@@ -41,6 +41,11 @@ def cluster_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.merge_tree(_top_user_table(spark, data_dir), "n_users")
 
 
+def dendrogram_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the most active users' tree out for drawing: each one's place and where it joins."""
+    return clustering.dendrogram_order(_top_user_table(spark, data_dir))
+
+
 def cluster_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the complete-linkage tree of the most rated movies, over the whole audience."""
     table = distances.top_movie_table(read_usable(spark, data_dir))

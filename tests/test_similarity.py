@@ -1,6 +1,7 @@
 """Distances, trees, segments and neighbour searches."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,16 @@ from starsift.plans.scratch import materialize
 from starsift.queries import similarity, similarity_sql
 from starsift.sources.tables import read_usable
 from tests import brute_force
-from tests.support import HAND_TRAIN, assert_same_rows, frame, on, ratings_of, run_sql, usable
+from tests.support import (
+    HAND_TRAIN,
+    assert_same_rows,
+    frame,
+    on,
+    ratings_of,
+    run_sql,
+    session_settings,
+    usable,
+)
 
 
 def expected_merges(ids, matrix):
@@ -62,6 +72,22 @@ def test_user_tree(spark, data_dir):
     assert merges == expected_merges(*top_user_distances(data_dir))
 
 
+@on("sample", "odd", "uniform", "empty")
+def test_the_dendrogram_puts_the_tighter_side_of_every_merge_first(spark, data_dir):
+    users, matrix = top_user_distances(data_dir)
+    order = frame(similarity.dendrogram_order(spark, data_dir), "user_id")
+    assert order.user_id.tolist() == users
+    assert sorted(order.leaf_no) == list(range(1, len(users) + 1))
+    completed = {}
+    for step_no, (*sides, height) in enumerate(brute_force.linkage(matrix), start=1):
+        first, second = sorted(sides, key=lambda side: completed.get(side[0], 0))
+        assert order.leaf_no[first].max() + 1 == order.leaf_no[second].min()
+        for (row,) in (side for side in sides if len(side) == 1):
+            assert order.join_step[row] == step_no
+            assert order.join_height.fillna(np.inf)[row] == pytest.approx(height)
+        completed[sides[0][0]] = step_no
+
+
 @on("sample", "odd", "empty")
 def test_movie_tree(spark, data_dir):
     ratings = usable(data_dir)
@@ -84,14 +110,26 @@ def test_heatmap_puts_the_lighter_side_of_every_merge_first(spark, data_dir):
 
 
 @on("sample", "odd")
-@pytest.mark.parametrize(("cells", "movies"), [(1 / 3, 1), (1, 1 / 8), (1 / 6, 1 / 8)])
-def test_similar_movies_add_up_over_shards_and_blocks(spark, data_dir, monkeypatch, cells, movies):
-    ratings = usable(data_dir)
-    monkeypatch.setattr(co_ratings, "MAX_CELLS_PER_TILE", len(ratings) * cells)
-    monkeypatch.setattr(co_ratings, "MAX_MOVIES_PER_BLOCK", ratings.movie_id.nunique() * movies)
+@pytest.mark.parametrize(("cores", "movies"), [(30, 1), (1, 1 / 8), (40, 1 / 6)])
+def test_similar_movies_add_up_over_shards_and_blocks(spark, data_dir, monkeypatch, cores, movies):
+    monkeypatch.setattr(co_ratings, "core_count", lambda _: cores)
+    n_movies = usable(data_dir).movie_id.nunique()
+    monkeypatch.setattr(co_ratings, "MOVIES_PER_BLOCK", n_movies * movies)
     expected = run_sql(data_dir, similarity_sql.SIMILAR_MOVIES)
     assert len(expected) > 0
-    assert_same_rows(similarity.similar_movies(spark, data_dir), expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(similarity.similar_movies(spark, data_dir), expected)
+
+
+def test_the_sums_that_leave_a_tile_do_not_grow_with_its_users():
+    def sums_of(n_users):
+        history = {"low": 0, "high": 0, "slots": [0, 2, 3], "ratings": [1.0, 2.0, 4.0]}
+        batches = (pa.RecordBatch.from_pylist([{"user_id": n, **history}]) for n in range(n_users))
+        (sums,) = co_ratings.accumulate(np.multiply, co_ratings.Blocks(1, 4), batches)
+        return sums
+
+    assert sums_of(500).nbytes == sums_of(1).nbytes
+    assert np.frombuffer(sums_of(500)["totals"][0].as_py()).tolist() == [1000, 2000, 4000]
 
 
 @on("sample", "tiny", "odd")
@@ -126,7 +164,7 @@ def test_fewer_tastes_than_segments_get_one_segment_each(spark):
     assert frame(members).distance.max() == 0
 
 
-@on("large", "odd", "uniform", "empty")
+@on("large", "sample", "odd", "uniform", "empty")
 def test_taste_neighbours_are_nearly_the_nearest(spark, data_dir):
     vectors = brute_force.taste_matrix(usable(data_dir))
     found = frame(similarity.approx_taste_neighbours(spark, data_dir), "user_id", "rank_no")
