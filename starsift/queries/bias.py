@@ -64,7 +64,7 @@ def neighbour_predictions(
     ratings = read_usable(spark, data_dir)
     model = fit_regularized(ratings)
     residuals = neighbours.residual_cells(model, ratings)
-    output = job_folder(spark, "neighbour_predictions", data_dir, out_dir)
+    output = job_folder(spark, "neighbour_predictions", data_dir, out_dir, "ratings")
     lists = output.table("neighbours", lambda: neighbours.fit_neighbours(residuals))
     pairs = read_table(spark, data_dir, "probe_ratings").select("probe_id", "user_id", "movie_id")
     scored = neighbours.predict_with_neighbours(model, lists, residuals, pairs)
@@ -97,7 +97,7 @@ def cross_validate_lambda(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Choose the penalty by five-fold cross-validation on saved folds."""
-    output = job_folder(spark, "cross_validate_lambda", data_dir, out_dir)
+    output = job_folder(spark, "cross_validate_lambda", data_dir, out_dir, "ratings")
     folded = output.table("folds", lambda: assign_folds(read_usable(spark, data_dir)))
     return bias_tuning.cross_validate_penalty(folded, N_FOLDS)
 

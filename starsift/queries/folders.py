@@ -13,13 +13,19 @@ from starsift.sources.output import OutputFolder
 from starsift.sources.tables import read_table
 
 
-def job_folder(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> OutputFolder:
-    """Return `out_dir`, reserved for this job and input, or else a new folder in the shared one."""
+def job_folder(
+    spark: SparkSession, job: str, data_dir: str, out_dir: str | None, *tables: str
+) -> OutputFolder:
+    """Return `out_dir`, reserved for this job and input, or else a new folder in the shared one.
+
+    `out_dir` is refused once any of the named `tables`, which its results rest on, has changed.
+    """
     if out_dir is None:
         name = f"{job}-{uuid.uuid4().hex}"
         return OutputFolder(spark, f"{shared_folder(spark)}/starsift-output/{name}")
     output = OutputFolder(spark, out_dir)
-    output.claim("query", name=job, data_dir=data_dir)
+    inputs = {name: read_table(spark, data_dir, name) for name in tables}
+    output.claim("query", name=job, data_dir=data_dir, **inputs)
     return output
 
 

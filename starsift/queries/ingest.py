@@ -24,7 +24,7 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the text archive into a titled ratings table, with bad lines in quarantine."""
-    output = job_folder(spark, "ingest_archive", data_dir, out_dir)
+    output = job_folder(spark, "ingest_archive", data_dir, out_dir, "rating_lines", "movie_lines")
     return ingest.ingest_archive(unpack_archive(data_dir, output), output)
 
 
@@ -33,7 +33,7 @@ def convert_rating_files(
 ) -> DataFrame:
     """Write the rating files again with tabs, for tools that need a one-character delimiter."""
     converted = parsing.to_tab_separated(read_table(spark, data_dir, "rating_lines")).drop("line")
-    output = job_folder(spark, "convert_rating_files", data_dir, out_dir)
+    output = job_folder(spark, "convert_rating_files", data_dir, out_dir, "rating_lines")
     output.publish("tab_separated", lambda path: write_lines_in_order(converted, path, "tsv_line"))
     return converted
 

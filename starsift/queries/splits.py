@@ -30,14 +30,14 @@ def warm_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         enriched = enrich(rows, read_table(spark, data_dir, "movies"))
         return enriched.select(*RATING_COLUMNS, "title", "genres", "drawn", "split")
 
-    output = job_folder(spark, "warm_holdout", data_dir, out_dir)
+    output = job_folder(spark, "warm_holdout", data_dir, out_dir, "ratings", "movies")
     return output.table("splits", titled, partition_by=["split"])
 
 
 def nested_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write train, test and validation sets, so that tuning never sees validation."""
     ratings = read_usable(spark, data_dir)
-    output = job_folder(spark, "nested_split", data_dir, out_dir)
+    output = job_folder(spark, "nested_split", data_dir, out_dir, "ratings")
     return output.table("splits", lambda: splits.nested_split(ratings), partition_by=["split"])
 
 

@@ -11,7 +11,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Protocol, Self, TypeVar
 
@@ -51,6 +51,16 @@ class OutputFolder:
         listed = files.list_names(self.spark, self.path)
         return [name for name in listed if not name.startswith(("_", "."))]
 
+    def newest(self) -> str:
+        if not self.names():
+            raise FileNotFoundError(f"{self.path} holds no result yet")
+        return self.names()[-1]
+
+    def name_for(self, *inputs: object) -> str:
+        """The newest numbered name, if it was given for the same `inputs`, or else the next one."""
+        names, digest = self.names(), fingerprint(*inputs)
+        return names[-1] if names and names[-1].endswith(digest) else f"{len(names):06d}-{digest}"
+
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Have `write` fill a new folder that then becomes `name`, unless that exists already."""
         target = f"{self.path}/{name}"
@@ -108,7 +118,7 @@ class OutputFolder:
 
     def claim(self, job: str, **settings) -> None:
         """Record a job's settings and input tables, and refuse to resume it with other ones."""
-        text = json.dumps(settings, default=_describe_input)
+        text = json.dumps(settings, default=_describe)
         folder = self.publish(
             f"_settings-{job}",
             lambda path: files.write_text(self.spark, f"{path}/settings.json", text),
@@ -125,8 +135,13 @@ class OutputFolder:
             )
 
 
-def _describe_input(table: DataFrame) -> str:
-    """Tell inputs apart by their files' names and their size, without reading them."""
-    names = sorted(table.inputFiles())
-    digest = hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]
-    return f"{len(names)} files ({digest}), {size_in_bytes(table)} bytes"
+def fingerprint(*inputs: object) -> str:
+    """A short digest of some settings and stored tables, which changes when any of them does."""
+    return hashlib.sha256(json.dumps(inputs, default=_describe).encode()).hexdigest()[:16]
+
+
+def _describe(value: object) -> object:
+    """Tell tables apart by their files' names, sizes and times, without reading them."""
+    if not isinstance(value, DataFrame):
+        return asdict(value)
+    return f"{files.describe(value.sparkSession, value.inputFiles())}, {size_in_bytes(value)} bytes"

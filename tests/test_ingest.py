@@ -2,14 +2,14 @@
 
 from datetime import datetime
 from pathlib import Path
-from urllib.parse import unquote, unquote_plus
 
 import pytest
 
 from starsift.jobs.ingest import ingest_archive
 from starsift.operators.parsing import parse_movie_lines, parse_rating_lines
-from starsift.queries import ingest
+from starsift.queries import ingest, updates
 from starsift.sources.tables import small_table
+from tests import datasets
 from tests.support import bag, frame, on, run_sql, session_settings, usable
 
 
@@ -76,15 +76,30 @@ def test_every_line_is_accepted_or_quarantined(spark, odd_dir, output):
 def test_converted_files_keep_their_lines_in_order(spark, odd_dir, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         lines = frame(ingest.convert_rating_files(spark, odd_dir, str(tmp_path)), "line_id")
-    written = {}
-    parts = sorted(tmp_path.glob("tab_separated/file_name=*/part-*"))
+    written, names = {}, dict(spark.read.parquet(f"{tmp_path}/tab_separated/_names").collect())
+    parts = sorted(tmp_path.glob("tab_separated/file_key=*/part-*"))
     for part in parts:
-        name = unquote_plus(unquote(part.parent.name.removeprefix("file_name=")))
+        name = names[part.parent.name.removeprefix("file_key=")]
         written.setdefault(name, []).extend(part.read_text("utf-8").split("\n")[:-1])
     assert written == lines.groupby("file_name").tsv_line.agg(list).to_dict()
     assert len(parts) > len(written)
 
 
+def test_any_file_name_and_byte_order_marks_survive_the_text_layout(spark, tmp_path, output):
+    marked = ["\ufeff1::2::3::4", "\ufeff\ufeff1::2::3::4", "\ufeff"]
+    lines = [(0, "漢" * 70, "5::6::1::0"), (1, "only marked", marked[0]), (2, "", "5::7::2::0")]
+    lines += [(3 + n, "", line) for n, line in enumerate(marked)]
+    movies = [(0, "\ufeff6::a::b")]
+    data_dir = datasets.write_tables(tmp_path, rating_lines=lines, movie_lines=movies)
+    accepted = ingest.read_ratings(spark, data_dir).where("problem IS NULL")
+    loaded = ingest.ingest_archive(spark, data_dir, output.path)
+    assert bag(loaded.where("title IS NULL").select("rating")) == bag(accepted.select("rating"))
+    rejected = frame(output.read("quarantine").where("input = 'ratings'"))
+    assert sorted(rejected.line) == sorted([marked[0], *marked])
+    assert [row[:2] for row in updates.stream_rating_files(spark, data_dir).collect()] == [(5, 2)]
+    assert ingest.convert_rating_files(spark, data_dir).count() == len(lines)
+
+
 @on("odd", "empty")
 def test_triples_and_lookups_give_back_the_ratings(spark, data_dir, output):
     result = frame(ingest.rating_triples(spark, data_dir, output.path))
