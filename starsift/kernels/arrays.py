@@ -37,9 +37,3 @@ def narrow(numbers: np.ndarray) -> np.ndarray:
 def stable_order(numbers: np.ndarray) -> np.ndarray:
     """The stable sort order of numbers from 0. Narrow integers get NumPy's fast radix sort."""
     return np.argsort(narrow(numbers), kind="stable")
-
-
-def first_per_key(key: str, batches: Batches) -> Batches:
-    """Keep one row per value of `key` within each batch."""
-    for batch in batches:
-        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.ratings import is_usable
-from starsift.kernels.arrays import first_per_key
 from starsift.plans.scratch import cached
 from starsift.sources.output import OutputFolder
 from starsift.sources.tables import SCHEMAS, file_stream
@@ -35,10 +33,7 @@ def stream_events(
     any time. The state is therefore one id per event; all other totals live in stored tables.
     """
     feed = file_stream(spark, SCHEMAS["rating_feed"], max_batch_bytes).parquet(feed_path)
-    # Streams don't drop duplicates ahead of the shuffle, so a storm of redeliveries would
-    # otherwise all go to one task.
-    thinned = feed.where(is_usable()).mapInArrow(partial(first_per_key, "event_id"), feed.schema)
-    return thinned.dropDuplicates(["event_id"])
+    return feed.where(is_usable()).dropDuplicates(["event_id"])
 
 
 def start_batches(
