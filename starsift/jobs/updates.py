@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift.functions.ratings import RATING_COLUMNS
-from starsift.models.als import fold_in_users
 from starsift.models.bias import PENALTY, BiasModel, fit_from_cells, movie_totals
-from starsift.models.factors import ADDED_USERS, FactorModel
+from starsift.models.factors import FactorModel
+from starsift.models.fold_in import fold_in_users
 from starsift.operators.entities import rating_cells
 from starsift.operators.splits import cold_rows
-from starsift.plans.scratch import materialize
+from starsift.plans.joins import lookup
+from starsift.plans.scratch import materialize, release
 from starsift.sources.merge_table import MergeTable
 from starsift.sources.output import OutputFolder
 
@@ -38,6 +40,7 @@ class CurrentRatings:
     """
 
     def __init__(self, folder: OutputFolder) -> None:
+        self._applied = folder / "_applied"
         self._table = MergeTable(
             folder,
             "user_id bigint, movie_id bigint, in_history boolean,"
@@ -50,8 +53,12 @@ class CurrentRatings:
         self._apply(0, history.selectExpr("*", "bigint(NULL) AS event_id"))
 
     def merge(self, events: DataFrame) -> None:
-        """Merge in usable events, writing only the pairs that they touch."""
-        self._apply(max(1, self._table.batch_count()), events)
+        """Merge in usable events, writing only the pairs that new ones touch."""
+        new = materialize(_unapplied(self._applied, events))
+        if not new.isEmpty():
+            self._apply(max(1, self._table.batch_count()), new)
+            self._applied.append(new.select("event_id"))
+        release(new)
 
     def read(self) -> DataFrame:
         """Every pair's current rating, and its `outcome`: kept, updated or inserted by events."""
@@ -89,10 +96,7 @@ class RefreshableBiasModel:
     def refresh(self, events: DataFrame) -> BiasModel:
         """Count each usable event that is new as one more rating, and return the latest version."""
         applied = self.folder / "events"
-        new = events.select("event_id", "user_id", "movie_id", "rating").distinct()
-        if applied.names():
-            new = new.join(applied.read_all(), "event_id", "left_anti")
-        applied.append(new)
+        _append_new_events(applied, events)
         return self._version(len(applied.names()), self._refit)
 
     def _refit(self) -> BiasModel:
@@ -118,13 +122,54 @@ def effect_changes(before: BiasModel, after: BiasModel) -> DataFrame:
     return old.join(new, key, "right").fillna({"n_before": 0})
 
 
-def add_new_users(saved: OutputFolder, events: DataFrame) -> DataFrame:
-    """Add the unseen users of usable `events` to the factor model saved in a folder.
+@dataclass(frozen=True)
+class AddedUsers:
+    """The users that a saved factor model has gained since its training.
 
-    Existing factors stay as they are. Returns all users added since training, with `n_events`.
+    They are kept beside the model, with their events, so that loading it still gives exactly what
+    was trained. A user who rates again is solved again from all their events.
     """
-    model = FactorModel.load(saved.spark, saved.path)
-    distinct = events.select("event_id", "user_id", "movie_id", "rating").distinct()
-    added = saved / ADDED_USERS
-    added.append(materialize(fold_in_users(model, distinct)))
-    return added.read_all().withColumnRenamed("n_ratings", "n_events")
+
+    saved: OutputFolder
+
+    def add(self, events: DataFrame) -> None:
+        """Take each usable event of an unfitted user for a fitted movie, once."""
+        model = FactorModel.load(self.saved.spark, self.saved.path)
+        applied, solved = self.saved / "added_events", self.saved / "added_users"
+        unfitted = lookup(events, model.users.select("user_id"), "user_id", how="left_anti")
+        movies = model.movies.select("movie_id")
+        relevant = lookup(unfitted, movies, "movie_id", how="left_semi", source=events)
+        _append_new_events(applied, relevant)
+        for batch in sorted(set(applied.names()) - set(solved.names())):
+            touched = materialize(applied.read(batch).select("user_id").distinct())
+            theirs = lookup(self.events(), touched, "user_id", how="left_semi")
+            solved.table(batch, fold_in_users(model, theirs))
+            release(touched)
+
+    def events(self) -> DataFrame:
+        """The added users' ratings, which their top lists must leave out."""
+        return (self.saved / "added_events").read_all()
+
+    def users(self) -> DataFrame:
+        """Each added user's latest `n_ratings` and `factors`."""
+        versions = (self.saved / "added_users").read_all()
+        return versions.groupBy("user_id").agg(
+            F.max("n_ratings").alias("n_ratings"), F.max_by("factors", "n_ratings").alias("factors")
+        )
+
+    def extended_model(self) -> FactorModel:
+        model = FactorModel.load(self.saved.spark, self.saved.path)
+        return replace(model, users=model.users.unionByName(self.users()))
+
+
+def _unapplied(applied: OutputFolder, events: DataFrame) -> DataFrame:
+    """One row for each event whose id isn't in the tables of `applied`."""
+    new = events.distinct()
+    return new.join(applied.read_all(), "event_id", "left_anti") if applied.names() else new
+
+
+def _append_new_events(applied: OutputFolder, events: DataFrame) -> None:
+    columns = ("event_id", "user_id", "movie_id", "rating")
+    new = materialize(_unapplied(applied, events.select(*columns)))
+    applied.append(new)
+    release(new)

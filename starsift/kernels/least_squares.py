@@ -1,170 +1,66 @@
-"""The ridge regressions of alternating least squares.
+"""The penalized regressions of alternating least squares.
 
-The normal equations of one id are a row of `sums`: the upper triangle of its Gram matrix, its
-right-hand side, and its number of ratings. Rows from different tasks simply add up.
-
-A block holds the cells of some users twice, grouped by user and by movie. Ids with about equally
-many cells are padded to one rectangular stack, whose equations are a single matrix product. A fit
-is a pair of an L2 penalty and the part of the ratings to leave out.
+The normal equations of one id are a row of `sums`: the upper triangle of the weighted products of
+its cells' vectors, each with the rating appended, and then its number of ratings. Rows from
+different tasks simply add up.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
-
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-
-from starsift.kernels.arrays import Batches, narrow, stable_order, to_lists, to_matrix
 
-Fits = Sequence[tuple[float, int]]
-Stacks = list[dict[str, np.ndarray]]
+from starsift.kernels.arrays import Batches, to_lists, to_matrix
 
-# About 7 MB, so that the copies in flight between the cache and Python stay small.
-CELLS_PER_BLOCK = 350_000
+_MAX_SWEEPS = 40
+_SETTLED = 1e-4
 
 
-def solve(sums: np.ndarray, rank: int, l2_penalty: float) -> np.ndarray:
-    """Solve each row's equations, with `l2_penalty` per rating. No ratings give zeros."""
-    rows, columns = np.triu_indices(rank)
-    position = np.empty((rank, rank), dtype=np.intp)
-    position[rows, columns] = position[columns, rows] = np.arange(len(rows))
-    gram = sums.take(position, axis=1)
-    gram[:, np.arange(rank), np.arange(rank)] += l2_penalty * sums[:, -1:].clip(min=1)
-    return np.linalg.solve(gram, sums[:, len(rows) : -1, None])[:, :, 0].astype(np.float32)
+def row_width(rank: int) -> int:
+    return (rank + 1) * (rank + 2) // 2 + 1
 
 
-def solve_rows(rank: int, l2_penalty: float, batches: Batches) -> Batches:
+def _products(sums: np.ndarray, rank: int) -> np.ndarray:
+    rows, columns = np.triu_indices(rank + 1)
+    position = np.empty((rank + 1, rank + 1), np.intp)
+    position[rows, columns] = position[columns, rows] = np.arange(len(rows))
+    return sums.take(position, axis=1)
+
+
+def solve(sums: np.ndarray, rank: int, l1_penalty: float, l2_penalty: float) -> np.ndarray:
+    """Solve each row's equations, with both penalties per rating. No ratings give zeros."""
+    products, n_ratings = _products(sums, rank), sums[:, -1].clip(min=1)
+    gram, right = products[:, :rank, :rank], products[:, :rank, rank]
+    gram[:, np.arange(rank), np.arange(rank)] += l2_penalty * n_ratings[:, None]
+    factors = np.linalg.solve(gram, right[:, :, None])[:, :, 0]
+    if l1_penalty:
+        by_axis = (np.ascontiguousarray(each.T) for each in (gram, right, factors))
+        factors = _descend(*by_axis, l1_penalty * n_ratings / 2).T
+    return factors.astype(np.float32)
+
+
+def _descend(
+    gram: np.ndarray, right: np.ndarray, factors: np.ndarray, dead_zone: np.ndarray
+) -> np.ndarray:
+    """Coordinate descent with soft thresholds (Friedman et al., 2010). Ids are the last axis."""
+    for _ in range(_MAX_SWEEPS):
+        before = factors.copy()
+        for axis, row in enumerate(gram):
+            factors[axis] = 0
+            pull = right[axis] - np.einsum("ij,ij->j", row, factors)
+            factors[axis] = np.copysign(np.maximum(abs(pull) - dead_zone, 0), pull) / row[axis]
+        if abs(factors - before).max(initial=0) < _SETTLED:
+            break
+    return factors
+
+
+def squared_errors(sums: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each id's sum of squared errors, which its equations tell without a look at any rating."""
+    residual = np.column_stack([factors, np.full(len(factors), -1.0)])
+    return np.einsum("ij,ijk,ik->i", residual, _products(sums, factors.shape[1]), residual).clip(0)
+
+
+def solve_rows(rank: int, l1_penalty: float, l2_penalty: float, batches: Batches) -> Batches:
     """Replace the list column `sums` with its solution, `factors`."""
     for batch in batches:
-        factors = solve(to_matrix(batch["sums"]), rank, l2_penalty)
+        factors = solve(to_matrix(batch["sums"]), rank, l1_penalty, l2_penalty)
         yield batch.drop_columns("sums").append_column("factors", to_lists(factors))
-
-
-def pack_blocks(movie_ids: Broadcast, partition: Batches) -> Batches:
-    """Arrange a partition of cells as blocks of whole users, once for all iterations."""
-    batches = list(partition)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches).sort_by("user_id")
-    owners = table["user_id"].to_numpy()
-    starts = np.unique(np.searchsorted(owners, owners[::CELLS_PER_BLOCK]))
-    for start, end in pairwise([*starts, len(table)]):
-        cells = {name: table[name][start:end].to_numpy() for name in table.column_names}
-        user_ids, user_no = np.unique(cells.pop("user_id"), return_inverse=True)
-        movie_no = np.searchsorted(movie_ids.value, cells.pop("movie_id"))
-        block = user_ids, _stack(user_no, movie_no, cells), _stack(movie_no, user_no, cells)
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-def user_factors(movie_factors: Broadcast, fits: Fits, blocks: Batches) -> Batches:
-    """Give every user's `n_ratings` and best `factors` for each fit's movie factors."""
-    for user_ids, by_user, _ in _unpack(blocks):
-        for fit_no, (l2_penalty, left_out) in enumerate(fits):
-            movies = movie_factors.value[fit_no]
-            sums = _equations(by_user, len(user_ids), movies, left_out)
-            n_ratings = np.zeros(len(user_ids), np.int64)
-            for stack in by_user:
-                n_ratings[stack["ids"]] = _training_counts(stack, left_out).sum(axis=1)
-            yield pa.record_batch(
-                {
-                    "fit_no": np.full(len(user_ids), fit_no, dtype=np.int32),
-                    "user_id": user_ids,
-                    "n_ratings": n_ratings,
-                    "factors": to_lists(solve(sums, movies.shape[1], l2_penalty)),
-                }
-            )
-
-
-def movie_sums(movie_factors: Broadcast, fits: Fits, n_slices: int, blocks: Batches) -> Batches:
-    """Solve this task's users, then give their share of the movies' equations in `n_slices`."""
-    _, n_movies, rank = movie_factors.value.shape
-    sums = np.zeros((len(fits), n_movies, row_width(rank)), np.float32)
-    for user_ids, by_user, by_movie in _unpack(blocks):
-        for total, movies, (l2_penalty, left_out) in zip(sums, movie_factors.value, fits):
-            users = solve(_equations(by_user, len(user_ids), movies, left_out), rank, l2_penalty)
-            total += _equations(by_movie, n_movies, users, left_out)
-    for number, share in enumerate(np.array_split(sums, n_slices, axis=1)):
-        yield pa.record_batch({"slice_no": np.int32([number]), "sums": [share.tobytes()]})
-
-
-def solve_slice(rank: int, fits: Fits, shares: Batches) -> Batches:
-    """Add up all tasks' shares of one slice of the movies, one at a time, and solve it."""
-    slice_no, sums = None, np.float64(0)
-    for batch in shares:
-        slice_no = batch["slice_no"][:1]
-        for share in batch["sums"]:
-            sums += np.frombuffer(share.as_buffer(), np.float32)
-    if slice_no is not None:
-        by_fit = sums.reshape(len(fits), -1, row_width(rank))
-        factors = [solve(rows, rank, l2_penalty) for rows, (l2_penalty, _) in zip(by_fit, fits)]
-        yield pa.record_batch({"slice_no": slice_no, "factors": [np.stack(factors).tobytes()]})
-
-
-def squared_errors(snapshots: Broadcast, fit: tuple[float, int], blocks: Batches) -> Batches:
-    """Sum the squared errors of the training and the warm left-out ratings, per iteration.
-
-    `snapshots` holds each iteration's movie factors, and which movies were fitted. The cells must
-    carry the `variance` of their ratings.
-    """
-    (l2_penalty, left_out), (iterations, is_fitted) = fit, snapshots.value
-    for user_ids, by_user, _ in _unpack(blocks):
-        for iteration, movies in enumerate(iterations, start=1):
-            sums = _equations(by_user, len(user_ids), movies, left_out)
-            users = solve(sums, movies.shape[1], l2_penalty).astype(np.float64)
-            counts, squares = np.zeros(2), np.zeros(2)
-            for stack in by_user:
-                ids, others = stack["ids"], stack["others"]
-                errors = (movies.take(others, 0) @ users[ids, :, None])[:, :, 0] - stack["rating"]
-                weights = stack["n_ratings"] * (is_fitted[others] & (sums[ids, -1:] > 0))
-                held_out = (stack["part"] == left_out).ravel()
-                counts += np.bincount(held_out, weights.ravel(), 2)
-                cell_squares = weights * (errors**2 + stack["variance"])
-                squares += np.bincount(held_out, cell_squares.ravel(), 2)
-            columns = [np.int32([iteration] * 2), [False, True], counts.astype(np.int64), squares]
-            yield pa.record_batch(columns, ["iteration", "held_out", "n_ratings", "squares"])
-
-
-def row_width(rank: int) -> int:
-    return (rank + 1) * (rank + 2) // 2
-
-
-def _stack(own: np.ndarray, others: np.ndarray, cells: dict[str, np.ndarray]) -> Stacks:
-    order, sizes = stable_order(own), np.bincount(own)
-    starts, size_class = np.cumsum(sizes) - sizes, np.ceil(4 * np.log2(sizes + 1))
-    stacks = []
-    for level in np.unique(size_class[sizes > 0]):
-        ids = np.flatnonzero(size_class == level)
-        steps = np.arange(sizes[ids].max())
-        is_real = steps < sizes[ids, None]
-        places = order[(starts[ids, None] + steps) * is_real]
-        stack = {name: values[places] for name, values in cells.items()}
-        stack["n_ratings"] = narrow(stack["n_ratings"] * is_real)
-        stacks.append({**stack, "ids": ids, "others": narrow(others[places])})
-    return stacks
-
-
-def _unpack(blocks: Batches) -> Iterator[tuple[np.ndarray, Stacks, Stacks]]:
-    return (pickle.loads(block.as_buffer()) for batch in blocks for block in batch["block"])
-
-
-def _training_counts(stack: dict[str, np.ndarray], left_out: int) -> np.ndarray:
-    return stack["n_ratings"] * (stack["part"] != left_out)
-
-
-def _equations(stacks: Stacks, n_ids: int, fixed: np.ndarray, left_out: int) -> np.ndarray:
-    """One block's sums. The penalty keeps them well conditioned, so single precision is enough."""
-    rank = fixed.shape[1]
-    upper = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
-    sums = np.zeros((n_ids, row_width(rank)), np.float32)
-    for stack in stacks:
-        vectors = fixed.take(stack["others"], axis=0)
-        weights = _training_counts(stack, left_out).astype(np.float32)
-        weighted = np.einsum("ijk,ij->ijk", vectors, weights).transpose(0, 2, 1)
-        gram = (weighted @ vectors).reshape(len(vectors), -1).take(upper, axis=1)
-        right = (weighted @ stack["rating"][:, :, None])[:, :, 0]
-        sums[stack["ids"]] = np.column_stack([gram, right, weights.sum(axis=1)])
-    return sums

@@ -1 +1 @@
-"""Rating predictors, with their tuning, evaluation and recommendation lists."""
+"""Rating predictors, with their tuning, evaluation and top lists."""

@@ -2,38 +2,61 @@
 
 Spark ML's ALS doesn't fit this data: it takes 32-bit ids, has no weights with which repeated
 ratings could be collapsed, and solves each id from all of its ratings in one task, which a shared
-account or a blockbuster would swamp. Here repeats become weighted cells, and an id's normal
-equations are sums that any number of tasks can contribute to.
+account or a blockbuster would swamp.
+
+Here repeats become weighted cells, and users and movies are each hashed into blocks. The cells are
+placed once and never move again. A half-step shuffles messages between the blocks of the two sides:
+
+- An ordinary id's cells lie in its own block, which is sent just the vectors that they refer to.
+- A heavy id's cells lie in the blocks of their other ids, which send its block partial sums.
+
+So no id's work gathers in one task, nothing is broadcast or collected between iterations, and any
+number of fits, such as all folds and penalties of a search, share each pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from starsift.functions.hashing import bucket
 from starsift.functions.literals import double
-from starsift.models.als_broadcast import BroadcastSolver, max_equations
-from starsift.models.als_join import JoinSolver, solve_side
+from starsift.functions.metrics import dot
+from starsift.kernels import factor_blocks
+from starsift.kernels.factor_blocks import HalfStep
 from starsift.models.factors import FactorModel, FactorModels, FactorSettings, Fit
-from starsift.operators.entities import rating_cells
-from starsift.plans.joins import lookup
+from starsift.operators.entities import per_entity, split_entities
+from starsift.plans.joins import lookup_both
+from starsift.plans.scratch import cached, materialize, release, supersede
+from starsift.plans.sizing import core_count
 from starsift.sources.tables import small_table
 
 DEFAULT_SETTINGS = FactorSettings()
 
+# A block's messages grow with its ratings times the fits that share them.
+MAX_RATING_FITS_PER_BLOCK = 6_000_000
+# An id is heavy with more ratings than this per block: partial sums then cost less than vectors.
+HEAVY_RATINGS_PER_BLOCK = 32
+
+_HALF_STEPS_PER_CHECKPOINT = 11
 _START_NOISE = 0.3
 
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Learn a vector for every user and movie of `ratings`."""
-    return fit_many(in_parts(ratings), settings, [Fit(settings.l2_penalty)])[0]
+    return fit_many(in_parts(ratings), settings, [Fit(settings.penalties)])[0]
 
 
 def fit_many(parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit]) -> FactorModels:
     """Train one model per `Fit` on ratings with a numbered `part`, sharing the passes over them."""
-    return _choose_solver(parted, settings, fits).fit()
+    tables = _train(parted, settings, fits, first_kept=settings.iterations)
+    return FactorModels(settings, fits, *(table.drop("iteration") for table in tables))
 
 
 def in_parts(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -49,8 +72,25 @@ def fit_with_curve(
     ratings: DataFrame, held_out: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
 ) -> tuple[FactorModel, DataFrame]:
     """Fit once, and also return the training and warm held-out errors after each `iteration`."""
-    fit = Fit(settings.l2_penalty, left_out=1)
-    model, errors = _choose_solver(in_parts(ratings, held_out), settings, [fit]).fit_with_errors()
+    fits = [Fit(settings.penalties)]
+    users, movies = _train(in_parts(ratings), settings, fits, first_kept=1)
+    last = (table.where(f"iteration = {settings.iterations}") for table in (users, movies))
+    model = FactorModels(settings, fits, *(table.drop("iteration") for table in last))[0]
+
+    # Each rating meets the whole history of its two vectors at once, and is only then repeated.
+    history = F.expr("sort_array(collect_list(struct(iteration, factors))).factors")
+    errors = (
+        lookup_both(
+            in_parts(ratings, held_out),
+            materialize(users.groupBy("user_id").agg(history.alias("of_user"))),
+            materialize(movies.groupBy("movie_id").agg(history.alias("of_movie"))),
+            how="inner",
+        )
+        .selectExpr("part", "rating", "of_movie", "posexplode(of_user) AS (place, user)")
+        .selectExpr("part", "rating", "place + 1 AS iteration", "user", "of_movie[place] AS movie")
+        .select("part", "iteration", (dot("user", "movie", settings.rank) - F.col("rating")))
+        .toDF("part", "iteration", "error")
+    )
     every_iteration = small_table(
         ratings.sparkSession, zip(range(1, settings.iterations + 1)), "iteration int"
     )
@@ -58,54 +98,122 @@ def fit_with_curve(
         errors.unionByName(every_iteration, allowMissingColumns=True)
         .groupBy("iteration")
         .agg(
-            F.expr("sum(if(NOT held_out, n_ratings, 0)) AS n_train"),
-            F.expr("sum(if(held_out, n_ratings, 0)) AS n_scored"),
-            F.expr("sum(if(NOT held_out, squares, 0)) AS train_squares"),
-            F.expr("sum(if(held_out, squares, 0)) AS probe_squares"),
-        )
-        .selectExpr(
-            "iteration",
-            "n_train",
-            "n_scored",
-            "sqrt(try_divide(train_squares, n_train)) AS train_rmse",
-            "sqrt(try_divide(probe_squares, n_scored)) AS probe_rmse",
+            F.expr("count_if(part = 0) AS n_train"),
+            F.expr("count_if(part = 1) AS n_scored"),
+            F.expr("sqrt(avg(error * error) FILTER (WHERE part = 0)) AS train_rmse"),
+            F.expr("sqrt(avg(error * error) FILTER (WHERE part = 1)) AS probe_rmse"),
         )
         .orderBy("iteration")
     )
 
 
-def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
-    """The best `factors` of the users that the model lacks, from their ratings of its movies."""
-    cells = lookup(rating_cells(ratings), model.users.select("user_id"), "user_id", how="left_anti")
-    return solve_side(cells, "user_id", model.movies, "movie_id", model.settings)
+def _train(
+    parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit], first_kept: int
+) -> tuple[DataFrame, DataFrame]:
+    """Store the users' and the movies' factors by `fit_no`, for each `iteration` from `first_kept`.
+
+    Movies have the even half-steps, beginning with their starting vectors, and users the odd ones.
+    """
+    entities = materialize(_count_and_start(parted, fits))
+    n_ratings = entities.where("entity = 'movie'").agg(F.sum("n_ratings")).first()[0] or 0
+    needed = math.ceil(n_ratings * max(2, len(fits)) / MAX_RATING_FITS_PER_BLOCK)
+    n_blocks = max(needed, core_count(parted.sparkSession))
+    heavy = entities.where(f"n_ratings > {HEAVY_RATINGS_PER_BLOCK * n_blocks}")
+
+    with cached(_lay_out(parted, heavy, n_blocks)) as layout:
+        layout.count()
+        messages = stored = _starting_movies(entities, settings, n_blocks)
+        for step in range(2 * settings.iterations + 2):
+            if step and step % _HALF_STEPS_PER_CHECKPOINT == 0:
+                messages = stored = supersede(stored, messages)
+            side = "user" if step % 2 else "movie"
+            penalties = [(*fit.penalties.of(side), fit.left_out) for fit in fits]
+            half = HalfStep(step, settings.rank, n_blocks, penalties, step // 2 >= first_kept)
+            kernel = factor_blocks.advance if step else factor_blocks.announce
+            messages = _exchange(layout.where(f"side = '{side}'"), messages, kernel, half)
+        tables = split_entities(
+            messages.where("kind = 'results'")
+            .mapInArrow(partial(factor_blocks.unpack_results, len(fits)), factor_blocks.RESULTS)
+            .selectExpr(
+                "if(step % 2 = 0, 'movie', 'user') AS entity",
+                "int(step div 2) AS iteration",
+                "fit_no",
+                "id AS entity_id",
+                "* EXCEPT (step, fit_no, id)",
+            )
+        )
+    release(entities, stored)
+    return tables
+
+
+def _exchange(
+    layout: DataFrame, messages: DataFrame, kernel: Callable, half: HalfStep
+) -> DataFrame:
+    """Deliver messages to the cached blocks, which stay where they are, and return the answers."""
 
+    def run(key: tuple, own: pa.Table, inbox: pa.Table) -> pa.Table:
+        return kernel(half, key[0].as_py(), own, inbox)
 
-def _choose_solver(
-    parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit]
-) -> BroadcastSolver | JoinSolver:
-    start = _starting_movies(parted, settings, fits)
-    limit = max_equations(settings.rank)
-    movies = start.limit(limit + 1).toArrow()
-    if 0 < len(movies) <= limit:
-        return BroadcastSolver(parted, settings, fits, movies)
-    return JoinSolver(parted, settings, fits, start)
+    delivered = messages.repartitionById(half.n_blocks, "block")
+    blocks = layout.toDF(*layout.columns).groupBy("block").cogroup(delivered.groupBy("block"))
+    return blocks.applyInArrow(run, from_arrow_schema(factor_blocks.MESSAGES))
 
 
-def _starting_movies(parted: DataFrame, settings: FactorSettings, fits: Sequence[Fit]) -> DataFrame:
-    """Every movie's seeded `noise`, and per fit its number of ratings in `counts` and its `levels`.
+def _lay_out(parted: DataFrame, heavy: DataFrame, n_blocks: int) -> DataFrame:
+    """Send each cell to the one or two blocks that sum it up, for its user and for its movie."""
+    cells = parted.groupBy("user_id", "movie_id", F.expr("smallint(part) AS part")).agg(
+        F.expr("count(*) AS n_ratings"),
+        F.expr("float(avg(rating)) AS rating"),
+        F.expr("float(var_pop(rating)) AS variance"),
+    )
+    # Heavy ids number at most the ratings of one block over HEAVY_RATINGS_PER_BLOCK.
+    for side in ("user", "movie"):
+        flags = heavy.where(f"entity = '{side}'").selectExpr(
+            f"entity_id AS {side}_id", f"true AS {side}_heavy"
+        )
+        cells = cells.join(F.broadcast(flags), f"{side}_id", "left")
+    views = (
+        f"'{own}', {bucket(f'{own}_id', n_blocks)}, {own}_id, {own}_heavy IS NOT NULL,"
+        f" {bucket(f'{other}_id', n_blocks)}, {other}_id, {other}_heavy IS NOT NULL"
+        for own, other in (("user", "movie"), ("movie", "user"))
+    )
+    names = "side, block, own, own_heavy, other_block, other, other_heavy"
+    return (
+        cells.selectExpr(
+            f"stack(2, {', '.join(views)}) AS ({names})", "part", "n_ratings", "rating", "variance"
+        )
+        .where("other_heavy OR NOT own_heavy")
+        .repartitionById(n_blocks, "block")
+        .groupBy("block", "side")
+        .applyInArrow(factor_blocks.lay_out, from_arrow_schema(factor_blocks.LAYOUT))
+        .repartitionById(n_blocks, "block")
+        .sortWithinPartitions("block")
+    )
 
-    A movie starts from the noise, with its level, the root of its mean, added to the first factor.
-    The users' first factors then come out about as large, which is where the penalty wants them.
+
+def _count_and_start(parted: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Every id's `n_ratings`, and per fit the root of its mean, in `levels`.
+
+    A movie starts with its level added to its first factor. The users' first factors then come out
+    about as large, which is where the penalty wants them.
     """
+    means = (f"avg(if(part = {fit.left_out}, NULL, rating))" for fit in fits)
+    levels = (f"coalesce(sign({mean}) * sqrt(abs({mean})), 0)" for mean in means)
+    return per_entity(
+        parted,
+        F.expr("count(*) AS n_ratings"),
+        F.expr(f"if(entity = 'movie', array({', '.join(levels)}), NULL) AS levels"),
+    )
+
+
+def _starting_movies(entities: DataFrame, settings: FactorSettings, n_blocks: int) -> DataFrame:
     noise = (
-        f"xxhash64({settings.seed}L, movie_id, {place}) * {double(_START_NOISE / 2**63)}"
+        f"xxhash64({settings.seed}L, entity_id, {place}) * {double(_START_NOISE / 2**63)}"
         for place in range(settings.rank)
     )
-    trained = [f"if(part = {fit.left_out}, NULL, rating)" for fit in fits]
-    counts = (f"count({rating})" for rating in trained)
-    levels = (f"coalesce(sign(avg({rating})) * sqrt(abs(avg({rating}))), 0)" for rating in trained)
-    return parted.groupBy("movie_id").agg(
-        F.expr(f"array({', '.join(counts)}) AS counts"),
-        F.expr(f"CAST(array({', '.join(levels)}) AS array<float>) AS levels"),
-        F.expr(f"CAST(array({', '.join(noise)}) AS array<float>) AS noise"),
+    return entities.where("entity = 'movie'").selectExpr(
+        f"{bucket('entity_id', n_blocks)} AS block",
+        "entity_id AS id",
+        "levels",
+        f"array({', '.join(noise)}) AS noise",
     )

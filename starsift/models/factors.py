@@ -5,39 +5,53 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.metrics import dot
 from starsift.operators.entities import stack_entities
-from starsift.plans.joins import lookup
+from starsift.plans.joins import lookup_both
 from starsift.sources import files
 from starsift.sources.output import OutputFolder
 
-# The subfolder of a saved model that holds one table per batch of users added after training.
-ADDED_USERS = "added_users"
+
+class Penalties(NamedTuple):
+    """What a rating's loss adds to its squared error, for its user's vector and for its movie's.
+
+    That is the L1 penalty times the sum of absolute factors, and the L2 one times that of squares.
+    """
+
+    user_l1: float = 0.0
+    user_l2: float = 0.1
+    movie_l1: float = 0.0
+    movie_l2: float = 0.1
+
+    @classmethod
+    def ridge(cls, l2_penalty: float) -> Penalties:
+        return cls(user_l2=l2_penalty, movie_l2=l2_penalty)
+
+    def of(self, side: str) -> tuple[float, float]:
+        return {"user": self[:2], "movie": self[2:]}[side]
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """A rating's loss is its squared error plus `l2_penalty` times its vectors' squared lengths."""
-
     rank: int = 10
     iterations: int = 20
-    l2_penalty: float = 0.1
+    penalties: Penalties = Penalties()
     seed: int = 1987
 
     def __post_init__(self) -> None:
-        if min(self.rank, self.iterations, self.l2_penalty) <= 0:
-            raise ValueError(f"rank, iterations and penalty must be positive: {self}")
+        l2_penalties = (self.penalties.user_l2, self.penalties.movie_l2)
+        if min(self.rank, self.iterations, *l2_penalties) <= 0 or min(self.penalties) < 0:
+            raise ValueError(f"rank, iterations and L2 must be positive, L1 not negative: {self}")
 
 
 class Fit(NamedTuple):
-    """One of several models trained together: its penalty, and a `part` that it never sees."""
+    """One of several models trained together: its penalties, and a `part` that it never sees."""
 
-    l2_penalty: float
+    penalties: Penalties
     left_out: int = -1
 
 
@@ -64,34 +78,28 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        """Load a saved model, with any users that were added to it since."""
         folder = OutputFolder(spark, path)
-        settings = FactorSettings(**json.loads(files.read_text(spark, f"{path}/settings.json")))
-        added = (f"{ADDED_USERS}/{name}" for name in (folder / ADDED_USERS).names())
-        return cls(settings, folder.read("users", *added), folder.read("movies"))
+        saved = json.loads(files.read_text(spark, f"{path}/settings.json"))
+        settings = FactorSettings(**saved | {"penalties": Penalties(*saved["penalties"])})
+        return cls(settings, folder.read("users"), folder.read("movies"))
 
 
 @dataclass(frozen=True)
 class FactorModels:
-    """Models that were trained together, in tables whose `fit_no` is a position in `fits`."""
+    """Models that were trained together, in tables whose `fit_no` is a position in `fits`.
+
+    The tables also have each id's sum of squared training errors, `squares`.
+    """
 
     settings: FactorSettings
     fits: Sequence[Fit]
     users: DataFrame
     movies: DataFrame
 
-    @classmethod
-    def combine(
-        cls, settings: FactorSettings, fits: Sequence[Fit], tables: Sequence[Sequence[DataFrame]]
-    ) -> FactorModels:
-        """Unite pairs of a user table and a movie table that each cover some of `fits`."""
-        users, movies = (reduce(DataFrame.unionByName, side) for side in zip(*tables, strict=True))
-        return cls(settings, fits, users, movies)
-
     def __getitem__(self, fit_no: int) -> FactorModel:
-        settings = replace(self.settings, l2_penalty=self.fits[fit_no].l2_penalty)
+        settings = replace(self.settings, penalties=self.fits[fit_no].penalties)
         tables = (table.where(f"fit_no = {fit_no}") for table in (self.users, self.movies))
-        return FactorModel(settings, *(table.drop("fit_no") for table in tables))
+        return FactorModel(settings, *(table.drop("fit_no", "squares") for table in tables))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the `prediction` of the model that each row's `fit_no` names."""
@@ -101,7 +109,6 @@ class FactorModels:
 def _predict(
     pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int, *by: str
 ) -> DataFrame:
-    rows = pairs
-    for table, key, name in ((users, "user_id", "_user"), (movies, "movie_id", "_movie")):
-        rows = lookup(rows, table.selectExpr(*by, key, f"factors AS {name}"), *by, key)
+    users = users.selectExpr(*by, "user_id", "factors AS _user")
+    rows = lookup_both(pairs, users, movies.selectExpr(*by, "movie_id", "factors AS _movie"), *by)
     return rows.withColumn("prediction", dot("_user", "_movie", rank)).drop("_user", "_movie")

@@ -1,8 +1,9 @@
 """A taste hierarchy of all users over all movies.
 
 Most pairs of users share few movies, and there are too many pairs to list. So the factor model
-completes the rating matrix, k-means gathers users with similar completed rows into leaves, and
-complete linkage joins the leaves into a tree.
+completes the rating matrix, and a tree is grown over its rows from both ends. All clusters that are
+too large for a task are split together, level by level, along the top of the tree of a sample. The
+members of the resulting clusters are then linked exactly, by Ward's method.
 """
 
 from __future__ import annotations
@@ -10,15 +11,20 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.literals import double
+from starsift.kernels import ward
 from starsift.models.factors import FactorModel
-from starsift.operators.clustering import complete_linkage
-from starsift.operators.taste import segment
-from starsift.plans.scratch import materialize
-from starsift.sources.tables import small_table
+from starsift.plans.joins import lookup
+from starsift.plans.ordering import first_rows_per_group
+from starsift.plans.scratch import materialize, release, supersede
+from starsift.plans.sizing import partitions_for
+
+_BRANCHES_PER_SPLIT = 32
+_SPLITS = "path string, branches array<struct<forks string, mean array<double>, founder bigint>>"
 
 
 def rating_space(model: FactorModel) -> DataFrame:
@@ -38,30 +44,69 @@ def rating_space(model: FactorModel) -> DataFrame:
     return model.users.selectExpr("user_id", "n_ratings", vector)
 
 
-def user_hierarchy(model: FactorModel, n_leaves: int = 64) -> tuple[DataFrame, DataFrame]:
-    """Return the users' places in the hierarchy, and its merges.
+def user_hierarchy(users: DataFrame, cluster_size: int = 500) -> tuple[DataFrame, DataFrame]:
+    """Return the places of users with a `vector` in a full binary tree, and the tree's merges.
+
+    A user's `path` has one 0 or 1 per fork from the root, so users with a common prefix form a
+    cluster. There is a merge for each such `path` prefix, with its `n_users` and Ward's `height`,
+    which for two single users is their distance. A user's `join_height` is that of its first merge.
+    No task links more than `cluster_size` users. Above that, a merge can be lower than its parts.
+    """
+    members = materialize(users.withColumn("path", F.lit("")))
+    while not (oversized := _larger_than(members, cluster_size)).isEmpty():
+        members = _split(members, oversized, cluster_size)
+    clusters = members.repartition(partitions_for(members), "path").groupBy("path")
+    linked = clusters.applyInArrow(ward.finish_paths, members.schema.toNullable())
+    placed = supersede(members, linked)
+    merges = materialize(_merges(placed))
+    first_merges = merges.selectExpr("path AS stem", "height AS join_height")
+    places = placed.withColumn("stem", F.expr("left(path, length(path) - 1)"))
+    return places.join(first_merges, "stem", "left").drop("stem", "vector"), merges
+
+
+def _larger_than(members: DataFrame, size: int) -> DataFrame:
+    return materialize(members.groupBy("path").count().where(f"count > {size}").select("path"))
+
+
+def _split(members: DataFrame, oversized: DataFrame, sample_size: int) -> DataFrame:
+    """Move every member of an oversized cluster to the branch with the nearest mean.
 
-    A user has a `leaf`, a `distance` in stars to that leaf's mean, and a `path` of one 0 or 1 per
-    fork from the root, so that users with a common prefix form a cluster. In the merges, a cluster
-    is named by its smallest leaf and `height` is the distance of its farthest leaf means.
+    Ties are dealt out by hash, which divides a crowd of identical users evenly. A branch always
+    keeps its founder, so none is empty and every cluster shrinks.
     """
-    spark = model.users.sparkSession
-    members, means = segment(materialize(rating_space(model)), n_leaves, restarts=1)
-    sizes = dict(members.groupBy("segment").count().collect())
-    distances = np.array([[np.linalg.norm(a - b) for b in means.values()] for a in means.values()])
-
-    paths = {leaf: {leaf: ""} for leaf in means}
-    merges = []
-    for step_no, a, b, height, _ in complete_linkage(list(means), distances):
-        sides = {"0": paths[a], "1": paths.pop(b)}
-        paths[a] = {leaf: fork + path for fork in sides for leaf, path in sides[fork].items()}
-        sizes[a] += sizes[b]
-        merges.append((step_no, a, b, height, sizes[a]))
-
-    leaf_paths = (item for root in paths.values() for item in root.items())
-    one_per_leaf = small_table(spark, leaf_paths, "segment int, path string")
-    places = members.join(F.broadcast(one_per_leaf), "segment", "left").selectExpr(
-        "user_id", "n_ratings", "segment AS leaf", "path", "distance"
+
+    def plan_split(sample: pa.Table) -> pa.Table:
+        return ward.plan_split(_BRANCHES_PER_SPLIT, sample)
+
+    crowded = lookup(members, oversized, "path", how="left_semi")
+    ticket = F.xxhash64("user_id", "path")
+    samples = first_rows_per_group(crowded, "path", [ticket], max(2, sample_size))
+    plans = materialize(samples.groupBy("path").applyInArrow(plan_split, _SPLITS))
+    remoteness = f"if(b.founder = user_id, -1, {_squared_distance('vector', 'b.mean')})"
+    lot = "xxhash64(user_id, path, b.forks)"
+    options = f"transform(branches, b -> struct({remoteness}, {lot}, b.forks))"
+    longer = F.expr(f"concat(path, ifnull(array_min({options}).forks, ''))")
+    moved = materialize(lookup(members, plans, "path").withColumn("path", longer).drop("branches"))
+    release(members, oversized, plans)
+    return moved
+
+
+def _merges(placed: DataFrame) -> DataFrame:
+    first = placed.first()
+    means = ", ".join(f"avg(vector[{i}])" for i in range(len(first.vector) if first else 1))
+    gap = _squared_distance("sides[0].mean", "sides[1].mean")
+    return (
+        placed.where("path != ''")
+        .selectExpr("path", "vector", "explode(sequence(1, length(path))) AS depth")
+        .groupBy(F.expr("left(path, depth) AS side"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"array({means}) AS mean"))
+        .groupBy(F.expr("left(side, length(side) - 1) AS path"))
+        .agg(F.expr("sum(n) AS n_users"), F.expr("collect_list(struct(n, mean)) AS sides"))
+        .selectExpr(
+            "path", "n_users", f"sqrt(2D * sides[0].n * sides[1].n / n_users * {gap}) AS height"
+        )
     )
-    schema = "step_no int, cluster_a int, cluster_b int, height double, n_users bigint"
-    return places, small_table(spark, merges, schema)
+
+
+def _squared_distance(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (x, y) -> x - y), 0D, (sum, d) -> sum + d * d)"

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from starsift.functions.literals import double
 from starsift.models.als import fit_factors
 from starsift.models.bias import PENALTY, BiasModel, fit_regularized
-from starsift.models.factors import FactorModel, FactorSettings
+from starsift.models.factors import FactorModel, FactorSettings, Penalties
 from starsift.plans.concurrency import concurrently
 from starsift.plans.scratch import materialize
 
 # With the mean and the effects already taken out, the factors settle in a few iterations.
-RESIDUAL_SETTINGS = FactorSettings(iterations=6, l2_penalty=0.08)
+RESIDUAL_SETTINGS = FactorSettings(iterations=6, penalties=Penalties.ridge(0.08))
 
 
 @dataclass(frozen=True)

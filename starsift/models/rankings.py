@@ -9,6 +9,7 @@ from starsift.functions.literals import double, long_list
 from starsift.functions.metrics import TIE_DECIMALS
 from starsift.models.bias import PENALTY, BiasModel, movie_totals, shrink_movies
 from starsift.operators.catalogue import with_title
+from starsift.operators.entities import per_entity, split_entities
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import count_out, first_rows, first_rows_per_group, with_place
 from starsift.plans.scratch import materialize
@@ -51,13 +52,27 @@ def top_movies_with_raw_rank(
 
 
 def recommend_by_bias(model: BiasModel, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """Every user's `k` unrated movies with the highest effect, by `rank_no`, with `prediction`.
+    """Every user's `k` unrated movies with the highest effect, by `rank_no`, with `prediction`."""
+    prediction = f"{double(model.mu)} + effect + user_effect AS prediction"
+    picks = _best_unrated(model.users, model.movies, ratings, k)
+    return picks.selectExpr("user_id", "rank_no", "movie_id", prediction)
+
+
+def recommend_by_popularity(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """Every user's `k` unrated movies with the most ratings, by `rank_no`."""
+    counts = per_entity(ratings, F.expr("count(*) AS n_ratings"), F.expr("sum(1D) AS effect"))
+    picks = _best_unrated(*split_entities(counts), ratings, k)
+    return picks.selectExpr("user_id", "rank_no", "movie_id", "bigint(effect) AS n_ratings")
+
+
+def _best_unrated(raters: DataFrame, movies: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """Every rater's first `k` unrated `movies` by their `effect`.
 
     All users share one order of movies, so only their ratings of its head are shuffled. The few
     users who have nearly exhausted the head are then served from the whole order.
     """
     spark = ratings.sparkSession
-    effects = model.movies.select("movie_id", "effect")
+    effects = movies.select("movie_id", "effect")
     head = effects.orderBy(*_best_first()).take(HEAD_SIZE)
     head_ids = long_list(movie.movie_id for movie in head)
     seen = (
@@ -67,7 +82,7 @@ def recommend_by_bias(model: BiasModel, ratings: DataFrame, k: int = 10) -> Data
     )
     unseen = f"array_except(slice(array({head_ids}), 1, size(seen) + {k}), seen)"
     users = materialize(
-        model.users.selectExpr("user_id", "n_ratings", "effect AS user_effect")
+        raters.selectExpr("user_id", "n_ratings", "effect AS user_effect")
         .join(seen, "user_id", "left")
         .withColumn("seen", F.expr("coalesce(seen, array())"))
         .selectExpr("* EXCEPT (seen)", f"slice({unseen}, 1, {k}) AS picks")
@@ -81,8 +96,7 @@ def recommend_by_bias(model: BiasModel, ratings: DataFrame, k: int = 10) -> Data
     )
     if not users.where(~is_served).isEmpty():
         picks = picks.unionByName(_search_whole_order(users.where(~is_served), effects, ratings, k))
-    prediction = f"{double(model.mu)} + effect + user_effect AS prediction"
-    return picks.selectExpr("user_id", "rank_no", "movie_id", prediction)
+    return picks
 
 
 def _search_whole_order(

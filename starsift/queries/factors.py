@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs import model_studies, updates
+from starsift.jobs import model_studies, top_lists, updates
+from starsift.jobs.promotion import ModelRegistry
 from starsift.models import als, hierarchy, retrieval
-from starsift.models.factors import FactorModel, FactorSettings
+from starsift.models.factors import FactorModel
 from starsift.models.hybrid import HybridModel, fit_hybrid
 from starsift.queries.folders import job_folder
 from starsift.sources.output import OutputFolder
@@ -22,6 +23,14 @@ def tune_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return model_studies.tune_factors(read_usable(spark, data_dir), output)
 
 
+def search_factor_penalties(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate separate L1 and L2 penalties for users and movies, and save the best model."""
+    output = job_folder(spark, "search_factor_penalties", data_dir, out_dir)
+    return model_studies.search_penalties(read_usable(spark, data_dir), output)
+
+
 def fit_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save ten factors for every user and movie."""
     return _default_model(spark, data_dir, out_dir).factors()
@@ -38,7 +47,8 @@ def factor_training_curve(
         model.save(path)
         OutputFolder(spark, path).table("curve", curve)
 
-    output = job_folder(spark, "factor_training_curve", data_dir, out_dir)
+    tables = ("ratings", "probe_ratings")
+    output = job_folder(spark, "factor_training_curve", data_dir, out_dir, *tables)
     output.publish("model", train)
     return output.read("model/curve")
 
@@ -67,14 +77,32 @@ def similar_movies_by_factors(
 def fold_in_new_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the feed's new users to the saved factor model without retraining it."""
     saved = OutputFolder(spark, _default_model_path(spark, data_dir, out_dir))
-    return updates.add_new_users(saved, read_usable(spark, data_dir, "rating_feed"))
+    added = updates.AddedUsers(saved)
+    added.add(read_usable(spark, data_dir, "rating_feed"))
+    return added.users().withColumnRenamed("n_ratings", "n_events")
+
+
+def promote_factor_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain with the feed, and put that model in service if it wins on the newest week."""
+    registry = ModelRegistry(job_folder(spark, "promote_factor_model", data_dir, out_dir))
+    feed = read_usable(spark, data_dir, "rating_feed")
+    return registry.challenge(read_usable(spark, data_dir), feed).drop("version")
+
+
+def evaluate_top_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge both models' top tens against plain popularity, by the liked probes that they find."""
+    output = job_folder(spark, "evaluate_top_lists", data_dir, out_dir)
+    probes = read_usable(spark, data_dir, "probe_ratings")
+    return top_lists.evaluate_top_lists(read_usable(spark, data_dir), probes, output)
 
 
 def predict_bias_plus_factors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Save a model of effects plus factors, and score every probe with it, seen or not."""
-    output = job_folder(spark, "predict_bias_plus_factors", data_dir, out_dir)
+    output = job_folder(spark, "predict_bias_plus_factors", data_dir, out_dir, "ratings")
     model = output.model("model", HybridModel, lambda: fit_hybrid(read_usable(spark, data_dir)))
     scored = model.predict(read_table(spark, data_dir, "probe_ratings"))
     return scored.select("probe_id", "base_prediction", "prediction")
@@ -84,18 +112,17 @@ def cluster_all_users(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Place every user in a taste hierarchy over all movies, and write its merge tree."""
 
     def build(path: str) -> None:
-        model = als.fit_factors(read_usable(spark, data_dir), FactorSettings(iterations=8))
-        places, merges = hierarchy.user_hierarchy(model)
-        OutputFolder(spark, path).table("users", places)
-        OutputFolder(spark, path).table("merges", merges)
+        model = als.fit_factors(read_usable(spark, data_dir))
+        places, merges = hierarchy.user_hierarchy(hierarchy.rating_space(model))
+        OutputFolder(spark, path).tables(users=places, merges=merges)
 
-    output = job_folder(spark, "cluster_all_users", data_dir, out_dir)
+    output = job_folder(spark, "cluster_all_users", data_dir, out_dir, "ratings")
     output.publish("hierarchy", build)
     return output.read("hierarchy/users")
 
 
 def _default_model_path(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    output = job_folder(spark, "factor_model", data_dir, out_dir)
+    output = job_folder(spark, "factor_model", data_dir, out_dir, "ratings")
     ratings = read_usable(spark, data_dir)
     return output.publish("model", lambda path: als.fit_factors(ratings).save(path))
 

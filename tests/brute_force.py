@@ -100,3 +100,30 @@ def k_means_cost(points: np.ndarray, k: int, seed: int) -> float:
 def ridge(vectors: np.ndarray, ratings: np.ndarray, l2_penalty: float) -> np.ndarray:
     gram = vectors.T @ vectors + l2_penalty * len(vectors) * np.eye(vectors.shape[1])
     return np.linalg.solve(gram, vectors.T @ ratings)
+
+
+def alternating_least_squares(ratings: pd.DataFrame, iterations: int) -> list[pd.DataFrame]:
+    """Ten factors per user and per movie at a penalty of 0.1, one regression at a time."""
+    ids = np.unique(ratings.movie_id)
+    side = {"movie_id": pd.DataFrame(np.random.default_rng(1).random((len(ids), 10)), ids)}
+    for key, other in [("user_id", "movie_id"), ("movie_id", "user_id")] * iterations:
+        fixed, stars = side[other].loc[ratings[other]].to_numpy(), ratings.rating.to_numpy()
+        groups = ratings.groupby(key).indices
+        solved = [ridge(fixed[rows], stars[rows], 0.1) for rows in groups.values()]
+        side[key] = pd.DataFrame(np.array(solved), list(groups))
+    return [side["user_id"], side["movie_id"]]
+
+
+def ward_heights(points: np.ndarray) -> dict[frozenset, float]:
+    """The clusters of Ward's greedy method, as sets of row numbers, with their heights."""
+
+    def height(a: frozenset, b: frozenset) -> float:
+        gap = points[list(a)].mean(axis=0) - points[list(b)].mean(axis=0)
+        return np.sqrt(2 * len(a) * len(b) / len(a | b)) * np.linalg.norm(gap)
+
+    clusters, heights = {frozenset([row]) for row in range(len(points))}, {}
+    while len(clusters) > 1:
+        a, b = min(combinations(clusters, 2), key=lambda pair: height(*pair))
+        clusters = clusters - {a, b} | {a | b}
+        heights[a | b] = height(a, b)
+    return heights

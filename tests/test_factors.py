@@ -1,25 +1,30 @@
 """Factor models: the solvers, their accuracy, and what is built on them."""
 
 from dataclasses import replace
+from datetime import timedelta
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import Broadcast
-from pyspark.ml.recommendation import ALS
-
-from starsift.functions.metrics import rmse
-from starsift.jobs.export import export_triples
-from starsift.kernels import least_squares
-from starsift.models import als, als_broadcast, hierarchy, retrieval
-from starsift.models.factors import FactorModel, FactorSettings, Fit
+from pyspark.sql import functions as F
+
+from starsift.jobs.model_studies import StudySettings, search_penalties
+from starsift.jobs.promotion import ModelRegistry
+from starsift.jobs.updates import AddedUsers
+from starsift.kernels import factor_blocks
+from starsift.models import als, hierarchy, retrieval
+from starsift.models.factors import FactorModel, FactorSettings, Fit, Penalties
 from starsift.models.hybrid import HybridModel
-from starsift.operators.indexing import to_triples
+from starsift.operators.entities import per_entity
 from starsift.plans import skew
 from starsift.queries import factors
-from starsift.sources.tables import read_usable
+from starsift.sources.tables import read_usable, small_table
+from tests import brute_force
 from tests.brute_force import bias_predictions, is_warm, ridge
-from tests.support import bag, frame, on, root_mean_square, usable
+from tests.datasets import GUEST
+from tests.support import bag, final_plan, frame, on, root_mean_square, usable
 
 BRIEF = FactorSettings(rank=3, iterations=2)
 
@@ -87,59 +92,115 @@ def test_an_iteration_solves_the_movies_and_then_the_users(spark, odd_dir, brief
             np.testing.assert_allclose(solved.loc[entity_id], best, atol=1e-4)
 
 
-def test_many_tasks_give_the_same_model_as_one(spark, odd_dir, brief_model, monkeypatch):
-    monkeypatch.setattr(als_broadcast, "MAX_RATINGS_PER_TASK", 100)
-    monkeypatch.setattr(als_broadcast, "MIN_EQUATIONS_PER_SLICE", 500)
-    monkeypatch.setattr(als_broadcast, "MIN_MOVIES_PER_SLICE", 10)
-    monkeypatch.setattr(least_squares, "CELLS_PER_BLOCK", 30)
+@pytest.mark.parametrize("heavy", [0, 2, 10**6], ids=["all heavy", "some heavy", "none heavy"])
+def test_the_model_is_the_same_however_cells_are_placed(
+    spark, odd_dir, brief_model, heavy, monkeypatch
+):
+    monkeypatch.setattr(als, "MAX_RATING_FITS_PER_BLOCK", 300)
+    monkeypatch.setattr(als, "HEAVY_RATINGS_PER_BLOCK", heavy)
+    monkeypatch.setattr(factor_blocks, "MAX_CELLS_PER_STACK", 30)
     assert_same_model(als.fit_factors(read_usable(spark, odd_dir), BRIEF), brief_model)
 
 
-def test_training_survives_the_loss_of_its_cached_blocks(spark, odd_dir, brief_model, monkeypatch):
-    destroy, lost = Broadcast.destroy, []
+def test_a_hot_user_and_a_hot_movie_are_spread_over_all_blocks(spark):
+    ratings = spark.range(9_000).selectExpr(
+        f"if(id % 3 = 0, {GUEST}, id) AS user_id",
+        "if(id % 3 = 1, 0, id) AS movie_id",
+        "3D AS rating",
+    )
+    heavy = per_entity(ratings, F.count("*").alias("n")).where("n > 100")
+    stacks = als._lay_out(als.in_parts(ratings), heavy, n_blocks=10).where("rating IS NOT NULL")
+    cells = frame(stacks.selectExpr("block", "size(rating) AS n")).groupby("block").n.sum()
+    assert cells.max() < 0.12 * cells.sum()
+
+
+def test_training_survives_lost_blocks_moves_only_messages_and_frees_its_steps(
+    spark, odd_dir, brief_model, monkeypatch
+):
+    supersede, lost, plans, n_stored = als.supersede, [], [], []
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "starsift-scratch")
 
-    def lose_the_cache_too(broadcast):
-        destroy(broadcast)
+    def lose_the_cache_too(old, messages):
+        plans.append(final_plan(messages))
+        stored = supersede(old, messages)
         lost.extend(rdd.unpersist(True) for rdd in spark._jsc.getPersistentRDDs().values())
+        n_stored.append(len(list(scratch.iterdir())))
+        return stored
 
-    monkeypatch.setattr(Broadcast, "destroy", lose_the_cache_too)
+    monkeypatch.setattr(als, "_HALF_STEPS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(als, "supersede", lose_the_cache_too)
     assert_same_model(als.fit_factors(read_usable(spark, odd_dir), BRIEF), brief_model)
     assert lost
+    assert len(set(n_stored)) == 1
+    assert all("Exchange" not in plan.split("InMemoryTableScan")[0] for plan in plans)
 
 
-def test_a_catalogue_too_large_to_broadcast_gives_the_same_model_and_curve(
-    spark, odd_dir, brief_model, monkeypatch
+def test_the_model_and_curve_are_the_same_when_nothing_passes_a_size_check(
+    spark, odd_dir, brief_model, monkeypatch, request
 ):
     tables = [read_usable(spark, odd_dir, name) for name in ("ratings", "probe_ratings")]
     expected = frame(als.fit_with_curve(*tables, BRIEF)[1], "iteration")
-    monkeypatch.setattr(als_broadcast, "MAX_EQUATION_BYTES", 800)
+    request.getfixturevalue("without_broadcasts")
+    monkeypatch.setattr(skew, "MIN_GATHER_BYTES", 0)
     model, curve = als.fit_with_curve(*tables, BRIEF)
     assert_same_model(model, brief_model)
     pd.testing.assert_frame_equal(frame(curve, "iteration"), expected, rtol=1e-4)
 
 
-def test_the_model_is_the_same_when_nothing_passes_a_size_check(
-    spark, odd_dir, brief_model, without_broadcasts, monkeypatch
-):
-    monkeypatch.setattr(als_broadcast, "MAX_EQUATION_BYTES", 800)
-    monkeypatch.setattr(skew, "MIN_GATHER_BYTES", 0)
-    assert_same_model(als.fit_factors(read_usable(spark, odd_dir), BRIEF), brief_model)
-
-
-@pytest.mark.parametrize("room", [10**6, 8_000, 800], ids=["together", "in turn", "by joins"])
-def test_fits_that_share_passes_equal_separate_fits(spark, odd_dir, brief_model, room, monkeypatch):
+def test_fits_that_share_passes_equal_separate_fits(spark, odd_dir, brief_model):
     ratings, probes = (read_usable(spark, odd_dir, name) for name in ("ratings", "probe_ratings"))
-    parted = als.in_parts(ratings, probes)
-    on_everything = als.fit_factors(parted, replace(BRIEF, l2_penalty=0.3))
-    monkeypatch.setattr(als_broadcast, "MAX_EQUATION_BYTES", room)
-    models = als.fit_many(parted, BRIEF, [Fit(0.3), Fit(0.1, left_out=1)])
+    parted, strong = als.in_parts(ratings, probes), Penalties.ridge(0.3)
+    on_everything = als.fit_factors(parted, replace(BRIEF, penalties=strong))
+    models = als.fit_many(parted, BRIEF, [Fit(strong), Fit(Penalties(), left_out=1)])
     assert_same_model(models[0], on_everything)
     assert_same_model(models[1], brief_model)
+    errors = usable(odd_dir).rating - predict(brief_model, usable(odd_dir))
+    squares = frame(models.users.where("fit_no = 1")).squares.sum()
+    assert squares == pytest.approx(np.square(errors).sum(), 1e-4)
+
+
+def test_each_side_minimizes_the_loss_with_its_own_penalties(spark, odd_dir):
+    ratings, penalties = usable(odd_dir), Penalties(0.1, 0.05, 0.2, 0.3)
+    settings = replace(BRIEF, penalties=penalties)
+    earlier = als.fit_factors(read_usable(spark, odd_dir), replace(settings, iterations=1))
+    users, movies = vectors(als.fit_factors(read_usable(spark, odd_dir), settings))
+    assert (users == 0).any(axis=None)
+    for side, solved, other, fixed in (
+        ("movie", movies, "user_id", vectors(earlier)[0]),
+        ("user", users, "movie_id", movies),
+    ):
+        l1_penalty, l2_penalty = penalties.of(side)
+        for entity_id, rows in ratings.groupby(f"{side}_id"):
+            design, found = fixed.loc[rows[other]].to_numpy(), solved.loc[entity_id].to_numpy()
+            slope = 2 * design.T @ (design @ found - rows.rating) / len(rows)
+            slope += 2 * l2_penalty * found
+            slack = np.where(found == 0, l1_penalty, 0)
+            assert (abs(slope + l1_penalty * np.sign(found)) < slack + 1e-3).all()
+
+
+def test_the_search_follows_from_its_predictions_and_saves_the_best(spark, odd_dir, output):
+    settings = StudySettings(tuning_iterations=2, factors=BRIEF)
+    searched = search_penalties(read_usable(spark, odd_dir), output, settings=settings)
+    errors = frame(searched, *Penalties._fields).set_index(list(Penalties._fields))
+    assert errors.index.tolist() == list(product((0, 0.1), (0.01, 0.1), repeat=2))
+    folds = frame(output.read("folds"))
+    for penalties, rows in frame(output.read("predictions")).groupby(list(Penalties._fields)):
+        assert bag(rows[folds.columns]) == bag(folds)
+        residuals = (rows.rating - rows.prediction).dropna()
+        expected = residuals.groupby(rows.fold).agg(root_mean_square).mean()
+        assert errors.n_scored[penalties] == len(residuals)
+        assert errors.cv_rmse[penalties] == pytest.approx(expected)
+    for user_l2, movie_l2 in product((0.01, 0.1), repeat=2):
+        sparse, dense = (errors.train_rmse[l1, user_l2, l1, movie_l2] for l1 in (0.1, 0))
+        assert sparse > dense
+    saved = FactorModel.load(spark, f"{output.path}/model")
+    assert errors.index[errors.chosen].tolist() == [errors.cv_rmse.idxmin()]
+    assert saved.settings.penalties == errors.cv_rmse.idxmin()
 
 
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="positive"):
-        FactorSettings(l2_penalty=0)
+        FactorSettings(penalties=Penalties.ridge(0))
 
 
 @on("sample", "odd", "empty")
@@ -166,24 +227,22 @@ def test_factors_beat_the_bias_model_on_held_out_ratings(spark, sample_dir, mode
     assert root_mean_square(predicted.rating - predicted.prediction) < 0.9 * bias_error
 
 
-def test_factors_predict_as_well_as_those_of_spark_ml(spark, sample_dir, model_dirs, output):
-    predicted = factors.predict_factors(spark, sample_dir, model_dirs[sample_dir]).dropna()
-    triples = export_triples(read_usable(spark, sample_dir), output)
-    indexes = {"userCol": "user_index", "itemCol": "movie_index"}
-    rival = ALS(rank=10, maxIter=10, regParam=0.1, seed=1, **indexes).setNumBlocks(2).fit(triples)
-    probes = to_triples(predicted, output.read("users"), output.read("movies"))
-    expected = rival.transform(probes).agg(rmse()).first()[0]
-    assert predicted.agg(rmse()).first()[0] == pytest.approx(expected, rel=0.01)
+def test_factors_predict_as_well_as_those_of_a_plain_solver(spark, sample_dir, model_dirs):
+    rows = frame(factors.predict_factors(spark, sample_dir, model_dirs[sample_dir]).dropna())
+    users, movies = brute_force.alternating_least_squares(usable(sample_dir), iterations=15)
+    rival = (users.loc[rows.user_id].to_numpy() * movies.loc[rows.movie_id].to_numpy()).sum(axis=1)
+    expected = root_mean_square(rows.rating - rival)
+    assert root_mean_square(rows.rating - rows.prediction) == pytest.approx(expected, rel=0.01)
 
 
 @on("sample", "odd")
-def test_recommendations_are_the_best_unrated_movies(spark, data_dir, model_dirs):
+def test_top_lists_are_the_best_unrated_movies(spark, data_dir, model_dirs):
     result = factors.recommend_by_factors(spark, data_dir, model_dirs[data_dir])
     model = FactorModel.load(spark, f"{model_dirs[data_dir]}/model")
     assert_best_matches(result, unrated_scores(model, usable(data_dir)))
 
 
-def test_recommendations_merge_over_blocks_of_movies(spark, odd_dir, brief_model, monkeypatch):
+def test_top_lists_merge_over_blocks_of_movies(spark, odd_dir, brief_model, monkeypatch):
     monkeypatch.setattr(retrieval, "MAX_ITEMS_PER_BLOCK", 6)
     result = retrieval.recommend_by_factors(brief_model, read_usable(spark, odd_dir))
     assert_best_matches(result, unrated_scores(brief_model, usable(odd_dir)))
@@ -203,11 +262,15 @@ def test_a_zero_vector_is_similar_to_nothing(spark):
     assert sorted(similar.collect()) == [(0, 1, 1, 0.0), (1, 1, 2, 1.0), (2, 1, 1, 1.0)]
 
 
-def test_new_users_are_added_once_and_change_nobody_else(spark, odd_dir, output):
+def test_overlapping_deliveries_add_new_users_once_and_change_nobody_else(spark, odd_dir, output):
     factors.fit_factors(spark, odd_dir, output.path)
     users, movies = vectors(FactorModel.load(spark, f"{output.path}/model"))
+    lists = bag(factors.recommend_by_factors(spark, odd_dir, output.path))
     events = usable(odd_dir, "rating_feed").drop_duplicates("event_id")
     events = events[~events.user_id.isin(users.index) & events.movie_id.isin(movies.index)]
+    store = AddedUsers(output / "model")
+    for delivery in ("event_id > 100", "event_id BETWEEN -200 AND 300"):
+        store.add(read_usable(spark, odd_dir, "rating_feed").where(delivery))
     for _ in range(2):
         added = frame(factors.fold_in_new_users(spark, odd_dir, output.path), "user_id")
         assert added.user_id.tolist() == [800, 801]
@@ -217,8 +280,71 @@ def test_new_users_are_added_once_and_change_nobody_else(spark, odd_dir, output)
             assert n_events == len(own)
             np.testing.assert_allclose(values, best, atol=1e-5)
     users_after, movies_after = vectors(FactorModel.load(spark, f"{output.path}/model"))
-    pd.testing.assert_frame_equal(users_after.drop([800, 801]), users)
+    pd.testing.assert_frame_equal(users_after, users)
     pd.testing.assert_frame_equal(movies_after, movies)
+    assert bag(factors.recommend_by_factors(spark, odd_dir, output.path)) == lists
+
+    extended = store.extended_model()
+    pd.testing.assert_frame_equal(vectors(extended)[0].drop([800, 801]), users)
+    rated = als.in_parts(read_usable(spark, odd_dir), store.events())
+    result = retrieval.recommend_by_factors(extended, rated)
+    assert_best_matches(result, unrated_scores(extended, frame(rated)))
+
+
+def test_the_better_model_on_the_newest_days_goes_in_service(spark, odd_dir, output, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    registry = ModelRegistry(output)
+    tables = [read_usable(spark, odd_dir, name) for name in ("ratings", "rating_feed")]
+    decision = frame(registry.challenge(*tables, BRIEF, trial_days=2), "model")
+    ratings, events = usable(odd_dir), usable(odd_dir, "rating_feed").drop_duplicates("event_id")
+    trial = events[events.logged_at >= events.logged_at.max().normalize() - timedelta(days=1)]
+    versions = output / "versions"
+    models = [FactorModel.load(spark, (versions / name).path) for name in decision.version]
+    errors = pd.concat([trial.rating - predict(model, trial) for model in models], axis=1)
+    assert decision.n_fit.tolist() == [len(ratings), len(ratings) + len(events) - len(trial)]
+    assert decision.n_trial.tolist() == [len(trial)] * 2
+    assert decision.n_covered.tolist() == errors.count().tolist()
+    assert decision.n_compared.tolist() == [len(errors.dropna())] * 2
+    assert decision.rmse.tolist() == pytest.approx(errors.dropna().apply(root_mean_square).tolist())
+    assert decision.in_service.tolist() == (decision.rmse == decision.rmse.min()).tolist()
+
+    monkeypatch.setattr(FactorModel, "save", stop)
+    assert bag(registry.challenge(*tables, BRIEF, trial_days=2)) == bag(decision)
+    with pytest.raises(InterruptedError):
+        registry.challenge(*tables, BRIEF, trial_days=1)
+    assert versions.names() == decision.version.tolist()
+    assert_same_model(registry.in_service(), models[decision.rmse.idxmin()])
+
+
+def test_list_figures_follow_from_the_written_lists(spark, odd_dir, output):
+    figures = factors.evaluate_top_lists(spark, odd_dir, output.path).collect()
+    ratings, probes = usable(odd_dir), usable(odd_dir, "probe_ratings")
+    rated, pair = ratings.groupby("user_id").movie_id.agg(set), ["user_id", "movie_id"]
+    wanted = probes[is_warm(probes, ratings) & (probes.rating >= 4)].groupby("user_id").movie_id
+    liked = {user: new for user, movies in wanted if (new := set(movies) - rated[user])}
+    assert sorted(row.method for row in figures) == ["bias", "factors", "popular"]
+    for method, *found in figures:
+        lists = frame(output.read(f"lists/{method}"), "rank_no")
+        rank = lists.set_index(pair).rank_no.to_dict()
+        hits = {u: np.array([rank[u, m] for m in liked[u] if (u, m) in rank]) for u in liked}
+        ideal = {u: (1 / np.log2(np.arange(min(10, len(liked[u]))) + 2)).sum() for u in liked}
+        assert found == pytest.approx(
+            [
+                len(liked),
+                sum(map(len, hits.values())),
+                np.mean([len(hits[u]) / 10 for u in liked]),
+                np.mean([len(hits[u]) / len(liked[u]) for u in liked]),
+                np.mean([(1 / np.log2(hits[u] + 1)).sum() / ideal[u] for u in liked]),
+                lists.movie_id.nunique() / ratings.movie_id.nunique(),
+            ]
+        )
+    by_count = brute_force.top(ratings, "movie_id", k=len(ratings))
+    popular = frame(output.read("lists/popular"), "rank_no").groupby("user_id").movie_id.agg(list)
+    assert popular.to_dict() == {
+        user: [m for m in by_count if m not in seen][:10] for user, seen in rated.items()
+    }
 
 
 @on("sample", "odd")
@@ -276,17 +402,48 @@ def test_rating_space_keeps_the_distances_of_predicted_ratings(brief_model):
     np.testing.assert_allclose(np.linalg.norm(points - points[0], axis=1), expected)
 
 
+def assert_full_tree(places, merges):
+    assert places.path.nunique() == len(places) == len(merges) + 1
+    assert sum(0.5 ** len(path) for path in places.path) == 1
+    prefixes = pd.Series(path[:end] for path in places.path for end in range(len(path)))
+    assert merges.set_index("path").n_users.to_dict() == prefixes.value_counts().to_dict()
+    heights = merges.set_index("path").height[places.path.str[:-1]]
+    assert places.join_height.tolist() == heights.tolist()
+
+
+def hierarchy_of(spark, points, cluster_size):
+    users = small_table(spark, enumerate(points.tolist()), "user_id bigint, vector array<double>")
+    places, merges = hierarchy.user_hierarchy(users, cluster_size)
+    return frame(places, "user_id"), frame(merges)
+
+
 @on("sample", "odd")
 def test_the_hierarchy_is_a_tree_over_all_users(spark, data_dir, output):
     places = frame(factors.cluster_all_users(spark, data_dir, output.path), "user_id")
-    merges = frame(output.read("hierarchy/merges"), "step_no")
     assert places.user_id.tolist() == sorted(set(usable(data_dir).user_id))
-    paths = places.drop_duplicates(["leaf", "path"]).path
-    assert len(paths) == places.leaf.nunique() == len(merges) + 1
-    assert not any(a != b and b.startswith(a) for a in paths for b in paths)
-    assert sum(0.5 ** len(path) for path in paths) == 1
-    assert merges.height.is_monotonic_increasing
-    assert merges.n_users.iloc[-1] == len(places)
+    assert_full_tree(places, frame(output.read("hierarchy/merges")))
+
+
+def test_a_cluster_that_fits_a_task_is_linked_exactly(spark):
+    points = np.random.default_rng(0).normal(size=(30, 3))
+    places, merges = hierarchy_of(spark, points, cluster_size=30)
+    found = {
+        frozenset(places.user_id[places.path.str.startswith(path)]): height
+        for path, height in zip(merges.path, merges.height, strict=True)
+    }
+    assert found == pytest.approx(brute_force.ward_heights(points))
+
+
+def test_nested_groups_are_recovered_and_a_crowd_is_split_evenly(spark):
+    group = np.arange(3_000) % 6
+    centres = np.array([[0, 0], [0, 0], [0, 1], [0, 1], [10, 0], [10, 1]])[group]
+    noise = np.random.default_rng(0).normal(0, 0.02, centres.shape) * (group[:, None] > 1)
+    places, merges = hierarchy_of(spark, centres + noise, cluster_size=60)
+    assert_full_tree(places, merges)
+    assert len(set(zip(places.path.str[:1], centres[:, 0], strict=True))) == 2
+    assert len(set(zip(places.path.str[:2], *centres.T, strict=True))) == 4
+    assert places.path.str[:2].nunique() == 4
+    assert places.path.str.len().max() < 25
 
 
 def test_the_first_fork_separates_opposite_tastes(spark):
@@ -296,7 +453,7 @@ def test_the_first_fork_separates_opposite_tastes(spark):
         "if((id DIV 30 + id) % 2 = 0, 4.5D, 1.5D) + hash(id, 1) % 2 / 2 AS rating",
     )
     model = als.fit_factors(ratings, replace(BRIEF, iterations=5))
-    places = frame(hierarchy.user_hierarchy(model, n_leaves=6)[0])
+    places = frame(hierarchy.user_hierarchy(hierarchy.rating_space(model), cluster_size=20)[0])
     sides = places.groupby(places.user_id % 2).path.agg(lambda paths: {path[0] for path in paths})
     assert sorted(map(sorted, sides)) == [["0"], ["1"]]
 
@@ -308,6 +465,9 @@ def test_the_first_fork_separates_opposite_tastes(spark):
         (factors.fold_in_new_users, 0),
         (factors.cluster_all_users, 0),
         (factors.factor_training_curve, 20),
+        (factors.search_factor_penalties, 16),
+        (factors.promote_factor_model, 2),
+        (factors.evaluate_top_lists, 3),
     ],
 )
 def test_no_ratings_are_no_error(spark, empty_dir, query, n_rows):

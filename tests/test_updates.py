@@ -43,10 +43,13 @@ def test_cold_rows_are_returned_once(spark, odd_dir, output):
 
 
 def test_current_ratings_ignore_batching_and_replays(spark, odd_dir, output):
+    stored = []
     for batch in overlapping_batches(spark, odd_dir):
         table = updates.CurrentRatings(output)
         table.start_from(read_usable(spark, odd_dir))
         table.merge(batch)
+        stored.append(set(Path(output.path).rglob("*")))
+    assert stored[0] < stored[1] == stored[2]
     assert_same_rows(table.read(), run_sql(odd_dir, updates_sql.CURRENT_RATINGS))
 
 
