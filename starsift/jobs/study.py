@@ -22,10 +22,11 @@ from starsift.models import evaluation
 from starsift.models.bias import fit_raw, fit_regularized
 from starsift.models.bias_tuning import best_penalty
 from starsift.models.rankings import top_movies
-from starsift.operators.catalogue import enrich
-from starsift.operators.clustering import heatmap_order, merge_tree
+from starsift.operators.catalogue import enrich, title_counts
+from starsift.operators.clustering import dendrogram_order, heatmap_order, merge_tree
 from starsift.operators.distances import distance_heatmap, top_ids, top_user_table
 from starsift.operators.distributions import effect_histogram
+from starsift.operators.smoothing import movie_trend_band
 from starsift.operators.splits import nested_split
 from starsift.plans.concurrency import concurrently
 from starsift.sources.output import OutputFolder
@@ -79,7 +80,7 @@ def run_study(
     scoreboards, *_ = concurrently(
         spark,
         models,
-        lambda: explore_ratings(stages.development, catalogue, output / "profile"),
+        lambda: _write_profile(stages.development, catalogue, output / "profile"),
         lambda: _write_top_user_tables(stages.development, output / "profile"),
     )
     return scoreboards.selectExpr(
@@ -108,10 +109,16 @@ def compare_models(
     return tested.unionByName(validated).orderBy("stage", F.desc("rmse"))
 
 
+def _write_profile(ratings: DataFrame, catalogue: DataFrame, output: OutputFolder) -> None:
+    explore_ratings(ratings, catalogue, output)
+    output.table("rating_trend_band", lambda: movie_trend_band(output.read("entity_stats")))
+
+
 def _write_top_user_tables(ratings: DataFrame, output: OutputFolder) -> None:
     distances = output.table("user_distances", lambda: top_user_table(ratings, top_ids(ratings)))
     output.tables(
         user_clusters=lambda: merge_tree(distances, "n_users"),
+        dendrogram_order=lambda: dendrogram_order(distances),
         distance_heatmap=lambda: distance_heatmap(distances),
         heatmap_order=lambda: heatmap_order(distances),
     )
@@ -122,6 +129,7 @@ def _write_effect_tables(train: DataFrame, catalogue: DataFrame, output: OutputF
     sweep = output.read("sweep")
     output.tables(
         effect_histogram=lambda: effect_histogram(fit_raw(train).effects()),
+        title_counts=lambda: title_counts(train, catalogue),
         top_movies_raw=lambda: top_movies(train, catalogue, penalty=0.0),
         top_movies_tuned=lambda: top_movies(train, catalogue, best_penalty(sweep)),
     )
