@@ -75,6 +75,9 @@ class Bytes:
     def hash_ranges(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return hash_bytes(self.data, first, end)
 
+    def excerpt(self, first: int, end: int) -> Bytes:
+        return Bytes(self.data[first:end], np.array([0, end - first]))
+
 
 @dataclass(frozen=True)
 class Fields:
@@ -97,6 +100,11 @@ class Fields:
     def hash_ranges(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return hash_sequences(self.hashes(), first, end)
 
+    def excerpt(self, first: int, end: int) -> Fields:
+        low, high = self.byte_ranges(first, end)
+        starts, ends = self.starts[first:end] - low, self.ends[first:end] - low
+        return Fields(self.data[low:high], np.array([0, end - first]), starts, ends)
+
 
 Units = Bytes | Fields
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,7 @@ _STRETCH = np.dtype(
     ]
 )
 _MAX_STRETCH = 4096
+_WINDOWS_AT_ONCE = 2**18
 
 
 class Method(NamedTuple):
@@ -74,12 +75,21 @@ def pack_stretches(method: Method, n_buckets: int, batches: Batches) -> Batches:
         )
 
 
+def _anchors(method: Method, units: Units) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Anchor a limited number of windows at a time, however long a single text is."""
+    n_windows = units.bounds[-1] - method.length + 1
+    for first in range(0, n_windows, _WINDOWS_AT_ONCE):
+        end = min(first + _WINDOWS_AT_ONCE, n_windows) + method.length - 1
+        moves, names = method.anchors(units.excerpt(first, end), method.length)
+        yield first + moves, names
+
+
 def _stretches(method: Method, batch: pa.RecordBatch) -> np.ndarray:
     units = method.units(batch["text"])
     n_units = units.bounds[-1]
     if n_units < method.length:
         return np.empty(0, _STRETCH)
-    moves, names = method.anchors(units, method.length)
+    moves, names = map(np.concatenate, zip(*_anchors(method, units)))
     text_starts = units.bounds[units.bounds < n_units]
     first = np.sort(np.concatenate([moves[is_new(names)], text_starts]))
     text = np.searchsorted(units.bounds, first, "right") - 1

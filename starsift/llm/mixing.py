@@ -88,7 +88,8 @@ def mix_sources(
         raise ValueError("share and max_epochs must not be negative")
     size = F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("size")
     key = F.expr(_SOURCE_KEY).alias("key")
-    sizes = store(texts_of(docs, "source").select("doc_id", "source", key, size))
+    sizes = texts_of(docs, F.col("source").cast("string")).select("doc_id", "source", key, size)
+    sizes = store(sizes)
     sources = store(sizes.groupBy("key", "source").agg(F.sum("size").alias("source_size")))
     sources = with_running_total(store(weigh(sources)), ["key"], F.col("source_size"), "end")
     plan = store(

@@ -21,9 +21,9 @@ from starsift.llm.kernels import cells
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import first_rows_per_group
 from starsift.plans.scratch import release
-from starsift.plans.sizing import core_count
+from starsift.plans.sizing import core_count, task_count
 
-_VECTORS_PER_TASK = 2**16
+_VECTORS_PER_TASK = (128, 2**16)
 _QUERY_BLOCKS_PER_TILE = 16
 _PAGES_PER_TILE = 256
 # Up to this many rows per query, Spark picks them ahead of the shuffle.
@@ -81,7 +81,9 @@ def approximate(vectors: DataFrame, bits: int) -> DataFrame:
 
 
 def _in_full_tasks(rows: DataFrame) -> DataFrame:
-    return rows.coalesce(max(1, math.ceil(rows.count() / _VECTORS_PER_TASK)))
+    """Merge tiny partitions, whose pages would be mostly borders."""
+    cores = core_count(rows.sparkSession)
+    return rows.coalesce(task_count(rows.count(), cores, *_VECTORS_PER_TASK))
 
 
 def _usable(rows: DataFrame, key: str, number: str) -> DataFrame:

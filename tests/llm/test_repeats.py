@@ -95,7 +95,8 @@ def exchanged(method, batches, n_routes):
 
 @pytest.mark.parametrize(("method", "gap"), [(BY_WORDS, " "), (BY_BYTES, "")], ids=["word", "byte"])
 @pytest.mark.parametrize("seed", range(20))
-def test_the_exchange_misses_nothing_however_copies_are_batched(method, gap, seed):
+def test_the_exchange_misses_nothing_however_copies_are_batched(method, gap, seed, monkeypatch):
+    monkeypatch.setattr(windows, "_WINDOWS_AT_ONCE", 10 + 20 * seed)
     rng, method = random.Random(seed), method._replace(length=20)
     snippets = ["".join(rng.choices("abcdefgh", k=rng.randrange(1, 40))) for _ in range(6)]
     texts = ["".join(rng.choices(snippets, k=2)) for _ in range(5)]
