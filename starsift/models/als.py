@@ -16,7 +16,6 @@ number of fits, such as all folds and penalties of a search, share each pass.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -32,18 +31,20 @@ from starsift.kernels import factor_blocks
 from starsift.kernels.factor_blocks import HalfStep
 from starsift.models.factors import FactorModel, FactorModels, FactorSettings, Fit
 from starsift.operators.entities import per_entity, split_entities
+from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup_both
 from starsift.plans.scratch import cached, materialize, release, supersede
-from starsift.plans.sizing import core_count
+from starsift.plans.sizing import core_count, task_count
 from starsift.sources.tables import small_table
 
 DEFAULT_SETTINGS = FactorSettings()
 
-# A block's messages grow with its ratings times the fits that share them.
-MAX_RATING_FITS_PER_BLOCK = 6_000_000
+# A block's messages grow with its ratings times the fits that share them: least and most.
+RATING_FITS_PER_BLOCK = (300_000, 6_000_000)
 # An id is heavy with more ratings than this per block: partial sums then cost less than vectors.
 HEAVY_RATINGS_PER_BLOCK = 32
 
+_MIN_BLOCKS = 4
 _HALF_STEPS_PER_CHECKPOINT = 11
 _START_NOISE = 0.3
 
@@ -116,13 +117,20 @@ def _train(
     """
     entities = materialize(_count_and_start(parted, fits))
     n_ratings = entities.where("entity = 'movie'").agg(F.sum("n_ratings")).first()[0] or 0
-    needed = math.ceil(n_ratings * max(2, len(fits)) / MAX_RATING_FITS_PER_BLOCK)
-    n_blocks = max(needed, core_count(parted.sparkSession))
+    load, cores = n_ratings * max(2, len(fits)), core_count(parted.sparkSession)
+    n_blocks = max(_MIN_BLOCKS, task_count(load, cores, *RATING_FITS_PER_BLOCK))
     heavy = entities.where(f"n_ratings > {HEAVY_RATINGS_PER_BLOCK * n_blocks}")
 
-    with cached(_lay_out(parted, heavy, n_blocks)) as layout:
-        layout.count()
-        messages = stored = _starting_movies(entities, settings, n_blocks)
+    # The half-steps leave nothing to adapt, and replanning after each would outlast a short one.
+    steady = parted.sparkSession.newSession()
+    steady.conf.set("spark.sql.adaptive.enabled", "false")
+    blocks, stored = concurrently(
+        parted.sparkSession,
+        lambda: materialize(_lay_out(parted, heavy, n_blocks), reader=steady),
+        lambda: materialize(_starting_movies(entities, settings, n_blocks), reader=steady),
+    )
+    messages = stored
+    with cached(blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block")) as layout:
         for step in range(2 * settings.iterations + 2):
             if step and step % _HALF_STEPS_PER_CHECKPOINT == 0:
                 messages = stored = supersede(stored, messages)
@@ -142,7 +150,7 @@ def _train(
                 "* EXCEPT (step, fit_no, id)",
             )
         )
-    release(entities, stored)
+    release(entities, blocks, stored)
     return tables
 
 
@@ -186,8 +194,6 @@ def _lay_out(parted: DataFrame, heavy: DataFrame, n_blocks: int) -> DataFrame:
         .repartitionById(n_blocks, "block")
         .groupBy("block", "side")
         .applyInArrow(factor_blocks.lay_out, from_arrow_schema(factor_blocks.LAYOUT))
-        .repartitionById(n_blocks, "block")
-        .sortWithinPartitions("block")
     )
 
 

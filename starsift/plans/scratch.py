@@ -42,15 +42,17 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark).path}/data"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute `rows` once into the shared folder and return the stored table.
+def materialize(
+    rows: DataFrame, compression: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    """Compute `rows` once into the shared folder and return the stored table, as `reader` sees it.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
     has a known size, which lets joins choose a strategy, and its readers can skip columns.
     """
     folder = _scratch_folder(rows.sparkSession)
     rows.write.parquet(f"{folder.path}/data", compression=compression)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/data")
+    stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(f"{folder.path}/data")
     _folders[stored] = folder
     return stored
 

@@ -96,7 +96,7 @@ def test_an_iteration_solves_the_movies_and_then_the_users(spark, odd_dir, brief
 def test_the_model_is_the_same_however_cells_are_placed(
     spark, odd_dir, brief_model, heavy, monkeypatch
 ):
-    monkeypatch.setattr(als, "MAX_RATING_FITS_PER_BLOCK", 300)
+    monkeypatch.setattr(als, "RATING_FITS_PER_BLOCK", (1, 300))
     monkeypatch.setattr(als, "HEAVY_RATINGS_PER_BLOCK", heavy)
     monkeypatch.setattr(factor_blocks, "MAX_CELLS_PER_STACK", 30)
     assert_same_model(als.fit_factors(read_usable(spark, odd_dir), BRIEF), brief_model)
