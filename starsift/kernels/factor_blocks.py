@@ -48,7 +48,9 @@ MESSAGES = pa.schema(
         "values": pa.binary(),
     }
 )
-RESULTS = "step int, fit_no int, id bigint, n_ratings bigint, squares double, factors array<float>"
+RESULTS = (
+    "step int, fit_no int, entity_id bigint, n_ratings bigint, squares double, factors array<float>"
+)
 
 MAX_CELLS_PER_STACK = 2**16
 
@@ -194,7 +196,7 @@ def unpack_results(n_fits: int, batches: Batches) -> Batches:
             rows = {
                 "step": np.full(len(results), step.as_py(), np.int32),
                 "fit_no": np.tile(np.arange(n_fits, dtype=np.int32), len(ids)),
-                "id": ids.values.to_numpy().repeat(n_fits),
+                "entity_id": ids.values.to_numpy().repeat(n_fits),
                 "n_ratings": results[:, 0].astype(np.int64),
                 "squares": results[:, 1].copy(),
                 "factors": to_lists(np.float32(results[:, 2:])),

@@ -17,10 +17,10 @@ number of fits, such as all folds and penalties of a search, share each pass.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -115,17 +115,15 @@ def _train(
 
     Movies have the even half-steps, beginning with their starting vectors, and users the odd ones.
     """
-    entities = materialize(_count_and_start(parted, fits))
+    spark, entities = parted.sparkSession, materialize(_count_and_start(parted, fits))
     n_ratings = entities.where("entity = 'movie'").agg(F.sum("n_ratings")).first()[0] or 0
-    load, cores = n_ratings * max(2, len(fits)), core_count(parted.sparkSession)
+    load, cores = n_ratings * max(2, len(fits)), core_count(spark)
     n_blocks = max(_MIN_BLOCKS, task_count(load, cores, *RATING_FITS_PER_BLOCK))
     heavy = entities.where(f"n_ratings > {HEAVY_RATINGS_PER_BLOCK * n_blocks}")
 
-    # The half-steps leave nothing to adapt, and replanning after each would outlast a short one.
-    steady = parted.sparkSession.newSession()
-    steady.conf.set("spark.sql.adaptive.enabled", "false")
+    steady = _without_replanning(spark)
     blocks, stored = concurrently(
-        parted.sparkSession,
+        spark,
         lambda: materialize(_lay_out(parted, heavy, n_blocks), reader=steady),
         lambda: materialize(_starting_movies(entities, settings, n_blocks), reader=steady),
     )
@@ -139,21 +137,24 @@ def _train(
             half = HalfStep(step, settings.rank, n_blocks, penalties, step // 2 >= first_kept)
             kernel = factor_blocks.advance if step else factor_blocks.announce
             messages = _exchange(layout.where(f"side = '{side}'"), messages, kernel, half)
-        tables = split_entities(
-            messages.where("kind = 'results'")
-            .mapInArrow(partial(factor_blocks.unpack_results, len(fits)), factor_blocks.RESULTS)
-            .selectExpr(
-                "if(step % 2 = 0, 'movie', 'user') AS entity",
-                "int(step div 2) AS iteration",
-                "fit_no",
-                "id AS entity_id",
-                "* EXCEPT (step, fit_no, id)",
-            )
-        )
-    release(entities, blocks, stored)
+        results = materialize(messages.where("kind = 'results'"), reader=spark)
+    tables = split_entities(
+        results.mapInArrow(partial(factor_blocks.unpack_results, len(fits)), factor_blocks.RESULTS)
+        .withColumn("entity", F.expr("if(step % 2 = 0, 'movie', 'user')"))
+        .selectExpr("int(step div 2) AS iteration", "* EXCEPT (step)")
+    )
+    release(entities, blocks, stored, results)
     return tables
 
 
+@lru_cache(maxsize=1)
+def _without_replanning(spark: SparkSession) -> SparkSession:
+    """A sister session. Half-steps leave nothing to adapt, and replanning outlasts a short one."""
+    steady = spark.newSession()
+    steady.conf.set("spark.sql.adaptive.enabled", "false")
+    return steady
+
+
 def _exchange(
     layout: DataFrame, messages: DataFrame, kernel: Callable, half: HalfStep
 ) -> DataFrame:
