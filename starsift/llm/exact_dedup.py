@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import SPACES, store, texts_of
+from starsift.llm.selection import keep_rows
 from starsift.plans.joins import lookup
 
 # Entries merge only if, besides the digest, their length and an unrelated second hash agree.
@@ -50,17 +51,17 @@ def find_exact_copies(
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    texts = texts_of(docs).withColumn("normalized", normalize(F.col("text")))
-    entries = store(
-        texts.select(
-            "doc_id",
-            F.length("text").alias("n_chars"),
+
+    def identified(texts: DataFrame) -> DataFrame:
+        return texts.withColumn("normalized", normalize(F.col("text"))).select(
+            "*",
             digest(F.col("normalized")).alias("digest"),
             F.octet_length("normalized").alias("n_bytes"),
             F.xxhash64("normalized").alias("witness"),
-            F.spark_partition_id().alias("run"),
         )
-    )
+
+    columns = ("doc_id", "length(text) AS n_chars", *_IDENTITY, "spark_partition_id() AS run")
+    entries = store(identified(texts_of(docs)).selectExpr(*columns))
     winners = store(
         _merge_runs(entries, fan_in)
         .where("group_size > 1")
@@ -75,7 +76,7 @@ def find_exact_copies(
     )
     if compare_texts:
         decided = store(decided)
-        _require_equal_texts(texts, decided)
+        _require_equal_texts(identified(keep_rows(texts_of(docs), decided.where("group_size > 1"))))
     return decided
 
 
@@ -97,16 +98,8 @@ def _merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
             return runs
 
 
-def _require_equal_texts(texts: DataFrame, decided: DataFrame) -> None:
-    members = store(decided.where("group_size > 1").select("doc_id", "keep_id").distinct())
-    # A group is sound if one text occurs under all its ids. Partial sums keep a hot group small.
-    per_text = texts.join(members, "doc_id").groupBy("keep_id", "normalized").count()
-    unsound = (
-        per_text.groupBy("keep_id")
-        .agg(F.max("count").alias("n_equal"))
-        .join(members.groupBy("keep_id").count(), "keep_id")
-        .agg(F.expr("min(keep_id) FILTER (WHERE n_equal < count)").alias("keep_id"))
-    )
-    keep_id = store(unsound).first().keep_id
-    if keep_id is not None:
-        raise RuntimeError(f"different texts share all hashes with document {keep_id}")
+def _require_equal_texts(members: DataFrame) -> None:
+    """Grouping by text is the byte comparison. Each task sends one row for a hot text."""
+    distinct = members.select("normalized", *_IDENTITY).distinct()
+    if not store(distinct.groupBy(*_IDENTITY).count().where("count > 1")).isEmpty():
+        raise RuntimeError("different texts share all hashes; use a stronger digest")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starsift.llm.components import connected_components
 from starsift.llm.corpus import store, texts_of
 from starsift.llm.kernels import minhash
+from starsift.llm.selection import keep_rows
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import release
 
@@ -145,7 +146,7 @@ def _tiles(candidates: DataFrame, texts: DataFrame, block_size: int) -> DataFram
         lookup(seats, large, "group")
         .groupBy("doc_id")
         .agg(F.max("copies").alias("copies"), F.sort_array(F.collect_set(seat)).alias("seats"))
-        .join(texts, "doc_id")
+        .join(keep_rows(texts, candidates), "doc_id")
         .selectExpr("doc_id", "copies", "text", "seats.group AS groups", "inline(seats)")
         .selectExpr(
             "*",

@@ -8,6 +8,8 @@ import pytest
 import corpus_pipeline
 from starsift.llm.corpus import read_corpus
 from starsift.llm.queries import byte_tokenizer
+from starsift.llm.selection import repeat_rows
+from starsift.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import cluttered, documents, odd_corpus
 from tests.support import bag, frame
@@ -57,3 +59,12 @@ def test_stages_return_whole_rows_of_odd_tables(spark, tiny_dir, stage):
 @pytest.mark.parametrize("stage", FUNCTIONS, ids=NAMES)
 def test_an_empty_table_stays_empty(spark, tiny_dir, stage):
     assert stage(spark, documents(spark, []), tiny_dir).collect() == []
+
+
+@pytest.mark.parametrize("most", [1, 3, 5])
+def test_rows_are_repeated_as_decided(spark, most, small_or_large):
+    ids = [-(2**63), *range(-70, 70), 2**63 - 1]
+    copies = {doc_id: place % (most + 1) for place, doc_id in enumerate(ids, 1) if place % 7}
+    decided = small_table(spark, copies.items(), "doc_id bigint, copies int")
+    repeated = repeat_rows(cluttered(spark, [(doc_id, "text") for doc_id in ids]), decided, most)
+    assert Counter(frame(repeated).doc_id) == Counter(copies)
