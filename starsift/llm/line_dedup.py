@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starsift.llm.corpus import store, texts_of
 from starsift.llm.kernels import line_chunks, spans
 from starsift.llm.kernels.text import lines_of
+from starsift.llm.selection import keep_rows
 from starsift.plans.joins import lookup
 
 
@@ -49,9 +50,12 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("chunks"))
     )
+    # Only the texts of suspects are joined to chunks and spans. All others pass straight through.
+    touched = keep_rows(texts, suspects)
+    untouched = keep_rows(texts, texts.select("doc_id").join(suspects, "doc_id", "left_anti"))
     # Grouping by content is the byte comparison. Each task sends one row for a hot chunk.
     firsts = (
-        texts.join(suspects, "doc_id")
+        touched.join(suspects.hint("merge"), "doc_id")
         .mapInArrow(line_chunks.chunk_contents, line_chunks.CONTENTS)
         .groupBy("content")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"))
@@ -64,7 +68,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     return (
-        texts.join(removed, "doc_id", "left")
+        touched.join(removed, "doc_id", "left")
+        .unionByName(untouched, allowMissingColumns=True)
         .mapInArrow(partial(spans.remove_spans, lines_of, 2), spans.TRIMMED)
         .selectExpr("doc_id", "n_units AS n_lines", "n_removed", "spans", "string(kept) AS text")
     )
