@@ -17,6 +17,7 @@ from starsift.llm.kernels import line_chunks, spans
 from starsift.llm.kernels.text import lines_of
 from starsift.llm.selection import keep_rows
 from starsift.plans.joins import lookup
+from starsift.plans.scratch import release
 
 
 def chunk_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
@@ -43,33 +44,56 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     Rows that share an id are one document, so repeated rows get the same answer. Rows without an
     id and other columns are ignored. No rows give no rows.
     """
-    texts, chunks = texts_of(docs), store(chunk_lines(docs, window, radius))
-    repeated = store(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    texts, suspects = texts_of(docs), _suspects(chunk_lines(docs, window, radius))
+    # Only the texts of suspects are joined to their chunks. All others pass straight through.
+    touched = store(keep_rows(texts, suspects).join(suspects.hint("merge"), "doc_id"))
+    untouched = keep_rows(texts, texts.select("doc_id").join(suspects, "doc_id", "left_anti"))
+    return (
+        lookup(touched, _false_matches(touched), "doc_id")
+        .selectExpr("doc_id", "text", "array_except(later, ifnull(spared, array())) AS spans")
+        .unionByName(untouched, allowMissingColumns=True)
+        .mapInArrow(partial(spans.remove_spans, lines_of, 2), spans.TRIMMED)
+        .selectExpr("doc_id", "n_units AS n_lines", "n_removed", "spans", "string(kept) AS text")
+    )
+
+
+def _suspects(chunks: DataFrame) -> DataFrame:
+    """Per document, its `chunks` with a shared fingerprint. The `later` ones aren't its first."""
+    chunks, place, span = store(chunks), F.struct("doc_id", "start"), F.struct("start", "end")
+    repeated = store(
+        chunks.groupBy("fingerprint")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where("first < last")
+        .drop("last")
+    )
     suspects = store(
         lookup(chunks, repeated, "fingerprint", how="inner")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("chunks"))
+        .agg(
+            F.collect_set(span).alias("chunks"),
+            F.collect_set(F.when(place > F.col("first"), span)).alias("later"),
+        )
     )
-    # Only the texts of suspects are joined to chunks and spans. All others pass straight through.
-    touched = keep_rows(texts, suspects)
-    untouched = keep_rows(texts, texts.select("doc_id").join(suspects, "doc_id", "left_anti"))
+    release(chunks, repeated)
+    return suspects
+
+
+def _false_matches(touched: DataFrame) -> DataFrame:
+    """Per document, the `later` chunks that are `spared`, because no earlier one has their bytes.
+
+    Every suspect chunk is compared, but only a collision of fingerprints leaves a row. So the
+    result is small, and applying it doesn't move the texts again.
+    """
     # Grouping by content is the byte comparison. Each task sends one row for a hot chunk.
     firsts = (
-        touched.join(suspects.hint("merge"), "doc_id")
+        touched.select("doc_id", "text", "chunks")
         .mapInArrow(line_chunks.chunk_contents, line_chunks.CONTENTS)
         .groupBy("content")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
         .select("first.*")
     )
-    removed = (
-        suspects.selectExpr("doc_id", "inline(chunks)")
-        .join(firsts, ["doc_id", "start"], "left_anti")
+    return store(
+        firsts.intersect(touched.selectExpr("doc_id", "inline(later)"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    )
-    return (
-        touched.join(removed, "doc_id", "left")
-        .unionByName(untouched, allowMissingColumns=True)
-        .mapInArrow(partial(spans.remove_spans, lines_of, 2), spans.TRIMMED)
-        .selectExpr("doc_id", "n_units AS n_lines", "n_removed", "spans", "string(kept) AS text")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spared"))
     )

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from starsift.llm import queries, queries_sql
+from starsift.llm import line_dedup, queries, queries_sql
 from starsift.llm.kernels import recompression, suffixes, windows
 from starsift.llm.kernels.text import bytes_of, words_of
 from starsift.llm.line_dedup import chunk_lines, remove_repeated_chunks
@@ -207,6 +208,16 @@ def test_exactly_the_later_copies_of_chunks_go(spark, small_or_large):
         assert list(filter(None, utf8(text).splitlines())) == after
 
 
+def test_chunks_with_equal_fingerprints_but_other_bytes_stay(spark, small_or_large, monkeypatch):
+    def all_colliding(*arguments):
+        return chunk_lines(*arguments).withColumn("fingerprint", F.lit(0))
+
+    monkeypatch.setattr(line_dedup, "chunk_lines", all_colliding)
+    rows = list(enumerate(["a\nb", "c\nd", "a\nb", "c\nd", "e\nf"]))
+    found = frame(remove_repeated_chunks(documents(spark, rows)), "doc_id")
+    assert found.text.tolist() == ["a\nb", "c\nd", "", "", "e\nf"]
+
+
 @pytest.mark.parametrize(
     "remove", [remove_repeated_passages, remove_repeated_bytes, remove_repeated_chunks]
 )
