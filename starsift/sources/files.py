@@ -48,6 +48,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 class TemporaryFolder:
     """A new folder under `parent`, which is removed when the application ends, if not before."""
 

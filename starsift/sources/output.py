@@ -1,7 +1,8 @@
 """Write-once output folders, which are what makes the jobs restartable.
 
 A result is written under a hidden name and renamed into place, so it is either whole or absent.
-A rerun reads what is there and computes only the rest. Nothing is ever overwritten or deleted.
+A rerun reads what is there and computes only the rest. Nothing is ever overwritten, and only
+`RecentVersions` deletes: the outdated tables that it wrote itself.
 Like Spark's streaming checkpoints, this needs one writer and a file system with atomic renames.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -135,6 +137,28 @@ class OutputFolder:
             )
 
 
+class RecentVersions:
+    """Writes successive versions of a table, and removes its own beyond the newest `keep`.
+
+    Versions that it finds in the folder, such as those of an earlier run, are left alone.
+    """
+
+    def __init__(self, folder: OutputFolder, keep: int) -> None:
+        if keep < 2:
+            raise ValueError("keep at least 2 versions: a replayed update starts from the older")
+        self.folder = folder
+        self.keep = keep
+        self._written: deque[str] = deque()
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        if self.folder.has(name):
+            return
+        self.folder.table(name, rows)
+        self._written.append((self.folder / name).path)
+        if len(self._written) > self.keep:
+            files.remove_folder(self.folder.spark, self._written.popleft())
+
+
 def fingerprint(*inputs: object) -> str:
     """A short digest of some settings and stored tables, which changes when any of them does."""
     return hashlib.sha256(json.dumps(inputs, default=_describe).encode()).hexdigest()[:16]

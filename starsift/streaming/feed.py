@@ -16,7 +16,7 @@ from starsift.models.bias import PENALTY, BiasModel
 from starsift.operators.profiles import TOP_SIZE
 from starsift.plans.ordering import first_rows_per_group
 from starsift.sources.merge_table import MergeTable
-from starsift.sources.output import OutputFolder
+from starsift.sources.output import OutputFolder, RecentVersions
 from starsift.streaming.runner import start_batches
 
 
@@ -55,12 +55,14 @@ class MovieEffects:
 
     Any event moves the overall mean and so all effects. Each micro-batch therefore stores a new
     version of this catalogue-sized table, from the previous version and its own events alone.
+    A run keeps the newest `keep` of its versions, so a reader has `keep` - 1 batches to finish.
     """
 
-    def __init__(self, output: OutputFolder, penalty: float = PENALTY) -> None:
+    def __init__(self, output: OutputFolder, penalty: float = PENALTY, keep: int = 10) -> None:
         self.output = output
         self.penalty = penalty
         self._versions = output / "movie_effects"
+        self._recent = RecentVersions(self._versions, keep)
 
     def start(
         self, history: DataFrame, events: DataFrame, interval: str | None = None
@@ -88,7 +90,7 @@ class MovieEffects:
             "total / n_ratings AS mean_rating",
             f"(total - n_ratings * mu) / (n_ratings + {double(self.penalty)}) AS effect",
         )
-        self._versions.table(_version_name(version), effects)
+        self._recent.add(_version_name(version), effects)
 
 
 class DailyError:

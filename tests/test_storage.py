@@ -6,6 +6,7 @@ import pytest
 
 from starsift.sources import merge_table
 from starsift.sources.merge_table import MergeTable
+from starsift.sources.output import RecentVersions
 from starsift.sources.tables import small_table
 from tests.support import bag, final_plan
 
@@ -37,6 +38,14 @@ def test_other_files_in_the_folder_are_left_alone(spark, output):
     assert note.read_text() == "keep"
 
 
+def test_only_versions_of_the_same_run_are_removed(spark, output):
+    output.table("v0", spark.range(1))
+    versions = RecentVersions(output, keep=2)
+    for name in ("v0", "v1", "v2", "v2", "v3"):
+        versions.add(name, spark.range(1))
+    assert output.names() == ["v0", "v2", "v3"]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, output):
     table = output.table("none", spark.range(0).selectExpr("id", "'a' AS split"), ["split"])
     assert (table.columns, table.count()) == (["id", "split"], 0)

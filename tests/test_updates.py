@@ -105,6 +105,17 @@ def test_feed_jobs_count_each_event_once_across_crashes(
     assert_same_rows(kind(output).read(), run_sql(odd_dir, sql))
 
 
+def test_movie_effects_keep_only_their_newest_versions(spark, odd_dir, output, tmp_path):
+    inbox, feed = tmp_path / "inbox", run_sql(odd_dir, "FROM rating_feed")
+    inbox.mkdir()
+    for n in range(3):
+        pq.write_table(feed.take(list(range(n, len(feed), 3))), inbox / f"{n}.parquet")
+    job, events = MovieEffects(output, keep=2), stream_events(spark, str(inbox), max_batch_bytes=1)
+    job.start(read_usable(spark, odd_dir), events).awaitTermination()
+    assert (output / "movie_effects").names() == ["version-000000002", "version-000000003"]
+    assert_same_rows(job.read(), run_sql(odd_dir, updates_sql.MOVIE_EFFECTS))
+
+
 def test_rating_files_are_taken_once_across_a_crash(spark, odd_dir, output, tmp_path, monkeypatch):
     """Each file starts with a byte order mark, and is dated months before the previous one."""
     inbox = tmp_path / "inbox"
