@@ -18,16 +18,21 @@ def chunk_lines(window: int, radius: int, batches: Batches) -> Batches:
 
     A hash rolls over the hashes of the last `window` lines. A chunk ends at a line where it is
     lower than at the `radius` lines on either side, unless too few lines would be left over.
+    Repeating lines tie and have no such minimum. Among them, a chunk ends every 2 * `radius` + 1
+    lines from the last minimum, so that a run of any length falls into equal chunks.
     """
     for batch in slices(batches, "text"):
         lines = lines_of(batch["text"])
         hashes, text = lines.hashes(), owners(np.diff(lines.bounds))
         line, top, bottom = np.arange(len(hashes)), lines.bounds[text], lines.bounds[text + 1]
         rolling = hash_sequences(hashes, np.maximum(top, line + 1 - window), line + 1)
-        is_last = (line - radius >= top) & (line + radius + 1 < bottom)
+        has_room = (line - radius >= top) & (line + radius + 1 < bottom)
+        is_last, ties = has_room.copy(), np.zeros(len(line), bool)
         for distance in range(1, radius + 1):
             is_last &= rolling < np.minimum(np.roll(rolling, distance), np.roll(rolling, -distance))
+            ties |= rolling == np.roll(rolling, distance)
         cuts = np.append(0, np.flatnonzero(is_last | (line + 1 == bottom)) + 1)
+        cuts = _cut_runs(cuts, np.flatnonzero(ties & has_room) + 1, radius)
         several = np.diff(cuts) > 1
         start, end = cuts[:-1][several], cuts[1:][several]
         yield pa.record_batch(
@@ -40,6 +45,13 @@ def chunk_lines(window: int, radius: int, batches: Batches) -> Batches:
         )
 
 
+def _cut_runs(cuts: np.ndarray, tied: np.ndarray, radius: int) -> np.ndarray:
+    """Add the `tied` places that are whole chunks after one cut, and not too near the next."""
+    following = np.searchsorted(cuts, tied)
+    is_due = (tied - cuts[following - 1]) % (2 * radius + 1) == 0
+    return np.union1d(cuts, tied[is_due & (cuts[following] - tied > radius)])
+
+
 def chunk_contents(batches: Batches) -> Batches:
     """Cut out the bytes of each document's `chunks`, without the line break at their end."""
     for batch in slices(batches, "text"):

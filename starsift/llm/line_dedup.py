@@ -2,7 +2,8 @@
 
 Texts are cut into chunks of several lines wherever a rolling hash over the lines' hashes has a
 local minimum. A boundary depends only on the lines near it, so a block is cut the same way wherever
-it is pasted, and an inserted line disturbs only the chunks around it.
+it is pasted, and an inserted line disturbs only the chunks around it. A run of identical lines has
+no minimum, and is cut at even steps instead.
 """
 
 from __future__ import annotations

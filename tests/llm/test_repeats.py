@@ -187,6 +187,24 @@ def test_a_pasted_block_is_found_wherever_it_lies(spark):
         assert [line for line in row.text.split("\n") if line not in block] == own
 
 
+def test_runs_of_one_line_go_whatever_their_length(spark):
+    rows = [(1, "same line\n" * 100), (2, "same line\n" * 120)]
+    found = frame(remove_repeated_chunks(documents(spark, rows)), "doc_id")
+    # The first chunk of three lines stays, and so does the only one of four, which ends the run.
+    assert found.text.tolist() == ["same line\n" * 7, ""]
+
+
+@pytest.mark.parametrize(("period", "window", "radius"), [(1, 2, 1), (1, 1, 3), (2, 3, 2)])
+def test_short_chunks_cover_runs_between_other_lines(spark, period, window, radius):
+    texts = {n: lines(n, n) + lines(period, 0) * (60 + n) + lines(n % 4, 50 + n) for n in range(12)}
+    table = documents(spark, [(n, "\n".join(text)) for n, text in texts.items()])
+    chunks = frame(chunk_lines(table, window, radius)).sort_values("start")
+    assert (chunks.end - chunks.start).between(radius + 1, 25).all()
+    for n, text in texts.items():
+        own = chunks[chunks.doc_id == n]
+        assert [*own.start, len(text)] == [0, *own.end]
+
+
 def test_exactly_the_later_copies_of_chunks_go(spark, small_or_large):
     rows = [*odd_corpus(), (600, "a\r\n\r\nb"), (601, "a\r\n\r\nb\n"), (602, "a\nb")]
     table, texts = cluttered(spark, [*rows, rows[20]]), dict(rows)
