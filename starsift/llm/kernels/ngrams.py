@@ -1,8 +1,11 @@
-"""N-grams as 64-bit keys, and the Kneser-Ney estimates that one shard of their counts gives.
+"""N-grams of hashed words, and the Kneser-Ney estimates that one shard of their counts gives.
 
-From the top, a key holds a fold, the history from the latest word back, and the predicted word.
-N-grams are sharded by the latest word of their history. So every order above the first finds all
-its counts, continuation counts and back-off weights in the same shard.
+A word is a 64-bit hash whose lowest bit is a fold, so folds share nothing. N-grams are sharded by
+the latest word of their history. So every order above the first finds all its counts, continuation
+counts and back-off weights in the same shard, which also holds the unigram counts of its words.
+
+A word's probability is its unigram probability, which its own shard knows, times a factor that the
+shard of the word before it knows. The logarithms of both are summed per text where they are known.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 
@@ -21,224 +23,293 @@ from starsift.kernels.arrays import Batches
 from starsift.llm.kernels.buffers import bounds_of, is_new, owners, row_groups, slices
 from starsift.llm.kernels.text import words_of
 
-WORD_COUNTS = "word bigint, count bigint"
-COUNTS = "shard int, keys binary, counts binary"
-SHARDS = f"{COUNTS}, tallies array<bigint>"
-PARCELS = "tile int, block bigint, keys binary, counts binary"
+COUNTS = "shard int, words binary, grams binary, counts binary"
+CONTINUATIONS = "shard int, word bigint, count bigint"
+PARCELS = "tile int, block bigint, words binary, grams binary, counts binary"
 ANSWERS = "block bigint, is_roster boolean, content binary"
-SCORES = "doc_id bigint, lang string, n_words bigint, n_unknown bigint, log_probability double"
+SHARDS = f"{COUNTS}, tallies array<bigint>"
+SCORES = (
+    "doc_id bigint, lang string, digest bigint, n_words bigint, n_unknown bigint, "
+    "log_probability double"
+)
 
 N_FOLDS = 2
-# Id 0 stands before a text and ends it. Unknown words are hashed into a few classes, which keeps
-# them from all falling into one shard.
-N_UNKNOWN_CLASSES = 16
-N_RESERVED_IDS = 1 + N_UNKNOWN_CLASSES
-# Discounts are estimated from how many n-grams occur 1 to 4 times.
+# One mark stands before a text and ends it. The other stands for a word that is stuttered.
+BOUNDARY, STUTTER = 0, N_FOLDS
+# An unknown word is charged as one of this many equally likely ones.
+POSSIBLE_WORDS = 10**7
+# Discounts are estimated from how many n-grams occur 1 to 4 times. Two more tallies hold how many
+# occur more often, and the sum of all counts.
 N_TALLIED_COUNTS = 4
+N_TALLIES = N_TALLIED_COUNTS + 2
+# In place of a block, these mark the rows that bring a tile its counts.
+NGRAMS_ROW, UNIGRAMS_ROW = -2, -1
 
 _BLOCK_BYTES = 2**22
 
 
 class Layout(NamedTuple):
-    """The hashes of the known words, commonest first, and how n-grams are keyed and sharded."""
+    """How long n-grams are, and over how many shards they are dealt."""
 
-    vocabulary: np.ndarray
     order: int
-    id_bits: int
     n_shards: int
 
-    @property
-    def n_ids(self) -> int:
-        return N_RESERVED_IDS + len(self.vocabulary)
-
 
 class Smoothing(NamedTuple):
-    """Per fold: discounts by order and by count up to 3, and the probability of each id."""
+    """Per fold: discounts by order and count, the sum of unigram counts, and each word's floor."""
 
     discounts: np.ndarray
-    unigrams: np.ndarray
-
+    totals: np.ndarray
+    floors: np.ndarray
 
-def count_words(batches: Batches) -> Batches:
-    for batch in batches:
-        hashes = [words_of(part["text"]).hashes() for part in slices([batch], "text")]
-        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
-
-def word_ids(vocabulary: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each with its closing 0, and the texts' bounds among them.
+def word_keys(texts: pa.Array, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts, each with its closing boundary, and the texts' bounds among them.
 
     From its third time in a row a word counts as unknown, or stutter would pass for fluent text.
     """
     words = words_of(texts)
-    hashes = words.hashes()
-    place = pc.index_in(hashes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
+    hashes = words.hashes().view(np.int64)
     again = ~(is_new(hashes) | is_new(owners(np.diff(words.bounds))))
-    unknown = (place < 0) | (again & np.roll(again, 1))
-    unknown_class = (hashes % N_UNKNOWN_CLASSES).astype(np.int32)
-    ids = np.where(unknown, 1 + unknown_class, N_RESERVED_IDS + place)
-    return np.insert(ids, words.bounds[1:], 0), words.bounds + np.arange(len(words.bounds))
-
-
-def _by_shard(layout: Layout, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each shard with any, the keys of its n-grams and their places among `ids`."""
-    earlier = np.roll(ids, 1)
-    keys, shard = np.divmod(earlier.astype(np.int64), layout.n_shards)
-    for distance in range(2, layout.order):
-        earlier = np.roll(ids, distance) * (earlier != 0)
-        keys = keys << layout.id_bits | earlier
-    keys = keys << layout.id_bits | ids
-    order = np.argsort(shard.astype(np.uint16), kind="stable")
+    keys = np.where(again & np.roll(again, 1), STUTTER, hashes & -N_FOLDS)
+    bounds = words.bounds + np.arange(len(words.bounds))
+    return np.insert(keys, words.bounds[1:], BOUNDARY) + np.repeat(folds, np.diff(bounds)), bounds
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the place of each key among them."""
+    encoded = pa.array(keys.ravel()).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(keys.shape)
+
+
+def _by_shard(
+    layout: Layout, keys: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each shard with any, the words of its n-grams, the n-grams, and their places in `keys`.
+
+    An n-gram is a column of places among those words: its history from the latest word back, and
+    then the predicted word. So a word's hash travels once per parcel.
+    """
+    columns = [np.roll(keys, distance) for distance in range(1, layout.order)]
+    boundary, outside = BOUNDARY + keys % N_FOLDS, np.zeros(len(keys), bool)
+    for earlier in columns:
+        outside |= earlier & -N_FOLDS == BOUNDARY
+        earlier[outside] = boundary[outside]
+    shard = (columns[0] % layout.n_shards).astype(np.uint16)
+    order = np.argsort(shard, kind="stable")
     for number, (low, high) in enumerate(pairwise(bounds_of(np.bincount(shard)))):
         if high > low:
-            yield number, keys[order[low:high]], order[low:high]
+            at = order[low:high]
+            yield number, *_numbered(np.stack([column[at] for column in (*columns, keys)])), at
 
 
-def _fold_bits(layout: Layout, folds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.repeat(folds.astype(np.int64) << layout.order * layout.id_bits, np.diff(bounds))
+def _distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sort n-grams, and add up the counts of equal ones. Without `counts`, each counts once."""
+    keys, radix = grams[0].astype(np.int64), int(grams.max()) + 1
+    for column in grams[1:]:
+        if keys.max() >= 2**62 // radix:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * radix + column
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(is_new(keys[order]))
+    counts = np.ones(len(keys), np.int64) if counts is None else counts[order]
+    return grams[:, order[firsts]], np.add.reduceat(counts, firsts)
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, each of their eight bytes by its own statistics."""
-    stream = zstandard.ZstdCompressor(1).compressobj(8 * len(numbers))
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
+    """Compress numbers from 0 up, each of the bytes that they need by its own statistics."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    stream = zstandard.ZstdCompressor(1).compressobj(width * numbers.size)
+    digits = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)
+    planes = np.ascontiguousarray(digits[:, :width].T).reshape(-1, numbers.shape[-1])
     block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    parts = [stream.compress(plane.tobytes()) + stream.flush(block) for plane in planes]
-    return b"".join(parts) + stream.flush()
+    parts = [stream.compress(plane) + stream.flush(block) for plane in planes]
+    return b"".join([bytes([width]), *parts, stream.flush()])
 
 
 def _expand(squeezed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+    planes = np.frombuffer(zstandard.decompress(squeezed[1:]), np.uint8).reshape(squeezed[0], -1)
+    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
 
 
-def _counts_row(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+def _counts_row(shard: int, words: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> dict:
+    """Pack sorted n-grams. A word is a step from the one before, while the columns above agree."""
+    steps = np.diff(grams, prepend=0)
+    restarts = np.logical_or.accumulate(steps[:-1] != 0)
+    steps[1:][restarts] = grams[1:][restarts]
     return {
         "shard": pa.array([shard], pa.int32()),
-        "keys": [_squeeze(np.diff(keys, prepend=0))],
+        "words": [words.tobytes()],
+        "grams": [_squeeze(steps)],
         "counts": [_squeeze(counts)],
     }
 
 
-def _read_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.cumsum(_expand(row["keys"])), _expand(row["counts"])
+def _read_parcel(layout: Layout, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    grams = _expand(row["grams"]).reshape(layout.order, -1)
+    return np.frombuffer(row["words"], np.int64), grams, _expand(row["counts"])
+
+
+def _read_counts(layout: Layout, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    words, steps, counts = _read_parcel(layout, row)
+    grams, restarts = np.empty(steps.shape, np.int32), np.zeros(len(counts), bool)
+    for column, step in zip(grams, steps):
+        sums = np.cumsum(step)
+        column[:] = sums - np.maximum.accumulate((sums - step) * restarts)
+        restarts |= step != 0
+    return words, grams, counts
 
 
 def count_ngrams(layout: Layout, batches: Batches) -> Batches:
     """Count the n-grams of each block of texts under the texts' own folds."""
     for batch in slices(batches, "text", _BLOCK_BYTES):
-        ids, bounds = word_ids(layout.vocabulary, batch["text"])
-        fold = _fold_bits(layout, batch["fold"].to_numpy(), bounds)
+        keys, _ = word_keys(batch["text"], batch["fold"].to_numpy())
         yield pa.concat_batches(
             [
-                pa.record_batch(_counts_row(shard, *np.unique(keys | fold[at], return_counts=True)))
-                for shard, keys, at in _by_shard(layout, ids)
+                pa.record_batch(_counts_row(shard, words, *_distinct(grams)))
+                for shard, words, grams, _ in _by_shard(layout, keys)
             ]
         )
 
 
 def merge_counts(layout: Layout, parts: pa.Table) -> pa.Table:
-    """Add up a shard's counts, and tally its part of what smoothing must know of all shards.
+    """Add up a shard's counts, with its words in order, and tally them from the second order up."""
+    lists, grams, counts = zip(*(_read_counts(layout, row) for row in parts.to_pylist()))
+    words, places = np.unique(np.concatenate(lists), return_inverse=True)
+    places = np.split(places.astype(np.int32), np.cumsum([len(each) for each in lists]))
+    grams = np.hstack([place[each] for place, each in zip(places, grams)])
+    grams, counts = _distinct(grams, np.concatenate(counts))
+    tallies = sum(
+        _tallies(layout, len(level), words[level[0]], times)
+        for level, times in _levels(grams, counts)
+    )
+    row = _counts_row(parts["shard"][0].as_py(), words, grams, counts)
+    return pa.table({**row, "tallies": [tallies]})
 
-    Per fold, that is the counts of counts from the second order up, and then for each id the
-    number of different words before it.
-    """
-    keys, counts = map(np.concatenate, zip(*map(_read_counts, parts.to_pylist())))
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(is_new(keys[order]))
-    keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
-    levels, tallies = _levels(layout, keys, counts), []
-    for n, (grams, times) in enumerate(levels, 2):
-        cells = (grams >> n * layout.id_bits) * N_TALLIED_COUNTS + times - 1
-        few = cells[times <= N_TALLIED_COUNTS]
-        tallies.append(np.bincount(few, minlength=N_FOLDS * N_TALLIED_COUNTS))
-    bigrams = levels[0][0]
-    cells = (bigrams >> 2 * layout.id_bits) * layout.n_ids + _predicted(layout, bigrams)
-    tallies.append(np.bincount(cells, minlength=N_FOLDS * layout.n_ids))
-    by_fold = np.hstack([each.reshape(N_FOLDS, -1) for each in tallies])
-    row = _counts_row(parts["shard"][0].as_py(), keys, counts)
-    return pa.table({**row, "tallies": [by_fold.ravel()]})
-
-
-def _predicted(layout: Layout, keys: np.ndarray) -> np.ndarray:
-    return keys & (1 << layout.id_bits) - 1
-
-
-def _shortened(layout: Layout, keys: np.ndarray, n_words: int) -> np.ndarray:
-    """Drop the `n_words` oldest words of the history."""
-    return keys >> (n_words + 1) * layout.id_bits << layout.id_bits | _predicted(layout, keys)
-
-
-def _levels(layout: Layout, keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Keys and counts from bigrams up. Below the top, a count is of the different words before."""
-    levels = [(keys, counts)]
-    while len(levels) < layout.order - 1:
-        levels.insert(0, np.unique(_shortened(layout, levels[0][0], 1), return_counts=True))
-    return levels
 
+def count_continuations(layout: Layout, batches: Batches) -> Batches:
+    """For each word of each shard, the number of different words before it in that shard."""
+    for (row,) in row_groups(batches, "shard"):
+        words, grams, _ = _read_counts(layout, row)
+        counts = np.bincount(_distinct(grams[[0, -1]])[0][1], minlength=len(words))
+        shard = np.full(len(words), row["shard"], np.int32)
+        yield pa.record_batch({"shard": shard, "word": words, "count": counts})
 
-class _Level:
-    """One order of a shard: its discounted probabilities, and what each history leaves over."""
 
-    def __init__(self, id_bits: int, keys: np.ndarray, counts: np.ndarray, discount: np.ndarray):
-        new = is_new(keys >> id_bits)
-        firsts = np.flatnonzero(new)
-        totals = np.add.reduceat(counts, firsts)
-        self._id_bits, self._keys, self._histories = id_bits, keys, keys[firsts] >> id_bits
-        self._kept = (counts - discount) / totals[np.cumsum(new) - 1]
-        self._left_over = np.add.reduceat(discount, firsts) / totals
+def pack_unigrams(layout: Layout, rows: pa.Table) -> pa.Table:
+    """Pack the counts of a shard's words in their order, and tally those whose own shard it is."""
+    rows = rows.sort_by("word")
+    words, counts = rows["word"].to_numpy(), rows["count"].to_numpy()
+    own = words % layout.n_shards == rows["shard"][0].as_py()
+    return pa.table(
+        {
+            "shard": rows["shard"][:1],
+            "words": pa.nulls(1, pa.binary()),
+            "grams": pa.nulls(1, pa.binary()),
+            "counts": [_squeeze(counts)],
+            "tallies": [_tallies(layout, 1, words[own], counts[own])],
+        }
+    )
+
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        weight = _look_up(self._histories, self._left_over, keys >> self._id_bits, 1.0)
-        return _look_up(self._keys, self._kept, keys, 0.0) + weight * lower
+def _tallies(layout: Layout, n: int, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A shard's part, for order `n`, of what smoothing must know of all shards."""
+    tallies = np.zeros((N_FOLDS, layout.order, N_TALLIES), np.int64)
+    for fold in range(N_FOLDS):
+        own = counts[words % N_FOLDS == fold]
+        tallies[fold, n - 1, :-1] = np.bincount(own.clip(max=N_TALLIES - 1), None, N_TALLIES)[1:]
+        tallies[fold, n - 1, -1] = own.sum()
+    return tallies.ravel()
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
-    at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+def _levels(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """N-grams and counts from bigrams up. Below the top, a count is of different words before."""
+    levels = [(grams, counts)]
+    while len(levels[0][0]) > 2:
+        levels.insert(0, _distinct(np.delete(levels[0][0], -2, axis=0)))
+    return levels
 
 
-def shard_loads(layout: Layout, batches: Batches) -> Batches:
+class _Shard:
+    """The estimates of one shard. A history is keyed by the place of the next shorter one."""
+
+    def __init__(self, layout: Layout, smoothing: Smoothing, ngrams: dict, unigrams: dict):
+        self._words, grams, counts = _read_counts(layout, ngrams)
+        fold, times = self._words % N_FOLDS, _expand(unigrams["counts"])
+        kept = times - smoothing.discounts[fold, 0, np.minimum(times, 3)]
+        self._unigrams = kept / smoothing.totals[fold]
+        self._levels = []
+        for level, times in _levels(grams, counts):
+            discount = smoothing.discounts[fold[level[0]], len(level) - 1, np.minimum(times, 3)]
+            history = np.zeros(len(times), np.int64)
+            for (histories, *_), earlier in zip(self._levels, level):
+                history = _find(histories, self._extended(history, earlier))
+            history = self._extended(history, level[-2])
+            new = is_new(history)
+            firsts, place = np.flatnonzero(new), np.cumsum(new) - 1
+            totals = np.add.reduceat(times, firsts)
+            left_over = np.add.reduceat(discount, firsts) / totals
+            keys, kept = self._extended(place, level[-1]), (times - discount) / totals[place]
+            self._levels.append((history[firsts], left_over, keys, kept))
+
+    def _extended(self, history: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """One key for two places. If either is -1, it equals no key of two that were found."""
+        return history * (len(self._words) + 1) + word
+
+    def estimate(
+        self, words: np.ndarray, grams: np.ndarray, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words the shard has, their unigram probabilities, and those of the n-grams."""
+        places = _find(self._words, words)
+        unigrams = floors + np.where(places < 0, 0.0, self._unigrams[places])
+        chance, history, grams = unigrams[grams[-1]], np.zeros_like(grams[0]), places[grams]
+        for (histories, left_over, keys, kept), earlier in zip(self._levels, grams):
+            history = _find(histories, self._extended(history, earlier))
+            gram = _find(keys, self._extended(history, grams[-1]))
+            chance *= np.where(history < 0, 1.0, left_over[history])
+            chance += np.where(gram < 0, 0.0, kept[gram])
+        return places >= 0, unigrams, chance
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The places of `wanted` among sorted `keys`, or -1. Searching in order spares the cache."""
+    order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    at[order] = np.searchsorted(keys, wanted[order]).clip(max=len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def shard_loads(n_shards: int, batches: Batches) -> Batches:
     """Count how many n-grams the texts would send to each shard."""
-    loads = np.zeros(layout.n_shards, np.int64)
+    loads = np.zeros(n_shards, np.int64)
     for batch in slices(batches, "text"):
-        ids, _ = word_ids(layout.vocabulary, batch["text"])
-        loads += np.bincount(ids % layout.n_shards, minlength=layout.n_shards)
-    yield pa.record_batch({"shard": np.arange(layout.n_shards), "load": loads})
+        keys, _ = word_keys(batch["text"], batch["fold"].to_numpy())
+        loads += np.bincount(keys % n_shards, minlength=n_shards)
+    yield pa.record_batch({"shard": np.arange(n_shards), "load": loads})
 
 
 def ask_shards(layout: Layout, first_tiles: list[int], batches: Batches) -> Batches:
-    """Send each block's n-grams, under the fold that the text isn't in, to a tile of their shard.
+    """Send each block's n-grams, under the fold that scores the text, to a tile of their shard.
 
-    A parcel's `counts` tell how many of its keys belong to each text of the block. A roster of the
-    texts travels along, as a parcel without keys.
+    A parcel's `counts` tell how many of its n-grams belong to each text of the block. A roster of
+    the texts travels along, as a parcel without n-grams.
     """
     partition = TaskContext.get().partitionId()
-    schema = pa.schema(
-        {"tile": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
-    )
+    contents = dict.fromkeys(("words", "grams", "counts"), pa.binary())
+    schema = pa.schema({"tile": pa.int32(), "block": pa.int64(), **contents})
     for number, batch in enumerate(slices(batches, "text", _BLOCK_BYTES)):
         block, turn = partition << 32 | number, partition * 31 + number
-        ids, bounds = word_ids(layout.vocabulary, batch["text"])
-        fold = _fold_bits(layout, (batch["fold"].to_numpy() + 1) % N_FOLDS, bounds)
-        parcels = [(turn % first_tiles[-1], block, None, _roster(batch, ids, bounds))]
-        for shard, keys, at in _by_shard(layout, ids):
+        keys, bounds = word_keys(batch["text"], batch["fold"].to_numpy())
+        parcels = [(turn % first_tiles[-1], block, None, None, _roster(batch, bounds))]
+        for shard, words, grams, at in _by_shard(layout, keys):
             tile = first_tiles[shard] + turn % (first_tiles[shard + 1] - first_tiles[shard])
             counts = np.diff(np.searchsorted(at, bounds))
-            parcels.append((tile, block, _squeeze(keys | fold[at]), _squeeze(counts)))
+            parcels.append((tile, block, words.tobytes(), _squeeze(grams), _squeeze(counts)))
         yield pa.record_batch(list(zip(*parcels)), schema)
 
 
-def _roster(batch: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> bytes:
-    roster = pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "lang": batch["lang"],
-            "n_words": np.diff(bounds) - 1,
-            "n_unknown": np.diff(bounds_of(ids < N_RESERVED_IDS)[bounds]) - 1,
-        }
-    )
+def _roster(batch: pa.RecordBatch, bounds: np.ndarray) -> bytes:
+    n_words = pa.array(np.diff(bounds) - 1)
+    roster = batch.select(["doc_id", "lang", "digest"]).append_column("n_words", n_words)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, roster.schema) as stream:
         stream.write_batch(roster)
@@ -246,45 +317,45 @@ def _roster(batch: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray) -> bytes
 
 
 def answer_parcels(layout: Layout, smoothing: Smoothing, batches: Batches) -> Batches:
-    """Join parcels to their tile's counts, which come first, and sum log probabilities per text."""
+    """Join parcels to their tile's counts, which come first, and answer with sums per text."""
     for tile in row_groups(batches, "tile"):
-        levels = []
+        shard = None
         for row in tile:
-            if row["block"] is None:
-                levels = _load_levels(layout, smoothing, row)
+            if row["block"] == NGRAMS_ROW:
+                shard = _Shard(layout, smoothing, row, next(tile))
                 continue
-            content = row["counts"]
-            if row["keys"] is not None:
-                keys, counts = _expand(row["keys"]), _expand(row["counts"])
-                order = np.argsort(keys)
-                logs = np.log(_probabilities(layout, smoothing, levels, keys[order]))
-                sums = np.bincount(owners(counts)[order], logs, len(counts))
-                content = sums.astype("<f4").tobytes()
+            is_roster = row["grams"] is None
+            content = row["counts"] if is_roster else _answer(layout, smoothing, shard, row)
             yield pa.record_batch(
-                {"block": [row["block"]], "is_roster": [row["keys"] is None], "content": [content]}
+                {"block": [row["block"]], "is_roster": [is_roster], "content": [content]}
             )
 
 
-def _load_levels(layout: Layout, smoothing: Smoothing, row: dict) -> list[_Level]:
-    levels = []
-    for n, (keys, counts) in enumerate(_levels(layout, *_read_counts(row)), 2):
-        discount = smoothing.discounts[keys >> n * layout.id_bits, n - 2, np.minimum(counts, 3)]
-        levels.append(_Level(layout.id_bits, keys, counts, discount))
-    return levels
-
+def _answer(layout: Layout, smoothing: Smoothing, shard: _Shard | None, parcel: dict) -> bytes:
+    """A shard's part of each text's log probability, and then of its number of unknown words.
 
-def _probabilities(
-    layout: Layout, smoothing: Smoothing, levels: list[_Level], keys: np.ndarray
-) -> np.ndarray:
-    chance = smoothing.unigrams[keys >> layout.order * layout.id_bits, _predicted(layout, keys)]
-    for n, level in enumerate(levels, 2):
-        chance = level.interpolate(_shortened(layout, keys, layout.order - n), chance)
-    return chance
+    A predicted word that the shard lacks follows none of its histories. Its factor is then just
+    their back-off weights, whatever unigram probability stands in for the true one.
+    """
+    words, grams, counts = _read_parcel(layout, parcel)
+    unigrams = smoothing.floors[words % N_FOLDS]
+    if shard is None:
+        known, chance = np.zeros(len(words), bool), unigrams[grams[-1]]
+    else:
+        known, unigrams, chance = shard.estimate(words, grams, unigrams)
+    latest, text, mark = grams[0], owners(counts), words & -N_FOLDS
+    own = np.where(known & (mark == STUTTER), unigrams / POSSIBLE_WORDS, unigrams)
+    sums = np.bincount(text, np.log(own[latest] * chance / unigrams[grams[-1]]), len(counts))
+    unknown = (mark == STUTTER) | ~(known | (mark == BOUNDARY))
+    n_unknown = np.bincount(text[unknown[latest]], minlength=len(counts))
+    return sums.astype("<f4").tobytes() + _squeeze(n_unknown)
 
 
 def total_answers(block: pa.Table) -> pa.Table:
     """Add up what all shards answered for one block of texts."""
     *answers, roster = block.sort_by("is_roster")["content"].to_pylist()
-    sums = np.sort([np.frombuffer(answer, "<f4") for answer in answers], axis=0)
+    texts = pa.ipc.open_stream(roster).read_all()
+    sums = np.sort([np.frombuffer(answer, "<f4", len(texts)) for answer in answers], axis=0)
+    n_unknown = pa.array(sum(_expand(answer[sums[0].nbytes :]) for answer in answers))
     total = pa.array(sums.sum(axis=0, dtype=np.float64))
-    return pa.ipc.open_stream(roster).read_all().append_column("log_probability", total)
+    return texts.append_column("n_unknown", n_unknown).append_column("log_probability", total)

@@ -1,8 +1,8 @@
 """An interpolated, modified Kneser-Ney model of word n-grams (Chen and Goodman, 1999).
 
-The counts stay in a sharded table. Texts are scored by joining their n-grams to those shards, in
-compressed parcels of about three bytes per word. Only what has a fixed size, the vocabulary, the
-discounts and the unigram probabilities, passes through the coordinating process.
+The counts of all orders stay in a sharded table, under 64-bit hashes of the words, so there is no
+limit to the vocabulary. Texts are scored by joining their n-grams to those shards, in compressed
+parcels. Only a few tallies, for the discounts, pass through the coordinating process.
 
 The model is cross-fitted. Texts fall into two folds by their hash, each fold has its own counts,
 and a text is scored by the other fold's. So training texts and their copies aren't flattered, and
@@ -13,28 +13,27 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import bucket
-from starsift.functions.literals import double, long_list
+from starsift.functions.literals import long_list
 from starsift.llm.corpus import store, texts_of
 from starsift.llm.kernels import ngrams
-from starsift.plans.scratch import release
-from starsift.plans.sizing import core_count
+from starsift.plans.sizing import core_count, is_small
 
-# An unknown word is charged as one of this many equally likely ones.
-POSSIBLE_WORDS = 10**7
 # The discounts for counts of 0, 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 _TRAINING_WORDS_PER_SHARD = 10**6
 _LOAD_SAMPLE_STRIDE = 50
+# Parcels outweigh their texts. Scoring in turns keeps only a part of them on disk at a time.
+_TURNS_PER_FOLD = 2
 
 
 @dataclass(frozen=True)
@@ -44,26 +43,43 @@ class KneserNey:
     counts: DataFrame
 
     def perplexities(self, docs: DataFrame, words_per_task: int = 2**24) -> DataFrame:
-        """Return each row's `doc_id`, `lang`, `n_words`, `n_unknown` and `perplexity` per word.
+        """Store each row's `doc_id`, `lang`, `digest`, `n_words`, `n_unknown` and `perplexity`.
 
-        The end of the text counts as a word. A text without words has a null perplexity. A shard
-        is copied to as many tasks as its load needs, so a word may precede a third of all words.
+        The digest is a hash of the text, and the perplexity is per word. The end of the text counts
+        as a word. A text without words has a null perplexity. A shard is copied to as many tasks as
+        its load needs, so a word may precede a third of all words.
         """
-        texts = _with_folds(texts_of(docs, F.col("lang").cast("string")))
-        first_tiles = self._first_tiles(texts, words_per_task)
+        texts = _with_folds(texts_of(docs, F.col("lang").cast("string"))).withColumns(
+            {"digest": F.xxhash64("text"), "fold": (F.col("fold") + 1) % ngrams.N_FOLDS}
+        )
+        if is_small(docs):
+            return store(self._score(texts, self.counts, self._first_tiles(texts, words_per_task)))
+        first_tiles = self._first_tiles(texts, words_per_task * _TURNS_PER_FOLD)
+        turns = (
+            self._score(
+                texts.where(f"{bucket('doc_id', _TURNS_PER_FOLD)} = {part} AND fold = {fold}"),
+                self.counts.where(F.col("shard") % ngrams.N_FOLDS == fold),
+                first_tiles,
+            )
+            for fold in range(ngrams.N_FOLDS)
+            for part in range(_TURNS_PER_FOLD)
+        )
+        return reduce(lambda a, b: a.union(b), map(store, turns))
+
+    def _score(self, texts: DataFrame, counts: DataFrame, first_tiles: list[int]) -> DataFrame:
         # The sort makes a task that runs again cut the same blocks.
         parcels = texts.sortWithinPartitions("doc_id").mapInArrow(
             partial(ngrams.ask_shards, self.layout, first_tiles), ngrams.PARCELS
         )
         starts = f"CAST(array({long_list(first_tiles)}) AS array<int>)"
         tiles = f"explode(sequence({starts}[shard], {starts}[shard + 1] - 1)) AS tile"
-        spelling = math.log(POSSIBLE_WORDS / ngrams.N_UNKNOWN_CLASSES)
-        surprise = F.expr(f"(n_unknown * {double(spelling)} - log_probability) / (n_words + 1)")
+        block = f"bigint(if(grams IS NULL, {ngrams.UNIGRAMS_ROW}, {ngrams.NGRAMS_ROW})) AS block"
+        surprise = F.expr("-log_probability / (n_words + 1)")
         return (
-            self.counts.selectExpr(tiles, "bigint(NULL) AS block", "keys", "counts")
+            counts.selectExpr(tiles, block, "words", "grams", "counts")
             .union(parcels)
             .repartitionById(first_tiles[-1], "tile")
-            .sortWithinPartitions("tile", F.asc_nulls_first("block"))
+            .sortWithinPartitions("tile", "block")
             .mapInArrow(partial(ngrams.answer_parcels, self.layout, self.smoothing), ngrams.ANSWERS)
             .groupBy("block")
             .applyInArrow(ngrams.total_answers, ngrams.SCORES)
@@ -73,13 +89,8 @@ class KneserNey:
 
     def _first_tiles(self, texts: DataFrame, words_per_task: int) -> list[int]:
         """Share tiles out to the shards by their load in a sample. A miss only costs balance."""
-        loads = dict(
-            texts.where(f"{bucket('doc_id', _LOAD_SAMPLE_STRIDE)} = 0")
-            .mapInArrow(partial(ngrams.shard_loads, self.layout), "shard bigint, load bigint")
-            .groupBy("shard")
-            .sum("load")
-            .collect()
-        )
+        sample = texts.where(f"{bucket('doc_id', _LOAD_SAMPLE_STRIDE)} = 0")
+        loads = _shard_loads(sample, self.layout.n_shards)
         n_tiles = (
             1 + loads.get(shard, 0) * _LOAD_SAMPLE_STRIDE // words_per_task
             for shard in range(self.layout.n_shards)
@@ -87,66 +98,64 @@ class KneserNey:
         return list(accumulate(n_tiles, initial=0))
 
 
-def train_kneser_ney(docs: DataFrame, order: int = 3, vocabulary_size: int = 32_000) -> KneserNey:
+def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNey:
     """Count the n-grams of all texts of `docs`, which is read twice.
 
-    The vocabulary is the `vocabulary_size` commonest of the words that occur more than once. All
-    other words are counted too, as unknown. Without any text, all words are equally likely.
+    Every word is modelled, however rare. Without any text, all words are equally likely.
     """
-    needed_bits = (ngrams.N_RESERVED_IDS + vocabulary_size - 1).bit_length()
-    if order < 2 or order * needed_bits > 62:
-        raise ValueError("order must be at least 2, and so many word ids must fit in 62 bits")
-    # Ids that fill whole bytes compress best.
-    id_bits = min(8 * math.ceil(needed_bits / 8), 62 // order)
+    if order < 2:
+        raise ValueError("order must be at least 2")
     texts = _with_folds(texts_of(docs))
-    vocabulary, n_words = _commonest_words(texts, vocabulary_size)
-    needed = math.ceil(n_words / _TRAINING_WORDS_PER_SHARD)
+    needed = _shard_loads(texts, 1).get(0, 0) / _TRAINING_WORDS_PER_SHARD
     n_shards = min(max(needed, core_count(docs.sparkSession)), 2**15)
-    layout = ngrams.Layout(vocabulary, order, id_bits, n_shards)
+    # With as many shards for each fold, a shard holds the counts of only one.
+    layout = ngrams.Layout(order, ngrams.N_FOLDS * math.ceil(n_shards / ngrams.N_FOLDS))
 
     def merge_counts(parts: pa.Table) -> pa.Table:
         return ngrams.merge_counts(layout, parts)
 
+    def pack_unigrams(rows: pa.Table) -> pa.Table:
+        return ngrams.pack_unigrams(layout, rows)
+
     shards = store(
-        texts.sortWithinPartitions("doc_id")
+        texts.sortWithinPartitions("fold", "doc_id")
         .mapInArrow(partial(ngrams.count_ngrams, layout), ngrams.COUNTS)
-        .repartitionById(n_shards, "shard")
+        .repartitionById(layout.n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(merge_counts, ngrams.SHARDS)
     )
-    return KneserNey(layout, _smoothing(layout, shards), shards.drop("tallies"))
+    # However common a word is, it has one row per shard at most.
+    unigrams = store(
+        shards.mapInArrow(partial(ngrams.count_continuations, layout), ngrams.CONTINUATIONS)
+        .withColumn("count", F.sum("count").over(Window.partitionBy("word")))
+        .groupBy("shard")
+        .applyInArrow(pack_unigrams, ngrams.SHARDS)
+    )
+    counts = shards.union(unigrams)
+    return KneserNey(layout, _smoothing(layout, counts), counts.drop("tallies"))
 
 
 def _with_folds(texts: DataFrame) -> DataFrame:
     return texts.withColumn("fold", F.expr(bucket("text", ngrams.N_FOLDS)))
 
 
-def _commonest_words(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """The hashes of the vocabulary's words, and the number of all words."""
-    counts = store(
-        texts.select("text")
-        .mapInArrow(ngrams.count_words, ngrams.WORD_COUNTS)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-    )
-    commonest = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(size).toArrow()
-    n_words = counts.agg(F.sum("count")).first()[0] or 0
-    release(counts)
-    return commonest["word"].to_numpy().view(np.uint64), n_words
+def _shard_loads(texts: DataFrame, n_shards: int) -> dict[int, int]:
+    loads = texts.mapInArrow(partial(ngrams.shard_loads, n_shards), "shard bigint, load bigint")
+    return dict(loads.groupBy("shard").sum("load").collect())
 
 
 def _smoothing(layout: ngrams.Layout, shards: DataFrame) -> ngrams.Smoothing:
+    """What the unigrams' discounts free is shared evenly by all known and unknown words."""
     summed = shards.selectExpr("posexplode(tallies)").where("col > 0").groupBy("pos").sum("col")
     place, total = summed.toArrow().columns
-    per_fold = (layout.order - 1) * ngrams.N_TALLIED_COUNTS + layout.n_ids
-    tallies = np.zeros((ngrams.N_FOLDS, per_fold))
+    tallies = np.zeros((ngrams.N_FOLDS, layout.order, ngrams.N_TALLIES))
     tallies.flat[place.to_numpy()] = total.to_numpy()
-    of_counts, continuations = np.split(tallies, [-layout.n_ids], axis=1)
-    of_counts = of_counts.reshape(ngrams.N_FOLDS, layout.order - 1, -1)
-    return ngrams.Smoothing(
-        np.apply_along_axis(estimate_discounts, 2, of_counts),
-        np.apply_along_axis(_unigram_probabilities, 1, continuations.astype(np.int64)),
-    )
+    discounts = np.apply_along_axis(estimate_discounts, 2, tallies[..., : ngrams.N_TALLIED_COUNTS])
+    n_with_count, totals = tallies[:, 0, :-1], tallies[:, 0, -1]
+    freed = n_with_count * discounts[:, 0, np.minimum(np.arange(1, ngrams.N_TALLIES), 3)]
+    left_over = np.divide(freed.sum(axis=1), totals, out=np.ones(len(totals)), where=totals > 0)
+    floors = left_over / (n_with_count.sum(axis=1) + ngrams.POSSIBLE_WORDS)
+    return ngrams.Smoothing(discounts, totals, floors)
 
 
 def estimate_discounts(n_with_count: np.ndarray) -> np.ndarray:
@@ -158,11 +167,3 @@ def estimate_discounts(n_with_count: np.ndarray) -> np.ndarray:
         if discounts.min() > 0:
             return np.append(0.0, discounts)
     return np.array(FALLBACK_DISCOUNTS)
-
-
-def _unigram_probabilities(continuations: np.ndarray) -> np.ndarray:
-    if not continuations.any():
-        return np.full(len(continuations), 1 / len(continuations))
-    of_counts = np.bincount(continuations, minlength=5)[1:5]
-    discount = estimate_discounts(of_counts)[np.minimum(continuations, 3)]
-    return (continuations - discount + discount.mean()) / continuations.sum()

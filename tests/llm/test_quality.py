@@ -2,13 +2,12 @@
 
 import math
 
-import pyarrow as pa
 import pytest
 
 from starsift.llm import queries
 from starsift.llm.corpus import SCHEMAS, read_corpus
-from starsift.llm.kernels import ngrams
-from starsift.llm.kneser_ney import POSSIBLE_WORDS, train_kneser_ney
+from starsift.llm.kernels.ngrams import POSSIBLE_WORDS
+from starsift.llm.kneser_ney import train_kneser_ney
 from starsift.llm.quality import classify_quality, judge_by_language, trusted_texts
 from starsift.sources.tables import small_table
 from tests.llm import brute_force
@@ -20,36 +19,52 @@ def labels(spark, rows):
     return small_table(spark, rows, SCHEMAS["labels"])
 
 
+def tokens(text):
+    """A text's words and the closing 0, with None for each from its third time in a row."""
+    words = brute_force.words(text)
+    triples = zip(words, (None, *words), (None, None, *words))
+    return [*(None if word == last == before else word for word, last, before in triples), 0]
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
-def test_sharded_perplexities_equal_the_textbook_recursion(spark, order):
+def test_sharded_perplexities_equal_the_textbook_recursion(spark, order, small_or_large):
     rows = [row for row in odd_corpus() if len(row[1] or "") < 5_000]
     trained = rows[::2]
-    model = train_kneser_ney(documents(spark, trained), order, vocabulary_size=120)
+    model = train_kneser_ney(documents(spark, trained), order)
     table = documents(spark, rows)
     fold = dict(table.selectExpr("doc_id", "pmod(xxhash64(ifnull(text, '')), 2)").collect())
-    ids = {
-        doc_id: ngrams.word_ids(model.layout.vocabulary, pa.array([text or ""]))[0].tolist()
-        for doc_id, text in rows
-    }
-    n_ids = model.layout.n_ids
+    ids = {doc_id: tokens(text) for doc_id, text in rows}
+    texts = [[ids[i] for i, _ in trained if fold[i] == n] for n in range(2)]
+    known = [set().union(*each) for each in texts]
     by_fold = [
-        brute_force.KneserNey([ids[i] for i, _ in trained if fold[i] == n], order, n_ids)
-        for n in range(2)
+        brute_force.KneserNey(texts[n], order, len(known[n]) + POSSIBLE_WORDS) for n in range(2)
     ]
     history = by_fold[0].ngrams(ids[rows[30][0]])[4][:-1]
-    total = sum(by_fold[0].probability((*history, word)) for word in range(n_ids))
+    total = sum(by_fold[0].probability((*history, word)) for word in known[0])
+    total += POSSIBLE_WORDS * by_fold[0].probability((*history, "any unknown word"))
     assert total == pytest.approx(1)
 
     found = model.perplexities(table, words_per_task=2_000).collect()
     assert len(found) == len(rows)
-    for doc_id, _, n_words, n_unknown, perplexity in found:
+    for doc_id, _, _, n_words, n_unknown, perplexity in found:
+        other, words = 1 - fold[doc_id], ids[doc_id][:-1]
         assert n_words == len(brute_force.words(dict(rows)[doc_id]))
-        surprise = n_unknown * math.log(POSSIBLE_WORDS / ngrams.N_UNKNOWN_CLASSES)
-        surprise -= by_fold[1 - fold[doc_id]].log_probability(ids[doc_id])
+        assert n_unknown == sum(word is None or word not in known[other] for word in words)
+        surprise = (None in known[other]) * words.count(None) * math.log(POSSIBLE_WORDS)
+        surprise -= by_fold[other].log_probability(ids[doc_id])
         expected = pytest.approx(math.exp(surprise / (n_words + 1)), 1e-5)
         assert perplexity == (expected if n_words else None)
 
 
+def test_every_trusted_word_is_modelled(spark):
+    words = [f"w{n}" for n in range(70_000)]
+    trained = [(n, " ".join(words) + " " * n) for n in range(8)]
+    table = documents(spark, [(0, " ".join(words)), (1, " ".join(reversed(words)))])
+    found = frame(train_kneser_ney(documents(spark, trained)).perplexities(table), "doc_id")
+    assert found.n_unknown.tolist() == [0, 0]
+    assert found.perplexity[0] < 3 < len(words) < found.perplexity[1]
+
+
 def test_each_language_has_its_own_threshold(spark):
     rows = [("easy", 10.0 * n) for n in range(1, 6)] + [("hard", 1000.0 * n) for n in range(1, 6)]
     rows += [(None, 7.0), ("", 7.0), ("easy", None)]
