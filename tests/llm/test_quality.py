@@ -84,6 +84,21 @@ def test_junk_goes_and_prose_stays_among_odd_rows(spark, small_or_large):
     assert (judged.keep == (judged.doc_id < 100)).all()
 
 
+@pytest.mark.parametrize(
+    ("lang", "n_junk_texts"),
+    [("xx", 1), ("xx", 45), ("yy", 1)],
+    ids=["copies", "different texts", "copies in a language without labels"],
+)
+def test_junk_in_a_third_of_the_rows_still_goes(spark, lang, n_junk_texts):
+    rows = [(n, " ".join(prose(150, n)), "xx" if n < 60 else "yy") for n in range(90)]
+    # The junk is made up for the test.
+    junk = [" ".join(f"{word.upper()}!!" for word in prose(99, n)) for n in range(n_junk_texts)]
+    rows += [(100 + n, junk[n % n_junk_texts], lang) for n in range(45)]
+    marks = labels(spark, [(n, 1, 0) for n in range(30)])
+    judged = frame(classify_quality(documents(spark, rows), marks))
+    assert sorted(judged.doc_id[judged.keep]) == list(range(90))
+
+
 def test_only_training_is_bounded(spark):
     table = documents(spark, [(n, f"text {n}") for n in range(50)])
     marks = labels(spark, [(n, n % 2, 0) for n in range(50)])
