@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from starsift.llm.corpus import SPACES, read_corpus
 from starsift.llm.exact_dedup import find_exact_copies
+from starsift.llm.html_extraction import extract_main_text
 from starsift.llm.jaccard_join import find_near_copies
 from starsift.llm.line_dedup import remove_repeated_chunks
 from starsift.llm.mixing import cyclic_weights, mix_sources
 from starsift.llm.packing import pack_along_curve
 from starsift.llm.quality import classify_quality
+from starsift.llm.resampling import resample_towards
 from starsift.llm.substring_dedup import remove_repeated_passages
 from starsift.llm.suffix_dedup import remove_repeated_bytes
 from starsift.llm.token_store import write_token_store
 from starsift.llm.tokenizing import TokenizerSpec
+from starsift.llm.vector_codes import compress_vectors, with_group_error
 from starsift.llm.vector_search import top_inner_products
 from starsift.plans.scratch import scratch_path
 
@@ -115,3 +118,28 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a trigram model of the good ones, and whether to keep it."""
     return classify_quality(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without its host's template and other clutter."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars"
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as 16 entries of codebooks of 64, with what that costs it and its label."""
+    codebooks, coded = compress_vectors(read_corpus(spark, data_dir, "embeddings"), "label")
+    return with_group_error(coded, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the drawn quarter."""
+    docs, target = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample_towards(docs, target).select("doc_id", "n_features", "weight", "score", "rank")

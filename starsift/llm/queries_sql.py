@@ -80,3 +80,46 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
        vec_id, score
 FROM scores QUALIFY rank <= 5
 """
+
+
+def _assignment(number: int) -> str:
+    """Assign all parts to `entries<number>`, and average them to the next entries."""
+    return f"""
+assigned{number} AS (
+    SELECT vec_id, part, entry, sum((c.x - e.x) * (c.x - e.x)) AS error
+    FROM components c JOIN entries{number} e USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+),
+entries{number + 1} AS (
+    SELECT part, entry, place, coalesce(floor(sum(c.x) / count(c.x))::BIGINT, e.x) AS x
+    FROM entries{number} e LEFT JOIN assigned{number} USING (part, entry)
+    LEFT JOIN components c USING (vec_id, part, place)
+    GROUP BY part, entry, place, e.x
+)"""
+
+
+EMBEDDING_CODES = f"""
+WITH vectors AS (
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+components AS (
+    SELECT vec_id, place // width AS part, place, floor(256 * x::DOUBLE)::BIGINT AS x
+    FROM (SELECT vec_id, len(embedding) // 16 AS width, unnest(range(len(embedding))) AS place,
+                 unnest(embedding) AS x FROM vectors)
+),
+entries0 AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x
+    FROM components QUALIFY entry < 64
+),
+{",".join(map(_assignment, range(3)))},
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(error)::BIGINT AS error
+    FROM assigned2 GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(x, ',' ORDER BY part, entry, place)) FROM entries2)
+       AS codebooks_sha256
+FROM coded JOIN vectors USING (vec_id)
+"""
