@@ -1,8 +1,23 @@
-"""Hash buckets."""
+"""Hash buckets and checksums."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def bucket(key: str, n_buckets: int) -> str:
     """SQL for a number from 0 to `n_buckets` - 1 that spreads the values of `key` evenly."""
     return f"int(pmod(xxhash64({key}), {n_buckets}))"
+
+
+def rows_digest(columns: Sequence[str], salt: str) -> Column:
+    """Aggregate to a text with the number of rows and a checksum that ignores their order.
+
+    Hashes skip nulls, so each value is joined by a flag. Sums of quarters of them don't overflow.
+    """
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+    sums = (F.expr(f"sum(shiftright({row_hash}, {shift}) & 65535)") for shift in range(0, 64, 16))
+    return F.format_string("%d rows (%016x)", F.count("*"), F.xxhash64(F.lit(salt), *sums))

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Make `path` absolute, with its file system, as a table's location must be."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """Spell `path` out with its file system, for readers and writers other than Spark's."""
     file_system, location = _locate(spark, path)
@@ -34,14 +37,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def describe(spark: SparkSession, uris: Sequence[str]) -> str:
-    """Digest the names, sizes and modification times of files. Spark lists them in parallel."""
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
-    listed = spark.read.format("binaryFile").load(paths)
-    (digest,) = listed.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
-    return f"{len(uris)} files ({digest})"
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):

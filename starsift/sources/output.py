@@ -20,8 +20,8 @@ from typing import Protocol, Self, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.functions.hashing import rows_digest
 from starsift.plans.concurrency import concurrently
-from starsift.plans.sizing import size_in_bytes
 from starsift.sources import files
 
 _SCHEMA_FILE = "_schema.json"
@@ -160,12 +160,14 @@ class RecentVersions:
 
 
 def fingerprint(*inputs: object) -> str:
-    """A short digest of some settings and stored tables, which changes when any of them does."""
+    """A short digest of some settings and tables, which changes when any of them does."""
     return hashlib.sha256(json.dumps(inputs, default=_describe).encode()).hexdigest()[:16]
 
 
 def _describe(value: object) -> object:
-    """Tell tables apart by their files' names, sizes and times, without reading them."""
+    """Tell tables apart by their columns and rows, in any order. That takes one scan."""
     if not isinstance(value, DataFrame):
         return asdict(value)
-    return f"{files.describe(value.sparkSession, value.inputFiles())}, {size_in_bytes(value)} bytes"
+    numbered = value.toDF(*(f"c{place}" for place in range(len(value.columns))))
+    digest = rows_digest(numbered.columns, value.schema.simpleString())
+    return numbered.agg(digest).first()[0]

@@ -6,8 +6,11 @@ import pytest
 
 from starsift.cli import available_queries
 from starsift.jobs import report
+from starsift.jobs.promotion import ModelRegistry
+from starsift.models.factors import FactorSettings
 from starsift.queries import bias, factors, ingest, splits, studies, updates
-from starsift.sources.output import OutputFolder
+from starsift.sources.output import OutputFolder, fingerprint
+from starsift.sources.tables import read_table, read_usable, small_table
 from tests import datasets
 from tests.support import assert_same_rows, frame
 
@@ -97,3 +100,27 @@ def test_an_edition_follows_its_input_only_as_a_whole(spark, tmp_path, output, m
     assert published_stars() == []
     studies.publish_report_tables(spark, data_dir, output.path)
     assert published_stars() == [4.0]
+
+
+def test_tables_are_known_by_their_rows_in_any_order(spark):
+    def known_as(*rows, columns="a int, b int"):
+        return fingerprint(small_table(spark, rows, columns))
+
+    assert known_as((1, 2), (3, None)) == known_as((3, None), (1, 2))
+    different = [[], [(1, None)], [(None, 1)], [(1, None)] * 2, [(None, 1)] * 2, [(1, None)] * 3]
+    assert len({known_as(columns="a int"), *(known_as(*rows) for rows in different)}) == 7
+
+
+def test_two_filters_of_one_table_are_different_inputs(spark, odd_dir, output):
+    ratings, feed = (read_usable(spark, odd_dir, name) for name in ("ratings", "rating_feed"))
+    low, high = ratings.where("rating < 3"), ratings.where("rating >= 3")
+    output.claim("job", ratings=low)
+    with pytest.raises(ValueError, match="new output folder"):
+        output.claim("job", ratings=high)
+    for part in (low, high):
+        movies = read_table(spark, odd_dir, "movies")
+        edition = report.Report(output / "editions").publish(part, feed, movies)
+        decision = ModelRegistry(output).challenge(part, feed, FactorSettings(2, 1))
+        assert frame(edition.read("rating_distribution")).n_ratings.sum() == part.count()
+        assert decision.where("model = 'current'").first().n_fit == part.count()
+    assert len((output / "editions").names()) == len((output / "versions").names()) / 2 == 2
