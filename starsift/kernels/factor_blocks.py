@@ -188,14 +188,15 @@ def _equations(stacks: list[dict], vectors: np.ndarray, left_out: int) -> list[n
     return found
 
 
-def unpack_results(n_fits: int, batches: Batches) -> Batches:
+def unpack_results(fit_numbers: Sequence[int], batches: Batches) -> Batches:
     """Turn messages of results into one row per fit and id that has ratings in that fit."""
+    n_fits = len(fit_numbers)
     for batch in batches:
         for step, ids, values in zip(batch["step"], batch["ids"], batch["values"]):
             results = np.frombuffer(values.as_buffer()).reshape(len(ids) * n_fits, -1)
             rows = {
                 "step": np.full(len(results), step.as_py(), np.int32),
-                "fit_no": np.tile(np.arange(n_fits, dtype=np.int32), len(ids)),
+                "fit_no": np.tile(np.int32(fit_numbers), len(ids)),
                 "entity_id": ids.values.to_numpy().repeat(n_fits),
                 "n_ratings": results[:, 0].astype(np.int64),
                 "squares": results[:, 1].copy(),

@@ -11,8 +11,10 @@ import numpy as np
 
 from starsift.kernels.arrays import Batches, to_lists, to_matrix
 
-_MAX_SWEEPS = 40
-_SETTLED = 1e-4
+MAX_SWEEPS = 10_000
+
+_SWEEPS_PER_GUESS = 5
+_SETTLED = 1e-9
 
 
 def row_width(rank: int) -> int:
@@ -33,23 +35,47 @@ def solve(sums: np.ndarray, rank: int, l1_penalty: float, l2_penalty: float) ->
     gram[:, np.arange(rank), np.arange(rank)] += l2_penalty * n_ratings[:, None]
     factors = np.linalg.solve(gram, right[:, :, None])[:, :, 0]
     if l1_penalty:
-        by_axis = (np.ascontiguousarray(each.T) for each in (gram, right, factors))
-        factors = _descend(*by_axis, l1_penalty * n_ratings / 2).T
+        factors = _settle(gram, right, factors, l1_penalty * n_ratings[:, None] / 2)
     return factors.astype(np.float32)
 
 
+def _settle(
+    gram: np.ndarray, right: np.ndarray, factors: np.ndarray, dead_zone: np.ndarray
+) -> np.ndarray:
+    """Solve with the L1 penalty, going on with each id until it meets the optimum's conditions.
+
+    Descent finds the factors' signs long before their values, and given the signs, the values solve
+    a linear system. That guess is right if it keeps its signs and nothing pulls a zero off.
+    """
+    solved, ids = np.empty_like(factors), np.arange(len(factors))
+    for _ in range(0, MAX_SWEEPS, _SWEEPS_PER_GUESS):
+        by_axis = (np.ascontiguousarray(each.T) for each in (gram, right, factors, dead_zone))
+        factors = _descend(*by_axis).T
+        signs, is_free = np.sign(factors), factors != 0
+        system = np.where(is_free[:, None] & is_free[:, :, None], gram, np.eye(gram.shape[1]))
+        guess = np.linalg.solve(system, (is_free * (right - dead_zone * signs))[..., None])[..., 0]
+        pull, crosses = right - np.einsum("ijk,ik->ij", gram, guess), guess * signs < 0
+        left = (crosses | ~is_free & (abs(pull) > dead_zone * (1 + _SETTLED))).any(axis=1)
+        solved[ids] = guess
+        if not left.any():
+            return solved
+        # Up to the first change of sign, the way to the guess leads downhill.
+        shares = np.divide(factors, factors - guess, out=np.ones_like(guess), where=crosses)
+        factors += shares.min(axis=1, keepdims=True) * (guess - factors)
+        ids, gram, right = ids[left], gram[left], right[left]
+        factors, dead_zone = factors[left], dead_zone[left]
+    raise ArithmeticError(f"{len(ids)} vectors did not settle in {MAX_SWEEPS} sweeps")
+
+
 def _descend(
     gram: np.ndarray, right: np.ndarray, factors: np.ndarray, dead_zone: np.ndarray
 ) -> np.ndarray:
     """Coordinate descent with soft thresholds (Friedman et al., 2010). Ids are the last axis."""
-    for _ in range(_MAX_SWEEPS):
-        before = factors.copy()
+    for _ in range(_SWEEPS_PER_GUESS):
         for axis, row in enumerate(gram):
             factors[axis] = 0
             pull = right[axis] - np.einsum("ij,ij->j", row, factors)
             factors[axis] = np.copysign(np.maximum(abs(pull) - dead_zone, 0), pull) / row[axis]
-        if abs(factors - before).max(initial=0) < _SETTLED:
-            break
     return factors
 
 

@@ -11,16 +11,18 @@ placed once and never move again. A half-step shuffles messages between the bloc
 - A heavy id's cells lie in the blocks of their other ids, which send its block partial sums.
 
 So no id's work gathers in one task, nothing is broadcast or collected between iterations, and any
-number of fits, such as all folds and penalties of a search, share each pass.
+number of fits, such as all folds and penalties of a search, share the placed cells. They run in
+groups of a few, so that blocks follow the ratings alone and a message stays small.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from functools import lru_cache, partial
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,18 +35,21 @@ from starsift.models.factors import FactorModel, FactorModels, FactorSettings, F
 from starsift.operators.entities import per_entity, split_entities
 from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup_both
-from starsift.plans.scratch import cached, materialize, release, supersede
+from starsift.plans.scratch import held_in_place, materialize, release, supersede
+from starsift.plans.sessions import NO_REPLANNING, sister_session
 from starsift.plans.sizing import core_count, task_count
 from starsift.sources.tables import small_table
 
 DEFAULT_SETTINGS = FactorSettings()
 
-# A block's messages grow with its ratings times the fits that share them: least and most.
-RATING_FITS_PER_BLOCK = (300_000, 6_000_000)
+# A block's messages grow with its ratings, least and most, times the fits that share a pass.
+RATINGS_PER_BLOCK = (60_000, 1_000_000)
+FITS_PER_GROUP = 10
 # An id is heavy with more ratings than this per block: partial sums then cost less than vectors.
 HEAVY_RATINGS_PER_BLOCK = 32
 
 _MIN_BLOCKS = 4
+_GROUPS_AT_ONCE = 4
 _HALF_STEPS_PER_CHECKPOINT = 11
 _START_NOISE = 0.3
 
@@ -115,46 +120,52 @@ def _train(
 
     Movies have the even half-steps, beginning with their starting vectors, and users the odd ones.
     """
-    spark, entities = parted.sparkSession, materialize(_count_and_start(parted, fits))
+    spark, parts = parted.sparkSession, sorted({fit.left_out for fit in fits})
+    entities = materialize(_count_and_start(parted, parts))
     n_ratings = entities.where("entity = 'movie'").agg(F.sum("n_ratings")).first()[0] or 0
-    load, cores = n_ratings * max(2, len(fits)), core_count(spark)
-    n_blocks = max(_MIN_BLOCKS, task_count(load, cores, *RATING_FITS_PER_BLOCK))
+    n_blocks = max(_MIN_BLOCKS, task_count(n_ratings, core_count(spark), *RATINGS_PER_BLOCK))
     heavy = entities.where(f"n_ratings > {HEAVY_RATINGS_PER_BLOCK * n_blocks}")
 
-    steady = _without_replanning(spark)
-    blocks, stored = concurrently(
+    steady = sister_session(spark, NO_REPLANNING)
+    blocks, start = concurrently(
         spark,
         lambda: materialize(_lay_out(parted, heavy, n_blocks), reader=steady),
         lambda: materialize(_starting_movies(entities, settings, n_blocks), reader=steady),
     )
-    messages = stored
-    with cached(blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block")) as layout:
+
+    def train(layout: DataFrame, numbers: range) -> DataFrame:
+        levels = ", ".join(f"levels[{parts.index(fits[no].left_out)}]" for no in numbers)
+        messages = stored = start.withColumn("levels", F.expr(f"array({levels})"))
         for step in range(2 * settings.iterations + 2):
             if step and step % _HALF_STEPS_PER_CHECKPOINT == 0:
                 messages = stored = supersede(stored, messages)
             side = "user" if step % 2 else "movie"
-            penalties = [(*fit.penalties.of(side), fit.left_out) for fit in fits]
+            penalties = [(*fits[no].penalties.of(side), fits[no].left_out) for no in numbers]
             half = HalfStep(step, settings.rank, n_blocks, penalties, step // 2 >= first_kept)
             kernel = factor_blocks.advance if step else factor_blocks.announce
             messages = _exchange(layout.where(f"side = '{side}'"), messages, kernel, half)
-        results = materialize(messages.where("kind = 'results'"), reader=spark)
+        kept = materialize(messages.where("kind = 'results'"), reader=spark)
+        release(stored)
+        return kept
+
+    n_groups = math.ceil(len(fits) / FITS_PER_GROUP)
+    groups = [range(first, len(fits), n_groups) for first in range(n_groups)]
+    with held_in_place(blocks, "block", n_blocks) as layout:
+        steps = (partial(train, layout, numbers) for numbers in groups)
+        results = concurrently(spark, *steps, at_once=_GROUPS_AT_ONCE)
+    unpacked = (
+        table.mapInArrow(partial(factor_blocks.unpack_results, numbers), factor_blocks.RESULTS)
+        for table, numbers in zip(results, groups, strict=True)
+    )
     tables = split_entities(
-        results.mapInArrow(partial(factor_blocks.unpack_results, len(fits)), factor_blocks.RESULTS)
+        reduce(lambda a, b: a.union(b), unpacked)
         .withColumn("entity", F.expr("if(step % 2 = 0, 'movie', 'user')"))
         .selectExpr("int(step div 2) AS iteration", "* EXCEPT (step)")
     )
-    release(entities, blocks, stored, results)
+    release(entities, blocks, start, *results)
     return tables
 
 
-@lru_cache(maxsize=1)
-def _without_replanning(spark: SparkSession) -> SparkSession:
-    """A sister session. Half-steps leave nothing to adapt, and replanning outlasts a short one."""
-    steady = spark.newSession()
-    steady.conf.set("spark.sql.adaptive.enabled", "false")
-    return steady
-
-
 def _exchange(
     layout: DataFrame, messages: DataFrame, kernel: Callable, half: HalfStep
 ) -> DataFrame:
@@ -198,13 +209,13 @@ def _lay_out(parted: DataFrame, heavy: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _count_and_start(parted: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """Every id's `n_ratings`, and per fit the root of its mean, in `levels`.
+def _count_and_start(parted: DataFrame, parts: Sequence[int]) -> DataFrame:
+    """Every id's `n_ratings`, and in `levels` the root of its mean without each of `parts`.
 
     A movie starts with its level added to its first factor. The users' first factors then come out
     about as large, which is where the penalty wants them.
     """
-    means = (f"avg(if(part = {fit.left_out}, NULL, rating))" for fit in fits)
+    means = (f"avg(if(part = {part}, NULL, rating))" for part in parts)
     levels = (f"coalesce(sign({mean}) * sqrt(abs({mean})), 0)" for mean in means)
     return per_entity(
         parted,

@@ -37,10 +37,13 @@ class Penalties(NamedTuple):
 
 @dataclass(frozen=True)
 class FactorSettings:
+    """How a model is trained. Only gradient descent has a `learning_rate`."""
+
     rank: int = 10
     iterations: int = 20
     penalties: Penalties = Penalties()
     seed: int = 1987
+    learning_rate: float | None = None
 
     def __post_init__(self) -> None:
         l2_penalties = (self.penalties.user_l2, self.penalties.movie_l2)
@@ -49,10 +52,17 @@ class FactorSettings:
 
 
 class Fit(NamedTuple):
-    """One of several models trained together: its penalties, and a `part` that it never sees."""
+    """One of several models trained together: its choices, and a `part` that it never sees."""
 
     penalties: Penalties
     left_out: int = -1
+    learning_rate: float | None = None
+
+    @property
+    def choices(self) -> dict[str, float]:
+        """What a search varies, by name."""
+        rate = {} if self.learning_rate is None else {"learning_rate": self.learning_rate}
+        return self.penalties._asdict() | rate
 
 
 @dataclass(frozen=True)
@@ -65,7 +75,10 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped `prediction`, which is null for unseen ids."""
-        return _predict(pairs, self.users, self.movies, self.settings.rank)
+        users = self.users.selectExpr("user_id", "factors AS _user")
+        rows = lookup_both(pairs, users, self.movies.selectExpr("movie_id", "factors AS _movie"))
+        predicted = rows.withColumn("prediction", dot("_user", "_movie", self.settings.rank))
+        return predicted.drop("_user", "_movie")
 
     def factors(self) -> DataFrame:
         """Both tables as one, by `entity` and `entity_id`."""
@@ -97,18 +110,7 @@ class FactorModels:
     movies: DataFrame
 
     def __getitem__(self, fit_no: int) -> FactorModel:
-        settings = replace(self.settings, penalties=self.fits[fit_no].penalties)
+        penalties, _, learning_rate = self.fits[fit_no]
+        settings = replace(self.settings, penalties=penalties, learning_rate=learning_rate)
         tables = (table.where(f"fit_no = {fit_no}") for table in (self.users, self.movies))
         return FactorModel(settings, *(table.drop("fit_no", "squares") for table in tables))
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the `prediction` of the model that each row's `fit_no` names."""
-        return _predict(pairs, self.users, self.movies, self.settings.rank, "fit_no")
-
-
-def _predict(
-    pairs: DataFrame, users: DataFrame, movies: DataFrame, rank: int, *by: str
-) -> DataFrame:
-    users = users.selectExpr(*by, "user_id", "factors AS _user")
-    rows = lookup_both(pairs, users, movies.selectExpr(*by, "movie_id", "factors AS _movie"), *by)
-    return rows.withColumn("prediction", dot("_user", "_movie", rank)).drop("_user", "_movie")

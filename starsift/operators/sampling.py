@@ -78,18 +78,21 @@ def number_copies(ratings: DataFrame) -> DataFrame:
     rows pass through unmoved. Otherwise every later pass would repeat a shuffled join, so all rows
     are grouped and stored once.
     """
-    hashed = ratings.select(*RATING_COLUMNS, F.xxhash64(*RATING_COLUMNS).alias("row_hash"))
+    ratings = ratings.select(*RATING_COLUMNS)
+    hashed = ratings.withColumn("row_hash", F.xxhash64(*RATING_COLUMNS))
     repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
     if not is_small(repeated):
-        return _number_in_groups(ratings)
+        return number_identical_rows(ratings)
     single, suspect = (
-        hashed.join(F.broadcast(repeated), "row_hash", how) for how in ("left_anti", "left_semi")
+        hashed.join(F.broadcast(repeated), "row_hash", how).select(*RATING_COLUMNS)
+        for how in ("left_anti", "left_semi")
     )
-    return single.selectExpr(*RATING_COLUMNS, "1L AS copy_no").union(_number_in_groups(suspect))
+    return single.selectExpr("*", "1L AS copy_no").union(number_identical_rows(suspect))
 
 
-def _number_in_groups(ratings: DataFrame) -> DataFrame:
-    groups = materialize(ratings.groupBy(*RATING_COLUMNS).agg(F.expr("count(*) AS n_copies")))
+def number_identical_rows(rows: DataFrame) -> DataFrame:
+    """Add a `copy_no` from 1 among the rows that are equal in all columns, however many."""
+    groups = materialize(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies")))
     is_hot = F.col("n_copies") > MAX_COPIES_PER_TASK
     numbered = groups.where(~is_hot).selectExpr("*", "explode(sequence(1L, n_copies)) AS copy_no")
     hot = groups.where(is_hot)

@@ -10,8 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 32) -> list:
     """Run `steps` in threads that inherit the caller's job group, and return their results."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

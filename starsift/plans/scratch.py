@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -91,3 +91,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def held_in_place(rows: DataFrame, block: str, n_blocks: int) -> AbstractContextManager[DataFrame]:
+    """`cached`, with a partition per numbered `block`, so that grouping by it moves nothing."""
+    return cached(rows.repartitionById(n_blocks, block).sortWithinPartitions(block))

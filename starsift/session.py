@@ -5,6 +5,7 @@ The library runs on any classic session; these settings only make it faster.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.driver.memory": f"{1 + cores}g",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
+            # Over TCP, a short stage with Python workers takes about twice as long.
+            "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
             "spark.driver.defaultJavaOptions": _LOCAL_JVM_OPTIONS,
             **(settings or {}),
         }

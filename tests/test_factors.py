@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.model_studies import StudySettings, search_penalties
 from starsift.jobs.promotion import ModelRegistry
 from starsift.jobs.updates import AddedUsers
-from starsift.kernels import factor_blocks
+from starsift.kernels import factor_blocks, least_squares
 from starsift.models import als, hierarchy, retrieval
 from starsift.models.factors import FactorModel, FactorSettings, Fit, Penalties
 from starsift.models.hybrid import HybridModel
@@ -96,7 +96,7 @@ def test_an_iteration_solves_the_movies_and_then_the_users(spark, odd_dir, brief
 def test_the_model_is_the_same_however_cells_are_placed(
     spark, odd_dir, brief_model, heavy, monkeypatch
 ):
-    monkeypatch.setattr(als, "RATING_FITS_PER_BLOCK", (1, 300))
+    monkeypatch.setattr(als, "RATINGS_PER_BLOCK", (1, 150))
     monkeypatch.setattr(als, "HEAVY_RATINGS_PER_BLOCK", heavy)
     monkeypatch.setattr(factor_blocks, "MAX_CELLS_PER_STACK", 30)
     assert_same_model(als.fit_factors(read_usable(spark, odd_dir), BRIEF), brief_model)
@@ -147,7 +147,11 @@ def test_the_model_and_curve_are_the_same_when_nothing_passes_a_size_check(
     pd.testing.assert_frame_equal(frame(curve, "iteration"), expected, rtol=1e-4)
 
 
-def test_fits_that_share_passes_equal_separate_fits(spark, odd_dir, brief_model):
+@pytest.mark.parametrize("per_group", [1, 2])
+def test_fits_that_share_cells_equal_separate_fits(
+    spark, odd_dir, brief_model, per_group, monkeypatch
+):
+    monkeypatch.setattr(als, "FITS_PER_GROUP", per_group)
     ratings, probes = (read_usable(spark, odd_dir, name) for name in ("ratings", "probe_ratings"))
     parted, strong = als.in_parts(ratings, probes), Penalties.ridge(0.3)
     on_everything = als.fit_factors(parted, replace(BRIEF, penalties=strong))
@@ -178,6 +182,19 @@ def test_each_side_minimizes_the_loss_with_its_own_penalties(spark, odd_dir):
             assert (abs(slope + l1_penalty * np.sign(found)) < slack + 1e-3).all()
 
 
+def test_the_l1_solver_settles_even_on_nearly_parallel_vectors_or_says_that_it_did_not(monkeypatch):
+    rng = np.random.default_rng(0)
+    design, ratings = 1 + rng.normal(0, 0.03, (500, 30, 10)), rng.uniform(1, 5, (500, 30, 1))
+    cells = np.concatenate([design, ratings], axis=2)
+    sums = np.column_stack([(cells.mT @ cells)[:, *np.triu_indices(11)], np.full(500, 30)])
+    found = least_squares.solve(sums, 10, 0.1, 0.001).astype(float)
+    slope = (design.mT @ (design @ found[:, :, None] - ratings))[:, :, 0] / 15 + 0.002 * found
+    assert (abs(slope + 0.1 * np.sign(found)) < 0.1 * (found == 0) + 1e-5).all()
+    monkeypatch.setattr(least_squares, "MAX_SWEEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        least_squares.solve(sums, 10, 0.1, 0.001)
+
+
 def test_the_search_follows_from_its_predictions_and_saves_the_best(spark, odd_dir, output):
     settings = StudySettings(tuning_iterations=2, factors=BRIEF)
     searched = search_penalties(read_usable(spark, odd_dir), output, settings=settings)

@@ -12,6 +12,7 @@ from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import count_out, with_place, with_running_total
 from starsift.plans.scratch import materialize, release, shared_folder
+from starsift.plans.sessions import NO_REPLANNING, moved_to, sister_session
 from starsift.queries import bias, ingest, profiles
 from starsift.sources import files
 from tests.support import bag, final_plan, frame, session_settings
@@ -167,3 +168,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tiny_dir):
 )
 def test_row_by_row_queries_shuffle_nothing(spark, tiny_dir, query):
     assert "ShuffleQueryStage" not in final_plan(query(spark, tiny_dir))
+
+
+def test_a_sister_session_follows_the_settings_of_its_caller_and_leaves_them_alone(spark):
+    counts = spark.range(100).groupBy("id").count()
+    for n_partitions in (3, 7):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            moved = moved_to(sister_session(spark, NO_REPLANNING), counts)
+        assert len(set(moved.select(F.spark_partition_id()).collect())) == n_partitions
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.catalog.listTables("global_temp") == []
