@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs.user_store import UserStore
 from starsift.models import bias_tuning, evaluation, genre_taste, neighbours, rankings
 from starsift.models.bias import fit_raw, fit_regularized
 from starsift.models.joint_bias import fit_joint
@@ -145,3 +146,13 @@ def recommend_by_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ratings_and_probes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_usable(spark, data_dir), read_usable(spark, data_dir, "probe_ratings")
+
+
+def stored_user_scorecards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store ratings, probes and the bias model by user, and report each user's errors."""
+    ratings, probes = (read_usable(spark, data_dir, name) for name in ("ratings", "probe_ratings"))
+    store = UserStore(job_folder(spark, "stored_user_scorecards", data_dir, out_dir))
+    store.create(lambda: fit_regularized(ratings), ratings=ratings, probes=probes)
+    return store.scorecards(train="ratings", held_out="probes")

@@ -170,3 +170,20 @@ FROM fit_users JOIN fit_movies USING (mu) ANTI JOIN used USING (user_id, movie_i
 WINDOW best_first AS (PARTITION BY user_id ORDER BY round(movie_effect, 9) DESC, movie_id)
 QUALIFY rank_no <= 10
 """
+
+USER_SCORECARDS = f"""
+WITH {USED}, {PROBES}, {bias_fit()},
+trained AS (
+    SELECT user_id, count(*) AS n_ratings, any_value(user_effect) AS user_effect,
+           {_RMSE} AS train_rmse
+    FROM {scored("used")} GROUP BY user_id
+),
+asked AS (SELECT user_id, count(*) AS n_probes FROM probes GROUP BY user_id),
+tested AS (
+    SELECT user_id, count(*) AS n_scored, {_RMSE} AS probe_rmse
+    FROM {scored("probes")} GROUP BY user_id
+)
+SELECT user_id, coalesce(n_ratings, 0) AS n_ratings, coalesce(n_probes, 0) AS n_probes,
+       coalesce(n_scored, 0) AS n_scored, user_effect, train_rmse, probe_rmse
+FROM trained FULL JOIN asked USING (user_id) LEFT JOIN tested USING (user_id)
+"""
