@@ -17,6 +17,7 @@ ArrayFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 SUMS = "low int, high int, pairs binary, n_shared binary, totals binary"
 BEST = "place bigint, neighbour_place bigint, n_shared bigint, cost double"
+COSTS = "place bigint, neighbour_place bigint, cost double"
 
 _PAIRS_AT_ONCE = 2**18
 
@@ -66,13 +67,7 @@ def _partners(rows: pa.RecordBatch, one_block: bool) -> tuple[np.ndarray, np.nda
     return ends, np.repeat(in_next_row, lengths)
 
 
-def lowest_costs(
-    cost: ArrayFunction, k: int, min_shared: int, decimals: int, blocks: Blocks, shards: Batches
-) -> Batches:
-    """Add up the shards of a pair of blocks, and keep each movie's `k` best neighbours in it.
-
-    Ties go to more shared users, then to the smaller slot.
-    """
+def _added_up(blocks: Blocks, shards: Batches) -> tuple[int, int, np.ndarray, np.ndarray]:
     n_shared, totals = np.zeros(blocks.size**2, np.int64), np.zeros(blocks.size**2)
     low = high = 0
     for batch in shards:
@@ -81,6 +76,30 @@ def lowest_costs(
             met = np.flatnonzero(np.unpackbits(np.frombuffer(shard["pairs"], np.uint8)))
             n_shared[met] += np.frombuffer(shard["n_shared"], np.int64)
             totals[met] += np.frombuffer(shard["totals"])
+    return low, high, n_shared, totals
+
+
+def all_costs(cost: ArrayFunction, blocks: Blocks, shards: Batches) -> Batches:
+    """Add up the shards of a pair of blocks, and list its pairs of movies that share a user."""
+    low, high, n_shared, totals = _added_up(blocks, shards)
+    pairs = np.flatnonzero(n_shared)
+    yield pa.record_batch(
+        {
+            "place": pairs // blocks.size * blocks.count + low,
+            "neighbour_place": pairs % blocks.size * blocks.count + high,
+            "cost": cost(totals[pairs], n_shared[pairs]),
+        }
+    )
+
+
+def lowest_costs(
+    cost: ArrayFunction, k: int, min_shared: int, decimals: int, blocks: Blocks, shards: Batches
+) -> Batches:
+    """Add up the shards of a pair of blocks, and keep each movie's `k` best neighbours in it.
+
+    Ties go to more shared users, then to the smaller slot.
+    """
+    low, high, n_shared, totals = _added_up(blocks, shards)
     pairs = np.flatnonzero(n_shared >= max(1, min_shared))
     costs = np.full(len(totals), np.inf)
     costs[pairs] = cost(totals[pairs], n_shared[pairs])

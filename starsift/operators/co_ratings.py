@@ -1,9 +1,9 @@
 """Exact comparison of every movie with every other that shares raters with it.
 
 A self-join on the user would emit the square of each user's history. Instead the movies are cut
-into blocks, and the histories stream through one fixed, dense accumulator per pair of blocks. Where
-the pairs are fewer than the cores, users are dealt to several shards, whose accumulators are added
-up. So the sums that are shuffled follow the catalogue and the cluster, but not the audience.
+into blocks, and the histories stream through one fixed, dense accumulator per pair of blocks. Users
+are dealt to as many shards as keep all cores busy and a task's cells bounded, and the shards'
+accumulators are added up. What a task sends on is far less than what it reads.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import bucket
 from starsift.functions.metrics import TIE_DECIMALS
+from starsift.kernels import co_ratings as kernel
 from starsift.kernels.co_ratings import BEST, SUMS, ArrayFunction, Blocks, accumulate, lowest_costs
 from starsift.operators.entities import rating_cells
 from starsift.plans.joins import lookup
@@ -25,6 +26,7 @@ from starsift.plans.scratch import materialize
 from starsift.plans.sizing import core_count
 
 MOVIES_PER_BLOCK = 1500
+CELLS_PER_TASK = 30_000_000
 
 # Ten pairs of blocks keep a small cluster busy without any shards to add up.
 _MIN_BLOCKS = 4
@@ -33,15 +35,30 @@ _MIN_BLOCKS = 4
 def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 20) -> DataFrame:
     """Each movie's `k` nearest by rating distance, among those with `min_shared` shared raters."""
     cells = materialize(rating_cells(ratings).drop("n_ratings"))
+    best = best_co_rated(cells, *_distance_terms(cells), k, min_shared)
+    return best.withColumnRenamed("cost", "distance")
+
+
+def movie_distances(cells: DataFrame) -> DataFrame:
+    """The rating `distance` of all movies `a` < `b` that share a user, from stored cells."""
+    term, cost = _distance_terms(cells)
+    places, blocks = _place_movies(cells, min_shared=1)
+    sums = _sums_by_tile(cells, places, blocks, term)
+    costs = sums.mapInArrow(partial(kernel.all_costs, cost, blocks), kernel.COSTS)
+    # No place is in more pairs than there are movies, so these joins aren't skewed.
+    named = costs.join(places.toDF("a", "place"), "place")
+    return named.join(places.toDF("b", "neighbour_place"), "neighbour_place").selectExpr(
+        "least(a, b) AS a", "greatest(a, b) AS b", "cost AS distance"
+    )
+
+
+def _distance_terms(cells: DataFrame) -> tuple[ArrayFunction, ArrayFunction]:
+    """The term and the cost of the Euclidean distance, scaled up to all users."""
     n_users = cells.select("user_id").distinct().count()
-    best = best_co_rated(
-        cells,
-        term=lambda own, other: np.square(own - other),
-        cost=lambda total, n_shared: np.sqrt(total * n_users / n_shared),
-        k=k,
-        min_shared=min_shared,
+    return (
+        lambda own, other: np.square(own - other),
+        lambda total, n_shared: np.sqrt(total * n_users / n_shared),
     )
-    return best.withColumnRenamed("cost", "distance")
 
 
 def best_co_rated(
@@ -54,11 +71,25 @@ def best_co_rated(
     more shared users, then to the smaller id.
     """
     places, blocks = _place_movies(cells, min_shared)
+    lowest = partial(lowest_costs, cost, k, min_shared, TIE_DECIMALS, blocks)
+    best = materialize(_sums_by_tile(cells, places, blocks, term).mapInArrow(lowest, BEST))
+    neighbours = places.selectExpr("place AS neighbour_place", "movie_id AS neighbour_id")
+    named = lookup(lookup(best, places, "place"), neighbours, "neighbour_place", source=best)
+    order = [F.round("cost", TIE_DECIMALS), F.desc("n_shared"), "neighbour_id"]
+    ranked = first_rows_per_group(named, "movie_id", order, k)
+    return ranked.select("movie_id", "rank_no", "neighbour_id", "n_shared", "cost")
+
+
+def _sums_by_tile(
+    cells: DataFrame, places: DataFrame, blocks: Blocks, term: ArrayFunction
+) -> DataFrame:
+    """The shards' accumulators, with those of each pair of blocks in a partition of their own."""
     n_pairs = blocks.count * (blocks.count + 1) // 2
-    n_shards = math.ceil(core_count(cells.sparkSession) / n_pairs)
+    n_tasks = max(core_count(cells.sparkSession), cells.count() * blocks.count / CELLS_PER_TASK)
+    n_shards = math.ceil(n_tasks / n_pairs)
     pair = "high * (high + 1) div 2 + low"
     tile = f"({pair}) * {n_shards} + {bucket('user_id', n_shards)}"
-    best = materialize(
+    return (
         lookup(cells, places, "movie_id", how="inner")
         .selectExpr("*", f"smallint(place div {blocks.count}) AS slot")
         .groupBy("user_id", F.expr(f"int(place % {blocks.count}) AS block"))
@@ -70,13 +101,7 @@ def best_co_rated(
         .sortWithinPartitions("user_id", "block")
         .mapInArrow(partial(accumulate, term, blocks), SUMS)
         .repartitionById(n_pairs, F.expr(f"int({pair})"))
-        .mapInArrow(partial(lowest_costs, cost, k, min_shared, TIE_DECIMALS, blocks), BEST)
     )
-    neighbours = places.selectExpr("place AS neighbour_place", "movie_id AS neighbour_id")
-    named = lookup(lookup(best, places, "place"), neighbours, "neighbour_place", source=best)
-    order = [F.round("cost", TIE_DECIMALS), F.desc("n_shared"), "neighbour_id"]
-    ranked = first_rows_per_group(named, "movie_id", order, k)
-    return ranked.select("movie_id", "rank_no", "neighbour_id", "n_shared", "cost")
 
 
 def _place_movies(cells: DataFrame, min_shared: int) -> tuple[DataFrame, Blocks]:

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import clustering, co_ratings, distances, taste
+from starsift.operators import clustering, co_ratings, distances, long_lists, taste, trees
+from starsift.operators.entities import rating_cells
+from starsift.operators.linkage import link_completely
+from starsift.plans.scratch import materialize, release
 from starsift.sources.tables import read_table, read_usable
 
+# The long top lists, and when two of their users count as close: within half a star, as the root
+# mean square over ten or more shared movies.
+N_ACTIVE_USERS = 2000
+N_POPULAR_MOVIES = 500
+CLOSE_STARS = 0.5
+CLOSE_MIN_SHARED = 10
+
 
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the ratings that the most active users gave the most rated movies."""
@@ -52,6 +64,32 @@ def cluster_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.merge_tree(table, "n_movies")
 
 
+def cluster_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the exact complete-linkage tree of every rated movie, laid out as a dendrogram."""
+    cells = materialize(rating_cells(read_usable(spark, data_dir)).drop("n_ratings"))
+    merges = link_completely(cells.select("movie_id").distinct(), co_ratings.movie_distances(cells))
+    release(cells)
+    return _dendrogram(merges, "n_movies")
+
+
+def close_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find all pairs among the 2,000 most active users who agree to within half a star."""
+    matrix = _active_user_matrix(spark, data_dir)
+    pairs = matrix.pairs_within(CLOSE_STARS * math.sqrt(matrix.n_columns), CLOSE_MIN_SHARED)
+    return distances.user_distances(pairs)
+
+
+def cluster_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the complete-linkage tree of the 2,000 most active users, laid out as a dendrogram."""
+    return _dendrogram(_active_user_matrix(spark, data_dir).merge_tree(), "n_users")
+
+
+def active_heatmap_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order the 2,000 most active users so that similar ones are neighbours in their heatmap."""
+    order = _active_user_matrix(spark, data_dir).heatmap_order()
+    return order.selectExpr("id AS user_id", "row_mean", "int(leaf_no)")
+
+
 def nearest_top_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every user with the closest of the most active users."""
     return distances.nearest_top_user(read_usable(spark, data_dir))
@@ -76,3 +114,14 @@ def approx_taste_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def _top_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_usable(spark, data_dir)
     return distances.top_user_table(ratings, distances.top_ids(ratings))
+
+
+def _active_user_matrix(spark: SparkSession, data_dir: str) -> long_lists.CellMatrix:
+    ratings = read_usable(spark, data_dir)
+    return long_lists.top_user_matrix(ratings, N_ACTIVE_USERS, N_POPULAR_MOVIES)
+
+
+def _dendrogram(merges: DataFrame, size_name: str) -> DataFrame:
+    size, first = f"int(size) AS {size_name}", "int(first_leaf_no)"
+    placed = trees.with_first_leaves(merges)
+    return placed.selectExpr("int(step_no)", "cluster_a", "cluster_b", "height", size, first)

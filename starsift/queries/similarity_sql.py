@@ -2,15 +2,22 @@
 
 from starsift.queries.shared_sql import USED
 
-_TOP = f"""{USED},
+
+def _top(n_users: int, n_movies: int) -> str:
+    return f"""{USED},
 cells AS (SELECT user_id, movie_id, avg(rating) AS cell FROM used GROUP BY ALL),
-top_users AS (SELECT user_id FROM used GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 20),
+top_users AS (
+    SELECT user_id FROM used GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT {n_users}
+),
 top_movies AS (
     SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place
-    FROM used GROUP BY movie_id QUALIFY place <= 20
+    FROM used GROUP BY movie_id QUALIFY place <= {n_movies}
 ),
 core AS (SELECT * FROM cells JOIN top_users USING (user_id) JOIN top_movies USING (movie_id))"""
 
+
+_TOP = _top(20, 20)
+
 _TOP_USER_PAIRS = f"""{_TOP},
 shared AS (
     SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_shared,
@@ -40,6 +47,16 @@ SELECT user_id, {_MATRIX_COLUMNS} FROM top_users LEFT JOIN core USING (user_id)
 
 USER_DISTANCES = f"WITH {_TOP_USER_PAIRS} SELECT * FROM pairs WHERE user_a < user_b"
 
+CLOSE_USER_PAIRS = f"""
+WITH {_top(2000, 500)},
+listed AS (SELECT count(*) AS n_movies FROM top_movies)
+SELECT a.user_id AS user_a, b.user_id AS user_b, count(*)::INTEGER AS n_shared,
+       sqrt(avg(pow(a.cell - b.cell, 2)) * n_movies) AS distance
+FROM core a JOIN core b USING (movie_id), listed
+WHERE a.user_id < b.user_id GROUP BY user_a, user_b, n_movies
+HAVING n_shared >= 10 AND round(distance, 9) <= round(0.5 * sqrt(n_movies), 9)
+"""
+
 DISTANCE_HEATMAP = f"""
 WITH {_TOP_USER_PAIRS}
 SELECT user_a, user_b, distance,

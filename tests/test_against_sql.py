@@ -46,6 +46,7 @@ SQL = {
     similarity.rating_matrix: similarity_sql.RATING_MATRIX,
     similarity.user_distances: similarity_sql.USER_DISTANCES,
     similarity.distance_heatmap: similarity_sql.DISTANCE_HEATMAP,
+    similarity.close_user_pairs: similarity_sql.CLOSE_USER_PAIRS,
     similarity.nearest_top_user: similarity_sql.NEAREST_TOP_USER,
     similarity.similar_movies: similarity_sql.SIMILAR_MOVIES,
     bias.raw_effects: bias_sql.RAW_EFFECTS,
@@ -64,6 +65,7 @@ SQL = {
     bias.top_movies_regularized: bias_sql.TOP_MOVIES_REGULARIZED,
     bias.top_movies_tuned: bias_sql.TOP_MOVIES_TUNED,
     bias.recommend_by_bias: bias_sql.RECOMMEND_BY_BIAS,
+    bias.stored_user_scorecards: bias_sql.USER_SCORECARDS,
     updates.return_cold_rows: updates_sql.TRAINING_WITH_COLD_ROWS,
     updates.merge_new_ratings: updates_sql.CURRENT_RATINGS,
     updates.refresh_bias_model: updates_sql.EFFECT_CHANGES,
@@ -117,6 +119,7 @@ def test_ties_and_zero_spreads(spark, query, uniform_dir):
     similarity.similar_movies,
     bias.predict_genre_taste,
     bias.yearly_backtest,
+    bias.stored_user_scorecards,
     updates.stream_daily_rmse,
 )
 def test_results_hold_when_tables_are_too_large_to_broadcast(spark, query, odd_dir):
