@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import model_studies, top_lists, updates
 from starsift.jobs.promotion import ModelRegistry
-from starsift.models import als, hierarchy, retrieval
+from starsift.models import als, axes, hierarchy, retrieval
 from starsift.models.factors import FactorModel
 from starsift.models.hybrid import HybridModel, fit_hybrid
 from starsift.queries.folders import job_folder
@@ -121,6 +121,13 @@ def cluster_all_users(spark: SparkSession, data_dir: str, out_dir: str | None =
     return output.read("hierarchy/users")
 
 
+def taste_axes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show how much each of ten principal axes explains beyond the bias model, and save them."""
+    output = job_folder(spark, "taste_axes", data_dir, out_dir, "ratings")
+    ratings = read_usable(spark, data_dir)
+    return output.model("axes", axes.Axes, lambda: axes.taste_axes(ratings)).spectrum
+
+
 def _default_model_path(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     output = job_folder(spark, "factor_model", data_dir, out_dir, "ratings")
     ratings = read_usable(spark, data_dir)
