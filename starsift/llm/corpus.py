@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.plans.scratch import materialize
+from starsift.plans.sessions import FREE_SHUFFLES, moved_to, sister_session
 from starsift.plans.sizing import core_count, is_small
 
 SCHEMAS = {
@@ -20,8 +21,6 @@ SCHEMAS = {
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
@@ -45,10 +44,5 @@ def store(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
     Shuffles of text are as large as the corpus, and would otherwise wait for a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows, compression)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    spark = rows.sparkSession
+    return materialize(moved_to(sister_session(spark, FREE_SHUFFLES), rows), compression, spark)

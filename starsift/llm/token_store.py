@@ -38,6 +38,9 @@ from starsift.sources import files
 
 # Longer documents hold enough context of their own, so they don't shape the dictionary.
 _SHORT_TEXT_BYTES = 8192
+# Zstandard trains no dictionary on less than this.
+_MIN_SAMPLES = 7
+_MIN_DICTIONARY_BYTES = 256
 _TOKENS_PER_READING_TASK = 2**26
 
 
@@ -137,7 +140,6 @@ def _train_dictionary(
     )
     serialized = sorted(bytes(row.ids) for row in sample.collect())
     size = min(size, sum(map(len, serialized)) // 10)
-    try:
-        return zstandard.train_dictionary(size, serialized, k=64, d=6, level=level).as_bytes()
-    except zstandard.ZstdError:
+    if len(serialized) < _MIN_SAMPLES or size < _MIN_DICTIONARY_BYTES:
         return b""
+    return zstandard.train_dictionary(size, serialized, k=64, d=6, level=level).as_bytes()
