@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,47 +25,60 @@ from starsift.functions.hashing import bucket
 from starsift.functions.literals import long_list
 from starsift.llm.corpus import store, texts_of
 from starsift.llm.kernels import ngrams
-from starsift.plans.sizing import core_count, is_small
+from starsift.plans.scratch import release
+from starsift.plans.sizing import core_count, size_in_bytes
 
 # The discounts for counts of 0, 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 _TRAINING_WORDS_PER_SHARD = 10**6
 _LOAD_SAMPLE_STRIDE = 50
-# Parcels outweigh their texts. Scoring in turns keeps only a part of them on disk at a time.
-_TURNS_PER_FOLD = 2
+_PARCEL_BYTES_PER_WORD = 12
+_MIN_BYTES_PER_TURN = 2**25
 
 
 @dataclass(frozen=True)
 class KneserNey:
     layout: ngrams.Layout
     smoothing: ngrams.Smoothing
-    counts: DataFrame
+    # For each fold, its stored tables of n-gram and of unigram counts.
+    counts: list[tuple[DataFrame, DataFrame]]
 
-    def perplexities(self, docs: DataFrame, words_per_task: int = 2**24) -> DataFrame:
+    def perplexities(
+        self, docs: DataFrame, words_per_task: int = 2**24, disk_share: float = 0.5
+    ) -> DataFrame:
         """Store each row's `doc_id`, `lang`, `digest`, `n_words`, `n_unknown` and `perplexity`.
 
         The digest is a hash of the text, and the perplexity is per word. The end of the text counts
         as a word. A text without words has a null perplexity. A shard is copied to as many tasks as
         its load needs, so a word may precede a third of all words.
+
+        Parcels outweigh their texts. So the texts are scored in as many turns as keep the parcels
+        of one within `disk_share` times the size of `docs`, and each turn frees its shuffle.
         """
         texts = _with_folds(texts_of(docs, F.col("lang").cast("string"))).withColumns(
             {"digest": F.xxhash64("text"), "fold": (F.col("fold") + 1) % ngrams.N_FOLDS}
         )
-        if is_small(docs):
-            return store(self._score(texts, self.counts, self._first_tiles(texts, words_per_task)))
-        first_tiles = self._first_tiles(texts, words_per_task * _TURNS_PER_FOLD)
+        loads = self._estimate_loads(texts)
+        budget = max(_MIN_BYTES_PER_TURN, disk_share * size_in_bytes(docs))
+        n_turns = 1 + int(sum(loads) * _PARCEL_BYTES_PER_WORD / ngrams.N_FOLDS / budget)
+        n_tiles = (1 + load // (n_turns * words_per_task) for load in loads)
+        first_tiles = list(accumulate(n_tiles, initial=0))
         turns = (
             self._score(
-                texts.where(f"{bucket('doc_id', _TURNS_PER_FOLD)} = {part} AND fold = {fold}"),
-                self.counts.where(F.col("shard") % ngrams.N_FOLDS == fold),
+                texts.where(f"{bucket('doc_id', n_turns)} = {turn} AND fold = {fold}"),
+                shards.union(unigrams),
                 first_tiles,
             )
-            for fold in range(ngrams.N_FOLDS)
-            for part in range(_TURNS_PER_FOLD)
+            for fold, (shards, unigrams) in enumerate(self.counts)
+            for turn in range(n_turns)
         )
         return reduce(lambda a, b: a.union(b), map(store, turns))
 
+    def release(self) -> None:
+        """Free the counts. Perplexities that were stored before stay readable."""
+        release(*chain(*self.counts))
+
     def _score(self, texts: DataFrame, counts: DataFrame, first_tiles: list[int]) -> DataFrame:
         # The sort makes a task that runs again cut the same blocks.
         parcels = texts.sortWithinPartitions("doc_id").mapInArrow(
@@ -87,19 +100,15 @@ class KneserNey:
             .drop("log_probability")
         )
 
-    def _first_tiles(self, texts: DataFrame, words_per_task: int) -> list[int]:
-        """Share tiles out to the shards by their load in a sample. A miss only costs balance."""
+    def _estimate_loads(self, texts: DataFrame) -> list[int]:
+        """How many n-grams each shard will be asked for, by a sample. A miss only costs balance."""
         sample = texts.where(f"{bucket('doc_id', _LOAD_SAMPLE_STRIDE)} = 0")
         loads = _shard_loads(sample, self.layout.n_shards)
-        n_tiles = (
-            1 + loads.get(shard, 0) * _LOAD_SAMPLE_STRIDE // words_per_task
-            for shard in range(self.layout.n_shards)
-        )
-        return list(accumulate(n_tiles, initial=0))
+        return [loads.get(shard, 0) * _LOAD_SAMPLE_STRIDE for shard in range(self.layout.n_shards)]
 
 
 def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNey:
-    """Count the n-grams of all texts of `docs`, which is read twice.
+    """Count the n-grams of all texts of `docs`, one fold at a time.
 
     Every word is modelled, however rare. Without any text, all words are equally likely.
     """
@@ -110,7 +119,12 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNey:
     n_shards = min(max(needed, core_count(docs.sparkSession)), 2**15)
     # With as many shards for each fold, a shard holds the counts of only one.
     layout = ngrams.Layout(order, ngrams.N_FOLDS * math.ceil(n_shards / ngrams.N_FOLDS))
+    counts = [_count(layout, texts.where(f"fold = {fold}")) for fold in range(ngrams.N_FOLDS)]
+    tallies = reduce(lambda a, b: a.union(b), chain(*counts))
+    return KneserNey(layout, _smoothing(layout, tallies), counts)
+
 
+def _count(layout: ngrams.Layout, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     def merge_counts(parts: pa.Table) -> pa.Table:
         return ngrams.merge_counts(layout, parts)
 
@@ -118,7 +132,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNey:
         return ngrams.pack_unigrams(layout, rows)
 
     shards = store(
-        texts.sortWithinPartitions("fold", "doc_id")
+        texts.sortWithinPartitions("doc_id")
         .mapInArrow(partial(ngrams.count_ngrams, layout), ngrams.COUNTS)
         .repartitionById(layout.n_shards, "shard")
         .groupBy("shard")
@@ -131,8 +145,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNey:
         .groupBy("shard")
         .applyInArrow(pack_unigrams, ngrams.SHARDS)
     )
-    counts = shards.union(unigrams)
-    return KneserNey(layout, _smoothing(layout, counts), counts.drop("tallies"))
+    return shards, unigrams
 
 
 def _with_folds(texts: DataFrame) -> DataFrame:

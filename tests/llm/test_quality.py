@@ -1,10 +1,12 @@
 """The Kneser-Ney model and the classifier on top of it. The junk texts here are made up."""
 
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from starsift.llm import queries
+from starsift.llm import kneser_ney, queries
 from starsift.llm.corpus import SCHEMAS, read_corpus
 from starsift.llm.kernels.ngrams import POSSIBLE_WORDS
 from starsift.llm.kneser_ney import train_kneser_ney
@@ -56,6 +58,19 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark, order, small_o
         assert perplexity == (expected if n_words else None)
 
 
+def test_a_smaller_disk_budget_takes_more_turns_to_the_same_perplexities(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_MIN_BYTES_PER_TURN", 70_000)
+    table = documents(spark, [(n, " ".join(prose(60, n))) for n in range(500)])
+    model = train_kneser_ney(table.where("doc_id < 100"))
+    roomy, tight = (model.perplexities(table, disk_share=share) for share in (1000, 0))
+    count_files = [urlparse(name).path for name in model.counts[0][0].inputFiles()]
+    model.release()
+    assert count_files and not any(Path(name).exists() for name in count_files)
+    n_turns = [len({Path(name).parent for name in each.inputFiles()}) for each in (roomy, tight)]
+    assert 2 == n_turns[0] < n_turns[1]
+    assert sorted(tight.collect()) == sorted(roomy.collect())
+
+
 def test_every_trusted_word_is_modelled(spark):
     words = [f"w{n}" for n in range(70_000)]
     trained = [(n, " ".join(words) + " " * n) for n in range(8)]
