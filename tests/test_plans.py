@@ -171,7 +171,7 @@ def test_row_by_row_queries_shuffle_nothing(spark, tiny_dir, query):
 
 
 def test_a_sister_session_follows_the_settings_of_its_caller_and_leaves_them_alone(spark):
-    counts = spark.range(100).groupBy("id").count()
+    counts = spark.range(100).groupBy(F.col("id") % 50).count()
     for n_partitions in (3, 7):
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
             moved = moved_to(sister_session(spark, NO_REPLANNING), counts)
