@@ -20,8 +20,8 @@ import zstandard
 from pyspark import TaskContext
 
 from starsift.kernels.arrays import Batches
-from starsift.llm.kernels.buffers import bounds_of, is_new, owners, row_groups, slices
-from starsift.llm.kernels.text import words_of
+from starsift.llm.kernels.buffers import bounds_of, is_new, owners, ranges, row_groups, slices
+from starsift.llm.kernels.text import mix, words_of
 
 COUNTS = "shard int, words binary, grams binary, counts binary"
 CONTINUATIONS = "shard int, word bigint, count bigint"
@@ -29,8 +29,8 @@ PARCELS = "tile int, block bigint, words binary, grams binary, counts binary"
 ANSWERS = "block bigint, is_roster boolean, content binary"
 SHARDS = f"{COUNTS}, tallies array<bigint>"
 SCORES = (
-    "doc_id bigint, lang string, digest bigint, n_words bigint, n_unknown bigint, "
-    "log_probability double"
+    "doc_id bigint, lang string, digest bigint, n_words bigint, repetition double, "
+    "n_unknown bigint, log_probability double"
 )
 
 N_FOLDS = 2
@@ -299,7 +299,8 @@ def ask_shards(layout: Layout, first_tiles: list[int], batches: Batches) -> Batc
     for number, batch in enumerate(slices(batches, "text", _BLOCK_BYTES)):
         block, turn = partition << 32 | number, partition * 31 + number
         keys, bounds = word_keys(batch["text"], batch["fold"].to_numpy())
-        parcels = [(turn % first_tiles[-1], block, None, None, _roster(batch, bounds))]
+        roster = _roster(batch, np.diff(bounds) - 1, _repetition(layout.order, keys, bounds))
+        parcels = [(turn % first_tiles[-1], block, None, None, roster)]
         for shard, words, grams, at in _by_shard(layout, keys):
             tile = first_tiles[shard] + turn % (first_tiles[shard + 1] - first_tiles[shard])
             counts = np.diff(np.searchsorted(at, bounds))
@@ -307,9 +308,20 @@ def ask_shards(layout: Layout, first_tiles: list[int], batches: Batches) -> Batc
         yield pa.record_batch(list(zip(*parcels)), schema)
 
 
-def _roster(batch: pa.RecordBatch, bounds: np.ndarray) -> bytes:
-    n_words = pa.array(np.diff(bounds) - 1)
-    roster = batch.select(["doc_id", "lang", "digest"]).append_column("n_words", n_words)
+def _repetition(order: int, keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How often each text has each of its n-grams, on average."""
+    place = ranges(0, np.diff(bounds))
+    grams = mix(keys)
+    for distance in range(1, order):
+        grams = mix(grams ^ (np.roll(keys, distance) * (place >= distance)).view(np.uint64))
+    for low, high in pairwise(bounds.tolist()):
+        grams[low:high].sort()
+    return np.diff(bounds) / np.add.reduceat(is_new(grams) | (place == 0), bounds[:-1])
+
+
+def _roster(batch: pa.RecordBatch, n_words: np.ndarray, repetition: np.ndarray) -> bytes:
+    roster = batch.select(["doc_id", "lang", "digest"]).append_column("n_words", pa.array(n_words))
+    roster = roster.append_column("repetition", pa.array(repetition))
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, roster.schema) as stream:
         stream.write_batch(roster)

@@ -47,11 +47,12 @@ class KneserNey:
     def perplexities(
         self, docs: DataFrame, words_per_task: int = 2**24, disk_share: float = 0.5
     ) -> DataFrame:
-        """Store each row's `doc_id`, `lang`, `digest`, `n_words`, `n_unknown` and `perplexity`.
+        """Store `doc_id`, `lang`, `digest`, `n_words`, `repetition`, `n_unknown` and `perplexity`.
 
-        The digest is a hash of the text, and the perplexity is per word. The end of the text counts
-        as a word. A text without words has a null perplexity. A shard is copied to as many tasks as
-        its load needs, so a word may precede a third of all words.
+        The digest is a hash of the row's text, the repetition says how often it has each of its own
+        n-grams, and the perplexity is per word. The end of the text counts as a word. A text
+        without words has a null perplexity. A shard is copied to as many tasks as its load needs,
+        so a word may precede a third of all words.
 
         Parcels outweigh their texts. So the texts are scored in as many turns as keep the parcels
         of one within `disk_share` times the size of `docs`, and each turn frees its shuffle.

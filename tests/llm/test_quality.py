@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from starsift.llm import kneser_ney, queries
@@ -13,7 +14,7 @@ from starsift.llm.kneser_ney import train_kneser_ney
 from starsift.llm.quality import classify_quality, judge_by_language, trusted_texts
 from starsift.sources.tables import small_table
 from tests.llm import brute_force
-from tests.llm.corpora import cluttered, documents, odd_corpus, prose
+from tests.llm.corpora import cluttered, documents, odd_corpus, prose, run_sql
 from tests.support import frame
 
 
@@ -48,9 +49,10 @@ def test_sharded_perplexities_equal_the_textbook_recursion(spark, order, small_o
 
     found = model.perplexities(table, words_per_task=2_000).collect()
     assert len(found) == len(rows)
-    for doc_id, _, _, n_words, n_unknown, perplexity in found:
+    for doc_id, _, _, n_words, repetition, n_unknown, perplexity in found:
         other, words = 1 - fold[doc_id], ids[doc_id][:-1]
         assert n_words == len(brute_force.words(dict(rows)[doc_id]))
+        assert repetition == (n_words + 1) / len(set(by_fold[0].ngrams(ids[doc_id])))
         assert n_unknown == sum(word is None or word not in known[other] for word in words)
         surprise = (None in known[other]) * words.count(None) * math.log(POSSIBLE_WORDS)
         surprise -= by_fold[other].log_probability(ids[doc_id])
@@ -114,6 +116,33 @@ def test_junk_in_a_third_of_the_rows_still_goes(spark, lang, n_junk_texts):
     assert sorted(judged.doc_id[judged.keep]) == list(range(90))
 
 
+def test_looped_phrases_go_and_all_limits_follow_from_the_trusted_texts(spark, sample_dir):
+    sample = run_sql(sample_dir, "FROM documents LEFT JOIN labels USING (doc_id)").to_pandas()
+    good = sample[(sample.quality == 1) & (sample.toxic != 1)]
+    rows = list(zip(sample.doc_id, sample.text, sample.lang, strict=True))
+    rows += [(10**6 + n, text, "rare") for n, text in enumerate(good.text[:5])]
+    phrases = zip(good.text, good.lang, [1, 2, 3, 8] * 20, strict=False)
+    for n, (text, lang, length) in enumerate(phrases, start=1):
+        rows.append((-n, " ".join(text.split()[:length] * (400 // length)), lang))
+    marks = read_corpus(spark, sample_dir, "labels")
+    judged = frame(classify_quality(documents(spark, rows), marks))
+    assert not judged.keep[judged.doc_id < 0].any()
+    assert (judged.perplexity <= judged.threshold)[judged.doc_id < 0].mean() > 0.5
+    assert judged.keep[judged.doc_id.isin(good.doc_id)].mean() > 0.99
+
+    texts = judged.doc_id.map({doc_id: text for doc_id, text, _ in rows})
+    judged = judged.assign(text=texts, trusted=judged.doc_id.isin(good.doc_id))
+    votes = judged.sort_values("trusted").drop_duplicates(["lang", "text"], keep="last")
+    for measure, limit in (("perplexity", "threshold"), ("repetition", "max_repetition")):
+        trusted = np.log(votes[measure][votes.trusted]).groupby(votes.lang)
+        expected = trusted.quantile(0.99)
+        spread = np.average(expected - trusted.median(), weights=trusted.count())
+        expected["rare"] = np.log(votes[measure][votes.lang == "rare"]).median() + spread
+        np.testing.assert_allclose(judged[limit], 2 * np.exp(judged.lang.map(expected)), 3e-3)
+    within = (judged.perplexity <= judged.threshold) & (judged.repetition <= judged.max_repetition)
+    assert (judged.keep == within).all()
+
+
 def test_only_training_is_bounded(spark):
     table = documents(spark, [(n, f"text {n}") for n in range(50)])
     marks = labels(spark, [(n, n % 2, 0) for n in range(50)])
