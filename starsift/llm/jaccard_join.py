@@ -4,6 +4,9 @@ Every tree of the forest (Bawa et al., 2005) is a prefix trie of MinHash labels,
 table. Similar documents share long prefixes. Each document shortens its prefix until the recall
 target is met, and those under the same trie node are then compared exactly. Pairs exist only as
 cells of a bounded matrix inside a task: what leaves it is a count and one edge per document.
+
+Pages of one template crowd under the same nodes without being similar. So a crowd is first sorted
+out by its members' rarest shingles (Chaudhuri et al., 2006), which similar documents must share.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from starsift.llm.corpus import store, texts_of
 from starsift.llm.kernels import minhash
 from starsift.llm.selection import keep_rows
 from starsift.plans.joins import lookup
-from starsift.plans.scratch import release
+from starsift.plans.scratch import release, supersede
 
 _SHINGLES_PER_BLOCK = 400_000
 
@@ -75,10 +78,17 @@ def find_near_copies(
         .groupBy("set_digest", "n_shingles", "labels")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    candidates = _candidate_groups(distinct, threshold, forest)
+    seats = _seats(_trie_visits(distinct, threshold, forest), distinct)
+    if not (crowds := _crowds(seats, block_size)).isEmpty():
+        marked = lookup(seats, crowds, "group")
+        crowded = keep_rows(texts, marked.where("n_blocks IS NOT NULL"))
+        reseated = _seats(_rare_shingle_visits(crowded, threshold, width), distinct)
+        others = marked.where("n_blocks IS NULL").drop("n_blocks")
+        seats = supersede(seats, others.unionByName(reseated).distinct())
+        release(reseated)
     verify = partial(minhash.verify_tiles, width, threshold)
-    linked = store(_tiles(candidates, texts, block_size).mapInArrow(verify, minhash.LINKED))
-    release(candidates)
+    linked = store(_tiles(seats, texts, block_size).mapInArrow(verify, minhash.LINKED))
+    release(seats, crowds)
 
     roots = connected_components(linked.select("doc_id", "root")).toDF("doc_id", "root")
     counts = linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
@@ -96,13 +106,13 @@ def find_near_copies(
     )
 
 
-def _candidate_groups(distinct: DataFrame, threshold: float, forest: Forest) -> DataFrame:
-    """List for each document the `groups` in which it is compared with others."""
+def _trie_visits(distinct: DataFrame, threshold: float, forest: Forest) -> DataFrame:
+    """Store the trie nodes that each document may share, and whether its search `reached` them."""
     longest = forest.prefix_for(threshold, forest.recall)
     shortest = min(longest, forest.prefix_for(threshold, forest.lone_recall))
     size = minhash.DIGIT_BYTES * (1 + forest.depth)
     deepest_match = F.max("matched").over(Window.partitionBy("doc_id"))
-    visits = store(
+    return store(
         distinct.selectExpr("*", f"explode(sequence(0, {forest.n_trees - 1})) AS tree")
         .selectExpr("doc_id", f"substring(labels, 1 + tree * {size}, {size}) AS label")
         .orderBy("label", "doc_id")
@@ -115,6 +125,31 @@ def _candidate_groups(distinct: DataFrame, threshold: float, forest: Forest) ->
             "digits >= stop AS reached",
         )
     )
+
+
+def _rare_shingle_visits(texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Like `_trie_visits`, with the rarest shingles of each text as its nodes. No link is lost.
+
+    A link leaves at most 1 - `threshold` of a text's shingles unshared. So the rarest one that two
+    linked texts share lies, in both, within that many and one more.
+    """
+    sets = store(texts.mapInArrow(partial(minhash.list_shingles, width), minhash.SHINGLES), "zstd")
+    shingles = sets.withColumn("node", F.explode("shingles")).drop("shingles")
+    shared = store(shingles.groupBy("node").count().where("count > 1"))
+    n_needed = F.ceil(F.col("n_shingles") * threshold - 1e-6)
+    rarest = F.slice("shared", 1, F.greatest(F.size("shared") - n_needed + 1, F.lit(0)).cast("int"))
+    visits = store(
+        lookup(shingles, shared, "node", how="inner")
+        .groupBy("doc_id", "set_hash", "n_shingles")
+        .agg(F.expr("sort_array(collect_set(struct(count, node))).node AS shared"))
+        .select("doc_id", F.explode(rarest).alias("node"), F.lit(True).alias("reached"))
+    )
+    release(sets, shared)
+    return visits
+
+
+def _seats(visits: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Turn stored visits into a row for each `group` in which a document is compared."""
     nodes = store(
         visits.groupBy("node")
         .agg(F.min("doc_id").alias("leader"), F.expr("any(reached) AND count(*) > 1").alias("used"))
@@ -125,28 +160,31 @@ def _candidate_groups(distinct: DataFrame, threshold: float, forest: Forest) ->
     # of the smallest id that its own smallest member has met. Groups don't chain beyond that.
     met = store(lookup(visits, nodes, "node", how="inner").select("doc_id", "leader").distinct())
     groups = store(met.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "group"))
-    candidates = store(
+    seats = store(
         lookup(met, groups, "leader")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("group")).alias("groups"))
+        .select("doc_id", "group")
+        .distinct()
         .join(distinct.select("doc_id", "n_shingles", "copies"), "doc_id")
     )
     release(visits, nodes, met, groups)
-    return candidates
+    return seats
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
-    """Cut each group into blocks, and send every text to the tiles that pair its block with one."""
-    seats = candidates.withColumn("group", F.explode("groups"))
+def _crowds(seats: DataFrame, block_size: int) -> DataFrame:
+    """Store the groups that need more than one block, with their `n_blocks`."""
     needed = f"greatest(count(*) / {block_size}, sum(n_shingles) / {_SHINGLES_PER_BLOCK})"
     n_blocks = F.expr(f"least(count(*), ceil({needed}))").alias("n_blocks")
-    large = store(seats.groupBy("group").agg(n_blocks).where("n_blocks > 1"))
+    return store(seats.groupBy("group").agg(n_blocks).where("n_blocks > 1"))
+
+
+def _tiles(seats: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
+    """Cut each group into blocks, and send every text to the tiles that pair its block with one."""
     seat = F.expr("struct(group, ifnull(n_blocks, 1) AS n_blocks)")
     return (
-        lookup(seats, large, "group")
+        lookup(seats, _crowds(seats, block_size), "group")
         .groupBy("doc_id")
         .agg(F.max("copies").alias("copies"), F.sort_array(F.collect_set(seat)).alias("seats"))
-        .join(keep_rows(texts, candidates), "doc_id")
+        .join(keep_rows(texts, seats), "doc_id")
         .selectExpr("doc_id", "copies", "text", "seats.group AS groups", "inline(seats)")
         .selectExpr(
             "*",

@@ -25,6 +25,7 @@ from starsift.llm.kernels.text import mix, words_of
 
 SIGNED = "doc_id bigint, set_digest binary, n_shingles bigint, labels binary"
 MATCHED = "doc_id bigint, label binary, matched int"
+SHINGLES = "doc_id bigint, set_hash bigint, n_shingles bigint, shingles array<bigint>"
 LINKED = "doc_id bigint, root bigint, n_links bigint"
 
 DIGIT_BYTES = 2
@@ -88,6 +89,20 @@ def match_prefixes(shortest: int, batches: Batches) -> Batches:
         yield batch.append_column("matched", pa.array(matched)).filter(keep)
 
 
+def list_shingles(width: int, batches: Batches) -> Batches:
+    """Replace each text by its shingles. `set_hash` tells texts apart that share an id."""
+    for batch in slices(batches, "text"):
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], width)]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "set_hash": list(map(np.bitwise_xor.reduce, sets)),
+                "n_shingles": list(map(len, sets)),
+                "shingles": pa.array(sets, pa.list_(pa.int64())),
+            }
+        )
+
+
 class _Member(NamedTuple):
     tile: tuple[int, int, int]
     block: int

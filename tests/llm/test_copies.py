@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starsift.llm import exact_dedup, queries, queries_sql
+from starsift.llm import exact_dedup, jaccard_join, queries, queries_sql
 from starsift.llm.components import connected_components
 from starsift.llm.exact_dedup import find_exact_copies
 from starsift.llm.jaccard_join import Forest, find_near_copies
@@ -93,6 +93,31 @@ def test_a_crowd_in_many_tiles_and_a_long_chain_lose_no_link(spark, without_broa
     assert classes(found) == brute_force.near_copies(rows)
 
 
+def test_pages_of_one_template_are_compared_only_with_their_near_copies(spark, monkeypatch):
+    def page(n):
+        own = [f"w{n // 2 if n % 4 < 2 else -n}x{place}" for place in range(50)]
+        return " ".join([*prose(100, 0), *own, f"end{n}"])
+
+    tiles, n_sent = jaccard_join._tiles, []
+
+    def counted_tiles(*arguments):
+        n_sent.append((sent := tiles(*arguments)).count())
+        return sent
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    found = find_near_copies(documents(spark, [(n, page(n)) for n in range(8_000)]))
+    assert classes(found) == {n: (n - n % 2, 1) if n % 4 < 2 else (n, 0) for n in range(8_000)}
+    assert n_sent[0] < 2 * 8_000
+
+
+def test_a_crowd_keeps_the_links_that_rest_on_its_commonest_shingles_alone(spark):
+    common = [f"common{place}" for place in range(84)]
+    texts = [common + [f"w{n}x{place}" for place in range(n % 22)] for n in range(44)]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = find_near_copies(documents(spark, rows), block_size=5)
+    assert classes(found) == brute_force.near_copies(rows)
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_below_are_not(spark):
     rows = []
     for pair in range(400):
