@@ -1,23 +1,24 @@
-"""Pages of a vector-approximation file, and the bounds on inner products that they give."""
+"""Pages of a vector-approximation file, and the search through them for highest inner products."""
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from starsift.kernels.arrays import Batches, flat_values, list_lengths
+from starsift.kernels.arrays import Batches, flat_values, list_lengths, stable_order
 from starsift.llm.kernels.buffers import bounds_of, owners, portions, ranges, row_groups
 
-# A page holds its cells' borders as `values`, and the packed cell numbers. A block of queries
-# holds their components, and no cells.
-PAGES = "page bigint, n_dimensions bigint, ids binary, values binary, cells binary"
-CANDIDATES = "query_id bigint, vec_id bigint, bound double"
+# A page holds its cells' `borders`, the packed cell numbers, and the exact `vectors`. A block of
+# queries holds only those.
+PAGES = "page bigint, ids binary, borders binary, cells binary, vectors binary"
 
 _COMPONENTS_PER_PAGE = 2**18
 _QUERIES_PER_BLOCK = 256
-_MAX_WAITING = 2**20
+_READS_PER_STEP = 4
 # Bounds are widened by this share of the terms' magnitudes, far more than rounding can cost.
 _SLACK = 1e-10
 
@@ -27,36 +28,39 @@ def _matrices(batches: Batches, max_rows: int) -> Iterator[tuple[np.ndarray, np.
     for batch in batches:
         for rows in portions(bounds_of(list_lengths(batch[1])), _COMPONENTS_PER_PAGE, max_rows):
             ids, vectors = batch[rows].sort_by(batch.schema.names[0]).columns
-            lengths = list_lengths(vectors)
-            matrix = np.zeros((len(ids), max(1, lengths.max())))
-            matrix[owners(lengths), ranges(0, lengths)] = flat_values(vectors)
+            lengths, components = list_lengths(vectors), flat_values(vectors)
+            matrix = np.zeros((len(ids), max(1, lengths.max())), components.dtype)
+            matrix[owners(lengths), ranges(0, lengths)] = components
             yield ids.to_numpy(), matrix
 
 
-def _page(ids: np.ndarray, values: np.ndarray, cells: bytes | None) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "page": ids[:1],
-            "n_dimensions": [values.shape[1]],
-            "ids": [ids.tobytes()],
-            "values": [values.tobytes()],
-            "cells": pa.array([cells], pa.binary()),
-        }
-    )
+def _saved(matrix: np.ndarray) -> bytes:
+    """Serialize a matrix, with whole numbers in the smallest type that holds them."""
+    if matrix.dtype.kind == "i":
+        matrix = matrix.astype(np.min_scalar_type(min(matrix.min(), -1 - matrix.max())))
+    np.save(content := io.BytesIO(), matrix)
+    return content.getvalue()
+
 
+def _loaded(content: bytes) -> np.ndarray:
+    matrix = np.load(io.BytesIO(content))
+    return matrix.astype(np.int64 if matrix.dtype.kind == "i" else np.float64)
 
-def _unpack(page: dict) -> tuple[np.ndarray, np.ndarray]:
-    values = np.frombuffer(page["values"]).reshape(-1, page["n_dimensions"])
-    return np.frombuffer(page["ids"], np.int64), values
+
+def _page(ids: np.ndarray, vectors: np.ndarray, **approximation: bytes) -> pa.RecordBatch:
+    parts = {key: pa.array([approximation.get(key)], pa.binary()) for key in ("borders", "cells")}
+    return pa.record_batch(
+        {"page": ids[:1], "ids": [ids.tobytes()], **parts, "vectors": [_saved(vectors)]}
+    )
 
 
 def pack_queries(batches: Batches) -> Batches:
     for ids, matrix in _matrices(batches, _QUERIES_PER_BLOCK):
-        yield _page(ids, matrix, None)
+        yield _page(ids, matrix)
 
 
 def quantize(bits: int, batches: Batches) -> Batches:
-    """Cut each dimension of a page into 2 ** `bits` equally full cells, and keep only the cells."""
+    """Cut each dimension of a page into 2 ** `bits` equally full cells."""
     n_cells = 2**bits
     for ids, matrix in _matrices(batches, 4096):
         order = np.argsort(matrix, axis=0)
@@ -66,55 +70,99 @@ def quantize(bits: int, batches: Batches) -> Batches:
         lowest = np.searchsorted(cell_by_rank, np.arange(n_cells + 1)).clip(max=len(ids) - 1)
         borders = np.take_along_axis(matrix, order[lowest], axis=0)
         planes = [np.packbits(cells >> bit & 1) for bit in range(bits)]
-        yield _page(ids, borders, np.concatenate(planes).tobytes())
+        yield _page(ids, matrix, borders=_saved(borders), cells=np.concatenate(planes).tobytes())
 
 
-def _boxes(page: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of a page, and the centre and the half-widths of the box that each vector lies in."""
-    ids, borders = _unpack(page)
-    bits = (len(borders) - 2).bit_length()
-    packed = np.frombuffer(page["cells"], np.uint8).reshape(bits, -1)
-    planes = np.unpackbits(packed, axis=1, count=len(ids) * borders.shape[1])
-    cells = sum(plane << bit for bit, plane in enumerate(planes)).reshape(len(ids), -1)
-    low = np.take_along_axis(borders[:-1], cells, axis=0)
-    high = np.take_along_axis(borders[1:], cells, axis=0)
-    return ids, (low + high) / 2, (high - low) / 2 + _SLACK * (abs(low) + abs(high))
+class Page:
+    """A page's `ids`, and the `centres` and half-widths, `radii`, of their vectors' boxes."""
+
+    def __init__(self, row: dict):
+        self._row, self.ids = row, np.frombuffer(row["ids"], np.int64)
+        borders = np.float64(_loaded(row["borders"]))
+        bits = (len(borders) - 2).bit_length()
+        packed = np.frombuffer(row["cells"], np.uint8).reshape(bits, -1)
+        planes = np.unpackbits(packed, axis=1, count=len(self.ids) * borders.shape[1])
+        cells = sum(plane << bit for bit, plane in enumerate(planes)).reshape(len(self.ids), -1)
+        low = np.take_along_axis(borders[:-1], cells, axis=0)
+        high = np.take_along_axis(borders[1:], cells, axis=0)
+        self.centres = (low + high) / 2
+        self.radii = (high - low) / 2 + _SLACK * (abs(low) + abs(high))
+
+    @cached_property
+    def _vectors(self) -> np.ndarray:
+        return _loaded(self._row["vectors"])
+
+    def scores(self, queries: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Read the exact vectors at `places`, and multiply each with its query."""
+        vectors = self._vectors[places, : queries.shape[1]]
+        if (abs(np.float64(queries) * vectors).sum(axis=1) >= 2.0**62).any():
+            # Python's numbers don't wrap round, and refuse to be narrowed if they are too large.
+            return (queries.astype(object) * vectors).sum(axis=1).astype(queries.dtype)
+        return (queries * vectors).sum(axis=1)
 
 
 class _Search:
-    """A block of queries on its way through pages, with the vectors that are still in the race."""
+    """A block of queries on its way through pages, with the `k` best that each has met."""
 
     def __init__(self, block: dict, k: int, skip_own: bool):
-        self._ids, self._queries = _unpack(block)
+        self._ids, self._queries = np.frombuffer(block["ids"], np.int64), _loaded(block["vectors"])
         self._k, self._skip_own = k, skip_own
-        self._assured = np.full((len(self._ids), k), -np.inf)
-        self._waiting = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-
-    def scan(self, ids: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> None:
-        shared = min(self._queries.shape[1], centres.shape[1])
-        queries = self._queries[:, :shared]
-        estimate, margin = queries @ centres[:, :shared].T, abs(queries) @ radii[:, :shared].T
+        self._best = [np.empty(0, kind) for kind in (np.int64, np.int64, self._queries.dtype)]
+        # What each query's kth best score is known to reach.
+        self._bar = np.full(len(self._ids), np.finfo(np.float64).min)
+
+    def scan(self, page: Page) -> None:
+        """Read a page's vectors in the order of their bounds, until none can reach the bar."""
+        queries = self._queries[:, : page.centres.shape[1]]
+        query, place, bound = self._candidates(queries, page)
+        if not len(query):
+            return
+        order = np.lexsort((-bound, query))
+        step = _ranks(query[order]) // _READS_PER_STEP
+        for due in np.split(order[stable_order(step)], np.bincount(step).cumsum()):
+            due = due[bound[due] >= self._bar[query[due]]]
+            if not len(due):
+                return
+            scores = page.scores(queries[query[due]], place[due])
+            if (scores >= self._bar[query[due]]).any():
+                self._keep(query[due], page.ids[place[due]], scores)
+
+    def results(self) -> pa.RecordBatch:
+        query, vec_id, score = self._best
+        return pa.record_batch({"query_id": self._ids[query], "vec_id": vec_id, "score": score})
+
+    def _candidates(self, queries: np.ndarray, page: Page) -> tuple[np.ndarray, ...]:
+        """The queries and places whose highest possible score, their bound, reaches the bar."""
+        shared = queries.shape[1]
+        estimate = np.float64(queries) @ page.centres[:, :shared].T
+        margin = abs(np.float64(queries)) @ page.radii[:, :shared].T
         if self._skip_own:
-            estimate[self._ids[:, None] == ids] = -np.inf
+            estimate[self._ids[:, None] == page.ids] = -np.inf
         # A zero query scores 0 throughout, so only the smallest ids, which come first, can win.
         estimate[~queries.any(axis=1), self._k + 1 :] = -np.inf
-        at_least = np.hstack([self._assured, estimate - margin])
-        self._assured = np.partition(at_least, -self._k, axis=1)[:, -self._k :].copy()
-        bar, at_most = np.nextafter(self._assured.min(axis=1), -np.inf), estimate + margin
-        query, vector = np.nonzero(at_most > bar[:, None])
-        found = query, ids[vector], at_most[query, vector]
-        query, _, bound = waiting = list(map(np.concatenate, zip(self._waiting, found)))
-        self._waiting = [column[bound > bar[query]] for column in waiting]
+        if len(page.ids) >= self._k:
+            assured = np.partition(estimate - margin, -self._k, axis=1)[:, -self._k]
+            self._bar = np.maximum(self._bar, assured)
+        bounds = estimate + margin
+        query, place = np.nonzero(bounds >= self._bar[:, None])
+        return query, place, bounds[query, place]
+
+    def _keep(self, *read: np.ndarray) -> None:
+        query, vec_id, score = known = list(map(np.concatenate, zip(self._best, read)))
+        order = np.lexsort((vec_id, -score, query))
+        rank = _ranks(query[order])
+        self._best = [column[order[rank < self._k]] for column in known]
+        kth = order[rank == self._k - 1]
+        self._bar[query[kth]] = np.maximum(self._bar[query[kth]], score[kth])
+
 
-    def drain(self, at_least: int) -> Batches:
-        query, vec_id, bound = self._waiting
-        if len(query) >= at_least:
-            self._waiting = [column[:0] for column in self._waiting]
-            yield pa.record_batch({"query_id": self._ids[query], "vec_id": vec_id, "bound": bound})
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Each of some sorted keys' places, from 0, among those equal to it."""
+    return np.arange(len(keys)) - np.searchsorted(keys, keys)
 
 
 def scan_tiles(k: int, skip_own: bool, batches: Batches) -> Batches:
-    """Keep the vectors whose best possible score reaches the kth best assured score of the tile.
+    """Find each query's `k` best vectors within its tile.
 
     In each tile the blocks of queries come first, and the pages then stream past them.
     """
@@ -124,9 +172,7 @@ def scan_tiles(k: int, skip_own: bool, batches: Batches) -> Batches:
             if row["cells"] is None:
                 searches.append(_Search(row, k, skip_own))
             elif searches:
-                boxes = _boxes(row)
+                page = Page(row)
                 for search in searches:
-                    search.scan(*boxes)
-                    yield from search.drain(_MAX_WAITING // len(searches))
-        for search in searches:
-            yield from search.drain(1)
+                    search.scan(page)
+        yield from (search.results() for search in searches)

@@ -4,6 +4,9 @@ The file keeps a few bits per component: the cell that it lies in. Scanning thes
 score from both sides, which rules out nearly all vectors. The exact vectors of the rest are fetched
 in order of their bounds, most promising first, until no unread one can beat a query's kth result.
 With the negated score as the distance, that is the order of increasing lower bound.
+
+Both steps run page by page in the task that holds the page, so however close the vectors lie, only
+k rows per query leave it.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from pyspark.sql.types import IntegralType
 from starsift.functions.hashing import bucket
 from starsift.llm.corpus import store
 from starsift.llm.kernels import cells
-from starsift.plans.joins import lookup
 from starsift.plans.ordering import first_rows_per_group
 from starsift.plans.scratch import release
 from starsift.plans.sizing import core_count, task_count
@@ -26,8 +28,6 @@ from starsift.plans.sizing import core_count, task_count
 _VECTORS_PER_TASK = (128, 2**16)
 _QUERY_BLOCKS_PER_TILE = 16
 _PAGES_PER_TILE = 256
-# Up to this many rows per query, Spark picks them ahead of the shuffle.
-_LARGEST_READ = 1000
 
 
 def top_inner_products(
@@ -37,7 +37,7 @@ def top_inner_products(
 
     `queries` has `query_id` and `vector`; `vectors` has `vec_id` and `vector`. With `skip_own`, no
     query finds the vector with its own id. Whole-number vectors give exact 64-bit scores, and an
-    overflow is an error. Neither table is broadcast unless it passes the size check.
+    overflow is an error. Neither table is broadcast.
 
     Ties go to the smaller id, and a query with fewer than `k` vectors gets them all. A row takes no
     part if its id or vector is null, or a component is null or not finite. A shorter or empty
@@ -52,26 +52,9 @@ def top_inner_products(
     # Of identical vectors only the smallest ids can be anyone's result, however many there are.
     vectors = first_rows_per_group(_usable(vectors, "vec_id", number), "vector", ["vec_id"], k + 1)
     vectors = store(vectors.drop("rank_no"))
-    unread = _scan(queries, approximate(vectors, bits), k, skip_own)
-
-    products = "zip_with(query, vector, (a, b) -> ifnull(a * b, 0))"
-    score = f"aggregate({products}, {number}(0), (total, term) -> total + term) AS score"
-    queries = queries.withColumnRenamed("vector", "query")
-    best = unread.selectExpr("query_id", "vec_id", f"{number}(0) AS score", "0 AS rank_no").limit(0)
-    n_reads = 4 * k
-    while not unread.isEmpty():
-        due = unread
-        if n_reads <= _LARGEST_READ:
-            due = first_rows_per_group(unread, "query_id", [F.desc("bound"), "vec_id"], n_reads)
-        due = store(due.select("query_id", "vec_id"))
-        read = lookup(lookup(due, vectors, "vec_id"), queries, "query_id")
-        known = read.selectExpr("query_id", "vec_id", score).union(best.drop("rank_no"))
-        better = store(first_rows_per_group(known, "query_id", [F.desc("score"), "vec_id"], k))
-        bars = better.where(f"rank_no = {k}").select("query_id", "score")
-        hopeful = lookup(unread, bars, "query_id").where("score IS NULL OR bound >= score")
-        left = store(hopeful.drop("score").join(due, ["query_id", "vec_id"], "left_anti"))
-        release(unread, due, best)
-        unread, best, n_reads = left, better, 8 * n_reads
+    found = _scan(queries, approximate(vectors, bits), k, skip_own, number)
+    release(queries, vectors)
+    best = first_rows_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
 
@@ -96,8 +79,8 @@ def _usable(rows: DataFrame, key: str, number: str) -> DataFrame:
     )
 
 
-def _scan(queries: DataFrame, pages: DataFrame, k: int, skip_own: bool) -> DataFrame:
-    """Let every block of queries meet every page, on a grid of tiles, and store the candidates."""
+def _scan(queries: DataFrame, pages: DataFrame, k: int, skip_own: bool, number: str) -> DataFrame:
+    """Let every block of queries meet every page, on a grid of tiles, and store each one's best."""
     blocks = store(_in_full_tasks(queries).mapInArrow(cells.pack_queries, cells.PAGES))
     n_blocks, cores = blocks.count(), core_count(queries.sparkSession)
     n_rows = max(1, min(n_blocks, cores), math.ceil(n_blocks / _QUERY_BLOCKS_PER_TILE))
@@ -106,12 +89,13 @@ def _scan(queries: DataFrame, pages: DataFrame, k: int, skip_own: bool) -> DataF
     row_start, column = f"{bucket('page', n_rows)} * {n_columns}", bucket("page", n_columns)
     along_row = f"explode(sequence({row_start}, {row_start} + {n_columns - 1})) AS tile"
     down_column = f"explode(sequence({column}, {n_tiles - 1}, {n_columns})) AS tile"
-    candidates = store(
+    schema = f"query_id bigint, vec_id bigint, score {number}"
+    found = store(
         blocks.selectExpr("*", along_row)
         .union(pages.selectExpr("*", down_column))
         .repartitionById(n_tiles, "tile")
         .sortWithinPartitions("tile", F.col("cells").isNotNull(), "page")
-        .mapInArrow(partial(cells.scan_tiles, k, skip_own), cells.CANDIDATES)
+        .mapInArrow(partial(cells.scan_tiles, k, skip_own), schema)
     )
     release(blocks, pages)
-    return candidates
+    return found

@@ -63,13 +63,45 @@ def test_no_query_or_no_candidate_gives_no_rows(spark, rows):
     assert search(spark, rows, 5) == []
 
 
-def test_bounds_rule_out_nearly_all_vectors():
+def one_tile(vectors, n_queries):
+    table = pa.record_batch({"id": np.arange(len(vectors)), "vector": list(vectors)})
+    parts = [*cells.pack_queries([table[:n_queries]]), *cells.quantize(6, [table])]
+    return [part.append_column("tile", pa.array([0])) for part in parts]
+
+
+@pytest.fixture
+def reads(monkeypatch):
+    """Collects the bound and the score of every exact vector that a search reads."""
+    scores, noted = cells.Page.scores, []
+
+    def note(page, asked, places):
+        bounds = (asked * page.centres[places] + abs(asked) * page.radii[places]).sum(axis=1)
+        noted.extend(zip(bounds, found := scores(page, asked, places), strict=True))
+        return found
+
+    monkeypatch.setattr(cells.Page, "scores", note)
+    return noted
+
+
+def test_bounds_rule_out_nearly_all_vectors(reads):
     vectors = np.random.default_rng(0).normal(size=(4000, 32))
-    table = pa.record_batch({"id": np.arange(4000), "vector": list(vectors)})
-    (page,), (block,) = cells.quantize(6, [table]), cells.pack_queries([table[:50]])
+    _, page = tile = one_tile(vectors, 50)
     assert len(page["cells"][0].as_py()) == vectors.size * 6 // 8
-    tile = [part.append_column("tile", pa.array([0])) for part in (block, page)]
-    candidates = pa.Table.from_batches(cells.scan_tiles(5, True, tile)).to_pandas()
-    scores = (vectors[candidates.query_id] * vectors[candidates.vec_id]).sum(axis=1)
-    assert (scores <= candidates.bound).all()
-    assert len(candidates) < 0.02 * 50 * 4000
+    list(cells.scan_tiles(5, True, tile))
+    assert all(score <= bound for bound, score in reads)
+    assert 0 < len(reads) < 0.02 * 50 * 4000
+
+
+def test_a_crowd_is_read_in_bound_order_at_any_depth_and_gives_k_rows_per_query(reads):
+    vectors = np.random.default_rng(0).integers(-60, 60, (4000, 64))
+    vectors[:3000] = vectors[0] + vectors[:3000] % 2
+    (found,) = cells.scan_tiles(1500, False, one_tile(vectors, 1))
+    assert (found["vec_id"] == np.argsort(-vectors @ vectors[0], stable=True)[:1500]).all()
+    assert 1500 <= len(reads) < 3000
+    assert (np.diff([bound for bound, _ in reads]) < 1e-6).all()
+    assert sum(map(len, cells.scan_tiles(5, True, one_tile(vectors, 300)))) == 5 * 300
+
+
+def test_scores_that_overflow_are_an_error():
+    with pytest.raises(OverflowError):
+        list(cells.scan_tiles(1, False, one_tile(np.full((2, 2), 2**31), 1)))
