@@ -56,6 +56,21 @@ def test_stages_return_whole_rows_of_odd_tables(spark, tiny_dir, stage):
         assert (rows.doc_id == twice[0]).sum() == 1
 
 
+def test_packing_takes_every_token_of_an_odd_table(spark, tiny_dir):
+    rows, tokenizer, n_tokens = [*odd_corpus(), *odd_corpus()[:5]], byte_tokenizer(), Counter()
+    for doc_id, text in rows:
+        n_tokens[doc_id] += len(brute_force.token_ids(tokenizer, text))
+    pieces = frame(corpus_pipeline.pack(spark, cluttered(spark, rows), tiny_dir))
+    assert pieces.groupby("doc_id").length.sum().to_dict() == n_tokens
+
+
+@pytest.mark.parametrize("stage", FUNCTIONS[1:3], ids=NAMES[1:3])
+def test_of_different_texts_under_one_id_the_longest_stays(spark, tiny_dir, stage):
+    rows = [(1, "short"), (1, "the longest"), (1, None), (2, "tie b"), (2, "tie a")]
+    kept = stage(spark, cluttered(spark, rows), tiny_dir).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(1, "the longest"), (2, "tie b")]
+
+
 @pytest.mark.parametrize("stage", FUNCTIONS, ids=NAMES)
 def test_an_empty_table_stays_empty(spark, tiny_dir, stage):
     assert stage(spark, documents(spark, []), tiny_dir).collect() == []
