@@ -1,4 +1,4 @@
-"""The matrix products behind `starsift.models.axes`, a block of rows at a time."""
+"""Products of large matrices, a block of rows at a time."""
 
 from __future__ import annotations
 
@@ -55,3 +55,10 @@ def combine(weights: np.ndarray, batches: Batches) -> Batches:
     for batch in filter(len, batches):
         combined = to_lists(to_matrix(batch["vectors"])[:, : len(weights)] @ weights)
         yield pa.record_batch({"movie_id": batch["movie_id"], "vectors": combined})
+
+
+def squared_products(tile: pa.Table) -> pa.Table:
+    """A tile's share of the sum of squared inner products over all ordered pairs of `vectors`."""
+    matrix, block = to_matrix(tile["vectors"]), tile["block"].to_numpy()
+    squares = np.square(matrix[block == block.min()] @ matrix[block == block.max()].T).sum()
+    return pa.table({"total": [squares * len(np.unique(block))]})

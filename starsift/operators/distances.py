@@ -9,6 +9,8 @@ over that matrix, however long it is. No table of pairs of ratings is ever forme
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -27,6 +29,7 @@ from starsift.sources.tables import small_table
 
 # Each listed id becomes a few aggregate columns, and the list itself is collected.
 MAX_LIST_SIZE = 500
+MAX_NAME_LENGTH = 60
 
 
 class TopIds(NamedTuple):
@@ -73,6 +76,26 @@ def rating_matrix(ratings: DataFrame, top: TopIds, n_columns: int = TOP_SIZE) ->
     return matrix.selectExpr("user_id", *columns)
 
 
+def titled_matrix(ratings: DataFrame, movies: DataFrame, top: TopIds) -> DataFrame:
+    """`rating_matrix` with one column per top movie, under a distinct name made from its title.
+
+    Titles are composed, trimmed and shortened. White space, control characters, and the dots and
+    backticks that would need quoting become single spaces. A missing title is 'Untitled'. Where a
+    name is taken, in any case, the less rated movie gets its id added in brackets.
+    """
+    listed = movies.where(f"movie_id IN ({long_list(top.movies)})")
+    titles = dict(listed.groupBy("movie_id").agg(F.min("title")).collect())
+    names = {"user_id": "user_id"}
+    for movie_id in top.movies:
+        title = unicodedata.normalize("NFC", titles.get(movie_id) or "")
+        name = re.sub(r"[\s.`\x00-\x1f\x7f]+", " ", title).strip()[:MAX_NAME_LENGTH].strip()
+        name = name or "Untitled"
+        while name.upper().casefold() in names:
+            name += f" [{movie_id}]"
+        names[name.upper().casefold()] = name
+    return rating_matrix(ratings, top, len(top.movies)).toDF(*names.values())
+
+
 def cell_arrays(ratings: DataFrame, key: str, listed: str, ids: Sequence[int]) -> DataFrame:
     """One row per `key` that meets any of `ids` in column `listed`, with their `cells` in order."""
     return ratings.where(f"{listed} IN ({long_list(ids)})").groupBy(key).agg(_cells(listed, ids))

@@ -19,6 +19,7 @@ from starsift.sources.tables import small_table
 _NEGLIGIBLE = 1e-12
 # Past this many bandwidths a Gaussian kernel is under 1e-31 of its peak and changes no digit.
 _KERNEL_REACH = 12
+BINS_PER_BANDWIDTH = 16
 
 
 def histogram(values: DataFrame, user_bins: int = 30, movie_bins: int = 30) -> DataFrame:
@@ -67,11 +68,15 @@ def effect_histogram(effects: DataFrame, bins: int = 30) -> DataFrame:
     return binned.withColumn("center", F.expr("bin_no * width"))
 
 
-def spread_density(stats: DataFrame, n_points: int = 512) -> DataFrame:
+def spread_density(stats: DataFrame, n_points: int = 512, binned: bool = False) -> DataFrame:
     """Gaussian kernel densities of the ratings' standard deviation, per entity and activity group.
 
     An entity's groups share one grid of `n_points`. Each value is added only to the points within
     its kernel's reach, and the sums are combined ahead of the shuffle.
+
+    If `binned`, a value is just shared between its two nearest bins, and the bins are convolved
+    with the kernel (Wand, 1994). They are a fixed part of the bandwidth apart, so at any size the
+    error is at most 1 / (8 * `BINS_PER_BANDWIDTH` ** 2) of the kernel's peak.
     """
     group = ["entity", "activity_group"]
     values = materialize(rating_spread(stats).select(*group, "sd_rating").dropna())
@@ -83,13 +88,14 @@ def spread_density(stats: DataFrame, n_points: int = 512) -> DataFrame:
         return f"int(least(greatest({point}, 0), {n_points - 1}))"
 
     reach = f"{nearest_point('floor', '-', 0)}, {nearest_point('ceil', '+', n_points - 1)}"
+    weighted = spread(values).withColumn("weight", F.lit(1))
     kernel_sums = (
-        spread(values)
+        (_linear_bins(values.join(one_per_group, group), group) if binned else weighted)
         .join(one_per_group, group)
         .selectExpr("*", f"explode(sequence({reach})) AS point_no")
-        .selectExpr(*group, "point_no", "(lowest + point_no * step - sd_rating) / bandwidth AS z")
+        .selectExpr("*", "(lowest + point_no * step - sd_rating) / bandwidth AS z")
         .groupBy(*group, "point_no")
-        .agg(F.expr("sum(exp(-z * z / 2)) AS kernel_sum"))
+        .agg(F.expr("sum(weight * exp(-z * z / 2)) AS kernel_sum"))
     )
     scale = f"n_values * bandwidth * {double(math.sqrt(2 * math.pi))}"
     return (
@@ -106,6 +112,18 @@ def spread_density(stats: DataFrame, n_points: int = 512) -> DataFrame:
     )
 
 
+def _linear_bins(values: DataFrame, group: list[str]) -> DataFrame:
+    """Replace values by the occupied bins, each with the `weight` that its neighbours give it."""
+    shares = "stack(2, floor(at), 1 - at % 1, floor(at) + 1, at % 1) AS (bin_no, share)"
+    return (
+        values.selectExpr("*", f"bandwidth / {BINS_PER_BANDWIDTH} AS width")
+        .selectExpr("*", "(sd_rating - lowest) / width AS at")
+        .selectExpr(*group, "lowest", "width", shares)
+        .groupBy(*group, F.expr("lowest + bin_no * width AS sd_rating"))
+        .agg(F.expr("sum(share) AS weight"))
+    )
+
+
 def _density_curves(values: DataFrame, group: list[str], n_points: int) -> DataFrame:
     """The grid and the bandwidth, by Silverman's rule, of each group with two or more values."""
     summary = values.groupBy(*group).agg(

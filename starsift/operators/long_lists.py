@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.hashing import bucket
 from starsift.functions.metrics import TIE_DECIMALS
 from starsift.kernels import radius as kernel
 from starsift.operators import trees
@@ -25,6 +24,7 @@ from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup_both
 from starsift.plans.ordering import with_place
 from starsift.plans.scratch import materialize
+from starsift.plans.tiles import pairs_of_blocks
 
 ROWS_PER_BLOCK = 512
 CELLS_PER_BLOCK = 2**22
@@ -62,15 +62,7 @@ class CellMatrix:
 
         block_size = max(1, min(ROWS_PER_BLOCK, CELLS_PER_BLOCK // max(1, self.n_columns)))
         n_blocks = max(_MIN_BLOCKS, math.ceil(self.rows.count() / block_size))
-        high, low = "greatest(block, partner)", "least(block, partner)"
-        return (
-            self.rows.withColumn("block", F.expr(bucket("id", n_blocks)))
-            .withColumn("partner", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
-            .selectExpr("* EXCEPT (partner)", f"int({high} * ({high} + 1) div 2 + {low}) AS tile")
-            .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
-            .groupBy("tile")
-            .applyInArrow(close_pairs, kernel.PAIRS)
-        )
+        return pairs_of_blocks(self.rows, "id", n_blocks).applyInArrow(close_pairs, kernel.PAIRS)
 
     def merge_tree(self, group_size: int = CLUSTERS_PER_GROUP) -> DataFrame:
         """The complete linkage of the rows."""

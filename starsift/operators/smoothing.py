@@ -7,14 +7,20 @@ ratings, and every evaluation point is a separate partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.literals import double
+from starsift.functions.student import t_multiplier
+from starsift.kernels.products import squared_products
 from starsift.operators.profiles import activity_levels
 from starsift.plans.joins import lookup
-from starsift.plans.scratch import materialize
+from starsift.plans.scratch import materialize, release
 from starsift.plans.sizing import core_count
+from starsift.plans.tiles import pairs_of_blocks
+from starsift.sources.tables import small_table
 
 # Default settings: the share of ids in each local fit, and the points along the curve.
 SPAN = 0.75
@@ -22,6 +28,9 @@ N_POINTS = 80
 
 _NORMAL_QUANTILE_95 = 1.96
 _LEVELS_PER_TASK = 2_000_000
+_MIN_BLOCKS = 2
+# A smaller trace is rounding noise: the curve goes through every observation.
+_NO_FREEDOM = 1e-9
 
 _POINT = "OVER (PARTITION BY entity, point_no)"
 
@@ -55,6 +64,39 @@ def movie_trend_band(stats: DataFrame) -> DataFrame:
     return rating_trend_band(stats.where("entity = 'movie'")).drop("entity", "radius")
 
 
+def rating_trend_t_band(
+    stats: DataFrame, span: float = SPAN, n_points: int = N_POINTS, confidence: float = 0.95
+) -> DataFrame:
+    """`rating_trend_band`, allowing for the freedom that the fit takes from the residuals.
+
+    With L the matrix that turns the ids' means into their fits, and R = (I - L)(I - L)', the
+    variance is the residual sum of squares over tr(R). The band uses Student's t with
+    tr(R)^2 / tr(R^2) `degrees_of_freedom`. Both traces are exact. Ids without a fit are left out,
+    and the band is null where no freedom remains.
+    """
+    levels = materialize(_levels(stats))
+    rows = materialize(_residual_rows(levels, span))
+    totals = rows.groupBy("entity").agg(
+        F.sum("squares"), F.expr("sum(n_ids - 1)"), F.sum("row_squares"), F.sum(F.size("vectors"))
+    )
+    scales = []
+    for entity, squares, n_within, row_squares, n_entries in totals.collect():
+        if (trace := n_within + row_squares) > _NO_FREEDOM:
+            own = rows.where(F.col("entity") == entity).select("point_no", "vectors")
+            tiles = pairs_of_blocks(own, "point_no", _MIN_BLOCKS + n_entries // _LEVELS_PER_TASK)
+            shares = tiles.applyInArrow(squared_products, "total double")
+            freedom = max(1.0, trace**2 / (n_within + shares.agg(F.sum("total")).first()[0]))
+            deviation = math.sqrt(squares / trace)
+            scales.append((entity, deviation, freedom, t_multiplier(confidence, freedom)))
+    release(rows)
+    schema = "entity string, residual_sd double, degrees_of_freedom double, t double"
+    return (
+        _curve(levels, span, n_points)
+        .join(F.broadcast(small_table(stats.sparkSession, scales, schema)), "entity", "left")
+        .selectExpr("* EXCEPT (radius, t)", "t * residual_sd * weight_norm AS half_width")
+    )
+
+
 def _levels(stats: DataFrame) -> DataFrame:
     return activity_levels(stats).selectExpr(
         "entity", "n_ratings", "n_ids", "variance", "sqrt(n_ratings) AS x", "mean_rating AS y"
@@ -72,11 +114,8 @@ def _curve(levels: DataFrame, span: float, n_points: int) -> DataFrame:
         .selectExpr("*", f"lowest + (highest - lowest) * point_no / {n_points - 1} AS x0")
         .repartition(core_count(levels.sparkSession), "entity", "point_no")
     )
-    linear, quadratic = _basis_at("x0")
-    influence = f"w * (1 / sum_w + p1 * {linear} / norm1 + p2 * {quadratic} / norm2)"
     return (
-        _local_bases(grid, span)
-        .selectExpr("*", f"if(solvable, {influence}, NULL) AS influence")
+        _with_influence(_local_bases(grid, span))
         .groupBy("entity", "point_no")
         .agg(
             F.expr("max(x0) AS x0"),
@@ -87,13 +126,48 @@ def _curve(levels: DataFrame, span: float, n_points: int) -> DataFrame:
     )
 
 
-def _residual_sd(levels: DataFrame, span: float) -> DataFrame:
-    """The root mean square of each id's mean minus the local fit at its own x."""
+def _with_influence(bases: DataFrame) -> DataFrame:
+    """Add the weight that each level as a whole has in the fit at its point."""
+    linear, quadratic = _basis_at("x0")
+    influence = f"w * (1 / sum_w + p1 * {linear} / norm1 + p2 * {quadratic} / norm2)"
+    return bases.selectExpr("*", f"if(solvable, {influence}, NULL) AS influence")
+
+
+def _bases_at_levels(levels: DataFrame, span: float) -> DataFrame:
+    """`_local_bases` around every level, which as a point has `own_ids`."""
     n_tasks = levels.count() ** 2 // _LEVELS_PER_TASK + core_count(levels.sparkSession)
-    points = levels.selectExpr("entity", "n_ratings AS point_no", "x AS x0")
+    points = levels.selectExpr("entity", "n_ratings AS point_no", "x AS x0", "n_ids AS own_ids")
     around = lookup(points.repartition(n_tasks, "entity", "point_no"), levels, "entity")
+    return _local_bases(around, span)
+
+
+def _residual_rows(levels: DataFrame, span: float) -> DataFrame:
+    """Per level with a fit, its residual `squares`, and its row of I - L as `vectors`.
+
+    Differences within a level pass through I - L unchanged, and add 1 each to both traces. What is
+    left of the matrix has a row and a column per level, scaled by the root of its ids.
+    """
+    is_own = "n_ratings = point_no"
+    weight = f"int({is_own}) - influence"
+    return (
+        _with_influence(_bases_at_levels(levels, span))
+        .where("solvable")
+        .selectExpr("*", f"({weight}) * sqrt(own_ids / n_ids) AS entry")
+        .groupBy("entity", "point_no", F.col("own_ids").alias("n_ids"))
+        .agg(
+            F.expr(f"sum(({weight}) * (y - mean_y)) AS residual"),
+            F.expr(f"max(if({is_own}, variance, NULL)) AS variance"),
+            F.expr("sum(entry * entry) AS row_squares"),
+            F.expr("sort_array(collect_list(struct(n_ratings, entry))).entry AS vectors"),
+        )
+        .withColumn("squares", F.expr("n_ids * (variance + residual * residual)"))
+    )
+
+
+def _residual_sd(levels: DataFrame, span: float) -> DataFrame:
+    """The root mean square of each id's mean minus the local fit at its own x."""
     return (
-        _local_bases(around, span)
+        _bases_at_levels(levels, span)
         .selectExpr(
             "*",
             f"sum(w * p1 * (y - mean_y)) {_POINT} AS along1",

@@ -53,6 +53,11 @@ def spread_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.spread_density(materialize(_stats(spark, data_dir)))
 
 
+def binned_spread_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate the density curves of the spreads closely, with two terms per id."""
+    return distributions.spread_density(materialize(_stats(spark, data_dir)), binned=True)
+
+
 def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth mean rating against number of ratings, for users and for movies."""
     return smoothing.rating_trend(_stats(spark, data_dir))
@@ -63,6 +68,11 @@ def rating_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.movie_trend_band(_stats(spark, data_dir))
 
 
+def rating_trend_t_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put 95% bands around both trends, by Student's t with exact degrees of freedom."""
+    return smoothing.rating_trend_t_band(_stats(spark, data_dir))
+
+
 def genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every genre's volume, audience, mean rating and spread."""
     movies = read_table(spark, data_dir, "movies")

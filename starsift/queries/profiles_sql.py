@@ -61,7 +61,10 @@ SELECT entity, p::INTEGER AS top_percent, n_ids, held AS n_ratings,
 FROM running JOIN range(1, 101) percents (p) ON n_ids = (p * all_ids + 99) // 100
 """
 
-SPREAD_DENSITY = f"""
+
+def _density(weighted: str) -> str:
+    """The density curves of the rows `weighted`, which have a value `v` and its `weight`."""
+    return f"""
 WITH kept AS (
     SELECT entity, activity_group, sd_rating AS v FROM ({RATING_SPREAD}) WHERE n_ratings > 1
     QUALIFY count(*) OVER (PARTITION BY entity, activity_group) > 1
@@ -82,13 +85,24 @@ grid AS (
 ),
 curves AS (
     SELECT entity, activity_group, point_no, x, bandwidth,
-           avg(exp(-pow((x - v) / bandwidth, 2) / 2)) / bandwidth / sqrt(2 * pi()) AS density
-    FROM kept JOIN bandwidths USING (entity, activity_group) JOIN grid USING (entity)
+           sum(weight * exp(-pow((x - v) / bandwidth, 2) / 2)) / sum(weight)
+           / bandwidth / sqrt(2 * pi()) AS density
+    FROM ({weighted}) JOIN bandwidths USING (entity, activity_group) JOIN grid USING (entity)
     GROUP BY entity, activity_group, point_no, x, bandwidth
 )
 SELECT * REPLACE (if(density < 1e-12, 0, density) AS density) FROM curves
 """
 
+
+SPREAD_DENSITY = _density("SELECT *, 1 AS weight FROM kept")
+
+BINNED_SPREAD_DENSITY = _density("""
+    SELECT entity, activity_group, lowest + bin * width AS v, 1 - abs(place - bin) AS weight
+    FROM (SELECT *, min(v) OVER (PARTITION BY entity) AS lowest, bandwidth / 16 AS width,
+                 (v - lowest) / width AS place, floor(place) + side AS bin
+          FROM kept JOIN bandwidths USING (entity, activity_group), range(2) sides (side))
+""")
+
 MOVIE_GENRES = f"""
 named AS (
     SELECT DISTINCT movie_id,

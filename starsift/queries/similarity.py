@@ -33,6 +33,13 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.rating_matrix(ratings, distances.top_ids(ratings))
 
 
+def titled_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pivot the most active users against the most rated movies, with titles as column names."""
+    ratings = read_usable(spark, data_dir)
+    movies = read_table(spark, data_dir, "movies")
+    return distances.titled_matrix(ratings, movies, distances.top_ids(ratings))
+
+
 def user_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far apart the tastes of each two of the most active users are."""
     return distances.user_distances(_top_user_table(spark, data_dir))

@@ -41,6 +41,7 @@ SQL = {
     profiles.activity_histogram: profiles_sql.ACTIVITY_HISTOGRAM,
     profiles.activity_concentration: profiles_sql.ACTIVITY_CONCENTRATION,
     profiles.spread_density: profiles_sql.SPREAD_DENSITY,
+    profiles.binned_spread_density: profiles_sql.BINNED_SPREAD_DENSITY,
     profiles.genre_profiles: profiles_sql.GENRE_PROFILES,
     similarity.dense_core: similarity_sql.DENSE_CORE,
     similarity.rating_matrix: similarity_sql.RATING_MATRIX,
@@ -96,6 +97,7 @@ def test_query_equals_its_sql(spark, query, data_dir):
     profiles.rating_spread,
     profiles.activity_histogram,
     profiles.spread_density,
+    profiles.binned_spread_density,
     similarity.rating_matrix,
     similarity.distance_heatmap,
     similarity.nearest_top_user,

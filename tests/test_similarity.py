@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 from starsift.operators import clustering, co_ratings, distances, taste
 from starsift.plans.scratch import materialize
 from starsift.queries import similarity, similarity_sql
-from starsift.sources.tables import read_usable
+from starsift.sources.tables import SCHEMAS, read_usable, small_table
 from tests import brute_force
 from tests.support import (
     HAND_TRAIN,
@@ -53,6 +53,36 @@ def test_distances_worked_by_hand(spark, include_id, expected):
     assert pairs.distance.tolist() == pytest.approx(expected, abs=1e-6)
 
 
+@on("sample", "odd", "empty")
+def test_the_titled_matrix_has_the_cells_of_the_numbered_one(spark, data_dir):
+    titled = similarity.titled_rating_matrix(spark, data_dir)
+    n_movies = len(brute_force.top(usable(data_dir), "movie_id"))
+    expected = run_sql(data_dir, similarity_sql.RATING_MATRIX).select(range(1 + n_movies))
+    assert_same_rows(titled, expected.rename_columns(titled.columns))
+
+
+def test_null_repeated_and_odd_titles_get_distinct_usable_columns(spark):
+    names = [
+        ("Twin", "Twin"),
+        (" twin\t", "twin [1]"),
+        ("Twin [3]", "Twin [3]"),
+        ("Twin", "Twin [3] [3]"),
+        (None, "Untitled"),
+        ("...", "Untitled [5]"),
+        ("Amélie", "Amélie"),
+        ("Ame\u0301lie", "Amélie [7]"),
+        ("USER_ID", "USER_ID [8]"),
+        ('Mr. `X`,\n"😀"', 'Mr X , "😀"'),
+        ("long" * 999, "long" * 15),
+    ]
+    catalogue = [(movie_id, title, None) for movie_id, (title, _) in enumerate(names)]
+    ratings = ratings_of(spark, [(1, movie_id, movie_id) for movie_id in range(12)])
+    movies = small_table(spark, catalogue, SCHEMAS["movies"])
+    matrix = materialize(distances.titled_matrix(ratings, movies, distances.top_ids(ratings)))
+    assert matrix.columns == ["user_id", *(name for _, name in names), "Untitled [11]"]
+    assert matrix.select(*matrix.columns).collect() == [(1, *range(12))]
+
+
 def test_top_lists_have_a_bounded_length(spark):
     with pytest.raises(ValueError, match="top list"):
         distances.top_ids(ratings_of(spark, HAND_TRAIN), n_users=10**6)
