@@ -6,15 +6,19 @@ import numpy as np
 import pyarrow as pa
 
 from starsift.kernels.arrays import Batches
-from starsift.llm.kernels.buffers import excerpts, owners, slices, unnest
+from starsift.llm.kernels.buffers import bounds_of, excerpts, owners, ranges, slices, unnest
 from starsift.llm.kernels.text import hash_sequences, lines_of
 
-CHUNKS = "doc_id bigint, start bigint, end bigint, fingerprint bigint"
+CHUNKS = "doc_id bigint, start bigint, end bigint, fingerprint bigint, before int, after int"
 CONTENTS = "doc_id bigint, start bigint, end bigint, content binary"
+SURROUNDINGS = (
+    "doc_id bigint, start bigint, end bigint, way bigint, is_first boolean, content binary,"
+    " lines array<binary>"
+)
 
 
 def chunk_lines(window: int, radius: int, batches: Batches) -> Batches:
-    """Fingerprint every chunk of two or more lines.
+    """Fingerprint every chunk of two or more lines, and note the lengths of its neighbours.
 
     A hash rolls over the hashes of the last `window` lines. A chunk ends at a line where it is
     lower than at the `radius` lines on either side, unless too few lines would be left over.
@@ -33,7 +37,8 @@ def chunk_lines(window: int, radius: int, batches: Batches) -> Batches:
             ties |= rolling == np.roll(rolling, distance)
         cuts = np.append(0, np.flatnonzero(is_last | (line + 1 == bottom)) + 1)
         cuts = _cut_runs(cuts, np.flatnonzero(ties & has_room) + 1, radius)
-        several = np.diff(cuts) > 1
+        lengths = np.diff(cuts).astype(np.int32)
+        several = lengths > 1
         start, end = cuts[:-1][several], cuts[1:][several]
         yield pa.record_batch(
             {
@@ -41,6 +46,8 @@ def chunk_lines(window: int, radius: int, batches: Batches) -> Batches:
                 "start": start - top[start],
                 "end": end - top[start],
                 "fingerprint": hash_sequences(hashes, start, end).view(np.int64),
+                "before": np.roll(lengths, 1)[several] * (start > top[start]),
+                "after": np.roll(lengths, -1)[several] * (end < bottom[start]),
             }
         )
 
@@ -65,3 +72,31 @@ def chunk_contents(batches: Batches) -> Batches:
         yield pa.record_batch(
             {"doc_id": batch["doc_id"].take(row), "start": start, "end": end, "content": content}
         )
+
+
+def edge_surroundings(batches: Batches) -> Batches:
+    """For each of a document's `edges`, cut out its chunk and up to `reach` lines beyond.
+
+    Those come nearest first. They lie before the chunk if `way` is -1, and after it if that is 1.
+    """
+    for batch in slices(batches, "text"):
+        lines = lines_of(batch["text"])
+        row, *edges = unnest(batch["edges"], "start", "end", "way", "reach", "is_first")
+        inside = edges[1] <= np.diff(lines.bounds)[row]
+        row, start, end, way, reach, is_first = (each[inside] for each in (row, *edges))
+        top, bottom = lines.bounds[row], lines.bounds[row + 1]
+        counts = np.minimum(reach, np.where(way > 0, bottom - top - end, start))
+        nearest = top + np.where(way > 0, end, start - 1)
+        beyond = nearest.repeat(counts) + way.repeat(counts) * ranges(0, counts)
+        cut = excerpts(lines.data, lines.starts[beyond], lines.ends[beyond])
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(row),
+                "start": start,
+                "end": end,
+                "way": way,
+                "is_first": is_first > 0,
+                "content": excerpts(lines.data, *lines.byte_ranges(top + start, top + end)),
+                "lines": pa.ListArray.from_arrays(bounds_of(counts), cut),
+            }
+        )

@@ -4,13 +4,16 @@ Texts are cut into chunks of several lines wherever a rolling hash over the line
 local minimum. A boundary depends only on the lines near it, so a block is cut the same way wherever
 it is pasted, and an inserted line disturbs only the chunks around it. A run of identical lines has
 no minimum, and is cut at even steps instead.
+
+The chunks at either end of a pasted block reach into other text and match nothing. So each match is
+extended over the neighbouring lines, for as long as they equal those beside the first copy.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import store, texts_of
@@ -26,7 +29,7 @@ def chunk_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
 
     The hash rolls over `window` lines, and a minimum must beat `radius` lines on either side, which
     makes chunks of about 2 * `radius` + 1 lines. Empty lines aren't counted. The chunks of a text
-    cover it, unless it has only one line.
+    cover it, unless it has only one line. `before` and `after` are the lengths of the neighbours.
     """
     if window < 1 or radius < 1:
         raise ValueError("window and radius must be positive")
@@ -37,29 +40,39 @@ def chunk_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """Remove each chunk whose bytes equal those of an earlier chunk anywhere in the corpus.
 
-    Earlier means in a document with a smaller id, or further up in the same one. Fingerprints only
-    select the chunks whose bytes are compared. Returns `doc_id`, `n_lines`, `n_removed`, the
-    removed `spans` as line numbers from `start` up to `end`, and the remaining `text`.
+    Where a run of such chunks ends, the adjoining lines go too, as far as they equal those beside
+    the first copy of its outermost chunk. Earlier means in a document with a smaller id, or further
+    up in the same one. Fingerprints only select the chunks whose bytes are compared. Returns
+    `doc_id`, `n_lines`, `n_removed`, the removed `spans` as line numbers from `start` up to `end`,
+    and the remaining `text`.
+
+    A block goes whole if it holds a whole chunk. By default nine in ten blocks of ten lines do, and
+    nearly all of fifteen, but most of five lines or fewer are missed.
 
     A null text counts as empty, and a single line is never removed, however long or common.
     Rows that share an id are one document, so repeated rows get the same answer. Rows without an
     id and other columns are ignored. No rows give no rows.
     """
-    texts, suspects = texts_of(docs), _suspects(chunk_lines(docs, window, radius))
+    texts, suspects = texts_of(docs), _suspects(chunk_lines(docs, window, radius), window + radius)
     # Only the texts of suspects are joined to their chunks. All others pass straight through.
     touched = store(keep_rows(texts, suspects).join(suspects.hint("merge"), "doc_id"))
     untouched = keep_rows(texts, texts.select("doc_id").join(suspects, "doc_id", "left_anti"))
+    verified = "array_except(later, ifnull(spared, array())) || ifnull(extended, array())"
     return (
         lookup(touched, _false_matches(touched), "doc_id")
-        .selectExpr("doc_id", "text", "array_except(later, ifnull(spared, array())) AS spans")
+        .join(_extensions(touched).hint("merge"), "doc_id", "left")
+        .selectExpr("doc_id", "text", f"{verified} AS spans")
         .unionByName(untouched, allowMissingColumns=True)
         .mapInArrow(partial(spans.remove_spans, lines_of, 2), spans.TRIMMED)
         .selectExpr("doc_id", "n_units AS n_lines", "n_removed", "spans", "string(kept) AS text")
     )
 
 
-def _suspects(chunks: DataFrame) -> DataFrame:
-    """Per document, its `chunks` with a shared fingerprint. The `later` ones aren't its first."""
+def _suspects(chunks: DataFrame, margin: int) -> DataFrame:
+    """Per document, its `chunks` with a shared fingerprint, and the `edges` to look beyond.
+
+    The `later` chunks aren't the first with their fingerprint.
+    """
     chunks, place, span = store(chunks), F.struct("doc_id", "start"), F.struct("start", "end")
     repeated = store(
         chunks.groupBy("fingerprint")
@@ -67,18 +80,66 @@ def _suspects(chunks: DataFrame) -> DataFrame:
         .where("first < last")
         .drop("last")
     )
-    suspects = store(
+    shared = store(
         lookup(chunks, repeated, "fingerprint", how="inner")
-        .groupBy("doc_id")
+        .withColumn("is_later", place > F.col("first"))
+        .drop("fingerprint")
+    )
+    suspects = store(
+        shared.groupBy("doc_id")
         .agg(
             F.collect_set(span).alias("chunks"),
-            F.collect_set(F.when(place > F.col("first"), span)).alias("later"),
+            F.collect_set(F.when(F.col("is_later"), span)).alias("later"),
         )
+        .join(_edges(shared.where("is_later"), margin), "doc_id", "left")
     )
-    release(chunks, repeated)
+    release(chunks, repeated, shared)
     return suspects
 
 
+def _edges(later: DataFrame, margin: int) -> DataFrame:
+    """Per document, where runs of later chunks end, and the same edges of their first copies.
+
+    Equal lines that went on for `margin` lines past the next chunk would have made that chunk a
+    match of its own. So that is as far as an edge need `reach`.
+    """
+    same_place = Window.partitionBy("doc_id", "at")
+    own = (
+        later.selectExpr("*", "stack(2, -1, start, before, 1, end, after) AS (way, at, beyond)")
+        .where("beyond > 0")
+        .withColumn("is_open", F.min("way").over(same_place) == F.max("way").over(same_place))
+        .where("is_open")
+        .withColumn("reach", F.col("beyond") + margin)
+    )
+    firsts = own.groupBy(
+        "first.doc_id", "first.start", F.expr("first.start + end - start AS end"), "way"
+    ).agg(F.max("reach").alias("reach"), F.lit(1).alias("is_first"))
+    both = firsts.union(own.withColumn("is_first", F.lit(0)).select(*firsts.columns))
+    return both.groupBy("doc_id").agg(F.collect_set(F.struct(*both.columns[1:])).alias("edges"))
+
+
+def _extensions(touched: DataFrame) -> DataFrame:
+    """Per document, its later chunks `extended` by the lines that equal those of the first copy."""
+    around = store(
+        touched.where("edges IS NOT NULL")
+        .select("doc_id", "text", "edges")
+        .mapInArrow(line_chunks.edge_surroundings, line_chunks.SURROUNDINGS)
+    )
+    firsts = around.where("is_first").groupBy("content", "way").agg(F.max("lines").alias("theirs"))
+    firsts = store(firsts)
+    agreements = "zip_with(lines, theirs, (own, other) -> own <=> other) || array(false)"
+    span = "struct(start - if(way < 0, n_equal, 0) AS start, end + if(way > 0, n_equal, 0) AS end)"
+    extensions = store(
+        lookup(around.where("NOT is_first"), firsts, "content", "way", how="inner")
+        .withColumn("n_equal", F.expr(f"array_position({agreements}, false) - 1"))
+        .where("n_equal > 0")
+        .groupBy("doc_id")
+        .agg(F.expr(f"collect_set({span}) AS extended"))
+    )
+    release(around, firsts)
+    return extensions
+
+
 def _false_matches(touched: DataFrame) -> DataFrame:
     """Per document, the `later` chunks that are `spared`, because no earlier one has their bytes.
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise, takewhile
 
 from tokenizers import Tokenizer
 
 from starsift.llm.tokenizing import TokenizerSpec
 
+_GOLDEN = 0x9E3779B97F4A7C15
+
 
 def words(text: str | None) -> tuple[bytes, ...]:
     return tuple(utf8(text).split())
@@ -48,6 +51,57 @@ def runs_of_true(flags: list[bool]) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2]))
 
 
+def _mix(number: int) -> int:
+    """The SplitMix64 scrambler."""
+    number = (number + _GOLDEN) % 2**64
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        number = (number ^ number >> shift) * multiplier % 2**64
+    return number ^ number >> 31
+
+
+def line_chunks(lines: list[bytes], window: int = 2, radius: int = 1) -> list[tuple[int, int]]:
+    """Cut after local minima of the rolling hash, and at even steps where it ties."""
+
+    def line_hash(line: bytes) -> int:
+        places = range(0, len(line), 8)
+        parts = (int.from_bytes(line[at : at + 8], "little") + at * _GOLDEN for at in places)
+        return _mix(sum(map(_mix, parts)) + len(line))
+
+    hashes = list(map(line_hash, lines))
+    recent = (hashes[max(0, end - window) : end] for end in range(1, len(lines) + 1))
+    rolling = [_mix(sum(h * _GOLDEN**n for n, h in enumerate(some))) for some in recent]
+    inner, near = range(radius, len(lines) - radius - 1), range(1, radius + 1)
+    lowest = [i for i in inner if all(rolling[i - d] > rolling[i] < rolling[i + d] for d in near)]
+    cuts = []
+    for low, high in pairwise([0, *(i + 1 for i in lowest), len(lines)]):
+        due = range(low + 2 * radius + 1, high - radius, 2 * radius + 1)
+        cuts += [low, *(at for at in due if rolling[at - 1] in rolling[at - 1 - radius : at - 1])]
+    return [(start, end) for start, end in pairwise([*cuts, len(lines)]) if end - start > 1]
+
+
+def without_repeated_chunks(docs) -> dict[int, tuple[int, int, str]]:
+    """Per document, its numbers of lines and of removed lines, and the remaining text."""
+    firsts, results = {}, {}
+    for doc_id, text in sorted(dict(docs).items()):
+        pieces = re.findall(rb"[^\r\n]+[\r\n]*", utf8(text))
+        lines, gone, later = [piece.rstrip(b"\r\n") for piece in pieces], set(), []
+        for start, end in line_chunks(lines):
+            content = b"".join(pieces[start:end]).rstrip(b"\r\n")
+            if content in firsts:
+                later.append((start, end, *firsts[content]))
+                gone.update(range(start, end))
+            firsts.setdefault(content, (lines, start))
+        matched = gone.copy()
+        for start, end, theirs, first in later:
+            for way in (range(end, len(lines)), range(start - 1, -1, -1)):
+                free = takewhile(lambda at: at not in matched, way)
+                shifted = (at for at in free if 0 <= at - start + first < len(theirs))
+                gone.update(takewhile(lambda at: lines[at] == theirs[at - start + first], shifted))
+        kept = b"".join(piece for at, piece in enumerate(pieces) if at not in gone)
+        results[doc_id] = len(lines), len(gone), re.match("[\r\n]*", text or "")[0] + kept.decode()
+    return results
+
+
 def components(nodes, edges) -> dict:
     """The smallest node that each node is connected to."""
     root = {node: node for node in nodes}

@@ -19,7 +19,7 @@ from starsift.llm.kernels.text import bytes_of, words_of
 from starsift.llm.line_dedup import chunk_lines, remove_repeated_chunks
 from starsift.llm.substring_dedup import remove_repeated_passages
 from starsift.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.brute_force import removed_units, runs_of_true, utf8, words
+from tests.llm.brute_force import removed_units, runs_of_true, utf8, without_repeated_chunks, words
 from tests.llm.corpora import cluttered, documents, odd_corpus, prose, run_sql, texts_in
 from tests.support import assert_same_rows, final_plan, frame, session_settings
 
@@ -182,7 +182,7 @@ def test_a_pasted_block_is_found_wherever_it_lies(spark):
     first, *later = sorted(remove_repeated_chunks(documents(spark, rows)).collect())
     assert (first.n_removed, first.text) == (0, rows[0][1])
     for row in later:
-        assert row.n_removed >= 30
+        assert row.n_removed == 40
         own = [line for line in dict(rows)[row.doc_id].split("\n") if line not in block]
         assert [line for line in row.text.split("\n") if line not in block] == own
 
@@ -190,8 +190,7 @@ def test_a_pasted_block_is_found_wherever_it_lies(spark):
 def test_runs_of_one_line_go_whatever_their_length(spark):
     rows = [(1, "same line\n" * 100), (2, "same line\n" * 120)]
     found = frame(remove_repeated_chunks(documents(spark, rows)), "doc_id")
-    # The first chunk of three lines stays, and so does the only one of four, which ends the run.
-    assert found.text.tolist() == ["same line\n" * 7, ""]
+    assert found.text.tolist() == ["same line\n" * 3, ""]
 
 
 @pytest.mark.parametrize(("period", "window", "radius"), [(1, 2, 1), (1, 1, 3), (2, 3, 2)])
@@ -205,25 +204,41 @@ def test_short_chunks_cover_runs_between_other_lines(spark, period, window, radi
         assert [*own.start, len(text)] == [0, *own.end]
 
 
-def test_exactly_the_later_copies_of_chunks_go(spark, small_or_large):
-    rows = [*odd_corpus(), (600, "a\r\n\r\nb"), (601, "a\r\n\r\nb\n"), (602, "a\nb")]
-    table, texts = cluttered(spark, [*rows, rows[20]]), dict(rows)
-    expected, seen = {doc_id: set() for doc_id in texts}, set()
-    for doc_id, start, end, _ in sorted(set(chunk_lines(table).collect())):
-        pieces = utf8(texts[doc_id]).splitlines(keepends=True)
-        filled = [at for at, piece in enumerate(pieces) if piece.rstrip(b"\r\n")]
-        content = b"".join(pieces[filled[start] : filled[end - 1] + 1]).rstrip(b"\r\n")
-        assert end - start >= 2
-        expected[doc_id] |= set(range(start, end)) if content in seen else set()
-        seen.add(content)
-    assert (expected[601], expected[602]) == ({0, 1}, set())
-    found = remove_repeated_chunks(table).collect()
-    assert len(found) == len(rows) + 1
-    for doc_id, n_lines, n_removed, _, text in found:
-        before = list(filter(None, utf8(texts[doc_id]).splitlines()))
-        after = [line for at, line in enumerate(before) if at not in expected[doc_id]]
-        assert (n_lines, n_removed) == (len(before), len(expected[doc_id]))
-        assert list(filter(None, utf8(text).splitlines())) == after
+def pasted_twice(n_blocks, length):
+    """Texts in which each of some blocks lies between other lines, first in an even id."""
+    texts = (
+        [f"{n} above {at}" for at in range(3 + n % 5)]
+        + [f"{n // 2} of {length}: {at}" for at in range(length)]
+        + [f"{n} below {at}" for at in range(4)]
+        for n in range(2 * n_blocks * length, 2 * n_blocks * (length + 1))
+    )
+    return list(enumerate(map("\n".join, texts), start=2 * n_blocks * length))
+
+
+def test_nine_tenths_of_blocks_from_ten_lines_go(spark):
+    rows = [row for length in (10, 20) for row in pasted_twice(2_000, length)]
+    found = frame(remove_repeated_chunks(documents(spark, rows)))
+    length = found.doc_id // 4_000
+    share = (found.n_removed / length).groupby([found.doc_id % 2, length]).mean()
+    assert share[0].tolist() == [0, 0]
+    assert 0.9 < share[1, 10] < 0.995 < share[1, 20] <= 1
+
+
+def test_exactly_the_later_chunks_and_their_equal_neighbours_go(spark, small_or_large):
+    rng = random.Random(0)
+    rows = [*odd_corpus(), (600, "a\r\n\r\nb"), (601, "\na\r\n\r\nb\n"), (602, "a\nb")]
+    rows += [(700 + n, "\n".join(rng.choices("abcdef", k=n))) for n in range(60)]
+    rows += pasted_twice(100, 6)
+    expected = without_repeated_chunks(rows)
+    assert (expected[601], expected[602]) == ((2, 2, "\n"), (2, 0, "a\nb"))
+    found = remove_repeated_chunks(cluttered(spark, [*rows, rows[20], rows[-1]])).drop("spans")
+    ids = sorted(doc_id for doc_id, _ in [*rows, rows[20], rows[-1]])
+    assert sorted(found.collect()) == [(doc_id, *expected[doc_id]) for doc_id in ids]
+
+
+def test_line_chunks_in_the_sample(spark, sample_dir):
+    found = queries.repeated_line_chunks(spark, sample_dir).drop("n_spans").collect()
+    assert {row[0]: row[1:] for row in found} == without_repeated_chunks(texts_in(sample_dir))
 
 
 def test_chunks_with_equal_fingerprints_but_other_bytes_stay(spark, small_or_large, monkeypatch):
