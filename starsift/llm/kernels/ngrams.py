@@ -263,19 +263,26 @@ class _Shard:
         places = _find(self._words, words)
         unigrams = floors + np.where(places < 0, 0.0, self._unigrams[places])
         chance, history, grams = unigrams[grams[-1]], np.zeros_like(grams[0]), places[grams]
+        # An n-gram can only have been counted if the next shorter one was.
+        gram = grams[-1]
         for (histories, left_over, keys, kept), earlier in zip(self._levels, grams):
-            history = _find(histories, self._extended(history, earlier))
-            gram = _find(keys, self._extended(history, grams[-1]))
+            history = _find(histories, self._extended(history, earlier), (history | earlier) >= 0)
+            gram = _find(keys, self._extended(history, grams[-1]), (history | gram) >= 0)
             chance *= np.where(history < 0, 1.0, left_over[history])
             chance += np.where(gram < 0, 0.0, kept[gram])
         return places >= 0, unigrams, chance
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _find(keys: np.ndarray, wanted: np.ndarray, possible: np.ndarray | None = None) -> np.ndarray:
     """The places of `wanted` among sorted `keys`, or -1. Searching in order spares the cache."""
-    order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
-    at[order] = np.searchsorted(keys, wanted[order]).clip(max=len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    rows = np.arange(len(wanted)) if possible is None else np.flatnonzero(possible)
+    # Values sort much faster than their places, so the places ride in the lowest bits.
+    row_bits, spare = len(wanted).bit_length(), 63 - int(abs(wanted).max()).bit_length()
+    rows = np.sort(wanted[rows] << spare >> row_bits << row_bits | rows) & 2**row_bits - 1
+    found, wanted = np.full(len(wanted), -1), wanted[rows]
+    at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+    found[rows] = np.where(keys[at] == wanted, at, -1)
+    return found
 
 
 def shard_loads(n_shards: int, batches: Batches) -> Batches:
