@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Set
+from itertools import pairwise
 from typing import NamedTuple
 
 from starsift.llm.kernels.markup import CONTAINERS, HEADINGS, Block, Element, Page
@@ -13,6 +14,8 @@ from starsift.llm.kernels.markup import CONTAINERS, HEADINGS, Block, Element, Pa
 _HINT_FACTOR = 4
 # An element with several links that make up this share of its text is a menu.
 _MENU_LINK_SHARE = 0.6
+# Template text in these elements stays where it introduces text of the article.
+_LABELS = HEADINGS - {"h1"} | {"caption", "dt", "th"}
 
 
 class Template(NamedTuple):
@@ -32,19 +35,21 @@ NO_TEMPLATE = Template(frozenset(), {}, frozenset())
 
 def article_blocks(page: Page, template: Template) -> list[Block]:
     """The blocks of the page's article, headline included, in page order."""
-    clutter = _clutter(page)
     varying = [block for block in page.blocks if block.token not in template.fixed]
+    clutter, home = _clutter(page, varying), homes(page)
     blocks = [block for block in varying if block.element not in clutter]
-    if not blocks:
+    core = _richest_container(page, blocks, home, template) if blocks else None
+    if core is None:
         return []
-    home = homes(page)
-    core = _richest_container(page, blocks, home, template)
     region = _widened(core)
     inside = _below(page, {region})
-    extras = _below(page, _extras(page, blocks, inside - {region}, template, core, home))
-    body = [block for block in blocks if block.element in inside and block.element not in extras]
-    kept = set(map(id, body + _headline(page, varying, body, region, clutter)))
-    return [block for block in varying if id(block) in kept]
+    inside -= _below(page, _extras(page, blocks, inside - {region}, template, core, home)) | clutter
+    body = [block for block in blocks if block.element in inside]
+    kept = set(map(id, body + _opening(page, varying, body, region, clutter)))
+    for following, block in pairwise(reversed(page.blocks)):
+        if id(following) in kept and block.element.tag in _LABELS and block.element in inside:
+            kept.add(id(block))
+    return [block for block in page.blocks if id(block) in kept]
 
 
 def homes(page: Page) -> dict[Element, Element]:
@@ -100,28 +105,36 @@ def _totals(page: Page, blocks: list[Block], measure: Callable[[Block], int]) ->
     return totals
 
 
-def _clutter(page: Page) -> set[Element]:
+def _clutter(page: Page, varying: list[Block]) -> set[Element]:
     """What the markup itself declares to be no part of an article.
 
-    Some sites wrap everything in a form, or name a wrapper after the sidebar in it. So that doesn't
-    count against an element with most of the prose and the headline or main part.
+    Names can mislead. A heading may be named after its subject, a wrapper after the sidebar in it,
+    and a form may hold everything. So they don't count against an element with the main part, or
+    with the headline of an article or of most of the prose.
     """
     declared = {each for each in page.elements if each.is_around_article or each.traits.hidden}
     named = {each for each in page.elements if each.traits.named_as_clutter or each.tag == "form"}
-    prose = _totals(page, page.blocks, prose_length)
-    if large := {each for each in named if 2 * prose[each] > prose[page.elements[0]]}:
-        main = _below(page, {e for e in page.elements if e.tag == "h1" or _is(e, "main")})
-        marks = _totals(page, page.blocks, lambda block: block.element in main)
-        named -= {each for each in large if marks[each]}
-    return _below(page, declared | named)
+    main = next((each for each in page.elements if _is(each, "main")), None)
+    prose = _totals(page, varying, prose_length)
+    articles = _below(page, {each for each in page.elements if _is(each, "article")})
+    headlines = [block for block in varying if block.element.tag == "h1"]
+    in_articles = _totals(page, headlines, lambda block: block.element in articles)
+    wrappers = {
+        each
+        for each in named.intersection(in_articles)
+        if 2 * prose[each] > prose[None] or (in_articles[each] and each.parent not in articles)
+    }
+    misnamed = wrappers.union(_lineage(main), (each for each in named if each.tag in HEADINGS))
+    return _below(page, declared | named - misnamed)
 
 
 def _richest_container(
     page: Page, blocks: list[Block], home: dict[Element, Element], template: Template
-) -> Element:
+) -> Element | None:
     """The container with the most prose, on this page and on the host's pages alike.
 
-    If the page declares just one article with any prose, the container is sought within that.
+    If the page declares just one article with any prose, the container is sought within that. There
+    is none if the page has only links, or leaves its main slot empty and fills only minor ones.
     """
     prose = Counter()
     for block in blocks:
@@ -142,7 +155,10 @@ def _richest_container(
         score = math.sqrt(prose[element] * usual) * _HINT_FACTOR**n_hints
         return declared == {article[element]}, score
 
-    return max(prose, key=merit)
+    best = max(prose, key=merit)
+    main_slot = max(template.prose.get(element.token, 0) for element in page.elements)
+    is_minor = _HINT_FACTOR * max(prose[best], template.prose.get(best.token, math.inf)) < main_slot
+    return best if prose[best] and (best in marked | led or not is_minor) else None
 
 
 def _is_record(element: Element, template: Template, article: dict) -> bool:
@@ -186,19 +202,27 @@ def _extras(
     }
 
 
-def _headline(
+def _opening(
     page: Page, varying: list[Block], body: list[Block], region: Element, clutter: set[Element]
 ) -> list[Block]:
-    """The article's heading, where that stands in a header of its own or just before the body."""
-    if not body or body[0].element.tag == "h1":
+    """The article's heading, where that stands in a header of its own or just before the body.
+
+    If one element frames both, what lies between them is the article's lead.
+    """
+    if not body or any(block.element.tag == "h1" for block in body):
         return []
     start = next(place for place, block in enumerate(varying) if block is body[0])
-    framed = {each for each in _lineage(region) if _is(each, "article") or _is(each, "main")}
-    own = _below(page, framed | ({region} if region.parent else set()))
+    lineage = _lineage(region)[:-1]
+    frames = [each for each in lineage if _is(each, "article") or _is(each, "main")]
+    own, framed = _below(page, {*frames, *lineage[:1]}), _below(page, {*frames, *lineage[:2]})
     near = [
         block
         for block in varying[:start]
         if block.element not in clutter or (block.element in own and block.element.tag == "h1")
     ]
-    titles = [block for block in near if block.element.tag == "h1"]
-    return titles[-1:] or [block for block in near[-1:] if block.element.tag in HEADINGS]
+    titles = [place for place, block in enumerate(near) if block.element.tag == "h1"]
+    if not titles:
+        return [block for block in near[-1:] if block.element.tag in HEADINGS]
+    title, *between = near[titles[-1] :]
+    lead = [block for block in between if block.n_linked < _MENU_LINK_SHARE * len(block.text)]
+    return [title, *lead] if title.element in framed else [title]

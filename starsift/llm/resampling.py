@@ -44,7 +44,7 @@ def fit_importance(
     """Count the features of all `docs` and of every `text` of `target`, plus one per bucket."""
     if min(features) < 1:
         raise ValueError(f"there must be at least one word per run and one bucket: {features}")
-    wanted = target.select(F.monotonically_increasing_id().alias("doc_id"), "text")
+    wanted = target.select(F.xxhash64("text").alias("doc_id"), "text")
     raw, aimed = (1.0 + _bucket_counts(table, features) for table in (docs, wanted))
     ratios = aimed * raw.sum() / (raw * aimed.sum())
     return ImportanceModel(features, np.floor(LOG_SCALE * np.log(ratios)).astype(np.int64))

@@ -127,6 +127,20 @@ def test_texts_that_change_their_order_are_no_part_of_the_template(spark):
     assert found == {n: "\n".join(verses(n)) for n in range(6)}
 
 
+def test_labels_stay_with_their_text_and_an_empty_main_slot_gives_no_text(spark):
+    def recipe(n):
+        words = [" ".join(prose(length, 100 * n + length)) for length in (3, 60, 5, 70)]
+        return [*words[:2], "Method", "Time", "Serves", *words[2:]] if n else []
+
+    def markup(n):
+        body = "<h1>{}</h1><p>{}<h2>{}</h2><table><tr><th>{}<th>{}<tr><td>{}</table><p>{}"
+        body = body.format(*recipe(n)) if n else ""
+        return f"<div class=a>advert {n}</div><div class=b>{body}<h3>Follow us</h3></div><p>Thanks"
+
+    found = texts(extract_main_text(pages(spark, [(n, "a.example", markup(n)) for n in range(8)])))
+    assert found == {n: "\n".join(recipe(n)) for n in range(8)}
+
+
 def test_copies_versions_and_quotations_of_an_article_stay_whole(spark):
     shared = [" ".join(prose(40, n)) for n in range(4)]
     articles = [("copies", shared)] * 5 + [("versions", [*shared, f"Draft {n}"]) for n in range(5)]
@@ -164,8 +178,12 @@ def test_odd_rows_each_get_an_answer(spark, small_or_large):
         ("<section><p>one</section><section><p>and two</section>", "one\nand two"),
         ("<p>see <a href=x>the source</a><p><a href=y>up</a> <a href=z>on</a>", "see the source"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};<script>never closed", "A�"),
+        ("<div><h1>a</h1><div class=lead>b</div><div><p>long<p>text</div>", "a\nb\nlong\ntext"),
+        ("<h2 id=related-work>a</h2><p>b", "a\nb"),
+        ("<div class=sidebar-left><main>a</main><div class=side>much more</div></div>", "a"),
+        ("<ul><li><a href=x>only</a><li><a href=y>links</a></ul>", ""),
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_markup_is_read_as_a_browser_would(markup, text):
     assert alone(markup) == text
