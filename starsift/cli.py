@@ -35,7 +35,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     spark = spark or (local_session(args.cores) if args.cores else build_session())
     if args.command == "study":
-        settings = StudySettings(test_fraction=args.test_fraction, goal=args.goal)
+        settings = StudySettings(
+            test_fraction=args.test_fraction,
+            goal=args.goal,
+            learning_rates=tuple(args.learning_rates),
+        )
         result = run_study(spark, args.input, args.output, settings)
     else:
         result = _run_query(spark, args.query, args.data, args.output)
@@ -71,4 +75,11 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--output", required=True, help="folder for all results")
     study.add_argument("--test-fraction", type=float, default=DEFAULT_STUDY.test_fraction)
     study.add_argument("--goal", type=float, default=DEFAULT_STUDY.goal, help="error to beat")
+    study.add_argument(
+        "--learning-rates",
+        type=float,
+        nargs="+",
+        default=(),
+        help="train factors by gradient descent, tuned over these rates, such as 0.01 0.1",
+    )
     return parser
