@@ -44,24 +44,20 @@ class UserStore:
 
     def create(self, fit: Callable[[], BiasModel], **tables: DataFrame) -> UserStore:
         """Size the store for `tables`, and fill in whatever it lacks of them and of the model."""
+        for name, rows in tables.items():
+            (self.folder / "tables").claim(name, rows=rows)
         self.folder.publish("layout", partial(self._plan, list(tables.values())))
         concurrently(
             self.folder.spark,
             lambda: self.folder.publish("model", lambda path: self._save(fit(), path)),
-            *(partial(self.add, name, rows) for name, rows in tables.items()),
+            *(partial(self._store, name, rows) for name, rows in tables.items()),
         )
         return self
 
     def add(self, name: str, rows: DataFrame) -> None:
         """Store one more table, unless it is there. Its users are sliced as at the creation."""
-        tables, split = self.folder / "tables", self.folder.read("layout/split_users")
-
-        def write(path: str) -> None:
-            salted = with_salt(lookup(rows, split, "user_id"), "n_slices")
-            self._write(salted.select(*rows.columns, F.expr("ifnull(1 + _salt, 0) AS slice")), path)
-
-        tables.claim(name, rows=rows)
-        tables.publish(name, write)
+        (self.folder / "tables").claim(name, rows=rows)
+        self._store(name, rows)
 
     def table(self, name: str) -> DataFrame:
         """A stored table. Joining or grouping it by `user_id` and `slice` takes no shuffle."""
@@ -125,6 +121,14 @@ class UserStore:
             split_users=crowding.selectExpr("user_id", f"ceil(count / {per_slice}) AS n_slices"),
         )
 
+    def _store(self, name: str, rows: DataFrame) -> None:
+        def write(path: str) -> None:
+            split = self.folder.read("layout/split_users")
+            salted = with_salt(lookup(rows, split, "user_id"), "n_slices")
+            self._write(salted.select(*rows.columns, F.expr("ifnull(1 + _salt, 0) AS slice")), path)
+
+        (self.folder / "tables").publish(name, write)
+
     def _save(self, model: BiasModel, path: str) -> None:
         spark = self.folder.spark
         overall = small_table(spark, [(model.mu, model.penalty)], "mu double, penalty double")

@@ -80,12 +80,16 @@ def test_pooled_scorecards_give_the_overall_errors(spark, odd_dir, store):
         assert (errors**2 * counts).sum() / counts.sum() == pytest.approx(overall[scope] ** 2)
 
 
-def test_a_stopped_store_is_completed_and_a_complete_one_left_alone(odd_dir, store, output):
+def test_a_stopped_store_is_completed_and_a_complete_one_left_alone(
+    odd_dir, uniform_dir, store, output
+):
     def stop(_):
         raise InterruptedError
 
     with pytest.raises(InterruptedError):
         fill(output, odd_dir, stop)
+    with pytest.raises(ValueError, match="new output folder"):
+        fill(output, uniform_dir)
     cards = fill(output, odd_dir).scorecards("ratings", "probes")
     assert_same_rows(cards, store.scorecards("ratings", "probes").toArrow())
     written = set(Path(output.path).rglob("*"))
