@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from starsift.llm.kernels import minhash
 from starsift.llm.selection import keep_rows
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import release, supersede
+from starsift.plans.sizing import core_count
 
 _SHINGLES_PER_BLOCK = 400_000
+_SHINGLE_BYTES_PER_BUCKET = 2**24
 
 
 @dataclass(frozen=True)
@@ -130,21 +133,26 @@ def _trie_visits(distinct: DataFrame, threshold: float, forest: Forest) -> DataF
 def _rare_shingle_visits(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Like `_trie_visits`, with the rarest shingles of each text as its nodes. No link is lost.
 
-    A link leaves at most 1 - `threshold` of a text's shingles unshared. So the rarest one that two
-    linked texts share lies, in both, within that many and one more.
+    A link needs `threshold` of a text's shingles. So the rarest one that two linked texts share
+    has, in both, enough commoner ones after it. Shingles are counted in packed parcels, and only
+    those that qualify become rows.
     """
-    sets = store(texts.mapInArrow(partial(minhash.list_shingles, width), minhash.SHINGLES), "zstd")
-    shingles = sets.withColumn("node", F.explode("shingles")).drop("shingles")
-    shared = store(shingles.groupBy("node").count().where("count > 1"))
-    n_needed = F.ceil(F.col("n_shingles") * threshold - 1e-6)
-    rarest = F.slice("shared", 1, F.greatest(F.size("shared") - n_needed + 1, F.lit(0)).cast("int"))
-    visits = store(
-        lookup(shingles, shared, "node", how="inner")
-        .groupBy("doc_id", "set_hash", "n_shingles")
-        .agg(F.expr("sort_array(collect_set(struct(count, node))).node AS shared"))
-        .select("doc_id", F.explode(rarest).alias("node"), F.lit(True).alias("reached"))
+
+    def rarest(bundle: pa.Table, parcels: pa.Table) -> pa.Table:
+        return minhash.rarest_shingles(threshold, bundle, parcels)
+
+    bundles = texts.mapInArrow(partial(minhash.bundle_shingles, width), minhash.BUNDLES)
+    bundles = store(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+    n_bytes = bundles.agg(F.sum(F.length("shingles"))).first()[0]
+    n_buckets = core_count(texts.sparkSession) + n_bytes // _SHINGLE_BYTES_PER_BUCKET
+    totals = (
+        bundles.mapInArrow(partial(minhash.deal_shingles, n_buckets), minhash.PARCELS)
+        .groupBy("bucket")
+        .applyInArrow(minhash.total_shingles, minhash.PARCELS)
     )
-    release(sets, shared)
+    both = bundles.toDF(*bundles.columns).groupBy("bundle").cogroup(totals.groupBy("bundle"))
+    visits = store(both.applyInArrow(rarest, minhash.RAREST).withColumn("reached", F.lit(True)))
+    release(bundles)
     return visits
 
 

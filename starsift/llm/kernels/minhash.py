@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starsift.kernels.arrays import Batches, flat_values, list_lengths
 from starsift.llm.kernels.buffers import (
@@ -25,7 +26,10 @@ from starsift.llm.kernels.text import mix, words_of
 
 SIGNED = "doc_id bigint, set_digest binary, n_shingles bigint, labels binary"
 MATCHED = "doc_id bigint, label binary, matched int"
-SHINGLES = "doc_id bigint, set_hash bigint, n_shingles bigint, shingles array<bigint>"
+# The shingle sets of some texts, laid end to end.
+BUNDLES = "doc_ids binary, sizes binary, shingles binary"
+PARCELS = "bundle bigint, bucket bigint, shingles binary, counts binary"
+RAREST = "doc_id bigint, node bigint"
 LINKED = "doc_id bigint, root bigint, n_links bigint"
 
 DIGIT_BYTES = 2
@@ -89,20 +93,56 @@ def match_prefixes(shortest: int, batches: Batches) -> Batches:
         yield batch.append_column("matched", pa.array(matched)).filter(keep)
 
 
-def list_shingles(width: int, batches: Batches) -> Batches:
-    """Replace each text by its shingles. `set_hash` tells texts apart that share an id."""
-    for batch in slices(batches, "text"):
-        sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], width)]
+def bundle_shingles(width: int, batches: Batches) -> Batches:
+    for batch in slices(batches, "text", 2**22):
+        sets = list(shingle_sets(batch["text"], width))
+        parts = batch["doc_id"].to_numpy(), np.array(list(map(len, sets))), np.concatenate(sets)
+        columns = [[part.tobytes()] for part in parts]
+        yield pa.record_batch(columns, ["doc_ids", "sizes", "shingles"])
+
+
+def deal_shingles(n_buckets: int, bundles: Batches) -> Batches:
+    """Count each bundle's distinct shingles, and pack them by bucket."""
+    for bundle in slices(bundles, "shingles", max_rows=1):
+        shingles, counts = np.unique(_numbers(bundle["shingles"]), return_counts=True)
+        order = np.argsort(shingles % n_buckets)
+        buckets, lengths = np.unique(shingles % n_buckets, return_counts=True)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "set_hash": list(map(np.bitwise_xor.reduce, sets)),
-                "n_shingles": list(map(len, sets)),
-                "shingles": pa.array(sets, pa.list_(pa.int64())),
+                "bundle": pa.repeat(bundle["bundle"][0], len(buckets)),
+                "bucket": buckets,
+                "shingles": to_binary(shingles[order], bounds_of(lengths)),
+                "counts": to_binary(counts[order], bounds_of(lengths)),
             }
         )
 
 
+def total_shingles(parcels: pa.Table) -> pa.Table:
+    """Cut a bucket's parcels down to the shingles that several texts have, with their totals."""
+    _, number = np.unique(shingles := _numbers(parcels["shingles"]), return_inverse=True)
+    totals = np.bincount(number, _numbers(parcels["counts"])).astype(np.int64)[number]
+    bounds = bounds_of(totals > 1)[byte_view(parcels["counts"].combine_chunks())[1] // 8]
+    packed = (to_binary(values[totals > 1], bounds) for values in (shingles, totals))
+    return pa.table([parcels["bundle"], parcels["bucket"], *packed], parcels.column_names)
+
+
+def rarest_shingles(threshold: float, bundle: pa.Table, parcels: pa.Table) -> pa.Table:
+    """Of each text's shared shingles, list all but the commonest that are too few for a link."""
+    shared, totals = _numbers(parcels["shingles"]), _numbers(parcels["counts"])
+    by_rarity, sizes = shared[np.lexsort((shared, totals))], _numbers(bundle["sizes"])
+    rank = pc.index_in(_numbers(bundle["shingles"]), pa.array(by_rarity)).fill_null(-1).to_numpy()
+    text, rank = owners(sizes)[rank >= 0], rank[rank >= 0]
+    rank = rank[np.lexsort((rank, text))]
+    n_from_here = np.searchsorted(text, text, "right") - np.arange(len(text))
+    is_enough = n_from_here / sizes[text] >= threshold
+    doc_ids = _numbers(bundle["doc_ids"])[text[is_enough]]
+    return pa.table({"doc_id": doc_ids, "node": by_rarity[rank[is_enough]]})
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64)
+
+
 class _Member(NamedTuple):
     tile: tuple[int, int, int]
     block: int
