@@ -17,7 +17,6 @@ groups of a few, so that blocks follow the ratings alone and a message stays sma
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -43,13 +42,15 @@ from starsift.sources.tables import small_table
 DEFAULT_SETTINGS = FactorSettings()
 
 # A block's messages grow with its ratings, least and most, times the fits that share a pass.
-RATINGS_PER_BLOCK = (60_000, 1_000_000)
+RATINGS_PER_BLOCK = (150_000, 1_000_000)
 FITS_PER_GROUP = 10
 # An id is heavy with more ratings than this per block: partial sums then cost less than vectors.
 HEAVY_RATINGS_PER_BLOCK = 32
 
 _MIN_BLOCKS = 4
+_MIN_FITS_PER_GROUP = 4
 _GROUPS_AT_ONCE = 4
+_CROWDING_SHARE = 1 / 8
 _HALF_STEPS_PER_CHECKPOINT = 11
 _START_NOISE = 0.3
 
@@ -122,9 +123,7 @@ def _train(
     """
     spark, parts = parted.sparkSession, sorted({fit.left_out for fit in fits})
     entities = materialize(_count_and_start(parted, parts))
-    n_ratings = entities.where("entity = 'movie'").agg(F.sum("n_ratings")).first()[0] or 0
-    n_blocks = max(_MIN_BLOCKS, task_count(n_ratings, core_count(spark), *RATINGS_PER_BLOCK))
-    heavy = entities.where(f"n_ratings > {HEAVY_RATINGS_PER_BLOCK * n_blocks}")
+    n_blocks, heavy = _plan_blocks(entities)
 
     steady = sister_session(spark, NO_REPLANNING)
     blocks, start = concurrently(
@@ -148,7 +147,8 @@ def _train(
         release(stored)
         return kept
 
-    n_groups = math.ceil(len(fits) / FITS_PER_GROUP)
+    spare = core_count(spark) // n_blocks
+    n_groups = task_count(len(fits), spare, _MIN_FITS_PER_GROUP, FITS_PER_GROUP)
     groups = [range(first, len(fits), n_groups) for first in range(n_groups)]
     with held_in_place(blocks, "block", n_blocks) as layout:
         steps = (partial(train, layout, numbers) for numbers in groups)
@@ -166,6 +166,25 @@ def _train(
     return tables
 
 
+def _plan_blocks(entities: DataFrame) -> tuple[int, DataFrame]:
+    """The number of blocks, and the heavy ids.
+
+    Where a block has many ratings per id of the other side, one vector serves them all, and partial
+    sums pay off that much later. An id that would crowd its block is heavy all the same.
+    """
+    n_ratings, n_users, n_movies = entities.selectExpr(
+        "ifnull(sum(n_ratings), 0) div 2", "count_if(entity = 'user')", "count_if(entity = 'movie')"
+    ).first()
+    cores = core_count(entities.sparkSession)
+    n_blocks = max(_MIN_BLOCKS, task_count(n_ratings, cores, *RATINGS_PER_BLOCK))
+    load, least = n_ratings / n_blocks, HEAVY_RATINGS_PER_BLOCK * n_blocks
+    for_users, for_movies = (
+        int(max(least, load * min(least / max(1, n_others), _CROWDING_SHARE)))
+        for n_others in (n_movies, n_users)
+    )
+    return n_blocks, entities.where(f"n_ratings > if(entity = 'user', {for_users}, {for_movies})")
+
+
 def _exchange(
     layout: DataFrame, messages: DataFrame, kernel: Callable, half: HalfStep
 ) -> DataFrame:
