@@ -46,8 +46,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     `doc_id`, `n_lines`, `n_removed`, the removed `spans` as line numbers from `start` up to `end`,
     and the remaining `text`.
 
-    A block goes whole if it holds a whole chunk. By default nine in ten blocks of ten lines do, and
-    nearly all of fifteen, but most of five lines or fewer are missed.
+    A block goes whole if it holds a whole chunk. By default that takes nine in ten blocks of eight
+    lines and nearly all longer ones, but most of five lines or fewer are missed.
 
     A null text counts as empty, and a single line is never removed, however long or common.
     Rows that share an id are one document, so repeated rows get the same answer. Rows without an
