@@ -27,17 +27,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.hashing import bucket
 from starsift.functions.literals import double
-from starsift.functions.metrics import dot
 from starsift.kernels import factor_blocks
 from starsift.kernels.factor_blocks import HalfStep
+from starsift.models.curves import training_curve
 from starsift.models.factors import FactorModel, FactorModels, FactorSettings, Fit
 from starsift.operators.entities import per_entity, split_entities
 from starsift.plans.concurrency import concurrently
-from starsift.plans.joins import lookup_both
 from starsift.plans.scratch import held_in_place, materialize, release, supersede
 from starsift.plans.sessions import NO_REPLANNING, sister_session
 from starsift.plans.sizing import core_count, task_count
-from starsift.sources.tables import small_table
 
 DEFAULT_SETTINGS = FactorSettings()
 
@@ -83,35 +81,7 @@ def fit_with_curve(
     users, movies = _train(in_parts(ratings), settings, fits, first_kept=1)
     last = (table.where(f"iteration = {settings.iterations}") for table in (users, movies))
     model = FactorModels(settings, fits, *(table.drop("iteration") for table in last))[0]
-
-    # Each rating meets the whole history of its two vectors at once, and is only then repeated.
-    history = F.expr("sort_array(collect_list(struct(iteration, factors))).factors")
-    errors = (
-        lookup_both(
-            in_parts(ratings, held_out),
-            materialize(users.groupBy("user_id").agg(history.alias("of_user"))),
-            materialize(movies.groupBy("movie_id").agg(history.alias("of_movie"))),
-            how="inner",
-        )
-        .selectExpr("part", "rating", "of_movie", "posexplode(of_user) AS (place, user)")
-        .selectExpr("part", "rating", "place + 1 AS iteration", "user", "of_movie[place] AS movie")
-        .select("part", "iteration", (dot("user", "movie", settings.rank) - F.col("rating")))
-        .toDF("part", "iteration", "error")
-    )
-    every_iteration = small_table(
-        ratings.sparkSession, zip(range(1, settings.iterations + 1)), "iteration int"
-    )
-    return model, (
-        errors.unionByName(every_iteration, allowMissingColumns=True)
-        .groupBy("iteration")
-        .agg(
-            F.expr("count_if(part = 0) AS n_train"),
-            F.expr("count_if(part = 1) AS n_scored"),
-            F.expr("sqrt(avg(error * error) FILTER (WHERE part = 0)) AS train_rmse"),
-            F.expr("sqrt(avg(error * error) FILTER (WHERE part = 1)) AS probe_rmse"),
-        )
-        .orderBy("iteration")
-    )
+    return model, training_curve(in_parts(ratings, held_out), users, movies, settings)
 
 
 def _train(

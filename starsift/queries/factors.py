@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import model_studies, top_lists, updates
 from starsift.jobs.promotion import ModelRegistry
+from starsift.jobs.training import DescentRun
 from starsift.models import als, axes, hierarchy, retrieval
 from starsift.models.factors import FactorModel
 from starsift.models.hybrid import HybridModel, fit_hybrid
@@ -53,6 +54,22 @@ def factor_training_curve(
     return output.read("model/curve")
 
 
+def descent_training_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Train by gradient descent, saving every epoch, and track the loss and both errors."""
+    ratings, probes = (read_usable(spark, data_dir, name) for name in ("ratings", "probe_ratings"))
+    return _descent_run(spark, data_dir, out_dir).curve(ratings, probes)
+
+
+def refresh_descent_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Train the saved gradient-descent model on the feed alone, and show how each vector moved."""
+    events = read_usable(spark, data_dir, "rating_feed").dropDuplicates(["event_id"])
+    return _descent_run(spark, data_dir, out_dir).absorb(events).changes()
+
+
 def predict_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every probe from the saved factor model."""
     probes = read_table(spark, data_dir, "probe_ratings").drop("rated_at")
@@ -128,6 +145,11 @@ def taste_axes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return output.model("axes", axes.Axes, lambda: axes.taste_axes(ratings)).spectrum
 
 
+def _descent_run(spark: SparkSession, data_dir: str, out_dir: str | None) -> DescentRun:
+    run = DescentRun(job_folder(spark, "descent_run", data_dir, out_dir))
+    return run.train(read_usable(spark, data_dir))
+
+
 def _default_model_path(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     output = job_folder(spark, "factor_model", data_dir, out_dir, "ratings")
     ratings = read_usable(spark, data_dir)
