@@ -11,7 +11,7 @@ is dealt to slices from 1, each with its own copy of the effect.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from starsift.functions.literals import double
 from starsift.models.bias import BiasModel
+from starsift.models.bias_tuning import PENALTY_GRID, BiasFamily, fit_movies, user_sums
 from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
+from starsift.plans.scratch import materialize
 from starsift.plans.sizing import core_count
 from starsift.plans.skew import with_salt
 from starsift.sources.buckets import read_buckets, write_buckets
@@ -44,16 +46,18 @@ class UserStore:
 
     def create(self, fit: Callable[[], BiasModel], **tables: DataFrame) -> UserStore:
         """Size the store for `tables`, and fill in whatever it lacks of them and of the model."""
-        for name, rows in tables.items():
-            (self.folder / "tables").claim(name, rows=rows)
-        self.folder.publish("layout", partial(self._plan, list(tables.values())))
-        concurrently(
-            self.folder.spark,
-            lambda: self.folder.publish("model", lambda path: self._save(fit(), path)),
-            *(partial(self._store, name, rows) for name, rows in tables.items()),
-        )
+        self._fill(tables, partial(self.add_model, fit))
         return self
 
+    def create_tables(self, **tables: DataFrame) -> UserStore:
+        """Like `create`, but leave the model until it has been tuned on the stored tables."""
+        self._fill(tables)
+        return self
+
+    def add_model(self, fit: Callable[[], BiasModel]) -> None:
+        """Store the model that `fit` returns, unless there is one."""
+        self.folder.publish("model", lambda path: self._save(fit(), path))
+
     def add(self, name: str, rows: DataFrame) -> None:
         """Store one more table, unless it is there. Its users are sliced as at the creation."""
         (self.folder / "tables").claim(name, rows=rows)
@@ -109,6 +113,31 @@ class UserStore:
             "sqrt(try_divide(squares_probes, scored_probes)) AS probe_rmse",
         )
 
+    def sweep_penalty(
+        self, train: str, held_out: str, penalties: Sequence[float] = PENALTY_GRID
+    ) -> DataFrame:
+        """Like `bias_tuning.sweep_penalty`, but users are fitted and scored within their buckets.
+
+        An ordinary user's sums, one per penalty, are never stored or shuffled: the task that adds
+        them up merges them with that user's held-out rows.
+        """
+        grid, ratings, probes = sorted(set(penalties)), self.table(train), self.table(held_out)
+        movies, sums = fit_movies(ratings), user_sums(grid)
+        rated = lookup(ratings, movies, "movie_id", how="inner")
+        whole = rated.where("slice = 0").groupBy(*_KEYS).agg(*sums)
+        split = materialize(rated.where("slice > 0").groupBy("user_id").agg(*sums))
+        family = BiasFamily(grid, (), split, movies)
+        merged = probes.join(whole.hint("merge"), _KEYS)
+        in_place = lookup(merged, movies, "movie_id", how="inner", source=probes)
+        return family.sweep(in_place.unionByName(family.attach(probes.where("slice > 0"))))
+
+    def _fill(self, tables: dict[str, DataFrame], *meanwhile: Callable[[], None]) -> None:
+        for name, rows in tables.items():
+            (self.folder / "tables").claim(name, rows=rows)
+        self.folder.publish("layout", partial(self._plan, list(tables.values())))
+        stores = (partial(self._store, name, rows) for name, rows in tables.items())
+        concurrently(self.folder.spark, *meanwhile, *stores)
+
     def _plan(self, tables: list[DataFrame], path: str) -> None:
         spark = self.folder.spark
         users = reduce(lambda a, b: a.union(b), (table.select("user_id") for table in tables))

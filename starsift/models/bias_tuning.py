@@ -55,6 +55,16 @@ class BiasFamily:
         sums = ", ".join(f"sum({residual} * {residual})" for residual in residuals)
         return F.expr(f"transform(array({sums}), total -> sqrt(total / count(*))) AS errors")
 
+    def sweep(self, attached: DataFrame) -> DataFrame:
+        """One row per `penalty`, with the `rmse` of the `n_scored` attached rows and `is_best`."""
+        penalty = f"{value_at(self.penalties, 'place')} AS penalty"
+        return (
+            attached.agg(F.expr("count(*) AS n_scored"), self.errors())
+            .withColumn("best", best_place())
+            .selectExpr("n_scored", "best", "posexplode(errors) AS (place, rmse)")
+            .selectExpr(penalty, "n_scored", "rmse", "place = best AS is_best")
+        )
+
 
 class Rotation(NamedTuple):
     """Several fits, one per value of a `column`, such as a fold or a year.
@@ -75,21 +85,7 @@ def fit_family(
     rotation's parts, and a rating meets all of its movie's fits in one row.
     """
     by = [rotation.column] if rotation else []
-    sums = F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(total) AS total")
-    rated = train.selectExpr(*by, "movie_id", "1L AS n_ratings", "rating AS total")
-    totals = rated.groupBy(*by, "movie_id").agg(*sums)
-    if rotation:
-        totals = totals.withColumn(rotation.column, F.explode(F.expr(rotation.trains)))
-        totals = materialize(totals.groupBy(*by, "movie_id").agg(*sums))
-        one_per_fit = totals.groupBy(*by).agg(F.expr("sum(total) / sum(n_ratings) AS mu"))
-        totals = materialize(totals.join(F.broadcast(one_per_fit), by))
-    else:
-        totals = materialize(totals)
-        totals = totals.selectExpr("*", f"{double(overall_mean(totals))} AS mu")
-    movies = totals.selectExpr(
-        *by, "movie_id", "mu", "n_ratings AS n_movie", "total - n_ratings * mu AS movie_offset"
-    )
-
+    movies = fit_movies(train, rotation)
     rows = source = train.select(*by, "user_id", "movie_id", "rating")
     if rotation or len(penalties) > _FEW_PENALTIES:
         rows = gather(rows, "user_id")
@@ -105,14 +101,36 @@ def fit_family(
         )
     else:
         rows = lookup(rows, movies, "movie_id", how="inner", source=source)
+    users = rows.groupBy(*by, "user_id").agg(*user_sums(penalties))
+    return BiasFamily(tuple(penalties), tuple(by), materialize(users), movies)
+
+
+def fit_movies(train: DataFrame, rotation: Rotation | None = None) -> DataFrame:
+    """The `movies` of a `BiasFamily`, which serve every penalty."""
+    by = [rotation.column] if rotation else []
+    sums = F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(total) AS total")
+    rated = train.selectExpr(*by, "movie_id", "1L AS n_ratings", "rating AS total")
+    totals = rated.groupBy(*by, "movie_id").agg(*sums)
+    if rotation:
+        totals = totals.withColumn(rotation.column, F.explode(F.expr(rotation.trains)))
+        totals = materialize(totals.groupBy(*by, "movie_id").agg(*sums))
+        one_per_fit = totals.groupBy(*by).agg(F.expr("sum(total) / sum(n_ratings) AS mu"))
+        totals = materialize(totals.join(F.broadcast(one_per_fit), by))
+    else:
+        totals = materialize(totals)
+        totals = totals.selectExpr("*", f"{double(overall_mean(totals))} AS mu")
+    return totals.selectExpr(
+        *by, "movie_id", "mu", "n_ratings AS n_movie", "total - n_ratings * mu AS movie_offset"
+    )
+
+
+def user_sums(penalties: Sequence[float]) -> list[Column]:
+    """Aggregate a user's ratings, joined to `fit_movies`, to their row in a `BiasFamily`."""
     explained = (
         F.expr(f"sum({_movie_effect(penalty)}) AS movie_effects_{place}")
         for place, penalty in enumerate(penalties)
     )
-    users = rows.groupBy(*by, "user_id").agg(
-        F.expr("count(*) AS n_user"), F.expr("sum(rating - mu) AS user_offset"), *explained
-    )
-    return BiasFamily(tuple(penalties), tuple(by), materialize(users), movies)
+    return [F.expr("count(*) AS n_user"), F.expr("sum(rating - mu) AS user_offset"), *explained]
 
 
 def best_place() -> Column:
@@ -135,17 +153,8 @@ def sweep_penalty(
 
     With a `rotation`, each held-out row is scored by the fit that its own value names.
     """
-    grid = sorted(set(penalties))
-    family = fit_family(train, grid, rotation)
-    return (
-        family.attach(held_out)
-        .agg(F.expr("count(*) AS n_scored"), family.errors())
-        .withColumn("best", best_place())
-        .selectExpr("n_scored", "best", "posexplode(errors) AS (place, rmse)")
-        .selectExpr(
-            f"{value_at(grid, 'place')} AS penalty", "n_scored", "rmse", "place = best AS is_best"
-        )
-    )
+    family = fit_family(train, sorted(set(penalties)), rotation)
+    return family.sweep(family.attach(held_out))
 
 
 def sweep_penalty_pairs(

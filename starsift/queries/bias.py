@@ -156,3 +156,15 @@ def stored_user_scorecards(
     store = UserStore(job_folder(spark, "stored_user_scorecards", data_dir, out_dir))
     store.create(lambda: fit_regularized(ratings), ratings=ratings, probes=probes)
     return store.scorecards(train="ratings", held_out="probes")
+
+
+def stored_lambda_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store ratings and probes by user, sweep 41 penalties in place, and store the best model."""
+    ratings, probes = _ratings_and_probes(spark, data_dir)
+    output = job_folder(spark, "stored_lambda_sweep", data_dir, out_dir)
+    store = UserStore(output).create_tables(ratings=ratings, probes=probes)
+    sweep = output.table("sweep", lambda: store.sweep_penalty(train="ratings", held_out="probes"))
+    store.add_model(lambda: fit_regularized(ratings, bias_tuning.best_penalty(sweep)))
+    return sweep

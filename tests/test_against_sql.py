@@ -67,6 +67,7 @@ SQL = {
     bias.top_movies_tuned: bias_sql.TOP_MOVIES_TUNED,
     bias.recommend_by_bias: bias_sql.RECOMMEND_BY_BIAS,
     bias.stored_user_scorecards: bias_sql.USER_SCORECARDS,
+    bias.stored_lambda_sweep: bias_sql.LAMBDA_SWEEP,
     updates.return_cold_rows: updates_sql.TRAINING_WITH_COLD_ROWS,
     updates.merge_new_ratings: updates_sql.CURRENT_RATINGS,
     updates.refresh_bias_model: updates_sql.EFFECT_CHANGES,
@@ -122,6 +123,7 @@ def test_ties_and_zero_spreads(spark, query, uniform_dir):
     bias.predict_genre_taste,
     bias.yearly_backtest,
     bias.stored_user_scorecards,
+    bias.stored_lambda_sweep,
     updates.stream_daily_rmse,
 )
 def test_results_hold_when_tables_are_too_large_to_broadcast(spark, query, odd_dir):

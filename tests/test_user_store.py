@@ -12,7 +12,7 @@ from starsift.sources.buckets import read_buckets, write_buckets
 from starsift.sources.output import OutputFolder
 from starsift.sources.tables import read_usable
 from tests.datasets import GUEST
-from tests.support import assert_same_rows, bag, final_plan, frame
+from tests.support import assert_same_rows, bag, final_plan, frame, root_mean_square
 
 
 def fill(folder, data_dir, fit=fit_regularized):
@@ -95,3 +95,17 @@ def test_a_stopped_store_is_completed_and_a_complete_one_left_alone(
     written = set(Path(output.path).rglob("*"))
     fill(output, odd_dir, stop)
     assert set(Path(output.path).rglob("*")) == written
+
+
+def test_a_sweep_fits_and_scores_the_users_without_regrouping_them(store):
+    plan = final_plan(store.sweep_penalty("ratings", "probes", [5.0, 0.0, 5.0]))
+    assert "SortMergeJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_a_tuned_store_predicts_with_the_error_that_its_sweep_found(spark, odd_dir, output):
+    best = bias.stored_lambda_sweep(spark, odd_dir, output.path).where("is_best").first()
+    scored = frame(UserStore(output).predict("probes").where("prediction IS NOT NULL"))
+    assert output.read("model/overall").first().penalty == best.penalty
+    assert len(scored) == best.n_scored
+    assert root_mean_square(scored.rating - scored.prediction) == pytest.approx(best.rmse)
