@@ -1,4 +1,4 @@
-"""Laying out merge trees of any size, by pointer jumping (Wyllie, 1979).
+"""Laying out and cutting merge trees of any size, by pointer jumping (Wyllie, 1979).
 
 A cluster's first place is the sum, over its ancestors, of what is put before it in each. Every node
 points to an ancestor and holds the sum up to there, and in each round takes over that ancestor's
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.functions.metrics import TIE_DECIMALS
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import with_place
-from starsift.plans.scratch import materialize, supersede
+from starsift.plans.scratch import materialize, release, supersede
 
 
 def with_first_leaves(merges: DataFrame) -> DataFrame:
@@ -48,6 +48,38 @@ def lighter_first(ids: DataFrame, merges: DataFrame, weight: str) -> DataFrame:
     return _leaves(ids, _ordered(lookup(sides, totals, "child"), heaviness))
 
 
+def cut(
+    ids: DataFrame, merges: DataFrame, n_groups: int = 1, max_height: float | None = None
+) -> DataFrame:
+    """Stop merging at `n_groups`, or before the first merge above `max_height` if that is earlier.
+
+    Gives each `id` the name of its group, `group_id`, with the `group_size` and the `group_height`
+    at which that was completed: 0 for a single id, and null if infinite. Under complete linkage
+    this is the group's largest distance. With fewer ids than `n_groups`, each is its own group.
+    """
+    if n_groups < 1:
+        raise ValueError(f"a tree has one group at least, not {n_groups}")
+    made = merges.where(F.col("step_no") <= ids.count() - n_groups)
+    if max_height is not None:
+        made = made.where(F.round(F.col("height") - max_height, TIE_DECIMALS) <= 0)
+    made = materialize(made)
+    absorbed = made.selectExpr("cluster_b AS node", "cluster_a AS parent")
+    nodes = ids.selectExpr("id AS node").join(absorbed, "node", "left")
+    # Only a root has a value, so every path sums to the name of its group.
+    members = path_sums(nodes.withColumn("value", F.expr("if(parent IS NULL, node, 0)")))
+    completed = made.groupBy(F.col("cluster_a").alias("group_id")).agg(
+        F.max("size").alias("size"), F.max_by("height", "step_no").alias("height")
+    )
+    groups = materialize(completed)
+    release(made)
+    return lookup(members.toDF("id", "group_id"), groups, "group_id").selectExpr(
+        "id",
+        "group_id",
+        "ifnull(size, 1) AS group_size",
+        "if(size IS NULL, 0, height) AS group_height",
+    )
+
+
 def path_sums(nodes: DataFrame) -> DataFrame:
     """For each `node`, which has a `parent` or null, sum `value` over it and its ancestors."""
     return _jump(nodes, lambda _, linked: linked.withColumnRenamed("of_parent", "more"))

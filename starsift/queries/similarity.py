@@ -18,6 +18,8 @@ N_ACTIVE_USERS = 2000
 N_POPULAR_MOVIES = 500
 CLOSE_STARS = 0.5
 CLOSE_MIN_SHARED = 10
+# No two users of a taste group are further apart than this, by the same measure.
+GROUP_STARS = 1.0
 
 
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +93,14 @@ def cluster_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dendrogram(_active_user_matrix(spark, data_dir).merge_tree(), "n_users")
 
 
+def active_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the 2,000 most active users' tree into groups in which all agree to within one star."""
+    matrix = _active_user_matrix(spark, data_dir)
+    limit = GROUP_STARS * math.sqrt(matrix.n_columns)
+    groups = trees.cut(matrix.rows.select("id"), matrix.merge_tree(), max_height=limit)
+    return groups.toDF("user_id", "group_id", "n_users", "diameter")
+
+
 def active_heatmap_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the 2,000 most active users so that similar ones are neighbours in their heatmap."""
     order = _active_user_matrix(spark, data_dir).heatmap_order()

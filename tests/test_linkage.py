@@ -182,3 +182,40 @@ def test_distant_pairs_are_given_up_after_their_first_columns():
     (left, early), (_, whole) = summed(np.full(780, 10.001)), summed(np.full(780, np.inf))
     assert (left.tolist(), early[0]) == ([0], pytest.approx(10))
     assert early.sum() < 0.1 * whole.sum()
+
+
+def sequential_groups(ids, distances, n_groups=1, max_height=np.inf):
+    """Replay the merges for as long as they are allowed, and measure each group that is left."""
+    groups = {name: [row] for row, name in enumerate(ids)}
+    for _, a, b, *_ in sequential_tree(ids, distances)[0]:
+        rows = groups[a] + groups[b]
+        if len(groups) <= n_groups or distances[np.ix_(rows, rows)].max() > max_height + 1e-10:
+            break
+        groups[a] += groups.pop(b)
+    return {
+        ids[row]: (name, len(rows), pytest.approx(widest) if widest < np.inf else None)
+        for name, rows in groups.items()
+        for widest in [distances[np.ix_(rows, rows)].max()]
+        for row in rows
+    }
+
+
+def test_a_cut_leaves_the_groups_of_the_merges_before_it(spark, small_or_large):
+    ids = [-(2**63), *range(-10, 18), 2**63 - 1]
+    drawn = np.triu(np.random.default_rng(3).choice([0, 1, 2, 2, 3.5, np.inf], (30, 30)), 1)
+    distances, listed = drawn + drawn.T, small_table(spark, zip(ids), "id bigint")
+    merges = linked(spark, ids, distances, 64)
+    for limits in ({}, {"n_groups": 99}, {"max_height": 2}, {"n_groups": 25, "max_height": 0}):
+        found = {row.id: row[1:] for row in trees.cut(listed, merges, **limits).collect()}
+        assert found == sequential_groups(ids, distances, **limits)
+    with pytest.raises(ValueError, match="one group"):
+        trees.cut(listed, merges, n_groups=0)
+
+
+@on("sample", "odd", "empty")
+def test_all_users_of_a_taste_group_agree(spark, data_dir):
+    users, matrix = active_users(data_dir)
+    expected = sequential_groups(users, distances_of(matrix), max_height=math.sqrt(matrix.shape[1]))
+    found = similarity.active_user_groups(spark, data_dir).collect()
+    assert len(found) == len(users)
+    assert {row.user_id: row[1:] for row in found} == expected
