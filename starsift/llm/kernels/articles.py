@@ -36,15 +36,17 @@ NO_TEMPLATE = Template(frozenset(), {}, frozenset())
 def article_blocks(page: Page, template: Template) -> list[Block]:
     """The blocks of the page's article, headline included, in page order."""
     varying = [block for block in page.blocks if block.token not in template.fixed]
-    clutter, home = _clutter(page, varying), homes(page)
+    marked, home = _marked_as_clutter(page, varying), homes(page)
+    clutter = _below(page, marked)
     blocks = [block for block in varying if block.element not in clutter]
     core = _richest_container(page, blocks, home, template) if blocks else None
     if core is None:
         return []
     region = _widened(core)
     inside = _below(page, {region})
-    inside -= _below(page, _extras(page, blocks, inside - {region}, template, core, home)) | clutter
-    body = [block for block in blocks if block.element in inside]
+    extras = _below(page, _extras(page, blocks, inside - {region}, template, core, home))
+    inside -= extras | clutter - _own_headings(page, marked, inside)
+    body = [block for block in varying if block.element in inside]
     kept = set(map(id, body + _opening(page, varying, body, region, clutter)))
     for following, block in pairwise(reversed(page.blocks)):
         if id(following) in kept and block.element.tag in _LABELS and block.element in inside:
@@ -105,7 +107,7 @@ def _totals(page: Page, blocks: list[Block], measure: Callable[[Block], int]) ->
     return totals
 
 
-def _clutter(page: Page, varying: list[Block]) -> set[Element]:
+def _marked_as_clutter(page: Page, varying: list[Block]) -> set[Element]:
     """What the markup itself declares to be no part of an article.
 
     Names can mislead. A heading may be named after its subject, a wrapper after the sidebar in it,
@@ -113,7 +115,7 @@ def _clutter(page: Page, varying: list[Block]) -> set[Element]:
     with the headline of an article or of most of the prose.
     """
     declared = {each for each in page.elements if each.is_around_article or each.traits.hidden}
-    named = {each for each in page.elements if each.traits.named_as_clutter or each.tag == "form"}
+    named = {each for each in page.elements if each.traits.purposes or each.tag == "form"}
     main = next((each for each in page.elements if _is(each, "main")), None)
     prose = _totals(page, varying, prose_length)
     articles = _below(page, {each for each in page.elements if _is(each, "article")})
@@ -125,7 +127,17 @@ def _clutter(page: Page, varying: list[Block]) -> set[Element]:
         if 2 * prose[each] > prose[None] or (in_articles[each] and each.parent not in articles)
     }
     misnamed = wrappers.union(_lineage(main), (each for each in named if each.tag in HEADINGS))
-    return _below(page, declared | named - misnamed)
+    return declared | named - misnamed
+
+
+def _own_headings(page: Page, marked: set[Element], inside: set[Element]) -> set[Element]:
+    """A header in an article or section is not the site's, so its headings belong to the text."""
+    headers = {each for each in marked & inside if each.is_just_header}
+    if not headers:
+        return set()
+    parts = _below(page, {each for each in inside if _is(each, "article") or each.tag == "section"})
+    spared = parts - _below(page, marked - (headers & parts))
+    return {each for each in spared if each.tag in HEADINGS or each.tag == "th"}
 
 
 def _richest_container(

@@ -31,16 +31,24 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in classes, ids and ARIA roles by which pages commonly name what surrounds an article.
-_CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in classes, ids, ARIA roles and custom tags by which pages name what surrounds an article.
+# Only those for adverts count within a line, where a `comment` is more likely part of a program.
+_ADVERT_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts publicidad publicite
+    werbung""".split()
+)
+_CLUTTER_WORDS = _ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs comentarios comment commentaires comments
+    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header
+    kommentare login masthead menu menubar modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply respond share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # Such classes describe an element's state or subject, not its purpose.
-_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+_QUALIFIER = re.compile(
+    r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*"
+    r"|\S*[-_](?:closed|disabled|enabled|free|open)(?!\S))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![a-zA-Z\d])[a-zA-Z]*+\d++[a-zA-Z][a-zA-Z\d]*")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
@@ -63,11 +71,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 
 
 class Traits(NamedTuple):
-    """What an element's attributes say about it."""
+    """What an element's start tag says about it. `purposes` are its words for clutter."""
 
     name: str = ""
     hidden: bool = False
-    named_as_clutter: bool = False
+    purposes: frozenset[str] = frozenset()
     landmark: str = ""
 
 
@@ -85,6 +93,11 @@ class Element:
     def is_around_article(self) -> bool:
         return self.tag in _AROUND_ARTICLES
 
+    @property
+    def is_just_header(self) -> bool:
+        kinds = self.traits.purposes | (_AROUND_ARTICLES | {"form"}) & {self.tag}
+        return kinds == {"header"} and not self.traits.hidden
+
 
 class Block(NamedTuple):
     """A run of text, with `n_linked` of its characters in `n_links` links."""
@@ -106,7 +119,8 @@ class Page:
     """A page's `elements`, parents first, its `blocks`, and the `tokens` of both in page order.
 
     Character references are decoded, and white space within a block becomes one space. A line
-    break ends a block. Scripts, styles, comments, controls and hidden inline text leave nothing.
+    break ends a block. Scripts, styles, comments and controls leave nothing, nor does inline text
+    that is hidden or an advert.
     """
 
     def __init__(self, html: str):
@@ -142,11 +156,18 @@ class Page:
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag not in _EMPTY and tag not in ("head", "html"):
-            is_unseen = tag in _UNSEEN or _traits(attributes).hidden
-            if is_unseen and not attributes.endswith("/"):
-                self._muted_by, self._muted_depth = tag, 1
-            elif tag == "a" and "href" in attributes.lower():
-                self._in_link, self._n_links = True, self._n_links + 1
+            self._start_other(tag, attributes)
+
+    def _start_other(self, tag: str, attributes: str) -> None:
+        """A custom element is inline like any unknown one, unless its tag names it as clutter."""
+        traits, has_content = _traits(attributes), not attributes.endswith("/")
+        is_advert = not _ADVERT_WORDS.isdisjoint(traits.purposes)
+        if has_content and "-" in tag and (purposes := _purposes(tag)):
+            self._start_element(tag, traits._replace(purposes=purposes | traits.purposes))
+        elif has_content and (tag in _UNSEEN or tag == "label" or traits.hidden or is_advert):
+            self._muted_by, self._muted_depth = tag, 1
+        elif tag == "a" and "href" in attributes.lower():
+            self._in_link, self._n_links = True, self._n_links + 1
 
     def _start_element(self, tag: str, traits: Traits) -> None:
         self._end_block()
@@ -206,7 +227,10 @@ def _traits(attributes: str) -> Traits:
     landmark = "article" if given.get("itemprop") == "articleBody" else role
     if names == " " and not role:
         return Traits(hidden=hidden, landmark=landmark)
-    telling = _GENERATED_NAME.sub("", _QUALIFIER.sub("", f"{names} {role}"))
-    is_clutter = not _CLUTTER_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(telling)))
     name = _SERIAL_NUMBER.sub("#", "".join(names.split()[:1]))
-    return Traits(name, hidden, is_clutter, landmark)
+    return Traits(name, hidden, _purposes(f"{names} {role}"), landmark)
+
+
+def _purposes(names: str) -> frozenset[str]:
+    telling = _GENERATED_NAME.sub("", _QUALIFIER.sub("", names))
+    return _CLUTTER_WORDS.intersection(map(str.lower, _NAME_WORD.findall(telling)))

@@ -189,8 +189,45 @@ def test_markup_is_read_as_a_browser_would(markup, text):
     assert alone(markup) == text
 
 
+@pytest.mark.parametrize(
+    ("markup", "kept"),
+    [
+        ("<ins class=adsbygoogle>buy</ins>", []),
+        ("<p>a <span class=advert>buy <span>it</span> now</span> b", ["a b"]),
+        ("<p>a <span class=ad>never closed", ["a"]),
+        ("<amp-ad>buy</amp-ad><cookie-banner><p>agree</cookie-banner><amp-ad/>", []),
+        ("<p>a <relative-time>b</relative-time> c", ["a b c"]),
+        ("<label>your address <input></label>", []),
+        ("<div class=werbung>kaufen</div><div id=commentaires><p>bravo</div>", []),
+        ("<pre>a <span class=comment># b</span></pre>", ["a # b"]),
+        ("<section><header><h2>a</h2><p>posted today</header><p>b</section>", ["a", "b"]),
+        ("<div class=section-header><h3>a</h3></div>", ["a"]),
+        ("<table><tr class=header><th>a<tr><td>b</table>", ["a", "b"]),
+        ("<aside><header><h2>more</h2></header></aside><div class=ad-header><h2>buy</div>", []),
+        ("<header hidden><h2>unseen</h2></header><header><nav><h2>menu</nav></header>", []),
+    ],
+)
+def test_inserts_in_an_article_go_and_its_own_headings_stay(markup, kept):
+    text = alone(f"<article><p>how it begins</p>{markup}<p>how it ends</article>")
+    assert text.split("\n") == ["how it begins", *kept, "how it ends"]
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<site-header><p>welcome</site-header><p>text</p><site-footer>imprint</site-footer>",
+        "<header><h2>the site</h2></header><p>text",
+        "<app-sidebar-layout><main>text</main></app-sidebar-layout>",
+        "<div class='content comments-open ad-free'><p>text</div>",
+    ],
+)
+def test_the_frame_of_a_site_goes_without_the_text_that_it_holds(markup):
+    assert alone(markup) == "text"
+
+
 _FRAGMENTS = """<p> </p> <div> </div> <div class=ad> <article> </article> <h1> <a href=x> </a> <li>
-    <td> <tr> <nav> <form> <main> <section> <body> </body> <svg> <!-- --> < " = & word other"""
+    <td> <tr> <nav> <form> <main> <section> <body> </body> <svg> <!-- --> < " = & word other
+    <header> </header> <h2> <amp-ad> </amp-ad> <label> <b class=ad>"""
 
 
 @settings(database=None, deadline=None, max_examples=500)
