@@ -8,19 +8,22 @@ thousandths, so that no sum depends on how the rows are partitioned.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.corpus import store, texts_of
 from starsift.llm.kernels import features as kernel
 from starsift.llm.kernels.features import Features
+from starsift.llm.selection import keep_rows
 from starsift.plans.ordering import with_place
 from starsift.plans.scratch import release
+from starsift.sources import files
 
 LOG_SCALE = 1000
 
@@ -37,6 +40,28 @@ class ImportanceModel:
         weigh = partial(kernel.weigh, self.features, self.gains)
         return texts_of(docs).mapInArrow(weigh, kernel.WEIGHED)
 
+    def draw(
+        self, docs: DataFrame, fraction: float = 0.25, min_words: int = 20, seed: int = 7
+    ) -> DataFrame:
+        """`resample_towards` in a single scan, for instance of a later part of the same crawl."""
+        if not 0 <= fraction <= 1:
+            raise ValueError(f"the fraction must be from 0 to 1, but is {fraction}")
+        scored = store(self.weigh(docs).withColumn("score", F.col("weight") + _gumbel_noise(seed)))
+        is_short = F.col("n_words") < min_words
+        n_drawn = int(Fraction(str(fraction)) * scored.where(~is_short).count())
+        ranked = with_place(scored, [is_short, F.desc("score"), "doc_id", "n_features"], "rank")
+        release(scored)
+        return ranked.withColumn("rank", F.when(F.col("rank") <= n_drawn, F.col("rank")))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        saved = {"features": self.features._asdict(), "gains": self.gains.tolist()}
+        files.write_text(spark, path, json.dumps(saved))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ImportanceModel:
+        saved = json.loads(files.read_text(spark, path))
+        return cls(Features(**saved["features"]), np.array(saved["gains"], np.int64))
+
 
 def fit_importance(
     docs: DataFrame, target: DataFrame, features: Features = Features()
@@ -69,15 +94,12 @@ def resample_towards(
     empty target is uniform over the buckets. Rows without an id and other columns are ignored. No
     rows give no rows.
     """
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"the fraction must be from 0 to 1, but is {fraction}")
-    weighed = fit_importance(docs, target, features).weigh(docs)
-    scored = store(weighed.withColumn("score", F.col("weight") + _gumbel_noise(seed)))
-    is_short = F.col("n_words") < min_words
-    n_drawn = int(Fraction(str(fraction)) * scored.where(~is_short).count())
-    ranked = with_place(scored, [is_short, F.desc("score"), "doc_id", "n_features"], "rank")
-    release(scored)
-    return ranked.withColumn("rank", F.when(F.col("rank") <= n_drawn, F.col("rank")))
+    return fit_importance(docs, target, features).draw(docs, fraction, min_words, seed)
+
+
+def drawn_documents(docs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The whole rows of `docs` whose id has a `rank`. Rows that share an id stay together."""
+    return keep_rows(docs, ranked.where("rank IS NOT NULL"))
 
 
 def _bucket_counts(docs: DataFrame, features: Features) -> np.ndarray:

@@ -14,7 +14,12 @@ from hypothesis import strategies as st
 from starsift.llm import queries
 from starsift.llm.kernels.checksums import crc32_of_ranges
 from starsift.llm.kernels.features import Features
-from starsift.llm.resampling import resample_towards
+from starsift.llm.resampling import (
+    ImportanceModel,
+    drawn_documents,
+    fit_importance,
+    resample_towards,
+)
 from starsift.sources.tables import small_table
 from tests.llm.brute_force import utf8
 from tests.llm.corpora import cluttered, documents, odd_corpus, prose, run_sql, texts_in
@@ -108,3 +113,17 @@ def test_the_draw_leans_towards_the_target(spark, without_broadcasts):
 def test_empty_tables_and_targets(spark, rows):
     result = resample_towards(documents(spark, rows), targets(spark, []))
     assert fetched(result) == brute_force(rows, [])
+
+
+def test_a_saved_model_draws_whole_documents_from_a_later_crawl(spark, tmp_path, small_or_large):
+    def crawl(ids):
+        rows = [(n, "moon and stars " * 9 if n % 4 == 0 else "buy now " * 12, -n) for n in ids]
+        return small_table(spark, rows, "doc_id bigint, text string, rank bigint")
+
+    earlier, later, path = crawl(range(400)), crawl(range(400, 440)), str(tmp_path / "model.json")
+    fitted = fit_importance(earlier, earlier.where("doc_id % 4 = 0"), Features(3, 997))
+    fitted.save(spark, path)
+    model = ImportanceModel.load(spark, path)
+    assert (model.features, model.gains.tolist()) == (fitted.features, fitted.gains.tolist())
+    drawn = drawn_documents(later, model.draw(later, fraction=0.25))
+    assert sorted(drawn.collect()) == sorted(later.where("doc_id % 4 = 0").collect())
