@@ -17,6 +17,7 @@ from starsift.models import curves, descent
 from starsift.models.als import in_parts
 from starsift.models.descent import DESCENT_SETTINGS
 from starsift.models.factors import FactorModel, FactorSettings
+from starsift.plans.scratch import materialize, release
 from starsift.sources.output import OutputFolder, fingerprint
 
 EPOCHS_PER_BATCH = 5
@@ -52,11 +53,21 @@ class DescentRun:
 
     def absorb(self, batch: DataFrame, epochs: int = EPOCHS_PER_BATCH) -> DescentRun:
         """Train the current model on further ratings. A batch with the same rows counts once."""
-        names, digest = self._batches.names(), fingerprint(batch)
-        if not any(name.endswith(digest) for name in names):
-            model = self.current()
-            updated = descent.absorb(model, batch, replace(model.settings, iterations=epochs))
-            self._batches.publish(f"{len(names):06d}-{digest}", updated.save)
+        digest = fingerprint(batch)
+        if not any(name.endswith(digest) for name in self._batches.names()):
+            self._add_batch(digest, batch, epochs)
+        return self
+
+    def absorb_feed(self, events: DataFrame, epochs: int = EPOCHS_PER_BATCH) -> DescentRun:
+        """`absorb` those of `events` whose `event_id` is new, so that a feed may grow or repeat."""
+        unseen = events.select("event_id", *_TRIPLE).dropDuplicates(["event_id"])
+        ledgers = (f"{name}/events" for name in self._batches.names())
+        if seen := list(filter(self._batches.has, ledgers)):
+            unseen = unseen.join(self._batches.read(*seen), "event_id", "left_anti")
+        batch = materialize(unseen)
+        if not batch.isEmpty():
+            self._add_batch("feed", batch, epochs, event_ids=batch.select("event_id"))
+        release(batch)
         return self
 
     def trained(self, epoch: int | None = None) -> FactorModel:
@@ -100,6 +111,21 @@ class DescentRun:
     def _batches(self) -> OutputFolder:
         return self.folder / "batches"
 
+    def _add_batch(
+        self, label: str, batch: DataFrame, epochs: int, event_ids: DataFrame | None = None
+    ) -> None:
+        """The model and the record of its events appear together, or not at all."""
+
+        def write(path: str) -> None:
+            model = self.current()
+            updated = descent.absorb(model, batch, replace(model.settings, iterations=epochs))
+            updated.save(path)
+            release(updated.users, updated.movies)
+            if event_ids is not None:
+                OutputFolder(self.folder.spark, path).table("events", event_ids)
+
+        self._batches.publish(f"{len(self._batches.names()):06d}-{label}", write)
+
     def _claim(self, ratings: DataFrame, settings: FactorSettings) -> None:
         fixed = {name: value for name, value in asdict(settings).items() if name != "iterations"}
         self.folder.claim("descent", ratings=ratings.select(*_TRIPLE), **fixed)

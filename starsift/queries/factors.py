@@ -66,8 +66,8 @@ def refresh_descent_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Train the saved gradient-descent model on the feed alone, and show how each vector moved."""
-    events = read_usable(spark, data_dir, "rating_feed").dropDuplicates(["event_id"])
-    return _descent_run(spark, data_dir, out_dir).absorb(events).changes()
+    events = read_usable(spark, data_dir, "rating_feed")
+    return _descent_run(spark, data_dir, out_dir).absorb_feed(events).changes()
 
 
 def predict_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -71,6 +71,17 @@ def test_batches_go_on_from_the_saved_steps_and_count_once(spark, output, small_
         run.train(history, replace(BRIEF, iterations=3))
 
 
+def test_a_growing_feed_counts_each_event_once(spark, odd_dir, output):
+    run = DescentRun(output).train(read_usable(spark, odd_dir), replace(BRIEF, iterations=1))
+    feed = read_usable(spark, odd_dir, "rating_feed")
+    for arrived in (feed.limit(0), feed.where("event_id % 2 = 0"), feed.union(feed), feed):
+        run.absorb_feed(arrived, epochs=1)
+    assert len((output / "batches").names()) == 2
+    events = usable(odd_dir, "rating_feed").drop_duplicates("event_id")
+    counted = run.changes().where("entity = 'user' AND n_new > 0").select("entity_id", "n_new")
+    assert dict(counted.collect()) == events.user_id.value_counts().to_dict()
+
+
 def test_a_least_squares_model_goes_on_with_full_steps(spark):
     history, batch = drawn_ratings(spark, 0, 0, 600), drawn_ratings(spark, 1, 30, 600)
     model = als.fit_factors(history, replace(BRIEF, iterations=1, learning_rate=None))
