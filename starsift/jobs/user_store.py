@@ -1,11 +1,13 @@
-"""Ratings and a bias model, stored by user, so that they can be scored again and again in place.
+"""Ratings and their models, stored by user, so that they can be scored again and again in place.
 
-User effects grow with the audience and soon outgrow a broadcast, after which every lookup shuffles
-the ratings. Here that shuffle is paid once. All tables are bucketed and sorted alike, by `user_id`
-and `slice`, and a lookup merges one file of ratings with one of effects.
+User effects and vectors grow with the audience and soon outgrow a broadcast, after which every
+lookup shuffles the ratings. Here that shuffle is paid once. All tables are bucketed and sorted
+alike, by `user_id` and `slice`, and a lookup merges one file of ratings with one of users.
 
 An ordinary user's rows are in slice 0. A user who would crowd a bucket, such as a shared account,
-is dealt to slices from 1, each with its own copy of the effect.
+is dealt to slices from 1, each with its own copy of the effect or vector. A latecomer, who crowds
+only a table that the store wasn't sized for, is dealt to slices from -1 downwards there. The models
+have no copies for these, so those rows alone take an ordinary lookup, and nothing is rewritten.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.literals import double
+from starsift.functions.metrics import dot
 from starsift.models.bias import BiasModel
 from starsift.models.bias_tuning import PENALTY_GRID, BiasFamily, fit_movies, user_sums
+from starsift.models.factors import FactorModel
 from starsift.plans.concurrency import concurrently
 from starsift.plans.joins import lookup
-from starsift.plans.scratch import materialize
+from starsift.plans.scratch import materialize, release
 from starsift.plans.sizing import core_count
 from starsift.plans.skew import with_salt
 from starsift.sources.buckets import read_buckets, write_buckets
@@ -40,7 +44,7 @@ _KEYS = ["user_id", "slice"]
 
 @dataclass(frozen=True)
 class UserStore:
-    """A folder with one bias model and any number of named tables of usable ratings."""
+    """A folder with a bias model, a factor model and any named tables of usable ratings."""
 
     folder: OutputFolder
 
@@ -56,10 +60,14 @@ class UserStore:
 
     def add_model(self, fit: Callable[[], BiasModel]) -> None:
         """Store the model that `fit` returns, unless there is one."""
-        self.folder.publish("model", lambda path: self._save(fit(), path))
+        self.folder.publish("model", lambda path: self._save_effects(fit(), path))
+
+    def add_factors(self, fit: Callable[[], FactorModel]) -> None:
+        """Store the factor model that `fit` returns, unless there is one."""
+        self.folder.publish("factors", lambda path: self._save_factors(fit(), path))
 
     def add(self, name: str, rows: DataFrame) -> None:
-        """Store one more table, unless it is there. Its users are sliced as at the creation."""
+        """Store one more table, unless it is there. Users who crowd only it are split too."""
         (self.folder / "tables").claim(name, rows=rows)
         self._store(name, rows)
 
@@ -68,10 +76,12 @@ class UserStore:
         return read_buckets(self.folder.spark, f"{self.folder.path}/tables/{name}")
 
     def with_user_effects(self, name: str) -> DataFrame:
-        """A stored table with each row's `user_effect`, null for unseen users. No row moves."""
-        users = read_buckets(self.folder.spark, f"{self.folder.path}/model/users")
-        effects = users.selectExpr(*_KEYS, "effect AS user_effect")
-        return self.table(name).join(effects.hint("merge"), _KEYS, "left")
+        """A stored table with each row's `user_effect`, null for unseen users."""
+        return self._attach(name, "model", "effect AS user_effect")
+
+    def with_user_factors(self, name: str) -> DataFrame:
+        """A stored table with each row's `user_factors`, null for unseen users."""
+        return self._attach(name, "factors", "factors AS user_factors")
 
     def predict(self, name: str) -> DataFrame:
         """Like `BiasModel.predict`. Rows stay put as long as the movies pass the size check."""
@@ -80,6 +90,33 @@ class UserStore:
         rows = lookup(self.with_user_effects(name), movies, "movie_id", source=self.table(name))
         return rows.selectExpr("*", f"{double(mu)} + movie_effect + user_effect AS prediction")
 
+    def predict_by_factors(self, name: str) -> DataFrame:
+        """Like `FactorModel.predict`, and in place on the same terms as `predict`."""
+        rank = self.folder.read("factors/overall").first().rank
+        movies = self.folder.read("factors/movies").selectExpr("movie_id", "factors AS _movie")
+        rows = lookup(self.with_user_factors(name), movies, "movie_id", source=self.table(name))
+        predicted = rows.withColumn("prediction", dot("user_factors", "_movie", rank))
+        return predicted.drop("user_factors", "_movie")
+
+    def scoreboard(self, *names: str) -> DataFrame:
+        """Per named `split` and `model`, its `n_ratings`, the `n_scored`, and the `rmse` on these.
+
+        Only one row of sums leaves each bucket.
+        """
+        models = {"bias": self.predict, "factors": self.predict_by_factors}
+        scores = (
+            predict(name).agg(
+                F.lit(name).alias("split"),
+                F.lit(model).alias("model"),
+                F.expr("count(*) AS n_ratings"),
+                F.expr("count(prediction) AS n_scored"),
+                F.expr("sqrt(avg(pow(rating - prediction, 2))) AS rmse"),
+            )
+            for name in names
+            for model, predict in models.items()
+        )
+        return reduce(lambda a, b: a.union(b), scores)
+
     def scorecards(self, train: str, held_out: str) -> DataFrame:
         """For each user of either table, their counts, their effect and their error in both.
 
@@ -102,8 +139,9 @@ class UserStore:
             (F.max if name.startswith("effect") else F.sum)(name).alias(name)
             for name in slices.drop(*_KEYS).columns
         )
-        split = slices.where("slice > 0").groupBy("user_id").agg(*totals)
-        return split.unionByName(slices.where("slice = 0").drop("slice")).selectExpr(
+        whole, split = self._whole_and_split(slices, train, held_out)
+        users = split.groupBy("user_id").agg(*totals).unionByName(whole.drop("slice"))
+        return users.selectExpr(
             "user_id",
             "ifnull(n_ratings, 0) AS n_ratings",
             "ifnull(n_probes, 0) AS n_probes",
@@ -124,47 +162,110 @@ class UserStore:
         grid, ratings, probes = sorted(set(penalties)), self.table(train), self.table(held_out)
         movies, sums = fit_movies(ratings), user_sums(grid)
         rated = lookup(ratings, movies, "movie_id", how="inner")
-        whole = rated.where("slice = 0").groupBy(*_KEYS).agg(*sums)
-        split = materialize(rated.where("slice > 0").groupBy("user_id").agg(*sums))
-        family = BiasFamily(grid, (), split, movies)
-        merged = probes.join(whole.hint("merge"), _KEYS)
+        whole, split = self._whole_and_split(rated, train, held_out)
+        _, split_probes = self._whole_and_split(probes, train, held_out)
+        family = BiasFamily(grid, (), materialize(split.groupBy("user_id").agg(*sums)), movies)
+        merged = probes.join(whole.groupBy(*_KEYS).agg(*sums).hint("merge"), _KEYS)
         in_place = lookup(merged, movies, "movie_id", how="inner", source=probes)
-        return family.sweep(in_place.unionByName(family.attach(probes.where("slice > 0"))))
+        return family.sweep(in_place.unionByName(family.attach(split_probes)))
+
+    def _attach(self, name: str, model: str, column: str) -> DataFrame:
+        """Give a table a `column` of a model's users. No row moves, but perhaps a latecomer's."""
+        stored = read_buckets(self.folder.spark, f"{self.folder.path}/{model}/users")
+        rows, users = self.table(name), stored.selectExpr(*_KEYS, column)
+        merged = rows.where("slice >= 0").join(users.hint("merge"), _KEYS, "left")
+        if (late := self._latecomers(name)) is None:
+            return merged
+        one_each = users.where("slice <= 1").drop("slice")
+        theirs = materialize(lookup(one_each, late, "user_id", how="inner"))
+        return merged.unionByName(lookup(rows.where("slice < 0"), theirs, "user_id"))
+
+    def _whole_and_split(self, rows: DataFrame, *names: str) -> tuple[DataFrame, DataFrame]:
+        """The `rows` of users who have a single slice in all the named tables, and the others."""
+        if (late := self._latecomers(*names)) is None:
+            return rows.where("slice = 0"), rows.where("slice <> 0")
+        flags = late.withColumn("_is_late", F.lit(True))
+        marked = lookup(rows, flags, "user_id", source=self.table(names[0]))
+        is_whole = F.expr("slice = 0 AND _is_late IS NULL")
+        return marked.where(is_whole).drop("_is_late"), marked.where(~is_whole).drop("_is_late")
+
+    def _latecomers(self, *names: str) -> DataFrame | None:
+        lists = self.folder / "latecomers"
+        found = [name for name in names if lists.has(name) and not lists.read(name).isEmpty()]
+        return lists.read(*found).select("user_id").distinct() if found else None
 
     def _fill(self, tables: dict[str, DataFrame], *meanwhile: Callable[[], None]) -> None:
         for name, rows in tables.items():
             (self.folder / "tables").claim(name, rows=rows)
-        self.folder.publish("layout", partial(self._plan, list(tables.values())))
+        self.folder.publish("layout", partial(self._plan, tables))
         stores = (partial(self._store, name, rows) for name, rows in tables.items())
         concurrently(self.folder.spark, *meanwhile, *stores)
 
-    def _plan(self, tables: list[DataFrame], path: str) -> None:
+    def _plan(self, tables: dict[str, DataFrame], path: str) -> None:
         spark = self.folder.spark
-        users = reduce(lambda a, b: a.union(b), (table.select("user_id") for table in tables))
+        users = reduce(lambda a, b: a.union(b), (t.select("user_id") for t in tables.values()))
         n_rows = users.count()
         n_buckets = min(_MAX_BUCKETS, max(core_count(spark), math.ceil(n_rows / ROWS_PER_BUCKET)))
-        per_slice = max(1, math.ceil(n_rows / n_buckets * SLICE_SHARE))
-        crowding = users.groupBy("user_id").count().where(f"count > {per_slice}")
+        per_slice = _rows_per_slice(n_rows, n_buckets)
+        fields = "n_buckets int, rows_per_slice bigint, sized_for array<string>"
         OutputFolder(spark, path).tables(
-            buckets=small_table(spark, [(n_buckets,)], "n_buckets int"),
-            split_users=crowding.selectExpr("user_id", f"ceil(count / {per_slice}) AS n_slices"),
+            buckets=small_table(spark, [(n_buckets, per_slice, list(tables))], fields),
+            split_users=_crowding_users(users, per_slice),
         )
 
     def _store(self, name: str, rows: DataFrame) -> None:
         def write(path: str) -> None:
-            split = self.folder.read("layout/split_users")
-            salted = with_salt(lookup(rows, split, "user_id"), "n_slices")
-            self._write(salted.select(*rows.columns, F.expr("ifnull(1 + _salt, 0) AS slice")), path)
+            split = self._split_users(name, rows)
+            salted = with_salt(lookup(rows, split, "user_id"), "abs(n_slices)")
+            number = F.expr("ifnull(int(sign(n_slices)) * (1 + _salt), 0) AS slice")
+            self._write(salted.select(*rows.columns, number), path)
+            release(split)
 
         (self.folder / "tables").publish(name, write)
 
-    def _save(self, model: BiasModel, path: str) -> None:
+    def _split_users(self, name: str, rows: DataFrame) -> DataFrame:
+        """The users to split in a table. A latecomer is recorded, and has negative `n_slices`."""
+        layout = self.folder.read("layout/buckets").first()
+        planned = self.folder.read("layout/split_users")
+        if name in layout.sized_for:
+            return planned
+
+        def find_latecomers() -> DataFrame:
+            per_slice = max(layout.rows_per_slice, _rows_per_slice(rows.count(), layout.n_buckets))
+            given = planned.withColumnRenamed("n_slices", "n_given")
+            needs = _crowding_users(rows, per_slice).join(given, "user_id", "left")
+            return needs.where("n_slices > ifnull(n_given, 1)").drop("n_given")
+
+        late = (self.folder / "latecomers").table(name, find_latecomers)
+        others = planned.join(late, "user_id", "left_anti")
+        return materialize(others.union(late.selectExpr("user_id", "-n_slices")))
+
+    def _save_effects(self, model: BiasModel, path: str) -> None:
         spark = self.folder.spark
         overall = small_table(spark, [(model.mu, model.penalty)], "mu double, penalty double")
         OutputFolder(spark, path).tables(overall=overall, movies=model.movies)
-        users = lookup(model.users, self.folder.read("layout/split_users"), "user_id")
+        self._write_users(model.users, "effect", path)
+
+    def _save_factors(self, model: FactorModel, path: str) -> None:
+        spark = self.folder.spark
+        overall = small_table(spark, [(model.settings.rank,)], "rank int")
+        OutputFolder(spark, path).tables(overall=overall, movies=model.movies)
+        self._write_users(model.users, "factors", path)
+
+    def _write_users(self, users: DataFrame, column: str, path: str) -> None:
+        """Write a model's users, with a copy in each slice that the store was planned with."""
+        counted = lookup(users, self.folder.read("layout/split_users"), "user_id")
         slices = "explode(if(n_slices IS NULL, array(0), sequence(1, int(n_slices)))) AS slice"
-        self._write(users.selectExpr("user_id", slices, "n_ratings", "effect"), f"{path}/users")
+        self._write(counted.selectExpr("user_id", slices, "n_ratings", column), f"{path}/users")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         write_buckets(rows, path, _KEYS, self.folder.read("layout/buckets").first().n_buckets)
+
+
+def _rows_per_slice(n_rows: int, n_buckets: int) -> int:
+    return max(1, math.ceil(n_rows / n_buckets * SLICE_SHARE))
+
+
+def _crowding_users(rows: DataFrame, per_slice: int) -> DataFrame:
+    crowding = rows.groupBy("user_id").count().where(f"count > {per_slice}")
+    return crowding.selectExpr("user_id", f"ceil(count / {per_slice}) AS n_slices")

@@ -11,7 +11,9 @@ from starsift.models.bias import fit_raw, fit_regularized
 from starsift.models.joint_bias import fit_joint
 from starsift.operators.distributions import effect_histogram
 from starsift.operators.splits import N_FOLDS, assign_folds
+from starsift.plans.scratch import materialize, release
 from starsift.queries.folders import job_folder
+from starsift.sources.output import fingerprint
 from starsift.sources.tables import read_table, read_usable
 
 
@@ -158,6 +160,21 @@ def stored_user_scorecards(
     return store.scorecards(train="ratings", held_out="probes")
 
 
+def stored_feed_scorecards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Add the feed to a store that was sized without it, and report each user's error on it."""
+    ratings = read_usable(spark, data_dir)
+    store = UserStore(job_folder(spark, "stored_feed_scorecards", data_dir, out_dir))
+    store.create(lambda: fit_regularized(ratings), ratings=ratings)
+    events = materialize(read_usable(spark, data_dir, "rating_feed").dropDuplicates(["event_id"]))
+    feed = f"feed-{fingerprint(events)}"
+    store.add(feed, events)
+    release(events)
+    cards = store.scorecards(train="ratings", held_out=feed)
+    return cards.withColumnsRenamed({"n_probes": "n_events", "probe_rmse": "feed_rmse"})
+
+
 def stored_lambda_sweep(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,15 @@
 """The deterministic results of `starsift.queries.bias`, stated in DuckDB's SQL."""
 
 from starsift.queries.profiles_sql import MOVIE_GENRES
-from starsift.queries.shared_sql import ENTITY_STATS, PROBES, USED, bias_fit, histogram, scored
+from starsift.queries.shared_sql import (
+    ENTITY_STATS,
+    EVENTS,
+    PROBES,
+    USED,
+    bias_fit,
+    histogram,
+    scored,
+)
 
 _RMSE = "sqrt(avg(pow(rating - prediction, 2)))"
 
@@ -171,8 +179,7 @@ WINDOW best_first AS (PARTITION BY user_id ORDER BY round(movie_effect, 9) DESC,
 QUALIFY rank_no <= 10
 """
 
-USER_SCORECARDS = f"""
-WITH {USED}, {PROBES}, {bias_fit()},
+_SCORECARDS = f"""{bias_fit()},
 trained AS (
     SELECT user_id, count(*) AS n_ratings, any_value(user_effect) AS user_effect,
            {_RMSE} AS train_rmse
@@ -187,3 +194,11 @@ SELECT user_id, coalesce(n_ratings, 0) AS n_ratings, coalesce(n_probes, 0) AS n_
        coalesce(n_scored, 0) AS n_scored, user_effect, train_rmse, probe_rmse
 FROM trained FULL JOIN asked USING (user_id) LEFT JOIN tested USING (user_id)
 """
+
+USER_SCORECARDS = f"WITH {USED}, {PROBES}, {_SCORECARDS}"
+
+FEED_SCORECARDS = f"""
+SELECT user_id, n_ratings, n_probes AS n_events, n_scored, user_effect, train_rmse,
+       probe_rmse AS feed_rmse
+FROM (WITH {USED}, {EVENTS}, probes AS (SELECT * FROM feed), {_SCORECARDS})
+"""

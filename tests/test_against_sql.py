@@ -67,6 +67,7 @@ SQL = {
     bias.top_movies_tuned: bias_sql.TOP_MOVIES_TUNED,
     bias.recommend_by_bias: bias_sql.RECOMMEND_BY_BIAS,
     bias.stored_user_scorecards: bias_sql.USER_SCORECARDS,
+    bias.stored_feed_scorecards: bias_sql.FEED_SCORECARDS,
     bias.stored_lambda_sweep: bias_sql.LAMBDA_SWEEP,
     updates.return_cold_rows: updates_sql.TRAINING_WITH_COLD_ROWS,
     updates.merge_new_ratings: updates_sql.CURRENT_RATINGS,

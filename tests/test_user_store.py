@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from starsift.jobs.user_store import UserStore
 from starsift.models.bias import fit_regularized
-from starsift.queries import bias
+from starsift.models.bias_tuning import sweep_penalty
+from starsift.models.factors import FactorModel, FactorSettings
+from starsift.queries import bias, studies
 from starsift.sources.buckets import read_buckets, write_buckets
 from starsift.sources.output import OutputFolder
 from starsift.sources.tables import read_usable
 from tests.datasets import GUEST
-from tests.support import assert_same_rows, bag, final_plan, frame, root_mean_square
+from tests.support import assert_same_rows, bag, final_plan, frame, on, root_mean_square, usable
 
 
 def fill(folder, data_dir, fit=fit_regularized):
@@ -109,3 +111,81 @@ def test_a_tuned_store_predicts_with_the_error_that_its_sweep_found(spark, odd_d
     assert output.read("model/overall").first().penalty == best.penalty
     assert len(scored) == best.n_scored
     assert root_mean_square(scored.rating - scored.prediction) == pytest.approx(best.rmse)
+
+
+@pytest.fixture(scope="module")
+def surge(spark, tmp_path_factory):
+    """A store, and a larger later table in which the guest, user 7 and a new user -1 are hot."""
+    rest = ("id % 11 AS movie_id", "double(id % 9) / 2 + 1 AS rating")
+    history = spark.range(3_000).selectExpr(f"if(id % 10 = 0, {GUEST}, id % 300) AS user_id", *rest)
+    user = f"CASE id % 4 WHEN 0 THEN {GUEST} WHEN 1 THEN 7 WHEN 2 THEN -1 ELSE id % 401 END"
+    later = spark.range(24_000, numPartitions=8).selectExpr(f"{user} AS user_id", *rest)
+    model = fit_regularized(history)
+    store = UserStore(OutputFolder(spark, str(tmp_path_factory.mktemp("surge"))))
+    store.create(lambda: model, history=history).add("later", later)
+    return store, model, history, later
+
+
+def test_users_who_crowd_only_a_later_table_are_split_there(surge, small_or_large):
+    store, model, _, later = surge
+    rows = frame(store.table("later").withColumn("file", F.input_file_name()))
+    assert ((rows.slice < 0) == rows.user_id.isin([GUEST, 7, -1])).all()
+    for _, own in rows[rows.slice < 0].groupby("user_id"):
+        assert own.file.value_counts(normalize=True).max() < 0.6
+    expected = model.predict(later)
+    assert_same_rows(store.predict("later").select(*expected.columns), expected.toArrow())
+
+
+def test_a_latecomer_has_one_scorecard_and_costs_no_shuffle_of_rows(surge):
+    store, model, history, later = surge
+    assert "Exchange hashpartitioning" not in final_plan(store.predict("later"))
+    cards = frame(store.scorecards("history", "later")).set_index("user_id")
+    assert cards.index.is_unique
+    for rows, counts, errors in (
+        (history, cards.n_ratings, cards.train_rmse),
+        (later, cards.n_probes, cards.probe_rmse),
+    ):
+        scored = frame(model.predict(rows))
+        squares = ((scored.rating - scored.prediction) ** 2).groupby(scored.user_id)
+        assert counts[counts > 0].to_dict() == squares.size().to_dict()
+        expected = (squares.mean() ** 0.5).dropna().to_dict()
+        assert errors.dropna().to_dict() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("names", [("history", "later"), ("later", "history")])
+def test_a_sweep_joins_a_latecomers_slices_on_either_side(surge, names):
+    store, _, history, later = surge
+    tables = map({"history": history, "later": later}.get, names)
+    expected = sweep_penalty(*tables, [0.0, 5.0]).toArrow()
+    assert_same_rows(store.sweep_penalty(*names, [0.0, 5.0]), expected)
+
+
+def test_stored_vectors_predict_like_their_model_without_moving_a_row(
+    spark, odd_dir, store, without_broadcasts
+):
+    def vectors(key):
+        ids = read_usable(spark, odd_dir).groupBy(key).agg(F.count("*").alias("n_ratings"))
+        return ids.selectExpr("*", f"array(float({key} % 7), float({key} % 3) / 2) AS factors")
+
+    model = FactorModel(FactorSettings(rank=2), vectors("user_id"), vectors("movie_id"))
+    store.add_factors(lambda: model)
+    store.add_factors(lambda: pytest.fail("a stored model is not fitted again"))
+    assert "Exchange" not in final_plan(store.with_user_factors("probes"))
+    expected = model.predict(read_usable(spark, odd_dir, "probe_ratings"))
+    predicted = store.predict_by_factors("probes").select(*expected.columns)
+    assert_same_rows(predicted, expected.toArrow())
+
+
+@on("odd", "empty")
+def test_stored_splits_hold_every_rating_and_give_the_scoreboard(spark, data_dir, output):
+    board = frame(studies.stored_split_scoreboard(spark, data_dir, output.path))
+    store, by_split = UserStore(output), board.set_index(["split", "model"])
+    assert len(by_split) == 6
+    assert set(board.groupby("model").n_ratings.sum()) == {len(usable(data_dir))}
+    assert (board.rmse.isna() == (board.n_scored == 0)).all()
+    if board.n_ratings.any():
+        model = fit_regularized(store.table("train"))
+        scored = frame(model.predict(store.table("test")))
+        error = root_mean_square(scored.rating - scored.prediction)
+        assert by_split.rmse["test", "bias"] == pytest.approx(error)
+        assert by_split.rmse["train", "factors"] < by_split.rmse["train", "bias"]
