@@ -48,7 +48,8 @@ class DescentRun:
             self._epochs.publish(f"{so_far.iterations:06d}", replace(model, settings=so_far).save)
 
         rest = replace(settings, iterations=settings.iterations - n_done)
-        descent.descend_from(self.trained() if n_done else None, ratings, rest, save)
+        last = descent.descend_from(self.trained() if n_done else None, ratings, rest, save)
+        release(last.users, last.movies)
         return self
 
     def absorb(self, batch: DataFrame, epochs: int = EPOCHS_PER_BATCH) -> DescentRun:

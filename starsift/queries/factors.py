@@ -32,6 +32,14 @@ def search_factor_penalties(
     return model_studies.search_penalties(read_usable(spark, data_dir), output)
 
 
+def race_descent_settings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Tune gradient descent over 32 settings, dropping the losers early, and save the winner."""
+    output = job_folder(spark, "race_descent_settings", data_dir, out_dir)
+    return model_studies.race_descent_settings(read_usable(spark, data_dir), output)
+
+
 def fit_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and save ten factors for every user and movie."""
     return _default_model(spark, data_dir, out_dir).factors()
