@@ -30,6 +30,8 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Those ends reach through any unclosed element but these.
+_BARRIERS = _BLOCKS - {"address", "div", "p"}
 
 # Words in classes, ids, ARIA roles and custom tags by which pages name what surrounds an article.
 # Only those for adverts count within a line, where a `comment` is more likely part of a program.
@@ -56,17 +58,19 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 # Every alternative may run to the end of the page, so that nothing unclosed is scanned twice.
+# A final slash closes its own tag, unless it belongs to an unquoted value such as an address.
 _MARKUP = re.compile(
     r"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
       | (?P<raw>iframe|noembed|noframes|noscript|script|style|textarea|title)(?=[\s/>])
-        (?:[^>]*+(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
+        (?:/>|[^>]*+(?<=[\s"']/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
       | (?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | [!?][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
@@ -120,16 +124,20 @@ class Page:
 
     Character references are decoded, and white space within a block becomes one space. A line
     break ends a block. Scripts, styles, comments and controls leave nothing, nor does inline text
-    that is hidden or an advert.
+    that is hidden or an advert. Blocks within a link, or within such an inline element, take on its
+    nature only once its end tag is seen, so that a forgotten one cannot cost the rest of the page.
     """
 
     def __init__(self, html: str):
         root = Element(None, "body", Traits(), 0)
         self.elements, self.blocks, self.tokens = [root], [], [root.token]
-        self._open, self._n_open = root, Counter()
+        self._open, self._n_open, self._barriers = root, Counter(), [root.tag]
         self._pieces, self._n_linked, self._n_links, self._in_link = [], 0, 0, False
-        self._muted_by, self._muted_depth = None, 0
-        done = 0
+        self._link_parent, self._link_start = None, 0
+        self._muted_by, self._muted_depth, self._muted_traits = None, 0, Traits()
+        # Inline elements that hold blocks, and the open inline tags named like an open element.
+        self._wrappers, self._n_namesakes = {}, Counter()
+        html, done = html.removeprefix("\N{BYTE ORDER MARK}"), 0
         for match in _MARKUP.finditer(html):
             if match.start() > done:
                 self._add_text(html[done : match.start()])
@@ -159,24 +167,38 @@ class Page:
             self._start_other(tag, attributes)
 
     def _start_other(self, tag: str, attributes: str) -> None:
-        """A custom element is inline like any unknown one, unless its tag names it as clutter."""
-        traits, has_content = _traits(attributes), not attributes.endswith("/")
+        """A custom element is inline like any unknown one, unless it is named as clutter."""
+        if _SELF_CLOSING.search(attributes[-2:]):
+            return
+        traits = _traits(attributes)
         is_advert = not _ADVERT_WORDS.isdisjoint(traits.purposes)
-        if has_content and "-" in tag and (purposes := _purposes(tag)):
-            self._start_element(tag, traits._replace(purposes=purposes | traits.purposes))
-        elif has_content and (tag in _UNSEEN or tag == "label" or traits.hidden or is_advert):
+        if "-" in tag and (purposes := _purposes(tag) | traits.purposes):
+            self._start_element(tag, traits._replace(purposes=purposes))
+        elif tag in _UNSEEN or tag == "label" or traits.hidden or is_advert:
             self._muted_by, self._muted_depth = tag, 1
-        elif tag == "a" and "href" in attributes.lower():
-            self._in_link, self._n_links = True, self._n_links + 1
+            self._muted_traits = Traits("", traits.hidden or tag == "label", traits.purposes)
+        else:
+            if self._n_open[tag]:
+                self._n_namesakes[tag] += 1
+            if tag == "a" and "href" in attributes.lower():
+                self._in_link, self._n_links = True, self._n_links + 1
+                self._link_parent, self._link_start = self._open, len(self.blocks)
 
     def _start_element(self, tag: str, traits: Traits) -> None:
         self._end_block()
-        self._muted_depth = 0
+        muted_depth, self._muted_depth = self._muted_depth, 0
         if tag == "body":
             return
-        ended = HEADINGS if tag == "p" or tag in HEADINGS else _IMPLIED_ENDS.get(tag, ())
-        while self._open.tag == "p" or self._open.tag in ended:
+        headings = HEADINGS if tag == "p" or tag in HEADINGS else ()
+        ended = _IMPLIED_ENDS.get(tag, ())
+        while self._open.tag == "p" or self._open.tag in headings or self._barriers[-1] in ended:
             self._close_element()
+        if muted_depth:
+            self._wrappers[self._open_element(self._muted_by, Traits())] = self._muted_traits
+            self._n_namesakes[self._muted_by] += muted_depth - 1
+        self._open_element(tag, traits)
+
+    def _open_element(self, tag: str, traits: Traits) -> Element:
         parent, kind = self._open, (tag, traits.name)
         parent.children[kind] += 1
         # Nameless cells of a layout are told apart by their place.
@@ -184,26 +206,48 @@ class Page:
         token = token_of(parent.token, f"\n{tag} {traits.name}{place}")
         self._open = Element(parent, tag, traits, token)
         self._n_open[tag] += 1
+        if tag in _BARRIERS:
+            self._barriers.append(tag)
         self.elements.append(self._open)
         self.tokens.append(token)
+        return self._open
 
     def _end(self, tag: str) -> None:
-        if self._muted_depth and (self._muted_by == "template" or not self._n_open[tag]):
+        if tag in HEADINGS and self._open.tag in HEADINGS:
+            tag = self._open.tag
+        if self._muted_depth and (self._muted_by in (tag, "template") or not self._n_open[tag]):
             self._muted_depth -= tag == self._muted_by
-        elif self._n_open[tag]:
+        elif self._n_open[tag] and not self._n_namesakes[tag]:
             self._end_block()
             self._muted_depth = 0
-            while self._close_element() != tag:
+            while (closed := self._close_element()).tag != tag:
                 pass
-        elif tag == "a":
-            self._in_link = False
-        elif tag == "p":
+            closed.traits = self._wrappers.get(closed, closed.traits)
+        elif tag in ("br", "p"):
             self._end_block()
-
-    def _close_element(self) -> str:
-        tag, self._open, self._in_link = self._open.tag, self._open.parent, False
-        self._n_open[tag] -= 1
-        return tag
+        else:
+            if self._n_namesakes[tag]:
+                self._n_namesakes[tag] -= 1
+            if tag == "a":
+                self._end_link()
+
+    def _close_element(self) -> Element:
+        closed, self._open, self._in_link = self._open, self._open.parent, False
+        self._n_open[closed.tag] -= 1
+        self._n_namesakes[closed.tag] = 0
+        if closed.tag in _BARRIERS:
+            self._barriers.pop()
+        return closed
+
+    def _end_link(self) -> None:
+        """Whole elements within a link, as in a teaser, are the text of that one link."""
+        if self._link_parent is self._open:
+            n_links = 1
+            for place, block in enumerate(self.blocks[self._link_start :], self._link_start):
+                if block.element is not self._open:
+                    self.blocks[place] = block._replace(n_linked=len(block.text), n_links=n_links)
+                    n_links = 0
+        self._in_link, self._link_parent = False, None
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):

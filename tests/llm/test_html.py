@@ -182,8 +182,11 @@ def test_odd_rows_each_get_an_answer(spark, small_or_large):
         ("<h2 id=related-work>a</h2><p>b", "a\nb"),
         ("<div class=sidebar-left><main>a</main><div class=side>much more</div></div>", "a"),
         ("<ul><li><a href=x>only</a><li><a href=y>links</a></ul>", ""),
+        ("\N{BYTE ORDER MARK}<!DOCTYPE html><p>a</br>b", "a\nb"),
+        ("<article><h1>a</h2>b</article>", "a\nb"),
+        ("<p>a<script src=//x.example/>b</script><script src='x'/>c<iframe/>d", "acd"),
     ],
-    ids=range(15),
+    ids=range(18),
 )
 def test_markup_is_read_as_a_browser_would(markup, text):
     assert alone(markup) == text
@@ -205,6 +208,17 @@ def test_markup_is_read_as_a_browser_would(markup, text):
         ("<table><tr class=header><th>a<tr><td>b</table>", ["a", "b"]),
         ("<aside><header><h2>more</h2></header></aside><div class=ad-header><h2>buy</div>", []),
         ("<header hidden><h2>unseen</h2></header><header><nav><h2>menu</nav></header>", []),
+        ("<ins class=adsbygoogle><div>buy</div></ins><a class=ad href=x><p>it<p>now</a>", []),
+        ("<p>a <a class=ad href=//x.example/>buy</a> b", ["a b"]),
+        ("<span hidden><span><p>a <span>b</span> <span hidden>c</span> d</p></span>e</span>", []),
+        ("<span class=ad>never closed<p>a <span>b</span> c</p>", ["a b c"]),
+        ("<label><div>your name</div><input></label>", []),
+        ("<table><tbody hidden><tr><td>a</tbody><tr><td>b</table>", ["b"]),
+        ("<x-box class=comments><x-box>a</x-box><p>b</x-box><x-box role=navigation>c</x-box>", []),
+        ("<div><a href=x><h3>a</h3><p>teaser</p></a><a href=y><h3>b</h3><p>too</p></a></div>", []),
+        ("<a href=x><h2>a</h2></a><a href=y>never closed<p>b</p>", ["a", "never closed", "b"]),
+        ("<table><tr><td><div class=ad>buy<td>a</table>", ["a"]),
+        ("<ul><li><div class=ad>buy<ul><li>it</ul><li>a</ul>", ["a"]),
     ],
 )
 def test_inserts_in_an_article_go_and_its_own_headings_stay(markup, kept):
@@ -227,7 +241,7 @@ def test_the_frame_of_a_site_goes_without_the_text_that_it_holds(markup):
 
 _FRAGMENTS = """<p> </p> <div> </div> <div class=ad> <article> </article> <h1> <a href=x> </a> <li>
     <td> <tr> <nav> <form> <main> <section> <body> </body> <svg> <!-- --> < " = & word other
-    <header> </header> <h2> <amp-ad> </amp-ad> <label> <b class=ad>"""
+    <header> </header> <h2> <amp-ad> </amp-ad> <label> <b class=ad> <b> </b> </label> </h2>"""
 
 
 @settings(database=None, deadline=None, max_examples=500)
@@ -236,7 +250,10 @@ def test_any_soup_of_tags_gives_trimmed_blocks(fragments):
     assert all(line == " ".join(line.split()) for line in alone(" ".join(fragments)).split("\n"))
 
 
-@pytest.mark.parametrize("piece", ["<div>x", '<a b="', "<!--", "<script ", "</i>", "&#", "<p a"])
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>x", '<a b="', "<!--", "<script ", "</i>", "&#", "<p a", "<b hidden><div>", "<div><li>"],
+)
 def test_unclosed_markup_takes_linear_time(piece):
     start = time.process_time()
     alone(piece * 50_000)
