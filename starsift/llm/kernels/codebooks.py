@@ -1,9 +1,9 @@
 """Nearest codebook entries by slicing and intersecting (Nene and Nayar, 1997).
 
-A codebook has at most 64 entries, so any set of them is one 64-bit mask. Along each dimension the
-entries are sorted, and each place carries the mask of all entries before it. The entries within a
-radius along one dimension are then the difference of two masks, and those within a cube the AND of
-these. Only they are measured.
+Any set of a codebook's entries is a mask of one 64-bit word per 64 entries. Along each dimension
+the entries are sorted, and each place carries the mask of all entries before it. The entries within
+a radius along one dimension are then the difference of two masks, and those within a cube the AND
+of these. Only they are measured.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ import pyarrow as pa
 from starsift.kernels.arrays import Batches, flat_values, list_lengths, to_lists
 from starsift.llm.kernels.buffers import byte_view, owners, ranges, to_binary
 
-MAX_ENTRIES = 64
+# A code has one byte per part.
+MAX_ENTRIES = 256
 # A `cell` is a flat index into the array of all entries, by part, entry and dimension.
 TOTALS = "cell bigint, total bigint, count bigint"
 
 _COMPONENTS_AT_ONCE = 2**20
+_WORD_BITS = 64
 _NOT_FOUND = np.iinfo(np.int64).max
 
 
@@ -31,19 +33,20 @@ class SlicedCodebook:
         self._entries = entries
         order = np.argsort(entries.T, axis=1)
         self._sorted = np.take_along_axis(entries.T, order, axis=1)
-        bits = np.uint64(1) << order.astype(np.uint64)
-        self._before = np.pad(np.bitwise_or.accumulate(bits, axis=1), ((0, 0), (1, 0)))
+        word, bit = np.divmod(order[:, :, None], _WORD_BITS)
+        bits = (word == np.arange(word.max() + 1)).astype(np.uint64) << bit.astype(np.uint64)
+        self._before = np.pad(np.bitwise_or.accumulate(bits, axis=1), ((0, 0), (1, 0), (0, 0)))
         # Points are usually about as near to an entry as the entries are to each other.
         gaps = np.sort([np.square(entries - entry).sum(axis=1) for entry in entries])
         self.initial_radius = int(np.sqrt(np.median(gaps[:, :2].max(axis=1))))
 
     def within(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """For each point, the mask of the entries that are within its radius in every dimension."""
-        masks = np.full(len(points), self._before[0, -1])
+        masks = np.tile(self._before[0, -1], (len(points), 1))
         for coordinates, before, values in zip(self._sorted, self._before, points.T):
             low = np.searchsorted(coordinates, values - radii, "left")
             high = np.searchsorted(coordinates, values + radii, "right")
-            masks &= before[high] ^ before[low]
+            masks &= before.take(high, axis=0) ^ before.take(low, axis=0)
         return masks
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,22 +62,23 @@ class SlicedCodebook:
             masks = self.within(unsure, radii)
             best[rows], errors[rows] = self._measure(unsure, masks)
             reach = np.ceil(np.sqrt(errors[rows])).astype(np.int64)
-            needed = np.where(masks == 0, 2 * radii + 1, reach)
+            needed = np.where(masks.any(axis=1), reach, 2 * radii + 1)
             rows, radii = rows[needed > radii], needed[needed > radii]
         return best, errors
 
     def _measure(self, points: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Take the candidates off all masks at once, lowest bit first."""
         best, errors = np.zeros(len(points), np.uint8), np.full(len(points), _NOT_FOUND)
-        rows, masks = np.flatnonzero(masks), masks[masks != 0]
-        while len(rows):
-            rest = masks & (masks - 1)
-            entry = np.bitwise_count((masks ^ rest) - 1)
-            gaps = points[rows] - self._entries[entry]
-            error = np.einsum("ij,ij->i", gaps, gaps)
-            nearer = error < errors[rows]
-            best[rows[nearer]], errors[rows[nearer]] = entry[nearer], error[nearer]
-            rows, masks = rows[rest != 0], rest[rest != 0]
+        for word, bits in enumerate(masks.T):
+            rows, bits = np.flatnonzero(bits), bits[bits != 0]
+            while len(rows):
+                rest = bits & (bits - 1)
+                entry = word * _WORD_BITS + np.bitwise_count((bits ^ rest) - 1)
+                gaps = points[rows] - self._entries[entry]
+                error = np.einsum("ij,ij->i", gaps, gaps)
+                nearer = error < errors[rows]
+                best[rows[nearer]], errors[rows[nearer]] = entry[nearer], error[nearer]
+                rows, bits = rows[rest != 0], rest[rest != 0]
         return best, errors
 
 
