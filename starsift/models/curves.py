@@ -2,51 +2,105 @@
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from starsift.functions.hashing import bucket
 from starsift.functions.literals import double
 from starsift.functions.metrics import dot
+from starsift.kernels.predictions import ERRORS, sum_errors
 from starsift.models.factors import FactorSettings
-from starsift.plans.joins import lookup_both
-from starsift.plans.scratch import materialize
+from starsift.operators.entities import stack_entities
+from starsift.plans.scratch import materialize, supersede
+from starsift.plans.sizing import core_count, task_count
 from starsift.sources.tables import small_table
 
+# What a task scores at once: its cells, least and most, and its vectors of either side.
+CELLS_PER_TILE = (50_000, 1_000_000)
+VECTORS_PER_BLOCK = 1_000_000
+
 
 def training_curve(
     parted: DataFrame, users: DataFrame, movies: DataFrame, settings: FactorSettings
 ) -> DataFrame:
     """Per `iteration`, the errors on the training rows, `part` 0, and the warm ones of `part` 1."""
-    # Each rating meets the whole history of its two vectors at once, and is only then repeated.
-    history = F.expr("sort_array(collect_list(struct(iteration, factors))).factors")
-    errors = (
-        lookup_both(
-            parted,
-            materialize(users.groupBy("user_id").agg(history.alias("of_user"))),
-            materialize(movies.groupBy("movie_id").agg(history.alias("of_movie"))),
-            how="inner",
-        )
-        .selectExpr("part", "rating", "of_movie", "posexplode(of_user) AS (place, user)")
-        .selectExpr("part", "rating", "place + 1 AS iteration", "user", "of_movie[place] AS movie")
-        .select("part", "iteration", (dot("user", "movie", settings.rank) - F.col("rating")))
-        .toDF("part", "iteration", "error")
-    )
     every_iteration = small_table(
         parted.sparkSession, zip(range(1, settings.iterations + 1)), "iteration int"
     )
+
+    def total(column: str, part: int) -> str:
+        return f"sum({column}) FILTER (WHERE part = {part})"
+
     return (
-        errors.unionByName(every_iteration, allowMissingColumns=True)
+        _errors_by_tile(parted, users, movies, settings)
+        .unionByName(every_iteration, allowMissingColumns=True)
         .groupBy("iteration")
         .agg(
-            F.expr("count_if(part = 0) AS n_train"),
-            F.expr("count_if(part = 1) AS n_scored"),
-            F.expr("sqrt(avg(error * error) FILTER (WHERE part = 0)) AS train_rmse"),
-            F.expr("sqrt(avg(error * error) FILTER (WHERE part = 1)) AS probe_rmse"),
+            F.expr(f"ifnull({total('n_rows', 0)}, 0) AS n_train"),
+            F.expr(f"ifnull({total('n_rows', 1)}, 0) AS n_scored"),
+            F.expr(f"sqrt(try_divide({total('squares', 0)}, {total('n_rated', 0)})) AS train_rmse"),
+            F.expr(f"sqrt(try_divide({total('squares', 1)}, {total('n_rated', 1)})) AS probe_rmse"),
         )
         .orderBy("iteration")
     )
 
 
+def _errors_by_tile(
+    parted: DataFrame, users: DataFrame, movies: DataFrame, settings: FactorSettings
+) -> DataFrame:
+    """Store the summed errors of each tile, which is a block of users by a block of movies.
+
+    An id's history outweighs a rating fifty times. So no rating carries one: a tile is sent the
+    history of each of its ids once. Repeats become one cell, which bounds what a hot id brings.
+    """
+    cells = materialize(
+        parted.dropna(subset=["user_id", "movie_id"])
+        .groupBy("user_id", "movie_id", "part")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(rating) AS n_rated"),
+            F.expr("ifnull(double(avg(rating)), 0) AS rating"),
+            F.expr("ifnull(var_pop(rating), 0) AS variance"),
+        )
+    )
+    n_tiles = task_count(cells.count(), core_count(parted.sparkSession), *CELLS_PER_TILE)
+    height, width = _grid(n_tiles, users.count(), movies.count())
+    tile = f"{bucket('user_id', height)} * {width} + {bucket('movie_id, 1', width)}"
+    ids = "stack(2, 'user', bigint(user_id), 'movie', bigint(movie_id)) AS (entity, entity_id)"
+    needs = cells.selectExpr(f"{tile} AS needed_by", ids).distinct()
+    history = "flatten(sort_array(collect_list(struct(iteration, factors))).factors) AS factors"
+    sent = (
+        stack_entities(users, movies, "iteration", "factors")
+        .groupBy("entity", "entity_id")
+        .agg(F.expr(history))
+        .join(needs, ["entity", "entity_id"])
+    )
+    rank = settings.rank
+
+    def score(own: pa.Table, vectors: pa.Table) -> pa.Table:
+        return sum_errors(rank, own, vectors)
+
+    return supersede(
+        cells,
+        cells.withColumn("tile", F.expr(tile))
+        .repartitionById(height * width, "tile")
+        .groupBy("tile")
+        .cogroup(sent.repartitionById(height * width, "needed_by").groupBy("needed_by"))
+        .applyInArrow(score, from_arrow_schema(ERRORS)),
+    )
+
+
+def _grid(n_tiles: int, user_vectors: int, movie_vectors: int) -> tuple[int, int]:
+    """The numbers of user and of movie blocks that make `n_tiles` with the fewest vectors sent."""
+    balanced = min(n_tiles, round(math.sqrt(n_tiles * movie_vectors / max(1, user_vectors))))
+    width = max(1, balanced, math.ceil(movie_vectors / VECTORS_PER_BLOCK))
+    return math.ceil(max(n_tiles / width, user_vectors / VECTORS_PER_BLOCK)), width
+
+
 def with_loss(
     curve: DataFrame, users: DataFrame, movies: DataFrame, settings: FactorSettings
 ) -> DataFrame:

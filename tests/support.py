@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -11,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from starsift.queries.shared_sql import USABLE
 from starsift.sources.tables import SCHEMAS, small_table
@@ -106,3 +108,29 @@ def final_plan(rows: DataFrame) -> str:
     """Run `rows`, and return the physical plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+@contextmanager
+def written_plans():
+    """Collect the physical plans of the tables that are written within the block."""
+    plans, write = [], ClassicDataFrame.write
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return write.fget(rows)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(recorded)):
+        yield plans
+
+
+def shuffled_columns(plans) -> list[dict[str, str]]:
+    """The names and types of the columns in each shuffle of some physical plans."""
+    pending, found = list(plans), []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            found.append({f.name(): f.dataType().simpleString() for f in node.schema().fields()})
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return found
