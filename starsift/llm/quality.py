@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.corpus import store, texts_of
 from starsift.llm.kneser_ney import train_kneser_ney
+from starsift.llm.selection import keep_rows
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import release
 
@@ -19,14 +20,13 @@ LIMITS = {"perplexity": "threshold", "repetition": "max_repetition"}
 _LANGUAGE = "ifnull(lang, '')"
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """Store the documents that are labelled as good and not as toxic, `max_documents` at most.
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Store all documents that are labelled as good and not as toxic.
 
-    If there are more, a hash of their ids picks among them. A null quality vouches for nothing.
+    A null quality vouches for nothing.
     """
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id").distinct()
-    chosen = F.broadcast(store(good.orderBy(F.xxhash64("doc_id")).limit(max_documents)))
-    return store(texts_of(docs).join(chosen, "doc_id", "left_semi").hint("rebalance"), "zstd")
+    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    return store(keep_rows(texts_of(docs), good).hint("rebalance"), "zstd")
 
 
 def judge_by_language(
@@ -71,7 +71,7 @@ def _marks(votes: DataFrame, measure: str, quantile: float) -> DataFrame:
 def _one_vote_per_text(scored: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Each language's distinct texts, which are `trusted` if any of their copies is."""
     return (
-        scored.join(F.broadcast(trusted_ids.withColumn("trusted", F.lit(True))), "doc_id", "left")
+        scored.join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
         .groupBy(F.expr(_LANGUAGE).alias("lang"), "digest")
         .agg(*(F.max(name).alias(name) for name in LIMITS), F.bool_or("trusted").alias("trusted"))
     )
@@ -81,24 +81,23 @@ def classify_quality(
     docs: DataFrame,
     labels: DataFrame,
     order: int = 3,
-    max_trusted_documents: int = 200_000,
     quantile: float = 0.99,
     tolerance: float = 2.0,
 ) -> DataFrame:
     """Train a Kneser-Ney model on the documents that `labels` vouch for, and judge all by it.
 
     Returns per row `doc_id`, `lang`, `n_words`, `repetition`, `n_unknown`, `perplexity`, its
-    language's `threshold` and `max_repetition`, and `keep`. Only training is bounded, by
-    `max_trusted_documents`; every word of every text is scored, however long. The limits come from
-    the trusted texts, each counted once and scored by a model that hasn't seen it. So copies of
-    junk can't move them.
+    language's `threshold` and `max_repetition`, and `keep`. Every word of every trusted text is
+    modelled, and every word of every text is scored, however long. The limits come from all
+    trusted texts, each counted once and scored by a model that hasn't seen it. So copies of junk
+    can't move them.
 
     A null or empty text has no perplexity and isn't kept. Null and empty languages are one
     language. A tie with the threshold is kept. Repeated rows get the same answer. Without trusted
     text, all words are equally likely and only length matters. Rows without an id and other
     columns are ignored. No rows give no rows.
     """
-    trusted = trusted_texts(docs, labels, max_trusted_documents)
+    trusted = trusted_texts(docs, labels)
     model = train_kneser_ney(trusted, order)
     trusted_ids = store(trusted.select("doc_id").distinct())
     release(trusted)

@@ -146,8 +146,15 @@ def test_looped_phrases_go_and_all_limits_follow_from_the_trusted_texts(spark, s
 def test_only_training_is_bounded(spark):
     table = documents(spark, [(n, f"text {n}") for n in range(50)])
     marks = labels(spark, [(n, n % 2, 0) for n in range(50)])
-    trusted = frame(trusted_texts(table, marks, max_documents=10))
-    assert len(trusted) == (trusted.doc_id % 2).sum() == 10
+    trusted = frame(trusted_texts(table, marks))
+    assert len(trusted) == (trusted.doc_id % 2).sum() == 25
+
+
+def test_all_labelled_texts_are_trusted_however_many(spark, small_or_large):
+    ids = spark.range(-1_000, 209_000).withColumnRenamed("id", "doc_id")
+    marks = ids.selectExpr("*", "1 AS quality", "int(doc_id % 100 = 0) AS toxic")
+    trusted = trusted_texts(ids.selectExpr("*", "'words' AS text"), marks.union(marks))
+    assert trusted.selectExpr("count(*)", "count_if(doc_id % 100 = 0)").first() == (207_900, 0)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, "other words")]])
