@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from starsift.llm import quality
 from starsift.llm.corpus import read_corpus
 from starsift.llm.queries import byte_tokenizer
 from starsift.llm.selection import repeat_rows
@@ -83,3 +84,15 @@ def test_rows_are_repeated_as_decided(spark, most, small_or_large):
     decided = small_table(spark, copies.items(), "doc_id bigint, copies int")
     repeated = repeat_rows(cluttered(spark, [(doc_id, "text") for doc_id in ids]), decided, most)
     assert Counter(frame(repeated).doc_id) == Counter(copies)
+
+
+def test_the_quality_stage_trains_on_every_trusted_text(spark, tmp_path, monkeypatch):
+    def count_and_stop(trusted, _order):
+        raise InterruptedError(f"{trusted.count()} texts")
+
+    monkeypatch.setattr(quality, "train_kneser_ney", count_and_stop)
+    ids = spark.range(201_000).withColumnRenamed("id", "doc_id")
+    ids.selectExpr("*", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = ids.selectExpr("*", "'words' AS text", "'xx' AS lang")
+    with pytest.raises(InterruptedError, match="^201000 texts"):
+        corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
