@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -134,3 +135,9 @@ def shuffled_columns(plans) -> list[dict[str, str]]:
             found.append({f.name(): f.dataType().simpleString() for f in node.schema().fields()})
         pending += [node.children().apply(place) for place in range(node.children().size())]
     return found
+
+
+def shuffle_files(spark) -> set[str]:
+    """The names of the shuffle files that a local application has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file.name for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}

@@ -1,13 +1,17 @@
 """Scoring every iteration of a training run at once."""
 
+import time
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from starsift.models import als, curves
+from starsift.jobs.training import DescentRun
+from starsift.models import als, curves, descent
 from starsift.models.factors import FactorSettings
 from starsift.sources.tables import small_table
-from tests.support import TRIPLES, frame, ratings_of, shuffled_columns, written_plans
+from tests.support import TRIPLES, frame, ratings_of, shuffle_files, shuffled_columns, written_plans
 
 BRIEF = FactorSettings(rank=2, iterations=3)
 
@@ -46,3 +50,27 @@ def test_a_least_squares_curve_shuffles_ratings_without_vectors(spark, without_b
     with written_plans() as plans:
         als.fit_with_curve(ratings, ratings, BRIEF)[1].write.save(format="noop", mode="append")
     assert_no_rating_carries_a_history(plans)
+
+
+def test_a_descent_curve_frees_each_epochs_shuffles_and_moves_ratings_without_vectors(
+    spark, output, without_broadcasts, monkeypatch
+):
+    supersede, left_behind = descent.supersede, []
+
+    def watched(old, states):
+        before = shuffle_files(spark)
+        stored, deadline = supersede(old, states), time.monotonic() + 10
+        # Executors remove the files in the background.
+        while (new := shuffle_files(spark) - before) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left_behind.append(len(new))
+        return stored
+
+    monkeypatch.setattr(descent, "supersede", watched)
+    ratings = ratings_of(spark, [(n % 7, n % 11, n % 5 + 1.0) for n in range(60)])
+    run = DescentRun(output).train(ratings, replace(BRIEF, learning_rate=0.1))
+    # The first epoch also places the tiles, by a shuffle that stays to restore lost ones.
+    assert left_behind[1:] == [0, 0]
+    with written_plans() as plans:
+        run.curve(ratings, ratings).write.save(format="noop", mode="append")
+    assert_no_rating_carries_a_history(plans)
