@@ -1,11 +1,12 @@
-"""One block's part in a half-step of alternating least squares. See `starsift.models.als`.
+"""One lane's part in a half-step of alternating least squares. See `starsift.models.als`.
 
+A lane opens its messages, and then streams through its blocks, holding one of them at a time.
 A block's layout is a few rows of arrays, each with a `role`:
 
 - `pull`: cells of its own ordinary ids, which it sums up from the vectors that it is sent.
 - `push`: cells of the other side's heavy ids, which it sums up from its own vectors.
 - `pull from`, `push from`: the ids whose vectors those cells refer to by position.
-- `route`: which blocks, the `targets`, need the vector of each of its own ordinary ids.
+- `route`: which lanes, the `targets`, need the vector of each of its own ordinary ids.
 
 Ids with about equally many cells are padded to one rectangular stack, which is one such row, so
 that their equations are a single matrix product.
@@ -13,15 +14,15 @@ that their equations are a single matrix product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from starsift.kernels import least_squares
-from starsift.kernels.arrays import Batches, stable_order, to_lists, to_matrix
+from starsift.kernels.arrays import Batches, flat_values, stable_order, to_lists, to_matrix
 
 LAYOUT = pa.schema(
     {
@@ -37,10 +38,10 @@ LAYOUT = pa.schema(
         "part": pa.list_(pa.int16()),
     }
 )
-# `values` has a row per id and fit: `factors` in floats, `sums` and `results` in doubles.
+# `values` has a row per id and fit: `factors` in floats, `sums` as shares, `results` in doubles.
 MESSAGES = pa.schema(
     {
-        "block": pa.int32(),
+        "addressee": pa.int32(),
         "sender": pa.int32(),
         "step": pa.int32(),
         "kind": pa.string(),
@@ -53,6 +54,8 @@ RESULTS = (
 )
 
 MAX_CELLS_PER_STACK = 2**16
+# The number of an empty block at the head of each lane, whose rows carry a `message` each.
+INBOX = -1
 
 _CELL_VALUES = ("n_ratings", "rating", "variance", "part")
 
@@ -62,7 +65,7 @@ class HalfStep(NamedTuple):
 
     step: int
     rank: int
-    n_blocks: int
+    n_lanes: int
     fits: Sequence[tuple[float, float, int]]
     keep_results: bool
 
@@ -70,7 +73,7 @@ class HalfStep(NamedTuple):
 def lay_out(cells: pa.Table) -> pa.Table:
     """Arrange the cells of one block and side, once for all iterations."""
     column = {name: cells[name].to_numpy() for name in cells.column_names if name != "side"}
-    own, other, targets = column["own"], column["other"], column["other_block"]
+    own, other, targets = column["own"], column["other"], column["other_lane"]
     pulled, pushed = ~column["own_heavy"], column["other_heavy"]
     ids, number = np.unique(own[~pushed], return_inverse=True)
     routes = np.unique(targets[~pushed].astype(np.int64) * len(ids) + number)
@@ -104,67 +107,130 @@ def _stacks(
             yield stack | {
                 "role": role,
                 "ids": ids[members],
-                "targets": column["other_block"][rows[places[:, 0]]],
+                "targets": column["other_lane"][rows[places[:, 0]]],
                 "sources": np.int32(sources[places].ravel()),
             }
 
 
-def announce(half: HalfStep, block: int, layout: pa.Table, start: pa.Table) -> pa.Table:
-    """Send out a block's starting vectors: `noise`, with each fit's level on the first factor."""
-    if not len(start):
-        return MESSAGES.empty_table()
-    factors = np.repeat(np.float32(to_matrix(start["noise"]))[:, None], len(half.fits), axis=1)
-    factors[:, :, 0] += to_matrix(start["levels"])
-    sent = _send(half, _roles(layout), start["id"].to_numpy(), factors)
-    return _messages(half, block, sent)
-
-
-def advance(half: HalfStep, block: int, layout: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Solve a block's ids from its messages, and answer. Earlier results are passed along."""
-    roles, n_fits, width = _roles(layout), len(half.fits), least_squares.row_width(half.rank)
-    inbox = inbox.sort_by("sender")
-    given_ids, given = _open(inbox, "factors", np.float32, (n_fits, half.rank))
-    share_ids, shares = _open(inbox, "sums", np.float64, (n_fits, width))
-    heavy_ids, number = np.unique(share_ids, return_inverse=True)
-    heavy_sums = np.zeros((len(heavy_ids), n_fits, width))
-    np.add.at(heavy_sums, number, shares)
-
-    ids = np.concatenate([_joined(roles["pull"], "ids"), heavy_ids])
-    needed = _positions(given_ids, _joined(roles["pull from"], "ids"))
-    results = np.empty((len(ids), n_fits, 2 + half.rank))
-    for fit_no, (l1_penalty, l2_penalty, left_out) in enumerate(half.fits):
-        pulled = _equations(roles["pull"], given[needed, fit_no], left_out)
-        sums = np.concatenate([*pulled, heavy_sums[:, fit_no]])
-        factors = least_squares.solve(sums, half.rank, l1_penalty, l2_penalty)
-        results[:, fit_no, 2:] = factors
+def announce(half: HalfStep, rows: Batches) -> Batches:
+    """Send out a lane's starting vectors: `noise`, with each fit's level on the first factor."""
+    for lane, start, blocks in _lanes(rows):
+        if not len(start):
+            continue
+        factors = np.repeat(np.float32(to_matrix(start["noise"]))[:, None], len(half.fits), axis=1)
+        factors[:, :, 0] += to_matrix(start["levels"])
+        ids, outbox = start["id"].to_numpy(), _Outbox(half)
+        is_heavy = np.ones(len(ids), bool)
+        for roles in blocks:
+            is_heavy &= ~np.isin(ids, _joined(roles["pull"], "ids"))
+            outbox.push(roles, ids, factors)
+            yield from _messages(half, lane, _routed(half, roles, ids, factors))
+        yield from _messages(half, lane, outbox.close(ids[is_heavy], factors[is_heavy]))
+
+
+def advance(half: HalfStep, rows: Batches) -> Batches:
+    """Solve a lane's ids from its messages, and answer. Earlier results are passed along."""
+    for lane, inbox, blocks in _lanes(rows):
+        yield from _of_kind(inbox, "results").cast(MESSAGES).to_batches()
+        yield from _messages(half, lane, _answers(half, lane, inbox, blocks))
+
+
+def _answers(half: HalfStep, lane: int, inbox: pa.Table, blocks: Iterable[dict]) -> Iterator[tuple]:
+    given_ids, given = _vectors_in(half, _of_kind(inbox, "factors"))
+    heavy_ids, heavy = _solve_heavy(half, inbox)
+    outbox = _Outbox(half)
+    for roles in blocks:
+        ids = _joined(roles["pull"], "ids")
+        needed = _positions(given_ids, _joined(roles["pull from"], "ids"))
+        results = np.empty((len(ids), len(half.fits), 2 + half.rank))
+        for fit_no, (_, _, left_out) in enumerate(half.fits if len(ids) else ()):
+            sums = np.concatenate(_equations(roles["pull"], given[needed, fit_no], left_out))
+            results[:, fit_no] = _solve(half, fit_no, sums)
+        known = np.append(ids, heavy_ids), np.float32(np.concatenate([results, heavy])[:, :, 2:])
+        outbox.push(roles, *known)
+        yield from _routed(half, roles, *known)
         if half.keep_results:
-            results[:, fit_no, 0] = sums[:, -1]
-            results[:, fit_no, 1] = least_squares.squared_errors(sums, factors)
-    sent = list(_send(half, roles, ids, np.float32(results[:, :, 2:])))
+            yield lane, "results", ids, results
+    yield from outbox.close(heavy_ids, np.float32(heavy[:, :, 2:]))
     if half.keep_results:
-        sent.append((block, "results", ids, results))
-    earlier = inbox.filter(inbox["kind"].to_numpy() == "results")
-    return pa.concat_tables([_messages(half, block, sent), earlier.cast(MESSAGES)])
+        yield lane, "results", heavy_ids, heavy
+
+
+def _solve(half: HalfStep, fit_no: int, sums: np.ndarray) -> np.ndarray:
+    """Per row of `sums`: its number of ratings, its squared errors if wanted, and its factors."""
+    factors = least_squares.solve(sums, half.rank, *half.fits[fit_no][:2])
+    squares = least_squares.squared_errors(sums, factors) if half.keep_results else 0 * sums[:, -1]
+    return np.column_stack([sums[:, -1], squares, factors])
 
 
-def _send(half: HalfStep, roles: dict, ids: np.ndarray, factors: np.ndarray) -> Iterator[tuple]:
-    """Address vectors to the blocks that pull them, and sums to the owners of heavy ids."""
+def _solve_heavy(half: HalfStep, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the shares of a lane's heavy ids in the order of their senders, and solve them."""
+    n_fits, share = len(half.fits), _share_type(half.rank)
+    places = np.flatnonzero(inbox["kind"].to_numpy() == "sums")
+    places = places[np.argsort(inbox["sender"].to_numpy()[places])]
+    listed = [inbox["ids"][place].values.to_numpy() for place in places]
+    shares = [np.frombuffer(inbox["values"][place].as_buffer(), share) for place in places]
+    ids = np.unique(np.concatenate([np.empty(0, np.int64), *listed]))
+    positions = [np.searchsorted(ids, each) for each in listed]
+    results = np.empty((len(ids), n_fits, 2 + half.rank))
+    for fit_no in range(n_fits):
+        sums = np.zeros((len(ids), least_squares.row_width(half.rank)))
+        for rows, of_sender in zip(positions, shares, strict=True):
+            sums[rows, :-2] += of_sender["products"][fit_no::n_fits]
+            sums[rows, -2:] += of_sender["totals"][fit_no::n_fits]
+        results[:, fit_no] = _solve(half, fit_no, sums)
+    return ids, results
+
+
+def _share_type(rank: int) -> np.dtype:
+    """A row of sums on its way. Only the last two were made in double precision."""
+    n_products = least_squares.row_width(rank) - 2
+    return np.dtype([("products", np.float32, (n_products,)), ("totals", np.float64, (2,))])
+
+
+class _Outbox:
+    """A lane's shares of the other side's heavy ids, added up over its blocks."""
+
+    def __init__(self, half: HalfStep) -> None:
+        self.half = half
+        self.ids, self.owners = np.empty((2, 0), np.int64)
+        self.shares = [np.empty(0, _share_type(half.rank)) for _ in half.fits]
+
+    def push(self, roles: dict, ids: np.ndarray, factors: np.ndarray) -> None:
+        """Add a block's sums, from the `factors` of its own `ids`."""
+        if not roles["push"]:
+            return
+        owned = _joined(roles["push"], "ids")
+        is_new = ~np.isin(owned, self.ids)
+        self.ids = np.append(self.ids, owned[is_new])
+        self.owners = np.append(self.owners, _joined(roles["push"], "targets")[is_new])
+        rows = _positions(self.ids, owned)
+        needed = _positions(ids, _joined(roles["push from"], "ids"))
+        for fit_no, (_, _, left_out) in enumerate(self.half.fits):
+            shares = self.shares[fit_no]
+            if n_new := len(self.ids) - len(shares):
+                shares = self.shares[fit_no] = np.append(shares, np.zeros(n_new, shares.dtype))
+            sums = np.concatenate(_equations(roles["push"], factors[needed, fit_no], left_out))
+            shares["products"][rows] += np.float32(sums[:, :-2])
+            shares["totals"][rows] += sums[:, -2:]
+
+    def close(self, heavy_ids: np.ndarray, heavy: np.ndarray) -> Iterator[tuple]:
+        """Address the lane's own heavy vectors to all lanes, and its shares to their owners."""
+        for target in range(self.half.n_lanes):
+            yield target, "factors", heavy_ids, heavy
+        if len(self.ids):
+            by_owner = np.split(stable_order(self.owners), np.bincount(self.owners).cumsum())
+            for owner, rows in enumerate(by_owner):
+                shares = np.stack([of_fit[rows] for of_fit in self.shares], axis=1)
+                yield owner, "sums", self.ids[rows], shares
+
+
+def _routed(half: HalfStep, roles: dict, ids: np.ndarray, factors: np.ndarray) -> Iterator[tuple]:
+    """Address the vectors of a block's ordinary ids to the lanes that pull them."""
     routed = _positions(ids, _joined(roles["route"], "ids"))
-    bounds = np.searchsorted(_joined(roles["route"], "targets"), np.arange(half.n_blocks + 1))
-    heavy = np.flatnonzero(~np.isin(ids, _joined(roles["pull"], "ids")))
+    bounds = np.searchsorted(_joined(roles["route"], "targets"), np.arange(half.n_lanes + 1))
     for target, (low, high) in enumerate(pairwise(bounds)):
-        rows = np.concatenate([routed[low:high], heavy])
-        yield target, "factors", ids[rows], factors[rows]
-    if roles["push"]:
-        needed = _positions(ids, _joined(roles["push from"], "ids"))
-        per_fit = (
-            np.concatenate(_equations(roles["push"], factors[needed, fit_no], left_out))
-            for fit_no, (_, _, left_out) in enumerate(half.fits)
-        )
-        sums, owned = np.stack(list(per_fit), axis=1), _joined(roles["push"], "ids")
-        owners = _joined(roles["push"], "targets")
-        for owner, rows in enumerate(np.split(stable_order(owners), np.bincount(owners).cumsum())):
-            yield owner, "sums", owned[rows], sums[rows]
+        yield target, "factors", ids[routed[low:high]], factors[routed[low:high]]
 
 
 def _equations(stacks: list[dict], vectors: np.ndarray, left_out: int) -> list[np.ndarray]:
@@ -223,16 +289,37 @@ def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return order[np.searchsorted(ids[order], wanted)]
 
 
-def _open(inbox: pa.Table, kind: str, dtype: type, shape: tuple) -> tuple[np.ndarray, np.ndarray]:
-    chosen = inbox.filter(inbox["kind"].to_numpy() == kind)
-    values = np.frombuffer(b"".join(value.as_buffer() for value in chosen["values"]), dtype)
-    return chosen["ids"].combine_chunks().flatten().to_numpy(), values.reshape(-1, *shape)
+def _lanes(rows: Batches) -> Iterator[tuple[int, pa.Table, Iterator[dict]]]:
+    """From rows in the order of `lane` and `block`: each lane, its messages and its blocks."""
+    for lane, pieces in groupby(_cut_at_blocks(rows), lambda piece: piece["lane"][0].as_py()):
+        by_block = groupby(pieces, lambda piece: piece["block"][0].as_py())
+        blocks = (pa.Table.from_batches(list(some)) for _, some in by_block)
+        messages = next(blocks)["message"]
+        inbox = pa.Table.from_struct_array(messages)
+        yield lane, inbox[: len(inbox) - messages.null_count], map(_roles, blocks)
 
 
-def _messages(half: HalfStep, sender: int, sent: Sequence[tuple]) -> pa.Table:
-    rows = [
-        dict(zip(MESSAGES.names, (target, sender, half.step, kind, ids, values.tobytes())))
-        for target, kind, ids, values in sent
-        if len(ids)
-    ]
-    return pa.Table.from_pylist(rows, MESSAGES)
+def _cut_at_blocks(rows: Batches) -> Batches:
+    last = -np.inf
+    for batch in filter(len, rows):
+        keys = np.int64(batch["lane"].to_numpy()) * 2**32 + batch["block"].to_numpy()
+        if (np.diff(keys, prepend=last) < 0).any():
+            raise RuntimeError("the blocks are out of order; was the cache cleared while training?")
+        last, cuts = keys[-1], np.flatnonzero(np.diff(keys)) + 1
+        yield from (batch[low:high] for low, high in pairwise([0, *cuts.tolist(), len(batch)]))
+
+
+def _of_kind(inbox: pa.Table, kind: str) -> pa.Table:
+    return inbox.filter(inbox["kind"].to_numpy() == kind)
+
+
+def _vectors_in(half: HalfStep, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(b"".join(value.as_buffer() for value in messages["values"]), np.float32)
+    return flat_values(messages["ids"]), values.reshape(-1, len(half.fits), half.rank)
+
+
+def _messages(half: HalfStep, sender: int, sent: Iterable[tuple]) -> Batches:
+    for target, kind, ids, values in sent:
+        if len(ids):
+            row = (target, sender, half.step, kind, ids, values.tobytes())
+            yield pa.RecordBatch.from_pylist([dict(zip(MESSAGES.names, row))], MESSAGES)

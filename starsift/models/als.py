@@ -4,11 +4,15 @@ Spark ML's ALS doesn't fit this data: it takes 32-bit ids, has no weights with w
 ratings could be collapsed, and solves each id from all of its ratings in one task, which a shared
 account or a blockbuster would swamp.
 
-Here repeats become weighted cells, and users and movies are each hashed into blocks. The cells are
-placed once and never move again. A half-step shuffles messages between the blocks of the two sides:
+Here repeats become weighted cells, and users and movies are each hashed into blocks, which are
+dealt to lanes, one per task. The cells are placed once and never move again. A half-step shuffles
+messages between the lanes of the two sides:
 
-- An ordinary id's cells lie in its own block, which is sent just the vectors that they refer to.
-- A heavy id's cells lie in the blocks of their other ids, which send its block partial sums.
+- An ordinary id's cells lie in its own block, whose lane is sent just the vectors they refer to.
+- A heavy id's cells lie in the blocks of their other ids, whose lanes send its lane partial sums.
+
+A lane is sent a vector once for all its blocks, and adds up their partial sums. So further ratings
+make the lanes longer, but hardly add to the messages.
 
 So no id's work gathers in one task, nothing is broadcast or collected between iterations, and any
 number of fits, such as all folds and penalties of a search, share the placed cells. They run in
@@ -17,11 +21,12 @@ groups of a few, so that blocks follow the ratings alone and a message stays sma
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import chain
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,24 +34,28 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starsift.functions.hashing import bucket
 from starsift.functions.literals import double
 from starsift.kernels import factor_blocks
-from starsift.kernels.factor_blocks import HalfStep
+from starsift.kernels.factor_blocks import INBOX, HalfStep
 from starsift.models.curves import training_curve
 from starsift.models.factors import FactorModel, FactorModels, FactorSettings, Fit
 from starsift.operators.entities import per_entity, split_entities
 from starsift.plans.concurrency import concurrently
 from starsift.plans.scratch import held_in_place, materialize, release, supersede
-from starsift.plans.sessions import NO_REPLANNING, moved_to, sister_session
+from starsift.plans.sessions import TRAINING_LOOP, moved_to, sister_session
 from starsift.plans.sizing import core_count, task_count
 
 DEFAULT_SETTINGS = FactorSettings()
 
-# A block's messages grow with its ratings, least and most, times the fits that share a pass.
+# The ratings that a task holds at once, least and most, and the fits that share a pass over them.
 RATINGS_PER_BLOCK = (150_000, 1_000_000)
 FITS_PER_GROUP = 10
 # An id is heavy with more ratings than this per block: partial sums then cost less than vectors.
 HEAVY_RATINGS_PER_BLOCK = 32
+# The most that a lane takes on: its blocks, and the partial sums, by id and fit, that they share.
+BLOCKS_PER_LANE = 32
+SUMS_PER_LANE = 500_000
 
 _MIN_BLOCKS = 4
+_VECTORS_PER_SUM = 7
 _MIN_FITS_PER_GROUP = 4
 _GROUPS_AT_ONCE = 4
 _CROWDING_SHARE = 1 / 8
@@ -54,6 +63,24 @@ _HALF_STEPS_PER_CHECKPOINT = 11
 _START_NOISE = 0.3
 
 
+class Plan(NamedTuple):
+    """How the work is cut. Block `b` lies in lane `b % n_lanes`, and all lanes are equally long."""
+
+    n_blocks: int
+    n_lanes: int
+    fits_per_group: int
+
+    @classmethod
+    def to_hold(cls, n_ratings: int, n_shared_ids: int, cores: int) -> Plan:
+        """Blocks share lanes if a task can hold sums for the `n_shared_ids` of the smaller side."""
+        n_blocks = max(_MIN_BLOCKS, task_count(n_ratings, cores, *RATINGS_PER_BLOCK))
+        slots, room = max(_MIN_BLOCKS, cores), SUMS_PER_LANE // max(1, n_shared_ids)
+        if n_blocks <= slots or not room:
+            return cls(n_blocks, n_blocks, FITS_PER_GROUP)
+        n_lanes = slots * math.ceil(n_blocks / (slots * BLOCKS_PER_LANE))
+        return cls(n_lanes * math.ceil(n_blocks / n_lanes), n_lanes, min(FITS_PER_GROUP, room))
+
+
 def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Learn a vector for every user and movie of `ratings`."""
     return fit_many(in_parts(ratings), settings, [Fit(settings.penalties)])[0]
@@ -94,13 +121,13 @@ def _train(
     """
     spark, parts = parted.sparkSession, sorted({fit.left_out for fit in fits})
     entities = materialize(_count_and_start(parted, parts))
-    n_blocks, heavy = _plan_blocks(entities)
+    (n_blocks, n_lanes, fits_per_group), heavy = _plan_blocks(entities)
 
-    steady = sister_session(spark, NO_REPLANNING)
+    steady = sister_session(spark, TRAINING_LOOP)
     blocks, start = concurrently(
         spark,
-        lambda: materialize(_lay_out(parted, heavy, n_blocks), reader=steady),
-        lambda: materialize(_starting_movies(entities, settings, n_blocks), reader=steady),
+        lambda: materialize(_lay_out(parted, heavy, n_blocks, n_lanes), reader=steady),
+        lambda: materialize(_starting_movies(entities, settings, n_lanes), reader=steady),
     )
 
     def train(layout: DataFrame, numbers: range) -> list[DataFrame]:
@@ -112,7 +139,7 @@ def _train(
                 messages = stored = supersede(stored, messages)
             side = "user" if step % 2 else "movie"
             penalties = [(*fits[no].penalties.of(side), fits[no].left_out) for no in numbers]
-            half = HalfStep(step, settings.rank, n_blocks, penalties, step // 2 >= first_kept)
+            half = HalfStep(step, settings.rank, n_lanes, penalties, step // 2 >= first_kept)
             kernel = factor_blocks.advance if step else factor_blocks.announce
             messages = _exchange(layout.where(f"side = '{side}'"), messages, kernel, half)
             if half.keep_results and side == "user" and step < last_step:
@@ -123,10 +150,10 @@ def _train(
         release(stored)
         return kept
 
-    spare = core_count(spark) // n_blocks
-    n_groups = task_count(len(fits), spare, _MIN_FITS_PER_GROUP, FITS_PER_GROUP)
+    spare = core_count(spark) // n_lanes
+    n_groups = task_count(len(fits), spare, _MIN_FITS_PER_GROUP, fits_per_group)
     groups = [range(first, len(fits), n_groups) for first in range(n_groups)]
-    with held_in_place(blocks, "block", n_blocks) as layout:
+    with held_in_place(_in_lanes(blocks, n_lanes), "lane", n_lanes, "block") as layout:
         steps = (partial(train, layout, numbers) for numbers in groups)
         results = concurrently(spark, *steps, at_once=_GROUPS_AT_ONCE)
     unpacked = (
@@ -144,46 +171,64 @@ def _train(
     return tables
 
 
-def _plan_blocks(entities: DataFrame) -> tuple[int, DataFrame]:
-    """The number of blocks, and the heavy ids.
+def _plan_blocks(entities: DataFrame) -> tuple[Plan, DataFrame]:
+    """The blocks and lanes, and the heavy ids.
 
     Where a block has many ratings per id of the other side, one vector serves them all, and partial
-    sums pay off that much later. An id that would crowd its block is heavy all the same.
+    sums pay off that much later. An id that would crowd its block is heavy all the same. Where a
+    long lane's sums for a whole side weigh less than the other side's vectors, they pay off early.
     """
     n_ratings, n_users, n_movies = entities.selectExpr(
         "ifnull(sum(n_ratings), 0) div 2", "count_if(entity = 'user')", "count_if(entity = 'movie')"
     ).first()
-    cores = core_count(entities.sparkSession)
-    n_blocks = max(_MIN_BLOCKS, task_count(n_ratings, cores, *RATINGS_PER_BLOCK))
-    load, least = n_ratings / n_blocks, HEAVY_RATINGS_PER_BLOCK * n_blocks
-    for_users, for_movies = (
-        int(max(least, load * min(least / max(1, n_others), _CROWDING_SHARE)))
-        for n_others in (n_movies, n_users)
+    plan = Plan.to_hold(n_ratings, min(n_users, n_movies), core_count(entities.sparkSession))
+    load, least = n_ratings / plan.n_blocks, HEAVY_RATINGS_PER_BLOCK * plan.n_blocks
+
+    def limit(n_own: int, n_others: int) -> int:
+        by_block = int(max(least, load * min(least / max(1, n_others), _CROWDING_SHARE)))
+        if plan.n_lanes < plan.n_blocks and _VECTORS_PER_SUM * n_own < n_others:
+            return min(by_block, _VECTORS_PER_SUM * plan.n_lanes)
+        return by_block
+
+    for_users, for_movies = limit(n_users, n_movies), limit(n_movies, n_users)
+    return plan, entities.where(f"n_ratings > if(entity = 'user', {for_users}, {for_movies})")
+
+
+def _in_lanes(blocks: DataFrame, n_lanes: int) -> DataFrame:
+    """Give each block its `lane`, and each lane an inbox for either side."""
+    inboxes = blocks.sparkSession.range(n_lanes, numPartitions=1).selectExpr(
+        "int(id) AS lane", f"{INBOX} AS block", "explode(array('user', 'movie')) AS side"
     )
-    return n_blocks, entities.where(f"n_ratings > if(entity = 'user', {for_users}, {for_movies})")
+    dealt = blocks.withColumn("lane", F.col("block") % n_lanes)
+    return dealt.unionByName(inboxes, allowMissingColumns=True)
 
 
 def _exchange(
     layout: DataFrame, messages: DataFrame, kernel: Callable, half: HalfStep
 ) -> DataFrame:
-    """Deliver messages to the cached blocks, which stay where they are, and return the answers."""
+    """Deliver messages to the cached lanes, which stay where they are, and return the answers.
 
-    def run(key: tuple, own: pa.Table, inbox: pa.Table) -> pa.Table:
-        return kernel(half, key[0].as_py(), own, inbox)
-
-    delivered = messages.repartitionById(half.n_blocks, "block")
-    blocks = layout.toDF(*layout.columns).groupBy("block").cogroup(delivered.groupBy("block"))
-    return blocks.applyInArrow(run, from_arrow_schema(factor_blocks.MESSAGES))
+    A merge join keeps the order of a lane, so the kernel meets its inbox and then block by block.
+    """
+    delivered = messages.repartitionById(half.n_lanes, "addressee").selectExpr(
+        "addressee", "struct(*) AS message"
+    )
+    to_inbox = F.expr(f"lane = addressee AND block = {INBOX}")
+    return layout.join(delivered.hint("merge"), to_inbox, "left").mapInArrow(
+        partial(kernel, half), from_arrow_schema(factor_blocks.MESSAGES)
+    )
 
 
-def _lay_out(parted: DataFrame, heavy: DataFrame, n_blocks: int) -> DataFrame:
+def _lay_out(
+    parted: DataFrame, heavy: DataFrame, n_blocks: int, n_lanes: int | None = None
+) -> DataFrame:
     """Send each cell to the one or two blocks that sum it up, for its user and for its movie."""
     cells = parted.groupBy("user_id", "movie_id", F.expr("smallint(part) AS part")).agg(
         F.expr("count(*) AS n_ratings"),
         F.expr("float(avg(rating)) AS rating"),
         F.expr("float(var_pop(rating)) AS variance"),
     )
-    # Heavy ids number at most the ratings of one block over HEAVY_RATINGS_PER_BLOCK.
+    # Heavy ids number at most SUMS_PER_LANE, or a block's ratings over HEAVY_RATINGS_PER_BLOCK.
     for side in ("user", "movie"):
         flags = heavy.where(f"entity = '{side}'").selectExpr(
             f"entity_id AS {side}_id", f"true AS {side}_heavy"
@@ -191,10 +236,10 @@ def _lay_out(parted: DataFrame, heavy: DataFrame, n_blocks: int) -> DataFrame:
         cells = cells.join(F.broadcast(flags), f"{side}_id", "left")
     views = (
         f"'{own}', {bucket(f'{own}_id', n_blocks)}, {own}_id, {own}_heavy IS NOT NULL,"
-        f" {bucket(f'{other}_id', n_blocks)}, {other}_id, {other}_heavy IS NOT NULL"
+        f" {bucket(f'{other}_id', n_lanes or n_blocks)}, {other}_id, {other}_heavy IS NOT NULL"
         for own, other in (("user", "movie"), ("movie", "user"))
     )
-    names = "side, block, own, own_heavy, other_block, other, other_heavy"
+    names = "side, block, own, own_heavy, other_lane, other, other_heavy"
     return (
         cells.selectExpr(
             f"stack(2, {', '.join(views)}) AS ({names})", "part", "n_ratings", "rating", "variance"
@@ -221,13 +266,13 @@ def _count_and_start(parted: DataFrame, parts: Sequence[int]) -> DataFrame:
     )
 
 
-def _starting_movies(entities: DataFrame, settings: FactorSettings, n_blocks: int) -> DataFrame:
+def _starting_movies(entities: DataFrame, settings: FactorSettings, n_lanes: int) -> DataFrame:
     noise = (
         f"xxhash64({settings.seed}L, entity_id, {place}) * {double(_START_NOISE / 2**63)}"
         for place in range(settings.rank)
     )
     return entities.where("entity = 'movie'").selectExpr(
-        f"{bucket('entity_id', n_blocks)} AS block",
+        f"{bucket('entity_id', n_lanes)} AS addressee",
         "entity_id AS id",
         "levels",
         f"array({', '.join(noise)}) AS noise",
