@@ -141,3 +141,8 @@ def shuffle_files(spark) -> set[str]:
     """The names of the shuffle files that a local application has on disk."""
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {file.name for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def stored_tables(spark) -> set[Path]:
+    """The intermediate tables that take up space in the shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("starsift-scratch/**/_SUCCESS"))
