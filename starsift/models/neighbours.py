@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import bucket
 from starsift.functions.literals import double
 from starsift.models.bias import BiasModel
 from starsift.operators.co_ratings import best_co_rated
 from starsift.operators.entities import rating_cells
-from starsift.plans.joins import hashed_if_it_fits, lookup
+from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import partitions_for
+from starsift.plans.sessions import JOINS_IN_PLACE, moved_to, sister_session
+from starsift.plans.sizing import core_count, task_count
 
 N_NEIGHBOURS = 50
+# The pairs and residuals of one task, least and most.
+ROWS_PER_BLOCK = (100_000, 1_000_000)
 
 
 def residual_cells(model: BiasModel, ratings: DataFrame) -> DataFrame:
@@ -52,22 +56,45 @@ def predict_with_neighbours(
     the weight of an imaginary residual of 0, which keeps thin evidence from counting in full.
     """
     key = ["user_id", "movie_id"]
-    # Sized by their own bytes, the pairs would get too few tasks for the rows that they become.
-    pairs = probes.select(key).distinct().repartition(partitions_for(probes, N_NEIGHBOURS), *key)
-    rated = hashed_if_it_fits(residuals.withColumnRenamed("movie_id", "neighbour_id"))
     corrections = (
-        lookup(pairs, neighbours.select("movie_id", "neighbour_id", "weight"), "movie_id")
-        .join(rated, ["user_id", "neighbour_id"])
-        .groupBy(key)
+        _rated_neighbours(probes.select(key), neighbours, residuals)
+        .groupBy("block", *key)
         .agg(
             F.expr("int(count(*)) AS n_neighbours"),
             F.expr(f"sum(weight * rating) / (sum(weight) + {double(damping)}) AS correction"),
         )
     )
-    corrected = lookup(model.predict(probes), materialize(corrections), *key)
+    stored = materialize(corrections.drop("block"), reader=probes.sparkSession)
+    corrected = lookup(model.predict(probes), stored, *key)
     return corrected.selectExpr(
         *probes.columns,
         "prediction AS base_prediction",
         "coalesce(n_neighbours, 0) AS n_neighbours",
         "prediction + coalesce(correction, 0D) AS prediction",
     )
+
+
+def _rated_neighbours(pairs: DataFrame, neighbours: DataFrame, residuals: DataFrame) -> DataFrame:
+    """Repeat each distinct pair per neighbour that its user rated, with `weight` and `rating`.
+
+    Pairs and residuals go to their user's `block`, which is sent the list of each of its movies
+    once. So a pair is repeated only after the last shuffle. No user brings more rows than there
+    are movies.
+    """
+    spark = pairs.sparkSession
+    n_rows = pairs.count() + residuals.count()
+    n_blocks = task_count(n_rows, core_count(spark), *ROWS_PER_BLOCK)
+    block = F.expr(bucket("bigint(user_id)", n_blocks))
+    asked = moved_to(sister_session(spark, JOINS_IN_PLACE), pairs).distinct()
+    asked, rated = (rows.withColumn("block", block) for rows in (asked, residuals))
+    lists = neighbours.groupBy("movie_id").agg(
+        F.expr("collect_list(struct(neighbour_id, weight)) AS list")
+    )
+    sent = asked.select("block", "movie_id").distinct().join(lists, "movie_id")
+    asked, rated, sent = (rows.repartitionById(n_blocks, "block") for rows in (asked, rated, sent))
+    rated = rated.withColumnRenamed("movie_id", "neighbour_id").hint("shuffle_hash")
+    return (
+        asked.join(sent.hint("merge"), ["block", "movie_id"])
+        .selectExpr("block", "user_id", "movie_id", "inline(list)")
+        .join(rated, ["block", "user_id", "neighbour_id"])
+    )

@@ -30,6 +30,7 @@ CELLS_PER_TASK = 30_000_000
 
 # Ten pairs of blocks keep a small cluster busy without any shards to add up.
 _MIN_BLOCKS = 4
+_AMPLE_BLOCKS = 8
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_shared: int = 20) -> DataFrame:
@@ -108,8 +109,14 @@ def _place_movies(cells: DataFrame, min_shared: int) -> tuple[DataFrame, Blocks]
     """Hash movies to blocks, and give them slots there in the order of their ids."""
     # A movie with fewer raters cannot share enough of them, so leaving it out changes nothing.
     eligible = materialize(cells.groupBy("movie_id").count().where(f"count >= {min_shared}"))
-    n_blocks = max(_MIN_BLOCKS, math.ceil(eligible.count() / MOVIES_PER_BLOCK))
+    n_blocks = _block_count(eligible.count())
     block = F.expr(bucket("movie_id", n_blocks))
     slot = F.row_number().over(Window.partitionBy(block).orderBy("movie_id")).cast("bigint") - 1
     places = materialize(eligible.select("movie_id", (slot * n_blocks + block).alias("place")))
     return places, Blocks(n_blocks, (places.agg(F.max("place")).first()[0] or 0) // n_blocks + 1)
+
+
+def _block_count(n_movies: int) -> int:
+    """A cell is shuffled once per block, so ample blocks double in size before they multiply."""
+    wanted = math.ceil(n_movies / MOVIES_PER_BLOCK)
+    return max(_MIN_BLOCKS, min(wanted, _AMPLE_BLOCKS), math.ceil(wanted / 2))
