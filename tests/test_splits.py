@@ -144,3 +144,13 @@ def test_folds_are_balanced_and_know_their_warm_rows(spark, data_dir):
         inside, outside = rows[rows.fold == fold], rows[rows.fold != fold]
         assert abs(len(inside) - len(rows) / 5) <= 3 * math.sqrt(len(rows))
         assert (inside.warm == is_warm(inside, outside)).all()
+
+
+def test_splits_are_written_without_sorting_their_rows(spark, output):
+    rows = spark.range(100).selectExpr("id", "if(id % 10 = 0, 'validation', 'dev') AS split")
+    written = output.table("splits", rows, partition_by=["split"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    last = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "WriteFiles" in last.physicalPlanDescription()
+    assert "Sort" not in last.physicalPlanDescription()
+    assert sorted(written.collect()) == sorted(rows.collect())
