@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from starsift.kernels.arrays import Batches, flat_values, list_lengths
+from starsift.kernels.arrays import Batches, flat_values, list_lengths, stable_order
 
 ArrayFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -30,7 +30,8 @@ class Blocks(NamedTuple):
 def accumulate(term: ArrayFunction, blocks: Blocks, histories: Batches) -> Batches:
     """Stream a tile's histories, sorted by user and block, into the sums of its movie pairs.
 
-    Within one block, only the upper triangle is filled.
+    Within one block, only the upper triangle is filled. A batch's cells take their turns by movie,
+    which keeps one row of the sums in the processor's cache, and each pair's terms in user order.
     """
     n_shared, totals = np.zeros(blocks.size**2, np.int64), np.zeros(blocks.size**2)
     last = []
@@ -40,9 +41,10 @@ def accumulate(term: ArrayFunction, blocks: Blocks, histories: Batches) -> Batch
         last = [batch[-1:]]
         slots, ratings = flat_values(rows["slots"]).astype(np.intp), flat_values(rows["ratings"])
         first, n_partners = _partners(rows, low == high)
-        upto = np.cumsum(n_partners)
+        by_movie = stable_order(slots)
+        upto = np.cumsum(n_partners[by_movie])
         cuts = np.searchsorted(upto, np.arange(_PAIRS_AT_ONCE, upto[-1], _PAIRS_AT_ONCE))
-        for cells in np.split(np.arange(len(slots)), cuts):
+        for cells in np.split(by_movie, cuts):
             counts = n_partners[cells]
             other = np.repeat(first[cells] - np.cumsum(counts) + counts, counts)
             other += np.arange(len(other))

@@ -7,11 +7,17 @@ same, and a group goes on merging for as long as no outside cluster can be neare
 
 Infinite distances have no rows. A merged cluster stays linked only to the clusters that all its
 parts were linked to, so the table shrinks quickly. The matrix never exists as a whole.
+
+The merges up to any height depend only on the distances up to it. So while the table is large, the
+rounds run on its shortest edges, and the whole table is contracted just once for all of them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +32,9 @@ from starsift.plans.scratch import materialize, release, supersede
 
 CLUSTERS_PER_GROUP = 1024
 
+# Beyond so many matrices of a group, a table of edges is taken a share at a time.
+_LARGE_IN_GROUPS = 8
+_SHORT_SHARE = 1 / 8
 _LEVEL_SCALE = 10.0**TIE_DECIMALS
 _MERGE_COLUMNS = ("cluster_a", "cluster_b", "height", "size")
 
@@ -46,9 +55,16 @@ def link_completely(
     finite = pairs.where("a < b AND distance < double('inf')")
     edges = materialize(finite.selectExpr("bigint(a)", "bigint(b)", "double(distance)"))
     rounds = []
-    while not edges.isEmpty():
-        rounds.append(merged := _merge_round(clusters, edges, group_size))
-        edges, clusters = _contract(edges, merged), supersede(clusters, _left(clusters, merged))
+    while n_edges := edges.count():
+        is_large = n_edges > _LARGE_IN_GROUPS * group_size**2
+        short, n_earlier = _shortest_edges(edges) if is_large else edges, len(rounds)
+        while not short.isEmpty():
+            rounds.append(merged := _merge_round(clusters, short, group_size))
+            short = _contract(short, [merged])
+            clusters = supersede(clusters, _left(clusters, merged))
+        if is_large:
+            release(short)
+        edges = _contract(edges, rounds[n_earlier:]) if is_large else short
     merges = [table.select(*_MERGE_COLUMNS) for table in (*rounds, _join_unlinked(clusters))]
     order = [_level("height").asc_nulls_last(), "cluster_a", "cluster_b"]
     numbered = with_place(reduce(lambda a, b: a.union(b), merges), order, "step_no")
@@ -61,11 +77,35 @@ def _level(distance: str) -> Column:
     return F.rint(F.col(distance) * _LEVEL_SCALE)
 
 
+def _shortest_edges(edges: DataFrame) -> DataFrame:
+    """Store all edges up to a level that about `_SHORT_SHARE` of them reach, and one at least."""
+    level = _level("distance")
+    # Bands of a few percent, of which there are some ten thousand at most.
+    band = F.signum(level) * F.rint(16 * F.log1p(F.abs(level)))
+    bands = edges.groupBy(band).agg(F.max(level), F.count("*")).collect()
+    highest, counts = zip(*sorted(row[1:] for row in bands), strict=True)
+    upto = list(accumulate(counts))
+    return materialize(edges.where(level <= highest[bisect_left(upto, _SHORT_SHARE * upto[-1])]))
+
+
 def _nearest(edges: DataFrame) -> DataFrame:
-    """Each linked `cluster` with the `level` and the name of its `nearest` neighbour."""
-    level = _level("distance").alias("level")
-    ends = edges.select(level, F.expr("stack(2, a, b, b, a) AS (cluster, other)"))
-    return ends.groupBy("cluster").agg(F.min(F.struct("level", "other")).alias("nearest"))
+    """Store each linked `cluster` with the `level` and the name of its `nearest` neighbour.
+
+    One pass finds the level and another the name. The minimum of both at once would sort all edges.
+    """
+    levels = edges.select("a", "b", _level("distance").alias("level"))
+    ends = levels.selectExpr("level", "stack(2, a, b) AS cluster")
+    lowest = materialize(ends.groupBy("cluster").agg(F.min("level").alias("lowest")))
+    both_ways = "stack(2, a, b, lowest_a, b, a, lowest_b) AS (cluster, other, lowest)"
+    nearest = (
+        _at_both_ends(levels, lowest)
+        .where("level IN (lowest_a, lowest_b)")
+        .selectExpr("level", both_ways)
+        .where("level = lowest")
+        .groupBy("cluster")
+        .agg(F.expr("struct(min(level) AS level, min(other) AS other) AS nearest"))
+    )
+    return supersede(lowest, nearest)
 
 
 def _at_both_ends(edges: DataFrame, by_cluster: DataFrame) -> DataFrame:
@@ -83,17 +123,14 @@ def _groups(edges: DataFrame, group_size: int) -> DataFrame:
     Among tied edges, the larger name decides. The first group then has all that its members depend
     on, and settles as many ties as it has members.
     """
-    shortest = materialize(
-        _nearest(edges)
-        .groupBy(
-            "nearest.level",
-            F.greatest("cluster", "nearest.other").alias("b"),
-            F.least("cluster", "nearest.other").alias("a"),
-        )
-        .agg(F.collect_list("cluster").alias("ends"))
-    )
+    nearest = _nearest(edges)
+    shortest = nearest.groupBy(
+        "nearest.level",
+        F.greatest("cluster", "nearest.other").alias("b"),
+        F.least("cluster", "nearest.other").alias("a"),
+    ).agg(F.collect_list("cluster").alias("ends"))
     counted = with_running_total(shortest, ["level", "b", "a"], F.size("ends"), "n_clusters")
-    release(shortest)
+    release(nearest)
     group = f"int((n_clusters - 1) div {group_size}) AS group"
     return materialize(counted.selectExpr("explode(ends) AS cluster", group))
 
@@ -104,19 +141,37 @@ def _merge_round(clusters: DataFrame, edges: DataFrame, group_size: int) -> Data
 
     groups = _groups(edges, group_size)
     placed = _at_both_ends(edges, groups)
-    outside = _nearest(placed.where("group_a <> group_b")).toDF("cluster", "outside")
+    nearest = _nearest(placed.where("group_a <> group_b"))
+    outside = nearest.toDF("cluster", "outside")
     members = groups.join(clusters, "cluster").join(outside, "cluster", "left")
     inner = placed.where("group_a = group_b").selectExpr("group_a AS group", "a", "b", "distance")
     both = members.groupBy("group").cogroup(inner.groupBy("group"))
     merged = materialize(both.applyInArrow(merge, from_arrow_schema(kernel.MERGES)))
-    release(groups)
+    release(groups, nearest)
     return merged
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """Replace stored edges by those after a round. Only edges of merged clusters are shuffled."""
-    parts = merged.select(F.explode(F.array("cluster_a", "cluster_b")).alias("cluster"), "*")
-    outcomes = materialize(parts.select("cluster", "into", "n_parts").distinct())
+def _outcomes(rounds: Sequence[DataFrame]) -> DataFrame:
+    """Store what successive rounds merged each `cluster` `into`, as one of `n_parts`."""
+    cluster = F.explode(F.array("cluster_a", "cluster_b")).alias("cluster")
+    first, *later = (merged.select(cluster, "into", "n_parts").distinct() for merged in rounds)
+    known = materialize(first)
+    for outcomes in later:
+        onward = outcomes.selectExpr("cluster AS `into`", "`into` AS onward")
+        followed = known.join(onward, "into", "full").select(
+            F.coalesce("cluster", "into").alias("cluster"),
+            F.coalesce("onward", "into").alias("into"),
+        )
+        known = supersede(known, followed)
+    if not later:
+        return known
+    n_parts = known.groupBy("into").agg(F.count("*").alias("n_parts"))
+    return supersede(known, known.join(n_parts, "into"))
+
+
+def _contract(edges: DataFrame, rounds: Sequence[DataFrame]) -> DataFrame:
+    """Replace stored edges by those after `rounds`. Only edges of merged clusters are shuffled."""
+    outcomes = _outcomes(rounds)
     renamed, is_untouched = _at_both_ends(edges, outcomes), "into_a IS NULL AND into_b IS NULL"
     ends = "ifnull(into_a, a), ifnull(into_b, b)"
     farthest = (

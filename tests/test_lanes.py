@@ -47,3 +47,15 @@ def test_a_lane_stays_bounded_at_any_size(n_ratings, n_ids):
     assert n_blocks % n_lanes == 0 < n_fits
     assert n_blocks <= n_lanes * als.BLOCKS_PER_LANE
     assert n_blocks == n_lanes or n_ids * n_fits <= als.SUMS_PER_LANE
+
+
+def test_a_placed_cell_takes_a_few_packed_bytes(spark):
+    none_heavy = spark.range(0).selectExpr("'user' AS entity", "id AS entity_id")
+    stacks = als._lay_out(crowd(spark, 100), none_heavy, n_blocks=4)
+    packed = "length(sources) + length(n_ratings) + length(part)"
+    n_cells, n_bytes, n_variances = stacks.selectExpr(
+        "sum(size(rating))", f"sum({packed})", "sum(size(variance))"
+    ).first()
+    cells = crowd(spark, 100).groupBy("user_id", "movie_id", "part").count()
+    assert n_bytes == 3 * n_cells
+    assert n_variances == 2 * cells.where("count > 1").count()

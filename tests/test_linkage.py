@@ -16,7 +16,7 @@ from starsift.operators import co_ratings, linkage, long_lists, trees
 from starsift.queries import similarity
 from starsift.sources.tables import read_usable, small_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame, on, usable
+from tests.support import assert_same_rows, frame, on, usable, written_plans
 
 
 def distances_of(matrix):
@@ -219,3 +219,22 @@ def test_all_users_of_a_taste_group_agree(spark, data_dir):
     found = similarity.active_user_groups(spark, data_dir).collect()
     assert len(found) == len(users)
     assert {row.user_id: row[1:] for row in found} == expected
+
+
+def test_the_rounds_of_a_large_table_read_its_short_edges_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "_LARGE_IN_GROUPS", 2)
+    merge_round, n_edges = linkage._merge_round, []
+
+    def counted(clusters, edges, group_size):
+        n_edges.append(edges.count())
+        return merge_round(clusters, edges, group_size)
+
+    monkeypatch.setattr(linkage, "_merge_round", counted)
+    choices = [0, 1, 1 + 1e-12, *range(2, 14), np.inf]
+    values = np.triu(np.random.default_rng(2).choice(choices, (48, 48)), 1)
+    ids, distances = list(range(48)), values + values.T
+    with written_plans() as plans:
+        merges = sorted(linked(spark, ids, distances, group_size=20).collect())
+    assert merges == [merge[:-1] for merge in sequential_tree(ids, distances)[0]]
+    assert n_edges[0] < 48 * 47 / 2 / 4
+    assert not any("SortAggregate" in plan.toString() for plan in plans)
