@@ -16,7 +16,7 @@ make the lanes longer, but hardly add to the messages.
 
 So no id's work gathers in one task, nothing is broadcast or collected between iterations, and any
 number of fits, such as all folds and penalties of a search, share the placed cells. They run in
-groups of a few, so that blocks follow the ratings alone and a message stays small.
+groups of a few, side by side, so that blocks follow the ratings alone and messages stay few.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ SUMS_PER_LANE = 500_000
 _MIN_BLOCKS = 4
 _VECTORS_PER_SUM = 7
 _MIN_FITS_PER_GROUP = 4
-_GROUPS_AT_ONCE = 4
+_GROUPS_AT_ONCE = 5
 _CROWDING_SHARE = 1 / 8
 _HALF_STEPS_PER_CHECKPOINT = 11
 _START_NOISE = 0.3
@@ -71,14 +71,21 @@ class Plan(NamedTuple):
     fits_per_group: int
 
     @classmethod
-    def to_hold(cls, n_ratings: int, n_shared_ids: int, cores: int) -> Plan:
-        """Blocks share lanes if a task can hold sums for the `n_shared_ids` of the smaller side."""
+    def to_hold(cls, n_ratings: int, n_shared_ids: int, cores: int, n_fits: int = 1) -> Plan:
+        """Blocks share lanes if a task can hold sums for the `n_shared_ids` of the smaller side.
+
+        Every lane adds to each fit's messages. So several fits fill the cores by running abreast,
+        over as few lanes as that takes.
+        """
         n_blocks = max(_MIN_BLOCKS, task_count(n_ratings, cores, *RATINGS_PER_BLOCK))
-        slots, room = max(_MIN_BLOCKS, cores), SUMS_PER_LANE // max(1, n_shared_ids)
-        if n_blocks <= slots or not room:
+        abreast, room = min(n_fits, _GROUPS_AT_ONCE), SUMS_PER_LANE // max(1, n_shared_ids)
+        slots = math.ceil(max(_MIN_BLOCKS, cores) / abreast)
+        if n_blocks <= max(_MIN_BLOCKS, slots) or not room:
             return cls(n_blocks, n_blocks, FITS_PER_GROUP)
-        n_lanes = slots * math.ceil(n_blocks / (slots * BLOCKS_PER_LANE))
-        return cls(n_lanes * math.ceil(n_blocks / n_lanes), n_lanes, min(FITS_PER_GROUP, room))
+        turns = math.ceil(n_blocks / (slots * BLOCKS_PER_LANE))
+        n_lanes, abreast = slots * turns, math.ceil(abreast / turns)
+        n_groups = abreast * math.ceil(n_fits / (abreast * min(FITS_PER_GROUP, room)))
+        return cls(n_lanes * math.ceil(n_blocks / n_lanes), n_lanes, math.ceil(n_fits / n_groups))
 
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
@@ -121,7 +128,7 @@ def _train(
     """
     spark, parts = parted.sparkSession, sorted({fit.left_out for fit in fits})
     entities = materialize(_count_and_start(parted, parts))
-    (n_blocks, n_lanes, fits_per_group), heavy = _plan_blocks(entities)
+    (n_blocks, n_lanes, fits_per_group), heavy = _plan_blocks(entities, len(fits))
 
     steady = sister_session(spark, TRAINING_LOOP)
     packing = sister_session(spark, UNWEIGHED_BATCHES)
@@ -185,7 +192,7 @@ def _store_results(results: DataFrame, numbers: Sequence[int]) -> tuple[DataFram
     )
 
 
-def _plan_blocks(entities: DataFrame) -> tuple[Plan, DataFrame]:
+def _plan_blocks(entities: DataFrame, n_fits: int) -> tuple[Plan, DataFrame]:
     """The blocks and lanes, and the heavy ids.
 
     Where a block has many ratings per id of the other side, one vector serves them all, and partial
@@ -195,7 +202,8 @@ def _plan_blocks(entities: DataFrame) -> tuple[Plan, DataFrame]:
     n_ratings, n_users, n_movies = entities.selectExpr(
         "ifnull(sum(n_ratings), 0) div 2", "count_if(entity = 'user')", "count_if(entity = 'movie')"
     ).first()
-    plan = Plan.to_hold(n_ratings, min(n_users, n_movies), core_count(entities.sparkSession))
+    cores = core_count(entities.sparkSession)
+    plan = Plan.to_hold(n_ratings, min(n_users, n_movies), cores, n_fits)
     load, least = n_ratings / plan.n_blocks, HEAVY_RATINGS_PER_BLOCK * plan.n_blocks
 
     def limit(n_own: int, n_others: int) -> int:

@@ -59,3 +59,30 @@ def test_a_placed_cell_takes_a_few_packed_bytes(spark):
     cells = crowd(spark, 100).groupBy("user_id", "movie_id", "part").count()
     assert n_bytes == 3 * n_cells
     assert n_variances == 2 * cells.where("count > 1").count()
+
+
+def test_fits_that_run_abreast_send_less_each_and_change_no_model(spark, monkeypatch):
+    exchange, sent = als._exchange, []
+
+    def weighed(layout, messages, kernel, half):
+        answers = exchange(layout, messages, kernel, half)
+        if half.step == 1:
+            sent.append(answers.selectExpr("sum(length(values))").first()[0])
+        return answers
+
+    monkeypatch.setattr(als, "_exchange", weighed)
+    monkeypatch.setattr(als, "RATINGS_PER_BLOCK", (1, 1_250))
+    fits = [Fit(Penalties.ridge(l2), part) for l2 in (0.1, 0.3) for part in (0, 1)]
+    alone, abreast = (als.fit_many(crowd(spark, 1_000), BRIEF, some) for some in (fits[1:2], fits))
+    assert sum(sent[1:]) / len(fits) < sent[0] / 2
+    assert_same_model(abreast[1], alone[0])
+
+
+@pytest.mark.parametrize("n_ratings", [10**7, 10**8, 10**10])
+@pytest.mark.parametrize("n_fits", [2, 10, 80])
+def test_fits_that_run_abreast_fill_the_cores_with_bounded_lanes(n_ratings, n_fits):
+    n_blocks, n_lanes, per_group = als.Plan.to_hold(n_ratings, 30_000, 12, n_fits)
+    assert n_ratings <= n_blocks * als.RATINGS_PER_BLOCK[1]
+    assert n_blocks <= n_lanes * als.BLOCKS_PER_LANE
+    assert 30_000 * per_group <= als.SUMS_PER_LANE
+    assert n_lanes * n_fits / per_group >= 12
