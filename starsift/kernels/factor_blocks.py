@@ -25,7 +25,8 @@ import pyarrow as pa
 from starsift.kernels import least_squares
 from starsift.kernels.arrays import Batches, flat_values, stable_order, to_lists, to_matrix
 
-# `cells` has records of `_CELL`: all their first bytes, then all second ones. That compresses well.
+# `cells` has their number, the sizes of the fields of `_CELL`, and then these, each compressed on
+# its own, so that a block is opened one field at a time.
 PARCELS = pa.schema({"block": pa.int32(), "side": pa.string(), "cells": pa.binary()})
 SIDES = ("user", "movie")
 # `sources` count from 1, and only the cells with several ratings have a `variance`.
@@ -107,19 +108,29 @@ def _parcels(cells: pa.Table) -> pa.RecordBatch:
     tiles = cells["tile"].to_numpy()
     order = stable_order(_numbered(cells["own"].to_numpy())[1])
     order = order[stable_order(tiles[order])]
-    planes = np.empty((_CELL.itemsize, len(cells)), np.uint8)
-    for name, (kind, at) in _CELL.fields.items():
-        values = cells[name].to_numpy().astype(kind, copy=False)[order]
-        planes[at : at + kind.itemsize] = values.view(np.uint8).reshape(len(cells), -1).T
     tiles, starts = np.unique(tiles[order], return_index=True)
-    packed = [some.tobytes() for some in np.split(planes, starts[1:], axis=1)]
+    columns = (cells[name].to_numpy().astype(_CELL[name], copy=False) for name in _CELL.names)
+    fields = [list(map(_squeezed, np.split(column[order], starts[1:]))) for column in columns]
+    packed = [
+        b"".join([np.int32([n_cells, *map(len, parts)]), *parts])
+        for n_cells, *parts in zip(np.diff(starts, append=len(order)), *fields, strict=True)
+    ]
     return pa.record_batch([tiles // 2, [SIDES[tile % 2] for tile in tiles], packed], PARCELS)
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """All the values' first bytes, then all second ones, and so on. That compresses well."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", True)
+
+
 def _opened(parcels: pa.ChunkedArray, name: str) -> np.ndarray:
-    kind, at = _CELL.fields[name]
-    opened = (np.frombuffer(parcel.as_buffer(), np.uint8) for parcel in parcels)
-    planes = [each.reshape(_CELL.itemsize, -1)[at : at + kind.itemsize] for each in opened]
+    kind, place, planes = _CELL[name], _CELL.names.index(name), []
+    for parcel in (each.as_buffer() for each in parcels):
+        header = np.frombuffer(parcel, np.int32, 1 + len(_CELL))
+        n_cells, *sizes = header.tolist()
+        field = parcel.slice(header.nbytes + sum(sizes[:place]), sizes[place])
+        opened = pa.decompress(field, n_cells * kind.itemsize, "zstd", True)
+        planes.append(np.frombuffer(opened, np.uint8).reshape(kind.itemsize, -1))
     return np.stack(tuple(np.concatenate(planes, axis=1)), axis=1).view(kind).ravel()
 
 

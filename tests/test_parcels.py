@@ -1,6 +1,7 @@
 """How ratings reach the blocks of least squares."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starsift.kernels import factor_blocks
@@ -33,3 +34,31 @@ def test_repeats_in_different_parcels_keep_their_count_and_spread(spark, heavy,
     squares = np.square(rows.rating - predict(models[0], rows)).groupby(rows.user_id)
     assert users.n_ratings.tolist() == squares.size().tolist()
     np.testing.assert_allclose(users.squares, squares.sum(), 1e-4)
+
+
+def block_of_cells(n_cells):
+    """Random half-star ratings of heavy movies, all bound for one block of users."""
+    rng = np.random.default_rng(0)
+    movies = rng.integers(0, 3_000, n_cells)
+    columns = {
+        "tile": 0,
+        "own": rng.integers(0, 2_000, n_cells) - 2**40,
+        "own_heavy": False,
+        "other_lane": movies % 4,
+        "other": movies,
+        "other_heavy": True,
+        "part": rng.integers(0, 5, n_cells),
+        "n_ratings": 1,
+        "rating": rng.integers(1, 11, n_cells) / 2,
+        "variance": 0.0,
+    }
+    return pa.record_batch({name: np.full(n_cells, values) for name, values in columns.items()})
+
+
+def test_a_task_holds_its_parcels_in_a_few_bytes_per_rating():
+    cells = block_of_cells(100_000)
+    parcels = pa.Table.from_batches(list(factor_blocks.pack_cells([cells])))["cells"]
+    assert parcels.nbytes < 5 * len(cells)
+    sent = cells.drop_columns("tile")
+    opened = pa.record_batch({n: factor_blocks._opened(parcels, n) for n in sent.column_names})
+    assert opened.cast(sent.schema) == sent.sort_by("own")
