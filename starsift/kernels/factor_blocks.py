@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 
 from starsift.kernels import least_squares
-from starsift.kernels.arrays import Batches, flat_values, stable_order, to_lists, to_matrix
+from starsift.kernels.arrays import Batches, flat_values, narrow, stable_order, to_lists, to_matrix
 
 # `cells` has their number, the sizes of the fields of `_CELL`, and then these, each compressed on
 # its own, so that a block is opened one field at a time.
@@ -134,56 +134,76 @@ def _opened(parcels: pa.ChunkedArray, name: str) -> np.ndarray:
     return np.stack(tuple(np.concatenate(planes, axis=1)), axis=1).view(kind).ravel()
 
 
-def _merged(parcels: pa.ChunkedArray) -> dict[str, np.ndarray]:
-    """One cell per `own`, `other` and `part`, in that order. Each comes whole or as its ratings."""
-    key = 0
+def _merged(parcels: pa.ChunkedArray) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """One cell per `own`, `other` and `part`, in that order. Each comes whole or as its ratings.
+
+    Returns the cells' columns, in which those three are places, and their distinct values.
+    """
+    distinct, places, key = {}, {}, np.int64(0)
     for name in ("own", "other", "part"):
-        distinct, number = _numbered(_opened(parcels, name))
-        key = key * len(distinct) + number
-    order = np.argsort(key)
-    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    sizes, firsts = np.diff(starts, append=len(order)), order[starts]
-    ratings = _opened(parcels, "rating")[order]
-    means = np.add.reduceat(ratings, starts) / sizes
-    ratings -= means.repeat(sizes)
-    column = {name: _opened(parcels, name)[firsts] for name in _CELL.names if name != "rating"}
-    column["n_ratings"] *= sizes
-    column["variance"] += np.add.reduceat(np.square(ratings), starts) / sizes
-    return column | {"rating": means.astype(np.float32)}
+        distinct[name], places[name] = _numbered(_opened(parcels, name))
+        key = key * len(distinct[name]) + places[name]
+    order = np.argsort(key).astype(np.int32)
+    key = key[order]
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])).astype(np.int32)
+    del key
+    sizes, firsts = narrow(np.diff(starts, append=len(order))), order[starts]
+    column = _moments(_opened(parcels, "rating")[order], starts, sizes)
+    column["variance"] += _opened(parcels, "variance")[firsts]
+    column["n_ratings"] = narrow(_opened(parcels, "n_ratings")[firsts] * sizes)
+    for name in ("own_heavy", "other_heavy", "other_lane"):
+        column[name] = _opened(parcels, name)[firsts]
+    return column | {name: each[firsts] for name, each in places.items()}, distinct
+
+
+def _moments(ratings: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """The mean `rating` and the `variance` of each run of `ratings`."""
+    means, variances = np.float32(ratings)[starts], np.zeros(len(starts), np.float32)
+    repeated = sizes > 1
+    ratings, sizes = ratings[repeated.repeat(sizes)], np.int64(sizes[repeated])
+    starts = np.cumsum(sizes) - sizes
+    means[repeated] = exact = np.add.reduceat(ratings, starts) / sizes
+    variances[repeated] = np.add.reduceat(np.square(ratings - exact.repeat(sizes)), starts) / sizes
+    return {"rating": means, "variance": variances}
 
 
 def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in order, and each id's place among them. Only the former are sorted."""
     encoded = pa.array(ids).dictionary_encode()
     distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()]
+    return distinct, narrow(places)[encoded.indices.to_numpy()]
+
+
+def _renumbered(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of `ids` that `places` point to, and the places among these."""
+    is_used = np.bincount(places, minlength=len(ids)) > 0
+    return ids[is_used], narrow(np.cumsum(is_used) - is_used)[places]
 
 
 def lay_out(parcels: pa.Table) -> pa.Table:
     """Arrange the cells of one block and side, once for all iterations."""
-    column = _merged(parcels["cells"])
-    own, other, targets = column["own"], column["other"], column["other_lane"]
-    pulled, pushed = ~column["own_heavy"], column["other_heavy"]
-    ids, number = _numbered(own[~pushed])
-    routes = np.unique(targets[~pushed].astype(np.int64) * len(ids) + number)
+    column, distinct = _merged(parcels["cells"])
+    ids, pulled, pushed = distinct["own"], ~column["own_heavy"], column["other_heavy"]
+    routes = np.unique(np.int64(column["other_lane"][~pushed]) * len(ids) + column["own"][~pushed])
     rows = [
         {"role": "route", "ids": ids[routes % len(ids)], "targets": np.int32(routes // len(ids))},
-        *_stacks("pull", own, other, column, pulled),
-        *_stacks("push", other, own, column, pushed),
+        *_stacks("pull", "own", "other", column, distinct, pulled),
+        *_stacks("push", "other", "own", column, distinct, pushed),
     ]
     place = {name: parcels[name][0].as_py() for name in ("block", "side")}
     return pa.Table.from_pylist([place | row for row in rows], LAYOUT)
 
 
 def _stacks(
-    role: str, solved: np.ndarray, fixed: np.ndarray, column: dict, chosen: np.ndarray
+    role: str, solved: str, fixed: str, column: dict, distinct: dict, chosen: np.ndarray
 ) -> Iterator[dict]:
-    rows = np.flatnonzero(chosen)
-    (ids, number), (source_ids, sources) = _numbered(solved[rows]), _numbered(fixed[rows])
+    ids, number = _renumbered(distinct[solved], column[solved][chosen])
+    source_ids, sources = _renumbered(distinct[fixed], column[fixed][chosen])
     yield {"role": f"{role} from", "ids": source_ids}
-    if not len(rows):
+    if not len(ids):
         return
-    order, sizes = stable_order(number), np.bincount(number)
+    rows, order = np.int32(np.flatnonzero(chosen)), np.int32(stable_order(number))
+    sizes = np.bincount(number)
     starts, size_class = np.cumsum(sizes) - sizes, np.ceil(2 * np.log2(sizes))
     for level in np.unique(size_class):
         alike = np.flatnonzero(size_class == level)
@@ -198,11 +218,11 @@ def _stacks(
                 "role": role,
                 "ids": ids[members],
                 "targets": column["other_lane"][rows[places[:, 0]]],
-                "sources": _packed(sources[places] + 1),
+                "sources": _packed(np.int32(sources[places]) + 1),
                 "n_ratings": _packed(n_ratings),
                 "rating": column["rating"][cells],
                 "variance": column["variance"][cells[n_ratings > 1]],
-                "part": _packed(column["part"][cells]),
+                "part": _packed(distinct["part"][column["part"][cells]]),
             }
 
 

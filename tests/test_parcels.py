@@ -1,5 +1,7 @@
 """How ratings reach the blocks of least squares."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -62,3 +64,19 @@ def test_a_task_holds_its_parcels_in_a_few_bytes_per_rating():
     sent = cells.drop_columns("tile")
     opened = pa.record_batch({n: factor_blocks._opened(parcels, n) for n in sent.column_names})
     assert opened.cast(sent.schema) == sent.sort_by("own")
+
+
+def test_laying_out_a_block_takes_little_memory_per_rating():
+    cells = block_of_cells(400_000)
+    parcels = pa.Table.from_batches(list(factor_blocks.pack_cells([cells])))
+    tracemalloc.start()
+    try:
+        layout = factor_blocks.lay_out(parcels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 70 * len(cells)
+    for role in ("pull", "push"):
+        stacks = factor_blocks._roles(layout)[role]
+        total = sum(stack["n_ratings"] @ np.float64(stack["rating"]) for stack in stacks)
+        assert total == pytest.approx(cells["rating"].to_numpy().sum(), 1e-8)
