@@ -29,7 +29,8 @@ from starsift.kernels.arrays import Batches, flat_values, narrow, stable_order,
 # its own, so that a block is opened one field at a time.
 PARCELS = pa.schema({"block": pa.int32(), "side": pa.string(), "cells": pa.binary()})
 SIDES = ("user", "movie")
-# `sources` count from 1, and only the cells with several ratings have a `variance`.
+# `sources` count from 1, and only the cells with several ratings have a `variance`. Where there is
+# a `rating_no`, its bytes are the cells' places in `rating`.
 LAYOUT = pa.schema(
     {
         "block": pa.int32(),
@@ -40,6 +41,7 @@ LAYOUT = pa.schema(
         "sources": pa.binary(),
         "n_ratings": pa.binary(),
         "rating": pa.list_(pa.float32()),
+        "rating_no": pa.binary(),
         "variance": pa.list_(pa.float32()),
         "part": pa.binary(),
     }
@@ -231,6 +233,17 @@ def _packed(numbers: np.ndarray) -> bytes:
     return numbers.astype(np.min_scalar_type(-1 - int(abs(numbers).max()))).tobytes()
 
 
+def code_ratings(layout: Batches) -> Batches:
+    """Where a stack has few distinct ratings, list each once and give every cell a byte instead."""
+    for row in (batch[at : at + 1] for batch in layout for at in range(len(batch))):
+        columns = dict(zip(LAYOUT.names, row.cast(LAYOUT).columns, strict=True))
+        coded = row["rating"].flatten().dictionary_encode()
+        if 0 < len(coded.dictionary) <= 2**8:
+            columns["rating"] = [coded.dictionary.to_numpy()]
+            columns["rating_no"] = [np.uint8(coded.indices.to_numpy()).tobytes()]
+        yield pa.record_batch(columns, schema=LAYOUT)
+
+
 def announce(half: HalfStep, rows: Batches) -> Batches:
     """Send out a lane's starting vectors: `noise`, with each fit's level on the first factor."""
     for lane, start, blocks in _lanes(rows):
@@ -432,6 +445,8 @@ def _roles(layout: pa.Table) -> dict[str, list[dict[str, np.ndarray]]]:
     for row, role in enumerate(layout["role"].to_pylist()):
         lists = {name: layout[name][row] for name in _LISTED}
         arrays = {name: cell.values.to_numpy() for name, cell in lists.items() if cell.is_valid}
+        if (coded := layout["rating_no"][row]).is_valid:
+            arrays["rating"] = arrays["rating"].take(np.frombuffer(coded.as_buffer(), np.uint8))
         for name in _PACKED if "rating" in arrays else ():
             packed = layout[name][row].as_buffer()
             arrays[name] = np.frombuffer(packed, f"i{len(packed) // len(arrays['rating'])}")

@@ -217,11 +217,12 @@ def _plan_blocks(entities: DataFrame, n_fits: int) -> tuple[Plan, DataFrame]:
 
 
 def _in_lanes(blocks: DataFrame, n_lanes: int) -> DataFrame:
-    """Give each block its `lane`, and each lane an inbox for either side."""
+    """Give each block its compact form and its `lane`, and each lane an inbox for either side."""
     inboxes = blocks.sparkSession.range(n_lanes, numPartitions=1).selectExpr(
         "int(id) AS lane", f"{INBOX} AS block", "explode(array('user', 'movie')) AS side"
     )
-    dealt = blocks.withColumn("lane", F.col("block") % n_lanes)
+    coded = blocks.mapInArrow(factor_blocks.code_ratings, blocks.schema)
+    dealt = coded.withColumn("lane", F.col("block") % n_lanes)
     return dealt.unionByName(inboxes, allowMissingColumns=True)
 
 

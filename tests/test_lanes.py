@@ -2,6 +2,7 @@
 
 import pytest
 
+from starsift.kernels import factor_blocks
 from starsift.models import als
 from starsift.models.factors import FactorSettings, Fit, Penalties
 from tests.test_factors import assert_same_model
@@ -86,3 +87,19 @@ def test_fits_that_run_abreast_fill_the_cores_with_bounded_lanes(n_ratings, n_fi
     assert n_blocks <= n_lanes * als.BLOCKS_PER_LANE
     assert 30_000 * per_group <= als.SUMS_PER_LANE
     assert n_lanes * n_fits / per_group >= 12
+
+
+@pytest.mark.parametrize("noise", ["0", "hash(user_id, movie_id) / 1E10"], ids=["stars", "fine"])
+def test_a_lane_holds_the_same_ratings_and_lists_each_star_once(spark, noise):
+    none_heavy = spark.range(0).selectExpr("'user' AS entity", "id AS entity_id")
+    ratings = crowd(spark, 400).selectExpr("* EXCEPT (rating)", f"rating + {noise} AS rating")
+    blocks = als._lay_out(ratings, none_heavy, n_blocks=1)
+    plain, held = (
+        table.where("rating IS NOT NULL").orderBy("side", "ids").toArrow()
+        for table in (blocks, als._in_lanes(blocks, 1))
+    )
+    longest = max(map(len, held["rating"].to_pylist()))
+    assert (longest < 50) == (noise == "0")
+    stacks = (factor_blocks._roles(table)["pull"] for table in (plain, held))
+    for before, after in zip(*stacks, strict=True):
+        assert before["rating"].tolist() == after["rating"].tolist()
