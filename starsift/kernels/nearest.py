@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from starsift.kernels.arrays import Batches, flat_values, list_lengths, to_lists, to_matrix
 
 _SCORES_AT_ONCE = 1_000_000
+_FIRST_ITEMS = 512
 
 
 def top_products(k: int, normalize: bool, tile: Batches) -> Batches:
@@ -24,28 +25,29 @@ def top_products(k: int, normalize: bool, tile: Batches) -> Batches:
     if not (len(items) and len(queries)):
         return
     item_ids, item_vectors = items["id"].to_numpy(), _vectors(items, normalize)
-    for batch in queries.to_batches(max(1, _SCORES_AT_ONCE // len(items))):
+    longest_first = np.argsort(-np.linalg.norm(item_vectors, axis=1), kind="stable")
+    ordered, turn = item_vectors[longest_first], np.argsort(longest_first)
+    for batch in queries.to_batches(max(1, _SCORES_AT_ONCE // max(k, _FIRST_ITEMS))):
         vectors = _vectors(batch, normalize)
-        scores = vectors @ item_vectors.T
         skipped = flat_values(batch["skip"])
         place = np.searchsorted(item_ids, skipped).clip(max=len(item_ids) - 1)
         known = item_ids[place] == skipped
         owner = np.repeat(np.arange(len(batch)), list_lengths(batch["skip"]))
-        scores[owner[known], place[known]] = -np.inf
-        query, item = _contenders(scores, k)
-        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        score = (vectors[query] * item_vectors[item]).sum(axis=1)
-        order = np.lexsort((item, -score, query))
-        rank_no = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
-        best = order[rank_no <= k]
-        yield pa.record_batch(
-            {
-                "query_id": batch["id"].to_numpy()[query[best]],
-                "rank_no": rank_no[rank_no <= k].astype(np.int32),
-                "item_id": item_ids[item[best]],
-                "score": score[best],
-            }
-        )
+        for query, item in _within_reach(k, vectors, ordered, owner[known], turn[place[known]]):
+            item = longest_first[item]
+            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+            score = (vectors[query] * item_vectors[item]).sum(axis=1)
+            order = np.lexsort((item, -score, query))
+            rank_no = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
+            best = order[rank_no <= k]
+            yield pa.record_batch(
+                {
+                    "query_id": batch["id"].to_numpy()[query[best]],
+                    "rank_no": rank_no[rank_no <= k].astype(np.int32),
+                    "item_id": item_ids[item[best]],
+                    "score": score[best],
+                }
+            )
 
 
 def sort_keys(planes: np.ndarray, batches: Batches) -> Batches:
@@ -83,12 +85,54 @@ def _vectors(rows: pa.Table | pa.RecordBatch, normalize: bool) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def _contenders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of a few finite scores per row that are sure to include its `k` highest."""
+def _within_reach(
+    k: int, queries: np.ndarray, items: np.ndarray, owners: np.ndarray, skipped: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `_contenders` of a few queries at a time, among `items` of falling length.
+
+    A query's `k`th score among the longest items is a floor. No product exceeds that of the two
+    lengths, so items too short to reach the floor need no score (Teflioudi et al., 2015).
+    """
+
+    def scores_of(rows: np.ndarray, n_items: int) -> np.ndarray:
+        scores, row_no = queries[rows] @ items[:n_items].T, np.full(len(queries), -1)
+        row_no[rows] = np.arange(len(rows))
+        span = slice(*np.searchsorted(owners, [rows[0], rows[-1] + 1]))
+        row, item = row_no[owners[span]], skipped[span]
+        inside = (row >= 0) & (item < n_items)
+        scores[row[inside], item[inside]] = -np.inf
+        return scores
+
+    n_first = min(len(items), max(k, _FIRST_ITEMS))
+    first, kth = scores_of(np.arange(len(queries)), n_first), max(0, n_first - k)
+    floor = np.partition(first, kth, axis=1)[:, kth]
+    own, lengths = (np.linalg.norm(each, axis=1) for each in (queries, items))
+    left, n_items = np.arange(len(queries)), n_first
+    while len(left):
+        is_served = np.ones(len(left), bool)
+        if n_items < len(items):
+            is_served = own[left] * lengths[n_items] < _just_below(floor[left])
+        served, height = left[is_served], max(1, _SCORES_AT_ONCE // len(items[:n_items]))
+        for rows in (served[at : at + height] for at in range(0, len(served), height)):
+            query, item = _contenders(scores_of(rows, n_items), k, floor[rows])
+            yield rows[query], item
+        left, n_items = left[~is_served], 2 * n_items
+
+
+def _contenders(scores: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of a few finite scores per row that are sure to include its `k` highest.
+
+    Those are known to reach the row's `floor`.
+    """
     starts = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k)))
     peaks = np.sort(np.maximum.reduceat(scores, starts, axis=1), axis=1)
-    floor = peaks[:, -min(k, len(starts)), None]
-    return np.divmod(np.flatnonzero(scores > floor - 1e-9 * (1 + abs(floor))), scores.shape[1])
+    floor = np.maximum(floor, peaks[:, -min(k, len(starts))])
+    return np.divmod(np.flatnonzero(scores > _just_below(floor)[:, None]), scores.shape[1])
+
+
+def _just_below(scores: np.ndarray) -> np.ndarray:
+    """Lower than `scores` by more than their rounding errors."""
+    return scores - 1e-9 * (1 + abs(scores))
 
 
 def _windows(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
