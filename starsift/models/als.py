@@ -135,7 +135,7 @@ def _train(
     laid_out = moved_to(packing, _lay_out(parted, heavy, n_blocks, n_lanes))
     blocks, start = concurrently(
         spark,
-        lambda: materialize(laid_out, reader=steady),
+        lambda: materialize(laid_out, "zstd", reader=steady),
         lambda: materialize(_starting_movies(entities, settings, n_lanes), reader=steady),
     )
 
