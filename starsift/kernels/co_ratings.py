@@ -19,7 +19,8 @@ SUMS = "low int, high int, pairs binary, n_shared binary, totals binary"
 BEST = "place bigint, neighbour_place bigint, n_shared bigint, cost double"
 COSTS = "place bigint, neighbour_place bigint, cost double"
 
-_PAIRS_AT_ONCE = 2**18
+# Few enough for all the arrays of a turn to stay in the processor's cache.
+_PAIRS_AT_ONCE = 2**15
 
 
 class Blocks(NamedTuple):
