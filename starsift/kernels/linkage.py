@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,13 @@ MERGES = pa.schema(
 _NO_NEIGHBOUR = (np.inf, -np.inf)
 
 
+class _Links(NamedTuple):
+    """The members that all parts of a cluster are linked to, and the longest edges' `rows`."""
+
+    members: np.ndarray
+    rows: np.ndarray
+
+
 def merge_group(level_scale: float, members: pa.Table, edges: pa.Table) -> pa.Table:
     """Follow chains of nearest neighbours, and merge the mutual ones at their ends.
 
@@ -31,18 +39,18 @@ def merge_group(level_scale: float, members: pa.Table, edges: pa.Table) -> pa.Ta
     """
     members = members.sort_by("cluster")
     names, sizes = members["cluster"].to_pylist(), members["size"].to_pylist()
-    bounds = members["outside"].to_pylist()
+    bounds = (bound.as_py() for bound in members["outside"])
     outside = [(bound["level"], bound["other"]) if bound else _NO_NEIGHBOUR for bound in bounds]
-    a, b = (np.searchsorted(names, edges[end].to_numpy()) for end in "ab")
-    distances = np.full((len(names), len(names)), np.inf)
-    distances[a, b] = distances[b, a] = edges["distance"].to_numpy()
+    links, lengths = _links_by_member(names, edges), edges["distance"].to_numpy()
+    into, n_parts = np.arange(len(names)), np.ones(len(names), int)
 
     is_open, merges = np.ones(len(names), bool), []
     for first in range(len(names)):
         chain = []
         while is_open[first]:
             chain = chain or [first]
-            levels = np.rint(distances[chain[-1]] * level_scale)
+            distances = _cluster_distances(links[chain[-1]], lengths, into, n_parts)
+            levels = np.rint(distances * level_scale)
             nearest = int(levels.argmin())
             if not is_open[nearest] or (levels[nearest], names[nearest]) >= outside[chain[-1]]:
                 is_open[chain] = False
@@ -51,12 +59,45 @@ def merge_group(level_scale: float, members: pa.Table, edges: pa.Table) -> pa.Ta
             else:
                 a, b = sorted((chain.pop(), chain.pop()))
                 sizes[a], outside[a] = sizes[a] + sizes[b], max(outside[a], outside[b])
-                merges.append((names[a], names[b], distances[a, b], sizes[a]))
-                distances[a] = distances[:, a] = np.maximum(distances[a], distances[b])
-                distances[:, b], is_open[b] = np.inf, False
+                merges.append((names[a], names[b], distances[nearest], sizes[a]))
+                links[a] = _shared_links(links[a], links.pop(b), lengths)
+                n_parts[a] += n_parts[b]
+                into[into == b], is_open[b] = a, False
     return _with_outcomes(merges)
 
 
+def _links_by_member(names: list[int], edges: pa.Table) -> dict[int, _Links]:
+    """Each member's links, by its place in `names`. Missing edges take no space."""
+    place_type = np.min_scalar_type(len(names))
+    a, b = (np.searchsorted(names, edges[end].to_numpy()).astype(place_type) for end in "ab")
+    rows_a, rows_b = (_rows_by_member(end, len(names)) for end in (a, b))
+    links = {}
+    for member, (as_a, as_b) in enumerate(zip(rows_a, rows_b, strict=True)):
+        others, first = np.unique(np.append(b[as_a], a[as_b]), return_index=True)
+        links[member] = _Links(others, np.append(as_a, as_b)[first])
+    return links
+
+
+def _rows_by_member(ends: np.ndarray, n_members: int) -> list[np.ndarray]:
+    cuts = np.cumsum(np.bincount(ends, minlength=n_members))[:-1]
+    return np.split(np.argsort(ends, kind="stable").astype(np.min_scalar_type(len(ends))), cuts)
+
+
+def _shared_links(a: _Links, b: _Links, lengths: np.ndarray) -> _Links:
+    both, in_a, in_b = np.intersect1d(a.members, b.members, assume_unique=True, return_indices=True)
+    of_a, of_b = a.rows[in_a], b.rows[in_b]
+    return _Links(both, np.where(lengths[of_a] > lengths[of_b], of_a, of_b))
+
+
+def _cluster_distances(
+    links: _Links, lengths: np.ndarray, into: np.ndarray, n_parts: np.ndarray
+) -> np.ndarray:
+    """The distance to each cluster: that of its farthest part, or infinite if any is unlinked."""
+    clusters, farthest = into[links.members], np.full(len(into), -np.inf)
+    np.maximum.at(farthest, clusters, lengths[links.rows])
+    return np.where(np.bincount(clusters, minlength=len(into)) == n_parts, farthest, np.inf)
+
+
 def _with_outcomes(merges: list[tuple]) -> pa.Table:
     into = {}
     for a, b, *_ in reversed(merges):

@@ -2,14 +2,15 @@
 
 Two clusters that are each other's nearest neighbours will be merged whatever else happens first
 (Murtagh, 1983), so a round merges all such pairs at once. That alone would take a round per member
-where many distances tie. So clusters are dealt to groups of a fixed size, each mutual pair to the
+where many distances tie. So clusters are dealt to groups of a bounded size, each mutual pair to the
 same, and a group goes on merging for as long as no outside cluster can be nearer.
 
 Infinite distances have no rows. A merged cluster stays linked only to the clusters that all its
 parts were linked to, so the table shrinks quickly. The matrix never exists as a whole.
 
 The merges up to any height depend only on the distances up to it. So while the table is large, the
-rounds run on its shortest edges, and the whole table is contracted just once for all of them.
+rounds run on its shortest edges, and the whole table is contracted just once for all of them. Those
+edges are sparse, so a group holds several times the clusters in the same space, which saves rounds.
 """
 
 from __future__ import annotations
@@ -30,10 +31,13 @@ from starsift.plans.joins import lookup
 from starsift.plans.ordering import with_place, with_running_total
 from starsift.plans.scratch import materialize, release, supersede
 
+# The size of a group whose clusters are all linked to each other.
 CLUSTERS_PER_GROUP = 1024
 
+# Where edges are sparse, a group holds up to so many times that.
+_MAX_STRETCH = 8
 # Beyond so many matrices of a group, a table of edges is taken a share at a time.
-_LARGE_IN_GROUPS = 8
+_LARGE_IN_GROUPS = 1
 _SHORT_SHARE = 1 / 8
 _LEVEL_SCALE = 10.0**TIE_DECIMALS
 _MERGE_COLUMNS = ("cluster_a", "cluster_b", "height", "size")
@@ -55,9 +59,9 @@ def link_completely(
     finite = pairs.where("a < b AND distance < double('inf')")
     edges = materialize(finite.selectExpr("bigint(a)", "bigint(b)", "double(distance)"))
     rounds = []
-    while n_edges := edges.count():
-        is_large = n_edges > _LARGE_IN_GROUPS * group_size**2
-        short, n_earlier = _shortest_edges(edges) if is_large else edges, len(rounds)
+    while not edges.isEmpty():
+        short = _shortest_edges(edges, _LARGE_IN_GROUPS * group_size**2)
+        is_large, n_earlier = short is not edges, len(rounds)
         while not short.isEmpty():
             rounds.append(merged := _merge_round(clusters, short, group_size))
             short = _contract(short, [merged])
@@ -77,21 +81,28 @@ def _level(distance: str) -> Column:
     return F.rint(F.col(distance) * _LEVEL_SCALE)
 
 
-def _shortest_edges(edges: DataFrame) -> DataFrame:
-    """Store all edges up to a level that about `_SHORT_SHARE` of them reach, and one at least."""
+def _shortest_edges(edges: DataFrame, few: int) -> DataFrame:
+    """Store all edges up to a level that about `_SHORT_SHARE` of them reach, and one at least.
+
+    If that is all of them, or there are no more than `few`, return `edges` itself.
+    """
     level = _level("distance")
     # Bands of a few percent, of which there are some ten thousand at most.
     band = F.signum(level) * F.rint(16 * F.log1p(F.abs(level)))
     bands = edges.groupBy(band).agg(F.max(level), F.count("*")).collect()
     highest, counts = zip(*sorted(row[1:] for row in bands), strict=True)
     upto = list(accumulate(counts))
-    return materialize(edges.where(level <= highest[bisect_left(upto, _SHORT_SHARE * upto[-1])]))
+    last = bisect_left(upto, _SHORT_SHARE * upto[-1])
+    if upto[-1] <= max(few, upto[last]):
+        return edges
+    return materialize(edges.where(level <= highest[last]))
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
     """Store each linked `cluster` with the `level` and the name of its `nearest` neighbour.
 
     One pass finds the level and another the name. The minimum of both at once would sort all edges.
+    `n_edges` counts the cluster's edges to smaller names, so that each edge counts once.
     """
     levels = edges.select("a", "b", _level("distance").alias("level"))
     ends = levels.selectExpr("level", "stack(2, a, b) AS cluster")
@@ -99,11 +110,14 @@ def _nearest(edges: DataFrame) -> DataFrame:
     both_ways = "stack(2, a, b, lowest_a, b, a, lowest_b) AS (cluster, other, lowest)"
     nearest = (
         _at_both_ends(levels, lowest)
-        .where("level IN (lowest_a, lowest_b)")
         .selectExpr("level", both_ways)
-        .where("level = lowest")
         .groupBy("cluster")
-        .agg(F.expr("struct(min(level) AS level, min(other) AS other) AS nearest"))
+        .agg(
+            F.expr("min(level) AS level"),
+            F.expr("min(other) FILTER (WHERE level = lowest) AS other"),
+            F.expr("count_if(other < cluster) AS n_edges"),
+        )
+        .selectExpr("cluster", "struct(level, other) AS nearest", "n_edges")
     )
     return supersede(lowest, nearest)
 
@@ -122,17 +136,24 @@ def _groups(edges: DataFrame, group_size: int) -> DataFrame:
 
     Among tied edges, the larger name decides. The first group then has all that its members depend
     on, and settles as many ties as it has members.
+
+    A group goes on beyond `group_size` clusters for as long as it has fewer edges than so many
+    clusters can have among them, up to the end of its stretch.
     """
     nearest = _nearest(edges)
     shortest = nearest.groupBy(
         "nearest.level",
         F.greatest("cluster", "nearest.other").alias("b"),
         F.least("cluster", "nearest.other").alias("a"),
-    ).agg(F.collect_list("cluster").alias("ends"))
+    ).agg(F.collect_list("cluster").alias("ends"), F.sum("n_edges").alias("n_edges"))
     counted = with_running_total(shortest, ["level", "b", "a"], F.size("ends"), "n_clusters")
     release(nearest)
-    group = f"int((n_clusters - 1) div {group_size}) AS group"
-    return materialize(counted.selectExpr("explode(ends) AS cluster", group))
+    by_clusters = f"(n_clusters - 1) div {group_size}"
+    stretch = f"({by_clusters} div {_MAX_STRETCH})"
+    edges_so_far = f"sum(n_edges) OVER (PARTITION BY {stretch} ORDER BY n_clusters)"
+    by_edges = f"{stretch} * {_MAX_STRETCH} + {edges_so_far} div {group_size**2 // 2}"
+    grouped = counted.selectExpr("ends", f"int(least({by_clusters}, {by_edges})) AS group")
+    return materialize(grouped.selectExpr("explode(ends) AS cluster", "group"))
 
 
 def _merge_round(clusters: DataFrame, edges: DataFrame, group_size: int) -> DataFrame:
@@ -142,7 +163,7 @@ def _merge_round(clusters: DataFrame, edges: DataFrame, group_size: int) -> Data
     groups = _groups(edges, group_size)
     placed = _at_both_ends(edges, groups)
     nearest = _nearest(placed.where("group_a <> group_b"))
-    outside = nearest.toDF("cluster", "outside")
+    outside = nearest.selectExpr("cluster", "nearest AS outside")
     members = groups.join(clusters, "cluster").join(outside, "cluster", "left")
     inner = placed.where("group_a = group_b").selectExpr("group_a AS group", "a", "b", "distance")
     both = members.groupBy("group").cogroup(inner.groupBy("group"))

@@ -238,3 +238,30 @@ def test_the_rounds_of_a_large_table_read_its_short_edges_unsorted(spark, monkey
     assert merges == [merge[:-1] for merge in sequential_tree(ids, distances)[0]]
     assert n_edges[0] < 48 * 47 / 2 / 4
     assert not any("SortAggregate" in plan.toString() for plan in plans)
+
+
+def test_sparse_ties_are_settled_together_beyond_the_size_of_a_dense_group(spark, monkeypatch):
+    rounds = counting(monkeypatch, linkage, "_merge_round")
+    ids = list(range(90))
+    distances = np.where(np.abs(np.subtract.outer(ids, ids)) <= 2, 0, np.inf)
+    merges = sorted(linked(spark, ids, distances, group_size=20).collect())
+    assert merges == [merge[:-1] for merge in sequential_tree(ids, distances)[0]]
+    assert len(rounds) == 1
+
+
+def test_a_group_grows_only_as_far_as_its_edges_and_its_stretch_allow(spark):
+    # A long chain, with a crowd in its middle whose members are all linked to each other.
+    pairs = {(a, a + 1) for a in range(499)} | {(a, b) for b in range(300) for a in range(200, b)}
+    edges = small_table(spark, pairs, "a bigint, b bigint").selectExpr("*", "0D AS distance")
+    group_of = dict(linkage._groups(edges, group_size=20).collect())
+    inner = [group_of[a] for a, b in pairs if group_of[a] == group_of[b]]
+    assert sorted(group_of) == list(range(500))
+    assert np.bincount(list(group_of.values())).max() == 20 * linkage._MAX_STRETCH
+    assert np.bincount(inner).max() <= 20**2 / 2
+
+
+def test_pairs_without_both_ends_or_a_finite_distance_link_nothing(spark):
+    odd = [(None, 2, 0.0), (1, None, 0.0), (3, 3, 0.0), (1, 3, None), (2, 3, math.nan)]
+    pairs = small_table(spark, [*odd, (1, 2, 2.0)], "a bigint, b bigint, distance double")
+    merges = linkage.link_completely(spark.range(1, 4), pairs)
+    assert sorted(merges.collect()) == [(1, 1, 2, 2.0, 2), (2, 1, 3, None, 3)]
