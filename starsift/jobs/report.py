Share passes over the ratings in publish_report_tables

Symptom: publish_report_tables went back to the ratings for table after table: it summed them per movie five times and per user and movie three times, and fitted the same bias models twice.
Evidence: On 5.5 million ratings the event log shows 15 scans of the ratings, 81.5 million rows read, 151 stages, 254 MB shuffled and 169 s of JVM CPU, with 84 MB in the largest task.
Fix: The per-id statistics, the counts per movie and rating value, and the fitted bias models are computed once per edition and handed to the same operators, which now accept them.
Effect: at 1 GB of input CPU 896 -> 607 s, shuffle 2.79 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2142 -> 1440 s, shuffle 14.30 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 27.03 -> 14.95 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 814 -> 759 s, shuffle 2.61 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starsift.models.bias import fit_raw
-from starsift.models.bias_tuning import sweep_penalty
+from starsift.models.bias import fit_raw, movie_totals
+from starsift.models.bias_tuning import PENALTY_GRID, fit_family, sweep_penalty
 from starsift.models.evaluation import bias_scoreboard
 from starsift.models.rankings import top_movies, top_movies_with_raw_rank
 from starsift.operators import catalogue, clustering, distances, distributions, profiles, smoothing
@@ -59,13 +60,22 @@ class Report:
 def _write_edition(
     edition: OutputFolder, ratings: DataFrame, probes: DataFrame, movies: DataFrame
 ) -> None:
-    stats, between_users = concurrently(
+    """Reduce the ratings to four stored results, and derive all tables from those."""
+    by_value = ratings.groupBy("movie_id", "rating").agg(F.expr("count(*) AS n_ratings"))
+    summed, counts = concurrently(
         edition.spark,
-        lambda: materialize(profiles.entity_stats(ratings)),
-        lambda: materialize(distances.top_user_table(ratings, distances.top_ids(ratings))),
+        lambda: materialize(profiles.entity_stats(ratings, F.expr("sum(rating) AS total"))),
+        lambda: materialize(by_value),
+    )
+    stats, totals = summed.drop("total"), materialize(movie_totals(counts))
+    top = distances.top_ids(ratings, stats=stats)
+    between_users, family = concurrently(
+        edition.spark,
+        lambda: materialize(distances.top_user_table(ratings, top)),
+        lambda: fit_family(ratings, PENALTY_GRID, totals=totals),
     )
     edition.tables(
-        rating_distribution=lambda: profiles.rating_distribution(ratings),
+        rating_distribution=lambda: profiles.rating_distribution(counts, "sum(n_ratings)"),
         rating_profiles=lambda: profiles.rating_profiles(stats),
         activity_histogram=lambda: distributions.activity_histogram(stats),
         spread_density=lambda: distributions.spread_density(stats),
@@ -74,12 +84,12 @@ def _write_edition(
         dendrogram_order=lambda: clustering.dendrogram_order(between_users),
         distance_heatmap=lambda: distances.distance_heatmap(between_users),
         heatmap_order=lambda: clustering.heatmap_order(between_users),
-        bias_histogram=lambda: distributions.effect_histogram(fit_raw(ratings).effects()),
-        title_counts=lambda: catalogue.title_counts(ratings, movies),
-        top_movies_raw=lambda: top_movies(ratings, movies, penalty=0.0),
-        lambda_sweep=lambda: sweep_penalty(ratings, probes),
-        top_movies_regularized=lambda: top_movies_with_raw_rank(ratings, movies),
-        bias_scoreboard=lambda: bias_scoreboard(ratings, probes),
+        bias_histogram=lambda: distributions.effect_histogram(fit_raw(ratings, summed).effects()),
+        title_counts=lambda: catalogue.title_counts(totals, movies),
+        top_movies_raw=lambda: top_movies(ratings, movies, penalty=0.0, totals=totals),
+        lambda_sweep=lambda: sweep_penalty(family, probes),
+        top_movies_regularized=lambda: top_movies_with_raw_rank(ratings, movies, totals=totals),
+        bias_scoreboard=lambda: bias_scoreboard(family, probes),
     )
     entries = (
         edition.read(name).selectExpr(

@@ -58,10 +58,14 @@ class BiasModel:
         return cls(*folder.read("overall").first(), folder.read("users"), folder.read("movies"))
 
 
-def fit_raw(ratings: DataFrame) -> BiasModel:
-    """Take each effect as the id's own mean minus `mu`. A user's ignores the movie effects."""
-    totals = per_entity(ratings, F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total"))
-    users, movies = split_entities(totals)
+def fit_raw(ratings: DataFrame, stats: DataFrame | None = None) -> BiasModel:
+    """Take each effect as the id's own mean minus `mu`. A user's ignores the movie effects.
+
+    A caller who has each entity's `n_ratings` and their `total` saves a scan with `stats`.
+    """
+    if stats is None:
+        stats = per_entity(ratings, F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total"))
+    users, movies = split_entities(stats.select("entity", "entity_id", "n_ratings", "total"))
     mu = overall_mean(movies)
     effect = F.expr(f"total / n_ratings - {double(mu)}")
     return BiasModel(mu, None, *(table.withColumn("effect", effect) for table in (users, movies)))

@@ -77,15 +77,19 @@ class Rotation(NamedTuple):
 
 
 def fit_family(
-    train: DataFrame, penalties: Sequence[float], rotation: Rotation | None = None
+    train: DataFrame,
+    penalties: Sequence[float],
+    rotation: Rotation | None = None,
+    totals: DataFrame | None = None,
 ) -> BiasFamily:
     """Fit at all `penalties`, once or for each fit of a `rotation`.
 
     No rating is repeated ahead of a shuffle. A movie's totals are added up from those of the
-    rotation's parts, and a rating meets all of its movie's fits in one row.
+    rotation's parts, and a rating meets all of its movie's fits in one row. For `totals`, see
+    `fit_movies`.
     """
     by = [rotation.column] if rotation else []
-    movies = fit_movies(train, rotation)
+    movies = fit_movies(train, rotation, totals)
     rows = source = train.select(*by, "user_id", "movie_id", "rating")
     if rotation or len(penalties) > _FEW_PENALTIES:
         rows = gather(rows, "user_id")
@@ -105,12 +109,26 @@ def fit_family(
     return BiasFamily(tuple(penalties), tuple(by), materialize(users), movies)
 
 
-def fit_movies(train: DataFrame, rotation: Rotation | None = None) -> DataFrame:
-    """The `movies` of a `BiasFamily`, which serve every penalty."""
+def as_family(
+    train: DataFrame | BiasFamily, penalties: Sequence[float], rotation: Rotation | None = None
+) -> BiasFamily:
+    """Fit ratings at the distinct `penalties`, in order. A fitted family keeps its own."""
+    if isinstance(train, BiasFamily):
+        return train
+    return fit_family(train, sorted(set(penalties)), rotation)
+
+
+def fit_movies(
+    train: DataFrame, rotation: Rotation | None = None, totals: DataFrame | None = None
+) -> DataFrame:
+    """The `movies` of a `BiasFamily`, which serve every penalty.
+
+    A caller who has the `movie_totals`, per part of any rotation, saves a scan with `totals`.
+    """
     by = [rotation.column] if rotation else []
     sums = F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(total) AS total")
     rated = train.selectExpr(*by, "movie_id", "1L AS n_ratings", "rating AS total")
-    totals = rated.groupBy(*by, "movie_id").agg(*sums)
+    totals = (rated if totals is None else totals).groupBy(*by, "movie_id").agg(*sums)
     if rotation:
         totals = totals.withColumn(rotation.column, F.explode(F.expr(rotation.trains)))
         totals = materialize(totals.groupBy(*by, "movie_id").agg(*sums))
@@ -144,16 +162,17 @@ def value_at(values: Sequence[float], place: str) -> str:
 
 
 def sweep_penalty(
-    train: DataFrame,
+    train: DataFrame | BiasFamily,
     held_out: DataFrame,
     penalties: Sequence[float] = PENALTY_GRID,
     rotation: Rotation | None = None,
 ) -> DataFrame:
     """The `rmse` over the `n_scored` warm held-out rows at each shared `penalty`, and `is_best`.
 
-    With a `rotation`, each held-out row is scored by the fit that its own value names.
+    With a `rotation`, each held-out row is scored by the fit that its own value names. A family
+    that is already fitted is scored at its own penalties.
     """
-    family = fit_family(train, sorted(set(penalties)), rotation)
+    family = as_family(train, penalties, rotation)
     return family.sweep(family.attach(held_out))
 
 

@@ -13,7 +13,15 @@ from starsift.functions.literals import double
 from starsift.functions.metrics import RMSE_GOAL, rmse
 from starsift.functions.ratings import has_finite_rating
 from starsift.models.bias import PENALTY, BiasModel
-from starsift.models.bias_tuning import PENALTY_GRID, Rotation, best_place, fit_family, value_at
+from starsift.models.bias_tuning import (
+    PENALTY_GRID,
+    BiasFamily,
+    Rotation,
+    as_family,
+    best_place,
+    fit_family,
+    value_at,
+)
 from starsift.plans.sizing import spread
 from starsift.sources.tables import small_table
 
@@ -71,14 +79,16 @@ def error_by_scope(model: BiasModel, train: DataFrame, probes: DataFrame) -> Dat
 
 
 def bias_scoreboard(
-    train: DataFrame,
+    train: DataFrame | BiasFamily,
     held_out: DataFrame,
     penalties: Sequence[float] = PENALTY_GRID,
     goal: float = RMSE_GOAL,
 ) -> DataFrame:
-    """The goal, the baseline and three bias models by `method`, from one fit and one scoring."""
-    grid = sorted(set(penalties))
-    family = fit_family(train, grid)
+    """The goal, the baseline and three bias models by `method`, from one fit and one scoring.
+
+    A family that is already fitted is scored at its own penalties.
+    """
+    family = as_family(train, penalties)
     with_movie = "mu + movie_offset / n_movie"
     scores = family.attach(held_out).agg(
         F.expr("count(*) AS n_scored"),
@@ -92,7 +102,7 @@ def bias_scoreboard(
         f"'{BASELINE}', NULL, n_scored, baseline",
         f"'{MOVIE_BIAS}', NULL, n_scored, with_movie",
         f"'{MOVIE_AND_USER_BIAS}', NULL, n_scored, with_both",
-        f"'{REGULARIZED}', {value_at(grid, 'best')}, n_scored, errors[best]",
+        f"'{REGULARIZED}', {value_at(family.penalties, 'best')}, n_scored, errors[best]",
     ]
     return scores.withColumn("best", best_place()).selectExpr(
         f"stack({len(rows)}, {', '.join(rows)}) AS (method, penalty, n_scored, rmse)"

@@ -20,20 +20,31 @@ HEAD_SIZE = 512
 
 
 def top_movies(
-    ratings: DataFrame, movies: DataFrame, penalty: float = PENALTY, k: int = 10
+    ratings: DataFrame,
+    movies: DataFrame,
+    penalty: float = PENALTY,
+    k: int = 10,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """The `k` titled movies with the highest effect at `penalty`, which is the raw effect at 0."""
-    return _titled(first_rows(_movie_effects(ratings, penalty), _best_first(), k), movies)
+    """The `k` titled movies with the highest effect at `penalty`, which is the raw effect at 0.
+
+    A caller who has the ratings' `movie_totals` saves a scan with `totals`.
+    """
+    return _titled(first_rows(_movie_effects(ratings, penalty, totals), _best_first(), k), movies)
 
 
 def top_movies_with_raw_rank(
-    ratings: DataFrame, movies: DataFrame, penalty: float = PENALTY, k: int = 10
+    ratings: DataFrame,
+    movies: DataFrame,
+    penalty: float = PENALTY,
+    k: int = 10,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """`top_movies` with `raw_rank_no`, each one's place by mean rating among all movies.
 
     That place is a count of the movies ahead of it, so the catalogue needn't be sorted.
     """
-    effects = _movie_effects(ratings, penalty).selectExpr(
+    effects = _movie_effects(ratings, penalty, totals).selectExpr(
         "movie_id", "n_ratings", "effect", f"round(total / n_ratings, {TIE_DECIMALS}) AS mean"
     )
     top = effects.orderBy(*_best_first()).take(k)
@@ -114,8 +125,10 @@ def _search_whole_order(
     return first_rows_per_group(candidates, "user_id", ["place"], k).drop("depth", "place")
 
 
-def _movie_effects(ratings: DataFrame, penalty: float) -> DataFrame:
-    return shrink_movies(movie_totals(ratings.selectExpr("*", "1L AS n_ratings")), penalty)[1]
+def _movie_effects(ratings: DataFrame, penalty: float, totals: DataFrame | None) -> DataFrame:
+    if totals is None:
+        totals = movie_totals(ratings.selectExpr("*", "1L AS n_ratings"))
+    return shrink_movies(totals, penalty)[1]
 
 
 def _best_first() -> list[Column]:

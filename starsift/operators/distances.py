@@ -45,9 +45,15 @@ def check_list_size(size: int) -> int:
     return size
 
 
-def top_ids(ratings: DataFrame, n_users: int = TOP_SIZE, n_movies: int = TOP_SIZE) -> TopIds:
+def top_ids(
+    ratings: DataFrame,
+    n_users: int = TOP_SIZE,
+    n_movies: int = TOP_SIZE,
+    stats: DataFrame | None = None,
+) -> TopIds:
+    """Both top lists. A caller who has the ratings' `entity_stats` saves a scan with `stats`."""
     longest = max(check_list_size(n_users), check_list_size(n_movies))
-    top = sorted(most_active(entity_stats(ratings), longest).collect())
+    top = sorted(most_active(entity_stats(ratings) if stats is None else stats, longest).collect())
     return TopIds(
         [row.entity_id for row in top if row.entity == "user"][:n_users],
         [row.entity_id for row in top if row.entity == "movie"][:n_movies],

@@ -5,7 +5,7 @@ Most start from `entity_stats`, so a caller who wants several computes and store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.metrics import sample_sd
@@ -17,13 +17,14 @@ from starsift.plans.ordering import first_rows_per_group
 TOP_SIZE = 20
 
 
-def entity_stats(ratings: DataFrame) -> DataFrame:
-    """Every user's and movie's `n_ratings`, `mean_rating` and `sd_rating`."""
+def entity_stats(ratings: DataFrame, *more: Column) -> DataFrame:
+    """Every user's and movie's `n_ratings`, `mean_rating`, `sd_rating` and `more` aggregates."""
     return per_entity(
         ratings,
         F.expr("count(*) AS n_ratings"),
         F.expr("avg(rating) AS mean_rating"),
         sample_sd("rating").alias("sd_rating"),
+        *more,
     )
 
 
@@ -53,9 +54,12 @@ def headline_figures(ratings: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def rating_distribution(ratings: DataFrame) -> DataFrame:
-    """How often each `rating` is given, with its `share` and the overall `mean_rating`."""
-    counts = ratings.groupBy("rating").agg(F.expr("count(*) AS n_ratings"))
+def rating_distribution(ratings: DataFrame, count: str = "count(*)") -> DataFrame:
+    """How often each `rating` is given, with its `share` and the overall `mean_rating`.
+
+    Where a row stands for several ratings, `count` is the SQL that adds them up.
+    """
+    counts = ratings.groupBy("rating").agg(F.expr(f"{count} AS n_ratings"))
     overall = counts.selectExpr("struct(sum(n_ratings) AS n, sum(rating * n_ratings) AS total)")
     return counts.withColumn("overall", overall.scalar()).selectExpr(
         "rating",

@@ -137,6 +137,19 @@ def shuffled_columns(plans) -> list[dict[str, str]]:
     return found
 
 
+def scanned_tables(plans) -> Counter:
+    """How often some physical plans scan each Parquet table, by the last part of its path."""
+    pending, found = list(plans), Counter()
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName().startswith("Scan parquet"):
+            found[node.relation().location().rootPaths().head().getName()] += 1
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
 def shuffle_files(spark) -> set[str]:
     """The names of the shuffle files that a local application has on disk."""
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()

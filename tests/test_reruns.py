@@ -8,11 +8,11 @@ from starsift.cli import available_queries
 from starsift.jobs import report
 from starsift.jobs.promotion import ModelRegistry
 from starsift.models.factors import FactorSettings
-from starsift.queries import bias, factors, ingest, splits, studies, updates
+from starsift.queries import bias, bias_sql, factors, ingest, splits, studies, updates
 from starsift.sources.output import OutputFolder, fingerprint
 from starsift.sources.tables import read_table, read_usable, small_table
 from tests import datasets
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, run_sql, scanned_tables, written_plans
 
 
 def write_data(folder, stars):
@@ -80,6 +80,15 @@ def test_the_report_holds_what_the_queries_return(spark, odd_dir, output):
         assert (n_rows, control_total) == (len(expected), pytest.approx(total))
 
 
+def test_the_report_shares_four_passes_over_ratings_with_nulls_and_repeats(spark, odd_dir, output):
+    with written_plans() as plans:
+        studies.publish_report_tables(spark, odd_dir, output.path)
+    assert scanned_tables(plans)["ratings.parquet"] == 4
+    edition = report.Report(output / "editions").current()
+    for name in ("bias_histogram", "top_movies_raw", "lambda_sweep", "bias_scoreboard"):
+        assert_same_rows(edition.read(name), run_sql(odd_dir, getattr(bias_sql, name.upper())))
+
+
 def test_an_edition_follows_its_input_only_as_a_whole(spark, tmp_path, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
