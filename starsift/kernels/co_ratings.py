@@ -14,6 +14,7 @@ import pyarrow as pa
 from starsift.kernels.arrays import Batches, flat_values, list_lengths, stable_order
 
 ArrayFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Step = Callable[[Batches], Batches]
 
 SUMS = "low int, high int, pairs binary, n_shared binary, totals binary"
 BEST = "place bigint, neighbour_place bigint, n_shared bigint, cost double"
@@ -33,6 +34,7 @@ def accumulate(term: ArrayFunction, blocks: Blocks, histories: Batches) -> Batch
 
     Within one block, only the upper triangle is filled. A batch's cells take their turns by movie,
     which keeps one row of the sums in the processor's cache, and each pair's terms in user order.
+    The cells of a history may come in any order.
     """
     n_shared, totals = np.zeros(blocks.size**2, np.int64), np.zeros(blocks.size**2)
     last = []
@@ -40,7 +42,7 @@ def accumulate(term: ArrayFunction, blocks: Blocks, histories: Batches) -> Batch
         low, high = batch["low"][0].as_py(), batch["high"][0].as_py()
         rows = batch if low == high else pa.concat_batches([*last, batch])
         last = [batch[-1:]]
-        slots, ratings = flat_values(rows["slots"]).astype(np.intp), flat_values(rows["ratings"])
+        slots, ratings = _cells(rows, low == high)
         first, n_partners = _partners(rows, low == high)
         by_movie = stable_order(slots)
         upto = np.cumsum(n_partners[by_movie])
@@ -59,6 +61,20 @@ def accumulate(term: ArrayFunction, blocks: Blocks, histories: Batches) -> Batch
         yield pa.record_batch([last[0]["low"], last[0]["high"], *packed], names)
 
 
+def chained(first: Step, second: Step, batches: Batches) -> Batches:
+    """Run two steps in one task. The first ends, and frees its arrays, before the second begins."""
+    return second(iter(list(first(batches))))
+
+
+def _cells(rows: pa.RecordBatch, one_block: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The slots and ratings of all histories, each sorted by slot if it pairs with itself."""
+    slots, ratings = flat_values(rows["slots"]).astype(np.intp), flat_values(rows["ratings"])
+    if not one_block:
+        return slots, ratings
+    order = np.lexsort((slots, np.repeat(np.arange(len(rows)), list_lengths(rows["slots"]))))
+    return slots[order], ratings[order]
+
+
 def _partners(rows: pa.RecordBatch, one_block: bool) -> tuple[np.ndarray, np.ndarray]:
     """For each cell, where the cells begin that it pairs with, and how many they are."""
     lengths, users = list_lengths(rows["slots"]), rows["user_id"].to_numpy()

@@ -3,7 +3,7 @@
 A self-join on the user would emit the square of each user's history. Instead the movies are cut
 into blocks, and the histories stream through one fixed, dense accumulator per pair of blocks. Users
 are dealt to as many shards as keep all cores busy and a task's cells bounded, and the shards'
-accumulators are added up. What a task sends on is far less than what it reads.
+accumulators are added up. With a single shard, an accumulator never leaves its task.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def movie_distances(cells: DataFrame) -> DataFrame:
     """The rating `distance` of all movies `a` < `b` that share a user, from stored cells."""
     term, cost = _distance_terms(cells)
     places, blocks = _place_movies(cells, min_shared=1)
-    sums = _sums_by_tile(cells, places, blocks, term)
-    costs = sums.mapInArrow(partial(kernel.all_costs, cost, blocks), kernel.COSTS)
+    all_costs = partial(kernel.all_costs, cost, blocks)
+    costs = _sums_by_tile(cells, places, blocks, term, all_costs, kernel.COSTS)
     # No place is in more pairs than there are movies, so these joins aren't skewed.
     named = costs.join(places.toDF("a", "place"), "place")
     return named.join(places.toDF("b", "neighbour_place"), "neighbour_place").selectExpr(
@@ -73,7 +73,7 @@ def best_co_rated(
     """
     places, blocks = _place_movies(cells, min_shared)
     lowest = partial(lowest_costs, cost, k, min_shared, TIE_DECIMALS, blocks)
-    best = materialize(_sums_by_tile(cells, places, blocks, term).mapInArrow(lowest, BEST))
+    best = materialize(_sums_by_tile(cells, places, blocks, term, lowest, BEST))
     neighbours = places.selectExpr("place AS neighbour_place", "movie_id AS neighbour_id")
     named = lookup(lookup(best, places, "place"), neighbours, "neighbour_place", source=best)
     order = [F.round("cost", TIE_DECIMALS), F.desc("n_shared"), "neighbour_id"]
@@ -82,27 +82,44 @@ def best_co_rated(
 
 
 def _sums_by_tile(
-    cells: DataFrame, places: DataFrame, blocks: Blocks, term: ArrayFunction
+    cells: DataFrame,
+    places: DataFrame,
+    blocks: Blocks,
+    term: ArrayFunction,
+    finish: kernel.Step,
+    schema: str,
 ) -> DataFrame:
-    """The shards' accumulators, with those of each pair of blocks in a partition of their own."""
+    """Sum `term` per pair of blocks, and have `finish` turn its accumulators into rows of `schema`.
+
+    A history is copied once per block, so it travels sorted by rating: runs of equal ratings take
+    next to no space in a compressed shuffle.
+    """
     n_pairs = blocks.count * (blocks.count + 1) // 2
     n_tasks = max(core_count(cells.sparkSession), cells.count() * blocks.count / CELLS_PER_TASK)
     n_shards = math.ceil(n_tasks / n_pairs)
-    pair = "high * (high + 1) div 2 + low"
-    tile = f"({pair}) * {n_shards} + {bucket('user_id', n_shards)}"
-    return (
+    low, high = "least(block, partner)", "greatest(block, partner)"
+    tile = f"{_pair_number(low, high)} * {n_shards} + {bucket('user_id', n_shards)}"
+    histories = (
         lookup(cells, places, "movie_id", how="inner")
         .selectExpr("*", f"smallint(place div {blocks.count}) AS slot")
         .groupBy("user_id", F.expr(f"int(place % {blocks.count}) AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(slot, rating))) AS cells"))
+        .agg(F.expr("sort_array(collect_list(struct(rating, slot))) AS cells"))
         .selectExpr("user_id", "block", "cells.slot AS slots", "cells.rating AS ratings")
         .selectExpr("*", f"explode(sequence(0, {blocks.count - 1})) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .repartitionById(n_pairs * n_shards, F.expr(f"int({tile})"))
+        .repartitionById(n_pairs * n_shards, F.expr(tile))
         .sortWithinPartitions("user_id", "block")
-        .mapInArrow(partial(accumulate, term, blocks), SUMS)
-        .repartitionById(n_pairs, F.expr(f"int({pair})"))
+        .selectExpr("user_id", "slots", "ratings", f"{low} AS low", f"{high} AS high")
     )
+    add_up = partial(accumulate, term, blocks)
+    if n_shards == 1:
+        return histories.mapInArrow(partial(kernel.chained, add_up, finish), schema)
+    sums = histories.mapInArrow(add_up, SUMS)
+    by_pair = sums.repartitionById(n_pairs, F.expr(_pair_number("low", "high")))
+    return by_pair.mapInArrow(finish, schema)
+
+
+def _pair_number(low: str, high: str) -> str:
+    return f"int({high} * ({high} + 1) div 2 + {low})"
 
 
 def _place_movies(cells: DataFrame, min_shared: int) -> tuple[DataFrame, Blocks]:
